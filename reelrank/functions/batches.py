@@ -30,8 +30,8 @@ def owners(lengths: np.ndarray) -> np.ndarray:
 
 
 def to_matrix(lists: pa.Array, dtype: type = np.float64) -> np.ndarray:
-    """Stack one or more lists of equal length."""
-    return values_of(lists).astype(dtype, copy=False).reshape(len(lists), -1)
+    """Stack lists of equal length."""
+    return values_of(lists).astype(dtype, copy=False).reshape(len(lists), -1 if len(lists) else 0)
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | None = None) -> pa.Array:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from reelrank.operators import encoding
 from reelrank.operators.graph import interaction_edges
-from reelrank.operators.sequences import MAX_LENGTH, N_HELD_OUT, recent_items
+from reelrank.operators.sequences import MAX_LENGTH, N_HELD_OUT, evaluated_users, recent_items
+from reelrank.operators.vocabulary import require_known_items
 from reelrank.runtime import computed_once, materialize
 
 # Enough of a history for full-length inputs, the label that follows them and the held-out movies.
@@ -19,6 +20,23 @@ class Dataset:
     def __init__(self, interactions: DataFrame | None, items: DataFrame | None, users: DataFrame | None):
         self.interactions, self.items, self.users = interactions, items, users
 
+    @computed_once
+    def n_items(self) -> int:
+        return self.items.count()
+
+    @computed_once
+    def n_users(self) -> int:
+        return self.users.count()
+
+    @computed_once
+    def n_evaluated_users(self) -> int:
+        return evaluated_users(self.interactions).count()
+
+    @computed_once
+    def vocabulary_checked(self) -> bool:
+        require_known_items(self.interactions, self.items)
+        return True
+
     @computed_once
     def item_vectors(self) -> DataFrame:
         return encoding.item_vectors(self.items)

@@ -15,6 +15,8 @@ from reelrank.functions.batches import scatter_sum
 
 Array = np.ndarray
 
+_SCORES_AT_ONCE = 1 << 21
+
 # NumPy lacks the error function. GELU reads the normal distribution off this grid and corrects it
 # with the next two Taylor terms, which is exact to about 1e-11.
 _GRID_STEPS, _GRID_END = 1024, 8
@@ -203,3 +205,21 @@ class Pass:
             return to_given, to_kept.T @ befores, to_kept.sum(axis=0)
 
         return self._note(result, (gates, weight, bias), backward)
+
+    def cross_entropy(self, queries: Array, classes: Array, bias: Array | None, targets: Array, weights: Array) -> Array:
+        """Sum the weighted surprise at the targets. Scores are differentiated block by block and never all held."""
+        loss, to_queries, to_classes, to_bias = 0.0, np.empty_like(queries), 0, 0
+        for block in np.array_split(np.arange(len(queries)), math.ceil(len(queries) * len(classes) / _SCORES_AT_ONCE)):
+            own, weight = (np.arange(len(block)), targets[block]), weights[block].astype(queries.dtype)
+            scores = queries[block] @ classes.T
+            if bias is not None:
+                scores += bias
+            scores -= scores.max(axis=1, keepdims=True)
+            own_scores, totals = scores[own], np.exp(scores, out=scores).sum(axis=1)
+            loss += float(weight @ (np.log(totals) - own_scores))
+            scores[own] -= totals
+            scale = (weight / totals)[:, None]
+            to_queries[block] = scores @ classes * scale
+            to_classes += scores.T @ (queries[block] * scale)
+            to_bias += 0 if bias is None else scale[:, 0] @ scores
+        return self._note(np.array(loss), (queries, classes, bias), lambda g: (g * to_queries, g * to_classes, g * to_bias))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ from reelrank.operators.vectors import (
     supply_vectors,
 )
 from reelrank.operators.vocabulary import NO_LABEL, decode_tokens, require_known_items
-from reelrank.runtime import computed_once, concurrently
+from reelrank.runtime import computed_once, prepare
 
 SEQUENCES_AT_ONCE = 128
 PROBABILITY_DECIMALS = 6
@@ -57,8 +56,7 @@ class Recommender:
         self.model, self.data = model, data
 
     def prepare(self, *parts: str) -> None:
-        """Compute the named attributes side by side rather than one after the other."""
-        concurrently(self.model.spark, *(partial(attrgetter(part), self) for part in parts))
+        prepare(self.model.spark, self, *parts)
 
     @computed_once
     def id_vectors(self) -> ItemVectors:
@@ -108,11 +106,13 @@ class Recommender:
         require_known_items(self.data.interactions, self.model.items)
         return True
 
-    def ranks(self, splits: Sequence[str] = tuple(HELD_OUT)) -> DataFrame:
-        """Rank each held-out movie in the whole catalog: ``user_idx, split, target, seen, rank``."""
+    def ranks(self, splits: Sequence[str] = tuple(HELD_OUT), users: DataFrame | None = None) -> DataFrame:
+        """Rank the held-out movies of all or some users in the whole catalog: ``user_idx, split, target, seen, rank``."""
         self.prepare(*self._groundwork, "data.edges", "vocabulary_checked")
-        cases = self.queries(evaluation_cases(self.data.histories, splits))
-        return scoring.target_ranks(cases, self.catalog, self.data.edges.select("user_idx", "item_idx"))
+        histories, seen = self.data.histories, self.data.edges.select("user_idx", "item_idx")
+        if users is not None:
+            histories, seen = histories.join(users, "user_idx"), seen.join(users, "user_idx")
+        return scoring.target_ranks(self.queries(evaluation_cases(histories, splits)), self.catalog, seen)
 
     def recommend(self, k: int = 10) -> DataFrame:
         """List the best unseen movies of every user with a click: ``user_idx, rank, item_idx, item_id, score, prob``."""

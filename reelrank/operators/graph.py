@@ -7,6 +7,7 @@ sums per movie leave a task. For larger catalogs every hop is a join and a sum.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,9 +64,8 @@ def neighbour_lists(edges: DataFrame) -> DataFrame:
     return links.select("user_idx", F.col("links.item_idx").alias("items"), F.col("links.n_clicks").alias("clicks"))
 
 
-def collect_degrees(edges: DataFrame, items: ItemVectors) -> Tensors:
-    """Collect the train clicks of every movie of a catalog that fits a broadcast: ``item_idx, degree``."""
-    ids = items.local["item_idx"]
+def collect_degrees(edges: DataFrame, ids: np.ndarray) -> Tensors:
+    """Collect the train clicks of the movies ``ids``, a catalog that fits a broadcast: ``item_idx, degree``."""
     counted, degree = _item_degrees(edges).toArrow(), np.zeros(len(ids))
     degree[positions(ids, counted["item_idx"].to_numpy())] = counted["item_clicks"].to_numpy()
     return {"item_idx": ids, "degree": degree}
@@ -102,10 +102,16 @@ class BroadcastGraph:
         self._users, degrees = concurrently(
             self._spark,
             lambda: materialize(spread(users, "user_idx").join(neighbour_lists(edges), "user_idx", "left")),
-            lambda: collect_degrees(edges, items),
+            lambda: collect_degrees(edges, items.local["item_idx"]),
         )
         self._ids, self._degrees = degrees["item_idx"], self._spark.sparkContext.broadcast(degrees)
 
+    def restarted(self, items: ItemVectors) -> BroadcastGraph:
+        """Give the same graph with other start vectors for the same movies."""
+        graph = copy.copy(self)
+        graph._start = items.local["vec"]
+        return graph
+
     def _hop_to_items(self, items: np.ndarray) -> np.ndarray:
         """Give the movies one hop of: the users' start vectors plus one hop of ``items``."""
         degrees, shared = self._degrees, self._spark.sparkContext.broadcast(items)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.batches import chunks, lengths_of, locate, owners, positions, to_matrix, values_of
+from reelrank.functions.batches import chunks, lengths_of, locate, owners, positions, to_lists, to_matrix, values_of
 from reelrank.functions.draws import SEED, random_bits
 from reelrank.operators.skew import lookup, salted_join
 from reelrank.operators.vectors import ItemVectors, Tensors, as_shard, extended_schema, map_vectors, spread
@@ -57,7 +57,7 @@ def scan_catalog(
     If the catalog has a column ``cell`` and the queries a list ``_cells``, a query only visits the
     shards that hold its cells.
     """
-    keys, width = query_keys(queries), catalog.width
+    keys = query_keys(queries)
     schema = extended_schema(queries, keys, columns)
     seen_keys = [name for name in seen.columns if name != "item_idx"] if seen is not None else keys
 
@@ -85,7 +85,7 @@ def scan_catalog(
         return F.sequence(F.lit(0), F.lit(count - 1))
 
     def per_tile(block: pa.Table, movies: pa.Table) -> pa.Table:
-        results = list(run(block.to_batches(), as_shard(movies, width)))
+        results = list(run(block.to_batches(), as_shard(movies)))
         return pa.Table.from_batches(results) if results else pa.table({})
 
     queries, routed = materialize(queries), "_cells" in queries.columns
@@ -268,6 +268,15 @@ def target_surprise(cases: DataFrame, catalog: ItemVectors) -> DataFrame:
     return totals.select(*keys, "log_total", (F.col("log_total") - F.col("own")).alias("surprise"))
 
 
+def exponential_sums(queries: DataFrame, catalog: ItemVectors) -> DataFrame:
+    """Per query and shard, sum the catalog's vectors weighted by the exponentials of their scores, as ``vec``."""
+
+    def kernel(chunk: pa.RecordBatch, shard: Tensors) -> tuple[np.ndarray, Tensors]:
+        return np.arange(len(chunk)), {"vec": to_lists(np.exp(_scores(chunk, shard)) @ shard["vec"])}
+
+    return scan_catalog(queries, catalog, None, kernel, "vec array<double>")
+
+
 def unit_vectors(catalog: ItemVectors) -> ItemVectors:
     """Scale every vector to length 1, so that dot products are cosines. A zero vector stays zero."""
 

@@ -123,11 +123,11 @@ def sum_tensors(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Ten
     return decode(sums.toArrow())
 
 
-def as_shard(table: pa.Table, width: int) -> Tensors:
-    """Turn rows ``item_idx, vec`` and any further numeric columns into arrays in index order."""
+def as_shard(table: pa.Table) -> Tensors:
+    """Turn rows with an ``item_idx`` into arrays in index order; lists become matrices."""
     table = table.take(np.argsort(table["item_idx"].to_numpy()))
-    shard = {name: table[name].to_numpy() for name in table.column_names if name != "vec"}
-    return shard | {"vec": values_of(table["vec"].combine_chunks()).astype(np.float64).reshape(len(table), width)}
+    columns = {name: table[name].combine_chunks() for name in table.column_names}
+    return {name: to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy() for name, column in columns.items()}
 
 
 @dataclass(frozen=True)
@@ -171,7 +171,7 @@ class ItemVectors:
     def local(self) -> Tensors:
         if not self.fits:
             raise ValueError(f"{self.count} vectors of width {self.width} exceed {BROADCAST_BYTES.key}.")
-        return as_shard(self.rows.toArrow(), self.width)
+        return as_shard(self.rows.toArrow())
 
     @computed_once
     def shared(self) -> Broadcast[Tensors]:
@@ -185,6 +185,15 @@ class ItemVectors:
         return self
 
 
+def gather_vectors(rows: DataFrame, keys: Sequence[str], table: ItemVectors) -> DataFrame:
+    """Join ``_vectors``, one for each entry of the bounded list ``items``, to rows identified by ``keys``."""
+    slots = rows.select(*keys, F.posexplode("items").alias("slot", "item_idx"))
+    missing = F.raise_error(F.format_string("item_idx %d is outside the vocabulary.", "item_idx"))
+    filled = salted_join(slots, table.rows.select("item_idx", "vec"), "item_idx", "left")
+    gathered = filled.groupBy(*keys).agg(ordered_list(F.coalesce("vec", missing), ["slot"]).alias("_vectors"))
+    return spread(rows, *keys).join(gathered, list(keys))
+
+
 def supply_vectors(
     rows: DataFrame, keys: Sequence[str], table: ItemVectors
 ) -> tuple[DataFrame, Callable[[pa.RecordBatch], np.ndarray]]:
@@ -201,12 +210,7 @@ def supply_vectors(
 
         return spread(rows, *keys), from_broadcast
 
-    rows = materialize(rows)
-    slots = rows.select(*keys, F.posexplode("items").alias("slot", "item_idx"))
-    missing = F.raise_error(F.format_string("item_idx %d is outside the vocabulary.", "item_idx"))
-    filled = salted_join(slots, table.rows.select("item_idx", "vec"), "item_idx", "left")
-    gathered = filled.groupBy(*keys).agg(ordered_list(F.coalesce("vec", missing), ["slot"]).alias("_vectors"))
-    return spread(rows, *keys).join(gathered, list(keys)), lambda batch: to_matrix(batch["_vectors"].flatten())
+    return gather_vectors(materialize(rows), keys, table), lambda batch: to_matrix(batch["_vectors"].flatten())
 
 
 def attach_item_vectors(rows: DataFrame, keys: Sequence[str], table: ItemVectors, name: str) -> DataFrame:

@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from operator import attrgetter
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -87,3 +88,8 @@ class computed_once(cached_property):
             return self
         with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
             return super().__get__(instance, owner)
+
+
+def prepare(spark: SparkSession, owner: object, *properties: str) -> None:
+    """Compute the named ``computed_once`` properties side by side rather than one after the other."""
+    concurrently(spark, *(partial(attrgetter(name), owner) for name in properties))
