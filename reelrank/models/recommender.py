@@ -114,12 +114,15 @@ class Recommender:
             histories, seen = histories.join(users, "user_idx"), seen.join(users, "user_idx")
         return scoring.target_ranks(self.queries(evaluation_cases(histories, splits)), self.catalog, seen)
 
-    def recommend(self, k: int = 10) -> DataFrame:
-        """List the best unseen movies of every user with a click: ``user_idx, rank, item_idx, item_id, score, prob``."""
+    def recommend(self, k: int = 10, sample: bool = False) -> DataFrame:
+        """List unseen movies for every user with a click: ``user_idx, rank, item_idx, item_id, score, prob``.
+
+        They are the ``k`` best, or with ``sample`` drawn in proportion to ``prob`` and ranked as drawn.
+        """
         self.prepare(*self._groundwork)
-        seen = self.data.interactions.select("user_idx", "item_idx")
-        best = scoring.top_items(self.queries(self.data.histories), self.catalog, seen, k, softmax=True)
-        return decode_tokens(best, self.data.items, "item_idx").select(
+        search = self.queries(self.data.histories), self.catalog, self.data.interactions.select("user_idx", "item_idx")
+        lists = scoring.sampled_items(*search, k) if sample else scoring.top_items(*search, k, softmax=True)
+        return decode_tokens(lists.withColumnRenamed("draw", "rank"), self.data.items, "item_idx").select(
             "user_idx", "rank", "item_idx", "item_id", "score", F.round("prob", PROBABILITY_DECIMALS).alias("prob")
         )
 

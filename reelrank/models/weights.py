@@ -128,7 +128,7 @@ def save_model(model: Model, item_ids: DataFrame, user_ids: DataFrame, folder: s
             for part in ("vec", "out")
             if part in vectors.columns
         }
-        return vectors.withColumns(checked).join(ids, f"{kind}_idx", "left")
+        return vectors.drop(f"{kind}_id").withColumns(checked).join(ids, f"{kind}_idx", "left")
 
     tables = {
         "layers": model.layers,

@@ -30,6 +30,7 @@ _SAMPLE_PER_CELL = 24
 _KMEANS_PASSES = 12
 _CALIBRATION_QUERIES = 512
 _ROWS_AT_ONCE = 2048
+_NEAR_TIE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -125,14 +126,16 @@ def _search_cells(chunk: pa.RecordBatch, shard: Tensors, k: int) -> tuple[np.nda
         was_read = read[rows, shard["cell"][places]] > 0
         scores[rows[was_read], (shifts[rows, shard["cell"][places]] + member_of[places])[was_read]] = -np.inf
 
-    columns, best = scoring.take_best(scores, k)
-    owner, place = listed = np.nonzero(best > -np.inf)
-    cell_found = (ends[owner] <= columns[listed][:, None]).sum(axis=1)
-    movies = by_cell[columns[listed] - shifts[owner, cell_found]]
-    # Summing row by row gives equal vectors equal scores, whichever cell they were found in.
-    score = (queries[owner] * shard["vec"][movies]).sum(axis=1)
+    owner, rank, columns, best = scoring.take_best(scores, k)
+    # Columns are not in index order here, so whatever ties with a list's last movie competes for its place.
+    cutoff = np.full((len(chunk), 1), np.inf)
+    cutoff[owner[rank == k], 0] = best[rank == k] - _NEAR_TIE * np.abs(best[rank == k])
+    owner, columns = np.hstack([(owner, columns), np.nonzero(scores >= cutoff)])
+    movies = by_cell[columns - shifts[owner, (ends[owner] <= columns[:, None]).sum(axis=1)]]
+    score = scoring.pair_scores(queries[owner], shard["vec"][movies])
     order = np.lexsort((movies, -score, owner))
-    return owner, {"rank": (place + 1).astype(np.int32), "item_idx": shard["item_idx"][movies[order]], "merit": score[order]}
+    kept = order[np.arange(len(order)) - np.searchsorted(owner[order], owner[order]) < k]
+    return owner[kept], {"rank": rank, "item_idx": shard["item_idx"][movies[kept]], "merit": score[kept]}
 
 
 def approx_top_items(

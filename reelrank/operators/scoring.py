@@ -124,14 +124,24 @@ def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
         return highest + np.log(np.exp(shifted, out=shifted).sum(axis=1))
 
 
-def take_best(merit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Strike the ``k`` highest values off every row, leftmost first among equals; give their columns and values."""
+def take_best(merit: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Strike the ``k`` highest finite values off every row, leftmost first among equals.
+
+    Gives the row, the rank from 1, the column and the value of each, row by row.
+    """
     rows, columns, values = np.arange(len(merit)), [], []
     for _ in range(min(k, merit.shape[1])):
         columns.append(merit.argmax(axis=1))
         values.append(merit[rows, columns[-1]])
         merit[rows, columns[-1]] = -np.inf
-    return np.stack(columns, axis=1), np.stack(values, axis=1)
+    columns, values = np.stack(columns, axis=1), np.stack(values, axis=1)
+    row, place = np.nonzero(values > -np.inf)
+    return row, (place + 1).astype(np.int32), columns[row, place], values[row, place]
+
+
+def pair_scores(queries: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    """Score row against row. Unlike a matrix product, this gives equal vectors equal scores in any shard."""
+    return (queries * movies).sum(axis=1)
 
 
 def _gumbel_noise(lots: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -166,24 +176,18 @@ def top_items(
 
     With ``softmax`` the column ``prob`` holds the movie's probability among all unseen ones.
     """
+    is_sharded = not catalog.fits
 
     def kernel(chunk: pa.RecordBatch, shard: Tensors) -> tuple[np.ndarray, Tensors]:
-        scores = _scores(chunk, shard)
+        scores, is_draw = _scores(chunk, shard), "_lot" in chunk.schema.names
         log_total = _log_sum_exp(scores) if softmax else np.zeros(len(chunk))
-        if "_lot" in chunk.schema.names:
-            columns, merit = take_best(scores + _gumbel_noise(chunk["_lot"].to_numpy(), shard["item_idx"]), k)
-            best = np.take_along_axis(scores, columns, axis=1)
-        else:
-            columns, merit = take_best(scores, k)
-            best = merit
-        owner, place = listed = np.nonzero(merit > -np.inf)
-        return owner, {
-            "rank": (place + 1).astype(np.int32),
-            "item_idx": shard["item_idx"][columns[listed]],
-            "score": best[listed],
-            "merit": merit[listed],
-            "log_total": log_total[owner],
-        }
+        noisy = scores + _gumbel_noise(chunk["_lot"].to_numpy(), shard["item_idx"]) if is_draw else scores
+        owner, rank, movies, merit = take_best(noisy, k)
+        if is_sharded and not is_draw:
+            merit = pair_scores(to_matrix(chunk["query"])[owner], shard["vec"][movies])
+        score = scores[owner, movies] if is_draw else merit
+        found = {"rank": rank, "item_idx": shard["item_idx"][movies], "score": score, "merit": merit}
+        return owner, found | {"log_total": log_total[owner]}
 
     keys, columns = query_keys(queries), "rank int, item_idx bigint, score double, merit double, log_total double"
     lists = scan_catalog(queries, catalog, seen, kernel, columns)

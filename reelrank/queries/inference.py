@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from reelrank.models.dataset import Dataset
 from reelrank.models.networks import ARCHITECTURES
 from reelrank.models.recommender import Recommender, recommender
 from reelrank.operators import examples, graph, metrics, vocabulary
+from reelrank.plans.evaluation import per_model, results_table
 from reelrank.runtime import concurrently, materialize, scratch_folder
 from reelrank.sources.tables import read_tables
 
@@ -23,29 +23,20 @@ _DATA = ("interactions", "item_profiles", "user_profiles")
 _WEIGHTS = ("model_layers", "model_items", "model_users")
 
 
-def _stored(spark: SparkSession, folder: str, models: Iterable[str], without: Iterable[str] = ()) -> list[Recommender]:
+def _stored(
+    spark: SparkSession, folder: str, models: Collection[str], without: Collection[str] = ()
+) -> dict[str, Recommender]:
     """Bind stored models to one shared dataset, leaving the tables ``without`` unopened."""
     if not any(ARCHITECTURES[name].hops for name in models):
         without = (*without, "model_users")
     names = [name for name in (*_DATA, *_WEIGHTS) if name not in without]
     tables = dict(zip(names, read_tables(spark, folder, *names)))
-    data = Dataset(*map(tables.get, _DATA))
-    return [recommender(weights.Model.from_shared_tables(name, *map(tables.get, _WEIGHTS)), data) for name in models]
+    data, shared = Dataset(*map(tables.get, _DATA)), list(map(tables.get, _WEIGHTS))
+    return {name: recommender(weights.Model.from_shared_tables(name, *shared), data) for name in models}
 
 
-def _one(spark: SparkSession, folder: str, model: str, without: Iterable[str] = ()) -> Recommender:
-    return _stored(spark, folder, [model], without)[0]
-
-
-def _per_model(spark: SparkSession, models: list[Recommender], job: Callable[[Recommender], DataFrame]) -> DataFrame:
-    """Run a job for several models side by side and stack the results behind a column ``model``."""
-    results = concurrently(spark, *(partial(job, model) for model in models))
-    named = (result.select(F.lit(bound.model.name).alias("model"), "*") for bound, result in zip(models, results))
-    return reduce(DataFrame.union, named)
-
-
-def _history_queries(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    return _one(spark, folder, model).current_queries()
+def _one(spark: SparkSession, folder: str, model: str, without: Collection[str] = ()) -> Recommender:
+    return _stored(spark, folder, [model], without)[model]
 
 
 def _evaluate(spark: SparkSession, folder: str, model: str) -> DataFrame:
@@ -55,13 +46,13 @@ def _evaluate(spark: SparkSession, folder: str, model: str) -> DataFrame:
 def content_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, every movie's id vector fused with its projected features."""
     models = _stored(spark, folder, ARCHITECTURES, without=("interactions", "user_profiles", "model_users"))
-    return _per_model(spark, models, lambda model: model.content_vectors.rows)
+    return per_model(models, lambda model: model.content_vectors.rows)
 
 
 def encode_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, every user's profile as the gated user encoder projects it."""
     models = _stored(spark, folder, ARCHITECTURES, without=("interactions", "item_profiles", "model_items", "model_users"))
-    return _per_model(spark, models, Recommender.encoded_users)
+    return per_model(models, Recommender.encoded_users)
 
 
 def lightgcn_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,17 +71,17 @@ def gru_graph_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def bert4rec_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's history as a query vector of the bidirectional transformer."""
-    return _history_queries(spark, folder, "bert4rec")
+    return _one(spark, folder, "bert4rec").current_queries()
 
 
 def sasrec_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's history as a query vector of the causal transformer."""
-    return _history_queries(spark, folder, "sasrec")
+    return _one(spark, folder, "sasrec").current_queries()
 
 
 def gru_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's history as a query vector of the recurrent graph model."""
-    return _history_queries(spark, folder, "gru")
+    return _one(spark, folder, "gru").current_queries()
 
 
 def lightgcn_evaluate(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +106,7 @@ def gru_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The results table: test hit rate and NDCG at 10 and MRR of all four models on the same cases."""
-    ranks = _per_model(spark, _stored(spark, folder, ARCHITECTURES), lambda model: model.ranks(["test"]))
-    return ranks.groupBy("model").agg(F.count("*").alias("n_cases"), *metrics.headline_metrics())
+    return results_table(_stored(spark, folder, ARCHITECTURES))
 
 
 def lightgcn_recommend(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +137,7 @@ def lightgcn_similar_items(spark: SparkSession, folder: str) -> DataFrame:
 def content_similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """For both transformers, each movie's ten nearest movies by id vector plus ungated content."""
     models = _stored(spark, folder, ["bert4rec", "sasrec"], without=("interactions", "user_profiles"))
-    return _per_model(spark, models, Recommender.similar_items)
+    return per_model(models, Recommender.similar_items)
 
 
 def bpr_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,12 +155,12 @@ def bpr_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_item_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity-weighted next-movie cross-entropy of the causal and the recurrent model on all train rows."""
-    return _per_model(spark, _stored(spark, folder, ["sasrec", "gru"]), losses.sequence_loss)
+    return per_model(_stored(spark, folder, ["sasrec", "gru"]), losses.sequence_loss)
 
 
 def masked_item_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity-weighted cross-entropy of the bidirectional model on the first epoch's masked movies."""
-    return _per_model(spark, _stored(spark, folder, ["bert4rec"]), losses.sequence_loss)
+    return per_model(_stored(spark, folder, ["bert4rec"]), losses.sequence_loss)
 
 
 def checkpoint_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,5 +171,5 @@ def checkpoint_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         weights.save_model(bound.model, bound.data.items, bound.data.users, f"{target}/{bound.model.name}")
         return weights.describe_tensors(weights.load_model(spark, f"{target}/{bound.model.name}"))
 
-    described = _per_model(spark, _stored(spark, folder, ARCHITECTURES, without=["interactions"]), store_and_describe)
+    described = per_model(_stored(spark, folder, ARCHITECTURES, without=["interactions"]), store_and_describe)
     return described.select("tensor", "model", "n_rows", "n_values", "abs_sum", "position_sum")

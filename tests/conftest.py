@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from reelrank.runtime import build_session
+from tests.awkward_data import write_awkward_tables, write_without_activity
 from tests.support import limits
 
 
@@ -30,8 +31,22 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(params=["small-data plans", "large-data plans"])
-def any_plan(request, spark):
-    """Run a test twice: as it is, and with nothing fitting a broadcast and every repeated key counting as heavy."""
-    with limits(spark, **({"broadcast_bytes": 1, "heavy_key_rows": 2} if request.param.startswith("large") else {})):
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def idle_dir(awkward_dir, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("idle")
+    write_without_activity(awkward_dir, folder)
+    return folder
+
+
+@pytest.fixture
+def large_data_plans(spark):
+    """Make a few dozen rows too many to broadcast and a dozen too many for one task."""
+    with limits(spark, broadcast_bytes=600, heavy_key_rows=12):
         yield

@@ -27,10 +27,15 @@ def limits(spark, broadcast_bytes=None, heavy_key_rows=None):
             spark.conf.unset(key)
 
 
+def arrow_table(schema: str, rows) -> pa.Table:
+    """Build an Arrow table from tuples and a Spark schema."""
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
 def frame(spark, schema: str, rows) -> DataFrame:
     """Build a DataFrame from tuples."""
-    fields = to_arrow_schema(T.StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -50,7 +55,8 @@ def _sort_key(value):
 
 def _close(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float | int):
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
         return len(actual) == len(expected) and all(_close(a, e, tolerance) for a, e in zip(actual, expected))
     return actual == expected
