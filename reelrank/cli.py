@@ -10,10 +10,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.models.checkpoints import load_model
 from reelrank.models.dataset import Dataset
 from reelrank.models.networks import ARCHITECTURES
 from reelrank.models.recommender import Recommender, recommender
-from reelrank.models.weights import load_model
 from reelrank.operators import metrics
 from reelrank.operators.clicks import clean_clicks
 from reelrank.plans import evaluation, features, incremental, training, training_data

@@ -31,6 +31,11 @@ def ordered_list(value: Column, order: Sequence[str | Column]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
 
 
+def evaluated_once(value: Column) -> Column:
+    """Pass a costly value through a generator. Filters stop there instead of being pushed down to compute it again."""
+    return F.explode(F.array(value))
+
+
 def is_finite_vector(values: Column, width: int) -> Column:
     """Tell whether a list holds exactly ``width`` numbers, none of them null, NaN or infinite."""
     return (F.size(values) == width) & F.forall(values, lambda value: F.abs(value) < float("inf"))

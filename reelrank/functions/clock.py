@@ -17,8 +17,11 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def parse_time(text: Column) -> Column:
-    """Read exactly ``yyyy-MM-dd HH:mm:ss``; other shapes and impossible dates give null."""
+def parse_time(text: Column, time_format: str = TIME_FORMAT) -> Column:
+    """Read times of exactly this format; other shapes and impossible dates give null."""
+    if time_format != TIME_FORMAT:
+        as_field = F.to_json(F.struct(text.alias("time")))
+        return F.from_json(as_field, "time timestamp_ntz", {"timestampNTZFormat": time_format})["time"]
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
 
 

@@ -14,7 +14,7 @@ SEED = 42
 
 def random_bits(seed: int, purpose: str, *keys: Column | str) -> Column:
     """64 random bits per key. ``purpose`` keeps different uses of the same keys independent."""
-    return F.xxhash64(F.lit(f"{seed}/{purpose}"), *keys)
+    return F.xxhash64(F.xxhash64(F.lit(f"{seed}/{purpose}")), *keys)
 
 
 def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:

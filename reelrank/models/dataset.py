@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.operators import encoding
 from reelrank.operators.graph import interaction_edges
 from reelrank.operators.sequences import MAX_LENGTH, N_HELD_OUT, evaluated_users, recent_items
 from reelrank.operators.vocabulary import require_known_items
-from reelrank.runtime import computed_once, materialize
+from reelrank.runtime import computed_once, materialize, prepare
 
 # Enough of a history for full-length inputs, the label that follows them and the held-out movies.
 RECENT = MAX_LENGTH + 1 + N_HELD_OUT
@@ -18,7 +19,15 @@ class Dataset:
     """Interactions, item and user features, and what models derive from them, each computed once when needed."""
 
     def __init__(self, interactions: DataFrame | None, items: DataFrame | None, users: DataFrame | None):
-        self.interactions, self.items, self.users = interactions, items, users
+        self.interactions = interactions
+        self.items = items
+        self.users = users
+
+    def prepare_for_training(self) -> None:
+        """Check the vocabulary and compute everything that a trainer will ask for, all side by side."""
+        sizes = ("n_items", "n_users", "n_evaluated_users")
+        tables = ("item_vectors", "user_vectors", "edges", "histories")
+        prepare(self.interactions.sparkSession, self, *tables, *sizes, "vocabulary_checked")
 
     @computed_once
     def n_items(self) -> int:
@@ -45,6 +54,11 @@ class Dataset:
     def user_vectors(self) -> DataFrame:
         return encoding.user_vectors(self.users)
 
+    @property
+    def training_features(self) -> DataFrame:
+        """The user vectors in the single precision that training works in."""
+        return self.user_vectors.withColumn("features", F.col("features").cast("array<float>"))
+
     @computed_once
     def edges(self) -> DataFrame:
         """The train graph, which is also each user's set of train movies."""

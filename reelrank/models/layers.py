@@ -1,8 +1,4 @@
-"""The arithmetic that a task applies to its chunk of users, with the derivatives that training needs.
-
-Sequences lie end to end in one matrix, longest first. Padding, which would be five slots in six for
-typical histories, is therefore never stored or multiplied unless a model really looks at it.
-"""
+"""The arithmetic that a task applies to its chunk of users, with the derivatives that training needs."""
 
 from __future__ import annotations
 
@@ -14,12 +10,15 @@ import numpy as np
 from reelrank.functions.batches import scatter_sum
 
 Array = np.ndarray
+# Turns the loss's gradient at a step's result into its gradients at the step's inputs.
+Backward = Callable[[Array], Sequence[Array | None]]
 
 _SCORES_AT_ONCE = 1 << 21
 
 # NumPy lacks the error function. GELU reads the normal distribution off this grid and corrects it
 # with the next two Taylor terms, which is exact to about 1e-11.
-_GRID_STEPS, _GRID_END = 1024, 8
+_GRID_STEPS = 1024
+_GRID_END = 8
 _GRID = np.arange(-_GRID_END * _GRID_STEPS, _GRID_END * _GRID_STEPS + 1) / _GRID_STEPS
 _NORMAL_CDF = np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in _GRID])
 _NORMAL_PDF = np.exp(-(_GRID**2) / 2) / math.sqrt(2 * math.pi)
@@ -29,197 +28,135 @@ def sigmoid(x: Array) -> Array:
     return np.tanh(x * 0.5) * 0.5 + 0.5
 
 
-def _softmax(logits: Array) -> Array:
-    shares = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    return np.divide(shares, shares.sum(axis=-1, keepdims=True), out=shares)
-
-
-def _row_means(a: Array, b: Array) -> Array:
-    return np.einsum("ij,ij->i", a, b)[:, None] / a.shape[1]
-
-
-def _summed_like(gradient: Array, operand: Array) -> Array:
+def summed_like(gradient: Array, operand: Array) -> Array:
     """Undo the stretching of a single number or a single row."""
     if operand.shape == gradient.shape:
         return gradient
     return gradient.sum(axis=None if operand.size == 1 else 0).reshape(operand.shape)
 
 
+def _row_means(a: Array, b: Array) -> Array:
+    return np.einsum("ij,ij->i", a, b)[:, None] / a.shape[1]
+
+
 class Pass:
     """One pass through named weights. If it is to ``learn``, it notes each step so as to run it backwards."""
 
     def __init__(self, weights: dict[str, Array], learn: bool = False, dropout: float = 0.0, seed: Sequence[int] = ()):
         self.weights = weights
-        self._steps: list | None = [] if learn else None
-        self._dropout, self._random = dropout, np.random.default_rng(list(seed))
+        self.learn = learn
+        self._dropout = dropout
+        self._random = np.random.default_rng(list(seed))
+        self._steps: list[tuple[Array, Sequence[Array | None], Backward]] = []
 
-    def _note(self, result: Array, inputs: Sequence[Array | None], backward: Callable[[Array], Sequence[Array]]) -> Array:
-        if self._steps is not None:
+    def layer(self, name: str) -> tuple[Array, Array | None]:
+        """Give a layer's weight and its bias, if it has one."""
+        return self.weights[f"{name}.weight"], self.weights.get(f"{name}.bias")
+
+    def note(self, result: Array, inputs: Sequence[Array | None], backward: Backward) -> Array:
+        if self.learn:
             self._steps.append((result, inputs, backward))
         return result
 
-    def gradients(self, result: Array, slope: Array, **inputs: Array) -> dict[str, Array]:
+    def gradients(self, result: Array, slope: Array | float, **inputs: Array) -> dict[str, Array]:
         """Given the loss's gradient at ``result``, find it for every weight used and for the named inputs."""
         slopes = {id(result): slope}
         for output, sources, backward in reversed(self._steps):
-            if id(output) in slopes:
-                for source, part in zip(sources, backward(slopes.pop(id(output)))):
-                    if source is not None:
-                        slopes[id(source)] = slopes[id(source)] + part if id(source) in slopes else part
+            if id(output) not in slopes:
+                continue
+            for source, part in zip(sources, backward(slopes.pop(id(output)))):
+                if source is not None:
+                    slopes[id(source)] = slopes[id(source)] + part if id(source) in slopes else part
         return {name: slopes[id(tensor)] for name, tensor in (self.weights | inputs).items() if id(tensor) in slopes}
 
     def add(self, a: Array, b: Array) -> Array:
-        return self._note(a + b, (a, b), lambda g: (_summed_like(g, a), _summed_like(g, b)))
+        return self.note(a + b, (a, b), lambda g: (summed_like(g, a), summed_like(g, b)))
+
+    def take(self, x: Array, rows: Array) -> Array:
+        return self.note(x[rows], (x,), lambda g: (scatter_sum(g, rows, len(x)),))
+
+    def stack(self, top: Array, bottom: Array) -> Array:
+        return self.note(np.concatenate([top, bottom]), (top, bottom), lambda g: np.split(g, [len(top)]))
 
     def gate(self, x: Array, logits: Array) -> Array:
         """Multiply by the sigmoid of ``logits``."""
         share = sigmoid(logits)
-        return self._note(x * share, (x, logits), lambda g: (g * share, _summed_like(g * x, logits) * share * (1 - share)))
 
-    def take(self, x: Array, rows: Array) -> Array:
-        return self._note(x[rows], (x,), lambda g: (scatter_sum(g, rows, len(x)),))
+        def backward(g: Array) -> tuple[Array, Array]:
+            return g * share, summed_like(g * x, logits) * share * (1 - share)
 
-    def stack(self, top: Array, bottom: Array) -> Array:
-        return self._note(np.concatenate([top, bottom]), (top, bottom), lambda g: (g[: len(top)], g[len(top) :]))
+        return self.note(x * share, (x, logits), backward)
 
-    def _survivors(self, like: Array) -> Array:
+    def dropout_factors(self, like: Array) -> Array | float:
+        """Draw 0 for every value to drop, and for the others the factor that keeps the mean."""
+        if not self._dropout:
+            return 1.0
         kept = self._random.random(like.shape, np.float32) >= self._dropout
         return kept * like.dtype.type(1 / (1 - self._dropout))
 
     def dropout(self, x: Array) -> Array:
         if not self._dropout:
             return x
-        kept = self._survivors(x)
-        return self._note(x * kept, (x,), lambda g: (g * kept,))
+        factors = self.dropout_factors(x)
+        return self.note(x * factors, (x,), lambda g: (g * factors,))
 
-    def linear(self, layer: str, x: Array, skip: int = 0) -> Array:
+    def linear(self, name: str, x: Array, skip: int = 0) -> Array:
         """Apply a dense layer, without its first ``skip`` outputs."""
-        weight, bias = self.weights[f"{layer}.weight"], self.weights.get(f"{layer}.bias")
+        weight, bias = self.layer(name)
         result = x @ weight[skip:].T
         if bias is not None:
             result += bias[skip:]
 
-        def backward(g: Array) -> tuple[Array, ...]:
+        def backward(g: Array) -> tuple[Array, Array, Array]:
             return g @ weight[skip:], np.pad(g.T @ x, ((skip, 0), (0, 0))), np.pad(g.sum(axis=0), (skip, 0))
 
-        return self._note(result, (x, weight, bias), backward)
+        return self.note(result, (x, weight, bias), backward)
 
-    def norm(self, layer: str, x: Array, epsilon: float) -> Array:
+    def norm(self, name: str, x: Array, epsilon: float) -> Array:
         """Standardize every row, then scale and shift it."""
-        weight, bias = self.weights[f"{layer}.weight"], self.weights.get(f"{layer}.bias")
+        weight, bias = self.layer(name)
         unit = x - x.mean(axis=1, keepdims=True)
         scale = 1 / np.sqrt(_row_means(unit, unit) + epsilon)
         unit *= scale
 
-        def backward(g: Array) -> tuple[Array, ...]:
+        def backward(g: Array) -> tuple[Array, Array, Array]:
             inner = g * weight
             inner -= inner.mean(axis=1, keepdims=True) + unit * _row_means(inner, unit)
             return inner * scale, np.einsum("ij,ij->j", g, unit), g.sum(axis=0)
 
-        return self._note(unit * weight if bias is None else unit * weight + bias, (x, weight, bias), backward)
+        return self.note(unit * weight if bias is None else unit * weight + bias, (x, weight, bias), backward)
 
     def gelu(self, x: Array) -> Array:
-        bounded = np.fmin(np.fmax(x, -_GRID_END), _GRID_END)
-        nearest = np.rint(bounded * _GRID_STEPS)
+        step = np.fmin(np.fmax(x, -_GRID_END), _GRID_END)
+        nearest = np.rint(step * _GRID_STEPS)
         index = nearest.astype(np.intp) + _GRID_END * _GRID_STEPS
         nearest /= _GRID_STEPS
-        step, density = bounded - nearest, _NORMAL_PDF.astype(x.dtype).take(index)
-        bend = nearest * step
-        below = _NORMAL_CDF.astype(x.dtype).take(index) + density * step * (1 - bend / 2)
-        return self._note(x * below, (x,), lambda g: (g * (below + x * density * (1 - bend)),))
-
-    def attend(self, qkv: Array, lengths: Array, heads: int, padding: Array | None = None, slots: int = 0) -> Array:
-        """Let every slot read its own sequence. Sequences of equal length are multiplied together.
-
-        With ``padding``, the keys and values of the slots that fill each sequence up to ``slots``
-        (or one row for them all), a slot reads that padding and the slots up to itself.
-        """
-        width = qkv.shape[1] // 3
-        scale, groups, result = (width // heads) ** -0.5, [], np.empty((len(qkv), width), qkv.dtype)
-
-        def by_head(rows: Array, count: int) -> Array:
-            return rows.reshape(count, len(rows) // count, rows.shape[1] // width, heads, width // heads).transpose(2, 0, 3, 1, 4)
-
-        if padding is not None:
-            pads = np.broadcast_to(padding, (slots * len(lengths) - len(qkv), 2 * width))
-        real = blank = slice(0, 0)
-        for length, count in zip(*(part[::-1].tolist() for part in np.unique(lengths, return_counts=True))):
-            real = slice(real.stop, real.stop + count * length)
-            parts = by_head(qkv[real], count)
-            query, (keys, values) = parts[0] * scale, parts[1:]
-            if padding is None:
-                shares = _softmax(query @ keys.mT)
-            else:
-                blank = slice(blank.stop, blank.stop + count * (slots - length))
-                keys, values = np.concatenate([by_head(pads[blank], count), parts[1:]], axis=3)
-                shares = _softmax(np.where(np.tri(length, slots, slots - length, bool), query @ keys.mT, -np.inf))
-            used = shares * self._survivors(shares) if self._dropout else shares
-            by_head(result[real], count)[0] = used @ values
-            if self._steps is not None:
-                groups.append((real, blank, count, length, query, keys, values, shares, used))
-
-        def backward(g: Array) -> tuple[Array, ...]:
-            to_real, to_blank = np.empty_like(qkv), None if padding is None else np.empty(pads.shape, qkv.dtype)
-            for real, blank, count, length, query, keys, values, shares, used in groups:
-                slope = by_head(g[real], count)[0]
-                to_logits = (slope @ values.mT) * used
-                to_logits -= shares * to_logits.sum(axis=-1, keepdims=True)
-                to_read = np.stack([to_logits.mT @ query, used.mT @ slope])
-                by_head(to_real[real], count)[0] = to_logits @ keys * scale
-                by_head(to_real[real], count)[1:] = to_read[..., -length:, :]
-                if padding is not None:
-                    by_head(to_blank[blank], count)[:] = to_read[..., :-length, :]
-            return to_real, None if padding is None else _summed_like(to_blank, padding)
-
-        return self._note(result, (qkv, padding), backward)
-
-    def recur(self, layer: str, gates: Array, lengths: Array) -> Array:
-        """Run a gated recurrent layer over the inputs' shares ``gates`` of its reset, update and new gates.
-
-        All sequences end together. The first must be pure padding: the others take over its state
-        when they begin, as if they had been padded from the left themselves.
-        """
-        weight, bias = self.weights[f"{layer}.weight"], self.weights.get(f"{layer}.bias")
-        width, ends, steps = weight.shape[1], np.cumsum(lengths), []
-        state, result = np.zeros((1, width), gates.dtype), np.empty((len(gates), width), gates.dtype)
-        for left in range(lengths[0], 0, -1):
-            rows, running = ends[lengths >= left] - left, len(state)
-            before = np.concatenate([state, state[:1].repeat(len(rows) - running, axis=0)])
-            given, kept = gates[rows], before @ weight.T + (0 if bias is None else bias)
-            reset, update = np.hsplit(sigmoid(given[:, :-width] + kept[:, :-width]), 2)
-            new = np.tanh(given[:, -width:] + reset * kept[:, -width:])
-            result[rows] = state = new + update * (before - new)
-            if self._steps is not None:
-                steps.append((rows, running, before, kept[:, -width:], reset, update, new))
-
-        def backward(g: Array) -> tuple[Array, ...]:
-            to_given, to_kept, befores, carried = np.empty_like(gates), np.empty_like(gates), np.empty_like(result), 0
-            for rows, running, before, kept, reset, update, new in reversed(steps):
-                slope = g[rows] + carried
-                to_new = slope * (1 - update) * (1 - new * new)
-                to_gates = [to_new * kept * reset * (1 - reset), slope * (before - new) * update * (1 - update)]
-                to_given[rows], to_kept[rows] = np.hstack([*to_gates, to_new]), np.hstack([*to_gates, to_new * reset])
-                befores[rows], to_before = before, slope * update + to_kept[rows] @ weight
-                to_before[0] += to_before[running:].sum(axis=0)
-                carried = to_before[:running]
-            return to_given, to_kept.T @ befores, to_kept.sum(axis=0)
-
-        return self._note(result, (gates, weight, bias), backward)
-
-    def cross_entropy(self, queries: Array, classes: Array, bias: Array | None, targets: Array, weights: Array) -> Array:
-        """Sum the weighted surprise at the targets. Scores are differentiated block by block and never all held."""
-        loss, to_queries, to_classes, to_bias = 0.0, np.empty_like(queries), 0, 0
-        for block in np.array_split(np.arange(len(queries)), math.ceil(len(queries) * len(classes) / _SCORES_AT_ONCE)):
-            own, weight = (np.arange(len(block)), targets[block]), weights[block].astype(queries.dtype)
+        step -= nearest
+        bend = np.multiply(nearest, step, out=nearest)
+        density = _NORMAL_PDF.astype(x.dtype).take(index)
+        below = _NORMAL_CDF.astype(x.dtype).take(index) + (bend * -0.5 + 1) * step * density
+        return self.note(x * below, (x,), lambda g: (g * (below + x * density * (1 - bend)),))
+
+    def cross_entropy(self, queries: Array, classes: Array, bias: Array | None, targets: Array, costs: Array) -> Array:
+        """Sum ``costs`` times the surprise at ``targets``. Scores are differentiated block by block, never all held."""
+        loss, to_classes, to_bias = 0.0, 0, 0
+        to_queries = np.empty_like(queries)
+        n_blocks = math.ceil(len(queries) * len(classes) / _SCORES_AT_ONCE)
+        for block in np.array_split(np.arange(len(queries)), n_blocks):
             scores = queries[block] @ classes.T
             if bias is not None:
                 scores += bias
             scores -= scores.max(axis=1, keepdims=True)
-            own_scores, totals = scores[own], np.exp(scores, out=scores).sum(axis=1)
-            loss += float(weight @ (np.log(totals) - own_scores))
+            own = (np.arange(len(block)), targets[block])
+            own_scores = scores[own]
+            totals = np.exp(scores, out=scores).sum(axis=1)
+            loss += costs[block] @ (np.log(totals) - own_scores)
+
             scores[own] -= totals
-            scale = (weight / totals)[:, None]
-            to_queries[block] = scores @ classes * scale
-            to_classes += scores.T @ (queries[block] * scale)
-            to_bias += 0 if bias is None else scale[:, 0] @ scores
-        return self._note(np.array(loss), (queries, classes, bias), lambda g: (g * to_queries, g * to_classes, g * to_bias))
+            scale = (costs[block] / totals).astype(queries.dtype)
+            to_queries[block] = scores @ classes * scale[:, None]
+            to_classes += scores.T @ (queries[block] * scale[:, None])
+            if bias is not None:
+                to_bias += scale @ scores
+        slopes = (to_queries, to_classes, to_bias)
+        return self.note(np.array(loss), (queries, classes, bias), lambda g: [g * slope for slope in slopes])

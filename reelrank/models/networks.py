@@ -13,10 +13,10 @@ import numpy as np
 
 from reelrank.functions.batches import owners
 from reelrank.models.layers import Array, Pass
+from reelrank.models.sequence_layers import attend, recur
 from reelrank.operators.sequences import MAX_LENGTH
 from reelrank.operators.vocabulary import CAUSAL, MASK, MASKED, PLAIN, Vocabulary
 
-HEADS = 4
 DEPTH = 2
 
 # What the normalizations add to the variance: inside the sequence networks, and around the features.
@@ -41,9 +41,10 @@ def fuse_content(net: Pass, vectors: Array, features: Array) -> Array:
     return net.add(vectors, content)
 
 
-def fuse_graph(net: Pass, vectors: Array, smoothed: Array) -> Array:
-    """Add a learned share of the graph-smoothed vectors."""
-    return net.add(vectors, net.gate(smoothed, net.weights["graph_gate.weight"]))
+def movie_inputs(net: Pass, vectors: Array, features: Array, smoothed: Array | None = None) -> Array:
+    """Give what a model reads for some movies: fused content, plus a learned share of any graph-smoothed vectors."""
+    fused = fuse_content(net, vectors, features)
+    return fused if smoothed is None else net.add(fused, net.gate(smoothed, net.weights["graph_gate.weight"]))
 
 
 def _norm(net: Pass, layer: str, x: Array) -> Array:
@@ -72,7 +73,7 @@ def bidirectional(net: Pass, movies: Array, users: Array, lengths: Array, scored
     shown[scored] = MASK
     x = _enter(net, net.take(net.stack(special, movies), shown), users, lengths)
     for block in range(DEPTH):
-        read = net.attend(net.linear(f"qkv_{block}", x), lengths, HEADS)
+        read = attend(net, net.linear(f"qkv_{block}", x), lengths)
         if block == DEPTH - 1:
             x, read = net.take(x, scored), net.take(read, scored)
         x = _norm(net, f"attn_norm_{block}", net.add(x, net.dropout(net.linear(f"attn_out_{block}", read))))
@@ -80,24 +81,45 @@ def bidirectional(net: Pass, movies: Array, users: Array, lengths: Array, scored
     return net.dropout(_norm(net, "out_norm", net.gelu(net.linear("head", x))))
 
 
+def _keys_and_values(net: Pass, block: int, x: Array) -> Array:
+    return net.linear(f"qkv_{block}", _norm(net, f"attn_norm_{block}", x), skip=x.shape[1])
+
+
+def _first_padding(net: Pass, users: Array, gaps: Array) -> Array:
+    """Give the first block's keys and values of the ``gaps`` PAD slots ahead of each sequence."""
+    blanks = _norm(net, "in_norm", net.add(net.weights["position.weight"], net.weights["special.weight"]))
+    slot, owner = _places_from_end(gaps) + np.repeat(gaps, gaps), owners(gaps)
+    if net.learn:
+        return _keys_and_values(net, 0, net.add(net.dropout(net.take(blanks, slot)), net.take(users, owner)))
+
+    # Without dropout a PAD slot is a position plus a user. Apart from the norm's divisor the two can be
+    # projected separately, which saves a matrix product for five slots in six.
+    width = users.shape[1]
+    projection = (net.weights["qkv_0.weight"][width:] * net.weights["attn_norm_0.weight"]).T
+    blanks, users = (part - part.mean(axis=1, keepdims=True) for part in (blanks, users))
+    variance = (blanks**2).mean(axis=1)[:, None] + 2 * blanks @ users.T / width + (users**2).mean(axis=1)
+    projected = (blanks @ projection)[slot] + (users @ projection)[owner]
+    projected /= np.sqrt(np.abs(variance) + _SEQUENCE_EPSILON)[slot, owner, None]
+    projected += _keys_and_values(net, 0, np.zeros((1, width)))
+    return projected
+
+
 def causal(net: Pass, movies: Array, users: Array, lengths: Array, scored: Array) -> Array:
     """SASRec (Kang and McAuley, 2018): every slot reads the earlier ones.
 
     Those include the padding, which carries position and user into the first block and is zero after it.
     """
-    gaps, width = MAX_LENGTH - lengths, movies.shape[1]
-    blanks = _norm(net, "in_norm", net.add(net.weights["position.weight"], net.weights["special.weight"]))
-    blanks = net.dropout(net.take(blanks, _places_from_end(gaps) + np.repeat(gaps, gaps)))
-    x, blanks = _enter(net, movies, users, lengths), net.add(blanks, net.take(users, owners(gaps)))
+    x = _enter(net, movies, users, lengths)
     for block in range(DEPTH):
-        padding = net.linear(f"qkv_{block}", _norm(net, f"attn_norm_{block}", blanks), skip=width)
-        qkv = net.linear(f"qkv_{block}", _norm(net, f"attn_norm_{block}", x))
-        read = net.attend(qkv, lengths, HEADS, padding, MAX_LENGTH)
+        if block == 0:
+            padding = _first_padding(net, users, MAX_LENGTH - lengths)
+        else:
+            padding = _keys_and_values(net, block, np.zeros_like(x[:1]))
+        read = attend(net, net.linear(f"qkv_{block}", _norm(net, f"attn_norm_{block}", x)), lengths, padding)
         if block == DEPTH - 1:
             x, read = net.take(x, scored), net.take(read, scored)
         x = net.add(x, net.dropout(net.linear(f"attn_out_{block}", read)))
         x = net.add(x, _feed_forward(net, block, _norm(net, f"ffn_norm_{block}", x)))
-        blanks = np.zeros((1, width), x.dtype)
     return _norm(net, "out_norm", x)
 
 
@@ -106,7 +128,7 @@ def recurrent(net: Pass, movies: Array, users: Array, lengths: Array, scored: Ar
     padding = np.zeros((MAX_LENGTH, movies.shape[1]), movies.dtype)
     x = net.stack(padding, net.add(movies, net.take(users, owners(lengths))))
     for block in range(DEPTH):
-        x = net.recur(f"hh_{block}", net.linear(f"ih_{block}", net.dropout(x)), np.r_[MAX_LENGTH, lengths])
+        x = recur(net, f"hh_{block}", net.linear(f"ih_{block}", net.dropout(x)), np.r_[MAX_LENGTH, lengths])
     return _norm(net, "out_norm", net.take(x, scored + MAX_LENGTH))
 
 

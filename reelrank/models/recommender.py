@@ -6,6 +6,7 @@ recommendation and losses are then the same jobs for all of them.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -18,100 +19,99 @@ from reelrank.functions.arrays import last
 from reelrank.functions.batches import chunks, lengths_of, owners, to_lists, to_matrix, values_of
 from reelrank.models.dataset import Dataset
 from reelrank.models.layers import Pass
-from reelrank.models.networks import encode_profiles, fuse_content, fuse_graph
-from reelrank.models.weights import Model
+from reelrank.models.networks import encode_profiles, movie_inputs
+from reelrank.models.weights import Model, layers_named
 from reelrank.operators import scoring
 from reelrank.operators.encoding import feature_names
-from reelrank.operators.graph import BroadcastGraph, JoinGraph, vector_graph
+from reelrank.operators.graph import VectorGraph, vector_graph
 from reelrank.operators.sequences import HELD_OUT, MAX_LENGTH, evaluation_cases
-from reelrank.operators.vectors import (
-    ItemVectors,
-    Tensors,
-    extended_schema,
-    map_batches,
-    map_vectors,
-    spread,
-    supply_vectors,
-)
+from reelrank.operators.vectors import ItemVectors, extended_schema, map_batches, map_vectors, supply_vectors
 from reelrank.operators.vocabulary import NO_LABEL, decode_tokens, require_known_items
-from reelrank.runtime import computed_once, prepare
+from reelrank.runtime import computed_once, prepare, spread
 
-SEQUENCES_AT_ONCE = 128
 PROBABILITY_DECIMALS = 6
 SIMILARITY_DECIMALS = 4
 
+_SEQUENCES_AT_ONCE = 128
+
 
 def longest_first(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch into chunks of sequences of similar length, in the order that the networks expect."""
-    return chunks(batch.take(np.argsort(-lengths_of(batch["items"]), kind="stable")), SEQUENCES_AT_ONCE)
+    return chunks(batch.take(np.argsort(-lengths_of(batch["items"]), kind="stable")), _SEQUENCES_AT_ONCE)
 
 
-class Recommender:
+class Recommender(ABC):
     """A model's weights bound to a dataset. Use ``recommender`` to get the right kind."""
 
-    # What the final jobs of a model build on. None depends on the order, so they are computed together.
-    _groundwork = ("model.dense", "id_vectors", "data.item_vectors", "data.user_vectors", "data.histories", "catalog")
+    # The properties that ``queries`` builds on, so that a job can compute them side by side with its own.
+    query_inputs: tuple[str, ...]
 
     def __init__(self, model: Model, data: Dataset):
-        self.model, self.data = model, data
+        self.model = model
+        self.data = data
+
+    @property
+    @abstractmethod
+    def catalog(self) -> ItemVectors:
+        """The vectors that queries are multiplied with."""
+
+    @property
+    @abstractmethod
+    def similarity_space(self) -> ItemVectors:
+        """The vectors by which movies are compared with each other."""
+
+    @abstractmethod
+    def queries(self, histories: DataFrame) -> DataFrame:
+        """Replace each row's list ``items``, a history of the user ``user_idx``, by the vector ``query``."""
 
-    def prepare(self, *parts: str) -> None:
-        prepare(self.model.spark, self, *parts)
+    def prepare(self, *properties: str) -> None:
+        prepare(self.model.spark, self, *properties)
 
     @computed_once
     def id_vectors(self) -> ItemVectors:
         return ItemVectors.measure(self.model.items.select("item_idx", "vec"))
 
-    def _with_content(self, gated: bool = True) -> ItemVectors:
+    @computed_once
+    def vocabulary_checked(self) -> bool:
+        require_known_items(self.data.interactions, self.model.items)
+        return True
+
+    def _fused(self, *layers: str, smoothed: ItemVectors | None = None) -> ItemVectors:
+        """Fuse the id vectors with the movies' features, and with smoothed vectors if given, using only ``layers``."""
         self.prepare("model.dense", "id_vectors", "data.item_vectors")
         tensors = self.model.tensors(item_features=feature_names(self.data.item_vectors))
-        weights = _starting_with(tensors, "proj", *(["content_gate"] if gated else []))
         rows = self.id_vectors.rows.join(self.data.item_vectors, "item_idx")
-        return self.id_vectors.derive(map_vectors(rows, ["vec", "features"], partial(fuse_content, Pass(weights))))
+        if smoothed is not None:
+            rows = rows.join(smoothed.rows.withColumnRenamed("vec", "smoothed"), "item_idx")
+        fuse = partial(movie_inputs, Pass(layers_named(tensors, *layers)))
+        return self.id_vectors.derive(map_vectors(rows, rows.columns[1:], fuse))
 
     @computed_once
     def content_vectors(self) -> ItemVectors:
         """Every movie's id vector fused with its projected features."""
-        return self._with_content()
+        return self._fused("proj", "content_gate")
 
     @computed_once
-    def _profile_encoder(self) -> Pass:
+    def profile_encoder(self) -> Pass:
         self.prepare("model.dense", "data.user_vectors")
-        return Pass(_starting_with(self.model.tensors(user_features=feature_names(self.data.user_vectors)), "user_"))
+        return Pass(layers_named(self.model.tensors(user_features=feature_names(self.data.user_vectors)), "user_"))
 
     def encoded_users(self) -> DataFrame:
         """Project every user's profile into the model's space: ``user_idx, vec``."""
-        encode = partial(encode_profiles, self._profile_encoder)
+        encode = partial(encode_profiles, self.profile_encoder)
         return map_vectors(self.data.user_vectors, ["features"], encode)
 
-    def _graph_over(self, items: ItemVectors) -> BroadcastGraph | JoinGraph:
+    def _graph_over(self, items: ItemVectors) -> VectorGraph:
         return vector_graph(self.data.edges, self.model.users.select("user_idx", "vec"), items)
 
-    @property
-    def catalog(self) -> ItemVectors:
-        """The vectors that queries are multiplied with."""
-        raise NotImplementedError
-
-    @property
-    def similarity_space(self) -> ItemVectors:
-        """The vectors by which movies are compared with each other."""
-        raise NotImplementedError
-
-    def queries(self, histories: DataFrame) -> DataFrame:
-        """Replace each row's list ``items``, a history of the user ``user_idx``, by the vector ``query``."""
-        raise NotImplementedError
-
-    @computed_once
-    def vocabulary_checked(self) -> bool:
-        require_known_items(self.data.interactions, self.model.items)
-        return True
-
     def ranks(self, splits: Sequence[str] = tuple(HELD_OUT), users: DataFrame | None = None) -> DataFrame:
-        """Rank the held-out movies of all or some users in the whole catalog: ``user_idx, split, target, seen, rank``."""
-        self.prepare(*self._groundwork, "data.edges", "vocabulary_checked")
-        histories, seen = self.data.histories, self.data.edges.select("user_idx", "item_idx")
+        """Rank all or some users' held-out movies in the whole catalog: ``user_idx, split, target, seen, rank``."""
+        self.prepare(*self.query_inputs, "catalog.prefetched", "data.histories", "data.edges", "vocabulary_checked")
+        histories = self.data.histories
+        seen = self.data.edges.select("user_idx", "item_idx")
         if users is not None:
-            histories, seen = histories.join(users, "user_idx"), seen.join(users, "user_idx")
+            histories = histories.join(users, "user_idx")
+            seen = seen.join(users, "user_idx")
         return scoring.target_ranks(self.queries(evaluation_cases(histories, splits)), self.catalog, seen)
 
     def recommend(self, k: int = 10, sample: bool = False) -> DataFrame:
@@ -119,38 +119,37 @@ class Recommender:
 
         They are the ``k`` best, or with ``sample`` drawn in proportion to ``prob`` and ranked as drawn.
         """
-        self.prepare(*self._groundwork)
-        search = self.queries(self.data.histories), self.catalog, self.data.interactions.select("user_idx", "item_idx")
-        lists = scoring.sampled_items(*search, k) if sample else scoring.top_items(*search, k, softmax=True)
-        return decode_tokens(lists.withColumnRenamed("draw", "rank"), self.data.items, "item_idx").select(
+        self.prepare(*self.query_inputs, "catalog.prefetched", "data.histories")
+        choose = scoring.sampled_items if sample else partial(scoring.top_items, softmax=True)
+        seen = self.data.interactions.select("user_idx", "item_idx")
+        lists = choose(self.queries(self.data.histories), self.catalog, seen, k)
+        return decode_tokens(lists, self.data.items, "item_idx").select(
             "user_idx", "rank", "item_idx", "item_id", "score", F.round("prob", PROBABILITY_DECIMALS).alias("prob")
         )
 
     def recommend_before_test(self, k: int = 10) -> DataFrame:
         """List what each evaluated user would have been shown just before the test click."""
-        self.prepare(*self._groundwork, "data.edges")
+        self.prepare(*self.query_inputs, "catalog.prefetched", "data.histories", "data.edges")
         cases = evaluation_cases(self.data.histories, ["test"]).drop("split", "target")
         return scoring.top_items(self.queries(cases), self.catalog, self.data.edges.select("user_idx", "item_idx"), k)
 
     def similar_items(self, k: int = 10) -> DataFrame:
         """List each movie's nearest others: ``item_idx, rank, similar_idx, similar_id, similarity``."""
         neighbours = scoring.similar_items(self.similarity_space, k)
-        return decode_tokens(neighbours, self.data.items, "similar_idx", "similar_id").select(
-            "item_idx", "rank", "similar_idx", "similar_id", F.round("similarity", SIMILARITY_DECIMALS).alias("similarity")
-        )
-
-
-def _starting_with(tensors: Tensors, *prefixes: str) -> Tensors:
-    return {name: tensor for name, tensor in tensors.items() if name.startswith(prefixes)}
+        named = decode_tokens(neighbours, self.data.items, "similar_idx", "similar_id")
+        similarity = F.round("similarity", SIMILARITY_DECIMALS)
+        return named.select("item_idx", "rank", "similar_idx", "similar_id", similarity.alias("similarity"))
 
 
 class GraphRecommender(Recommender):
     """LightGCN: a user's query is their graph-smoothed id vector plus their encoded profile."""
 
+    query_inputs = ("user_embeddings", "profile_encoder")
+
     @computed_once
-    def _graph(self) -> BroadcastGraph | JoinGraph:
+    def _graph(self) -> VectorGraph:
         self.prepare("content_vectors", "data.edges")
-        return self._graph_over(self.content_vectors)
+        return self._graph_over(self.content_vectors.materialized())
 
     @computed_once
     def user_embeddings(self) -> DataFrame:
@@ -160,28 +159,28 @@ class GraphRecommender(Recommender):
     def catalog(self) -> ItemVectors:
         return self._graph.smoothed_items(self.model.architecture.hops)
 
-    _groundwork = (*Recommender._groundwork, "user_embeddings")
-
     @property
     def similarity_space(self) -> ItemVectors:
         return self.catalog
 
-    def with_user_sides(self, rows: DataFrame) -> DataFrame:
-        """Add each row's smoothed user vector ``vec`` and the user's encoded ``profile``."""
-        joined = spread(rows, "user_idx").join(self.data.user_vectors, "user_idx").join(self.user_embeddings, "user_idx")
-        return map_vectors(joined, ["features"], partial(encode_profiles, self._profile_encoder), "profile")
+    def user_sides(self) -> DataFrame:
+        """Give every user's profile ``features`` and smoothed ``vec``."""
+        return spread(self.data.user_vectors, "user_idx").join(self.user_embeddings, "user_idx")
 
     def queries(self, histories: DataFrame) -> DataFrame:
-        encoder = self._profile_encoder
-        users = spread(self.data.user_vectors, "user_idx").join(self.user_embeddings, "user_idx")
-        queries = map_vectors(users, ["vec", "features"], lambda vec, raw: vec + encode_profiles(encoder, raw), "query")
+        encoder = self.profile_encoder
+
+        def add_profile(vectors: np.ndarray, features: np.ndarray) -> np.ndarray:
+            return vectors + encode_profiles(encoder, features)
+
+        queries = map_vectors(self.user_sides(), ["vec", "features"], add_profile, "query")
         return histories.drop("items").join(queries, "user_idx")
 
 
 class SequenceRecommender(Recommender):
     """The models that read a user's latest movies in order: the two transformers and the recurrent network."""
 
-    _groundwork = (*Recommender._groundwork, "input_vectors.prefetched")
+    query_inputs = ("input_vectors.prefetched", "model.dense", "data.user_vectors")
 
     @computed_once
     def graph_vectors(self) -> ItemVectors:
@@ -194,22 +193,21 @@ class SequenceRecommender(Recommender):
         """What the network reads for each movie."""
         if not self.model.architecture.hops:
             return self.content_vectors
-        self.prepare("content_vectors", "graph_vectors")
-        both = self.content_vectors.rows.join(self.graph_vectors.rows.withColumnRenamed("vec", "smoothed"), "item_idx")
-        fuse = partial(fuse_graph, Pass(_starting_with(self.model.tensors(), "graph_gate")))
-        return self.id_vectors.derive(map_vectors(both, ["vec", "smoothed"], fuse))
+        self.prepare("graph_vectors", "data.item_vectors")
+        return self._fused("proj", "content_gate", "graph_gate", smoothed=self.graph_vectors)
 
     @computed_once
     def catalog(self) -> ItemVectors:
         if not self.model.architecture.is_masked:
-            return self.id_vectors.prefetched
+            return self.id_vectors
         # The bias becomes one more value, which every query meets with a 1.
         rows = self.model.items.select("item_idx", F.concat("out", F.array("bias")).alias("vec"))
-        return self.id_vectors.derive(rows, self.id_vectors.width + 1).prefetched
+        return self.id_vectors.derive(rows, self.id_vectors.width + 1)
 
     @property
     def similarity_space(self) -> ItemVectors:
-        return self._with_content(gated=False)
+        """Id vectors plus the whole projected content; a gate would all but hide what the movies are about."""
+        return self._fused("proj")
 
     def queries(self, histories: DataFrame) -> DataFrame:
         items = F.col("items")
@@ -220,7 +218,7 @@ class SequenceRecommender(Recommender):
 
     def current_queries(self) -> DataFrame:
         """Encode every user's whole history so far: ``user_idx, query``, without the 1 that meets a bias."""
-        self.prepare("data.histories", "data.user_vectors", "input_vectors.prefetched")
+        self.prepare(*self.query_inputs, "data.histories")
         return self.queries(self.data.histories).withColumn("query", F.slice("query", 1, self.id_vectors.width))
 
     def read_slots(self, sequences: DataFrame) -> DataFrame:
@@ -228,29 +226,33 @@ class SequenceRecommender(Recommender):
 
         If the rows have a list ``labels``, give instead one row ``slot, target, query`` per labelled slot.
         """
-        self.prepare("model.dense", "data.user_vectors", "input_vectors.prefetched")
-        network, is_masked = self.model.architecture.network, self.model.architecture.is_masked
+        self.prepare(*self.query_inputs)
+        architecture = self.model.architecture
         tensors = self.model.tensors(user_features=feature_names(self.data.user_vectors))
-        weights = sequences.sparkSession.sparkContext.broadcast(tensors)
-        kept, labelled = [name for name in sequences.columns if name not in ("items", "labels")], "labels" in sequences.columns
+        weights = self.model.spark.sparkContext.broadcast(tensors)
+        is_labelled = "labels" in sequences.columns
+        kept = [name for name in sequences.columns if name not in ("items", "labels")]
         keys = [name for name in kept if name != "also_seen"]
         rows, vectors_of = supply_vectors(sequences.join(self.data.user_vectors, "user_idx"), keys, self.input_vectors)
 
-        def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
             net = Pass(weights.value)
-            for chunk in longest_first(batch):
-                lengths = lengths_of(chunk["items"])
-                ends = np.cumsum(lengths)
-                scored = np.flatnonzero(values_of(chunk["labels"]) != NO_LABEL) if labelled else ends - 1
-                queries = network(net, vectors_of(chunk), encode_profiles(net, to_matrix(chunk["features"])), lengths, scored)
-                owner = owners(lengths)[scored]
-                columns = {name: chunk[name].take(owner) for name in kept}
-                if labelled:
-                    columns |= {"slot": scored - ends[owner] + MAX_LENGTH, "target": values_of(chunk["labels"])[scored]}
-                yield pa.record_batch(columns | {"query": to_lists(np.pad(queries, ((0, 0), (0, int(is_masked))), constant_values=1))})
-
-        added = ("slot bigint, target bigint, " if labelled else "") + "query array<double>"
-        return map_batches(rows, kernel, extended_schema(sequences, kept, added))
+            lengths = lengths_of(chunk["items"])
+            ends = np.cumsum(lengths)
+            scored = np.flatnonzero(values_of(chunk["labels"]) != NO_LABEL) if is_labelled else ends - 1
+            users = encode_profiles(net, to_matrix(chunk["features"]))
+            queries = architecture.network(net, vectors_of(chunk), users, lengths, scored)
+            if architecture.is_masked:
+                queries = np.c_[queries, np.ones(len(queries))]
+            owner = owners(lengths)[scored]
+            columns = {name: chunk[name].take(owner) for name in kept}
+            if is_labelled:
+                columns |= {"slot": scored - ends[owner] + MAX_LENGTH, "target": values_of(chunk["labels"])[scored]}
+            return pa.record_batch(columns | {"query": to_lists(queries)})
+
+        added = ("slot bigint, target bigint, " if is_labelled else "") + "query array<double>"
+        schema = extended_schema(sequences, kept, added)
+        return map_batches(rows, lambda batch: map(encode, longest_first(batch)), schema)
 
 
 def recommender(model: Model, data: Dataset) -> GraphRecommender | SequenceRecommender:

@@ -1,11 +1,11 @@
-"""A model's weights as tables, and their checkpoints."""
+"""A model's weights as tables."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 
 from reelrank.models.networks import ARCHITECTURES, Architecture
 from reelrank.operators.vectors import Tensors
-from reelrank.runtime import computed_once, concurrently
+from reelrank.runtime import computed_once
 from reelrank.sources.tables import LAYERS_SCHEMA
-from reelrank.sources.versions import VersionedFolder
-
-# The layers whose weight columns stand for named features.
-ITEM_FEATURE_LAYERS = ("proj",)
-USER_FEATURE_LAYERS = ("user_fc1", "user_gate")
 
 # What a model may keep per movie: its id vector, and its row and bias of a separate output layer.
 ITEM_WEIGHTS = ("vec", "out", "bias")
 
 
+class DenseLayers(NamedTuple):
+    """The tensors ``<layer>.weight`` and ``<layer>.bias``, and the features that some layers' columns stand for."""
+
+    tensors: Tensors
+    input_names: dict[str, Sequence[str]]
+
+
+def _feature_layers(item_features: Sequence[str], user_features: Sequence[str]) -> dict[str, Sequence[str]]:
+    return {"proj": item_features, "user_fc1": user_features, "user_gate": user_features}
+
+
 @dataclass(frozen=True)
 class Model:
-    """One recommender's weights.
+    """One recommender's weights. A job may leave out the tables that it does not use.
 
     ``layers`` has a row per dense layer; the architecture fixes its size, so it may be collected.
     ``items`` (``item_idx, vec`` and possibly ``out, bias``) and, for graph models, ``users``
@@ -36,7 +42,7 @@ class Model:
     """
 
     name: str
-    layers: DataFrame
+    layers: DataFrame | None
     items: DataFrame | None = None
     users: DataFrame | None = None
 
@@ -66,20 +72,20 @@ class Model:
         return ARCHITECTURES[self.name]
 
     @computed_once
-    def dense(self) -> tuple[Tensors, dict[str, list[str]]]:
-        """The checked tensors ``<layer>.weight`` and ``<layer>.bias``, and the input names of the layers that have any."""
-        tensors, input_names, layers = {}, {}, self.layers.toArrow()
-        for name, shape, weight, bias, inputs in zip(*(layers[part] for part in ("name", "shape", "weight", "bias", "input_names"))):
-            name, shape = name.as_py(), shape.as_py()
-            for part, values, expected in (("weight", weight, math.prod(shape)), ("bias", bias, shape[0]), ("input_names", inputs, shape[-1])):
-                if values.is_valid and len(values) != expected:
-                    raise ValueError(f"{self.name}.{name} has shape {shape} but {len(values)} entries in {part}.")
-            tensors[f"{name}.weight"] = weight.values.to_numpy().astype(np.float64).reshape(shape)
-            if bias.is_valid:
-                tensors[f"{name}.bias"] = bias.values.to_numpy().astype(np.float64)
-            if inputs.is_valid:
-                input_names[name] = inputs.as_py()
-        return tensors, input_names
+    def dense(self) -> DenseLayers:
+        """The dense layers as arrays. Raises ``ValueError`` if a list does not fit its layer's shape."""
+        dense = DenseLayers({}, {})
+        for layer in self.layers.toArrow().to_pandas().to_dict("records"):
+            name, shape = layer["name"], layer["shape"].tolist()
+            for part, expected in {"weight": math.prod(shape), "bias": shape[0], "input_names": shape[-1]}.items():
+                if layer[part] is not None and len(layer[part]) != expected:
+                    raise ValueError(f"{self.name}.{name} has shape {shape} but {len(layer[part])} entries in {part}.")
+            dense.tensors[f"{name}.weight"] = layer["weight"].astype(np.float64).reshape(shape)
+            if layer["bias"] is not None:
+                dense.tensors[f"{name}.bias"] = layer["bias"].astype(np.float64)
+            if layer["input_names"] is not None:
+                dense.input_names[name] = layer["input_names"].tolist()
+        return dense
 
     def tensors(self, item_features: Sequence[str] = (), user_features: Sequence[str] = ()) -> Tensors:
         """Give the dense tensors, rearranged to read feature vectors with the given names.
@@ -87,18 +93,25 @@ class Model:
         Encodings are fitted on data and may differ from the one the model was trained with. A
         feature that the model does not know is ignored, and one that it misses counts as 0.
         """
-        tensors, input_names = self.dense
-        given = dict.fromkeys(ITEM_FEATURE_LAYERS, item_features) | dict.fromkeys(USER_FEATURE_LAYERS, user_features)
-        matches = {layer: np.array(input_names[layer])[:, None] == np.array(names, str) for layer, names in given.items()}
-        return tensors | {f"{layer}.weight": tensors[f"{layer}.weight"] @ match for layer, match in matches.items()}
+        tensors = dict(self.dense.tensors)
+        for layer, given in _feature_layers(item_features, user_features).items():
+            same_name = np.array(self.dense.input_names[layer], str)[:, None] == np.array(given, str)
+            tensors[f"{layer}.weight"] = tensors[f"{layer}.weight"] @ same_name
+        return tensors
+
+
+def layers_named(tensors: Tensors, *prefixes: str) -> Tensors:
+    """Pick out some layers, so that tasks are sent no more than they use."""
+    return {name: tensor for name, tensor in tensors.items() if name.startswith(prefixes)}
 
 
 def layer_table(
     spark: SparkSession, tensors: Tensors, item_features: Sequence[str], user_features: Sequence[str]
 ) -> DataFrame:
     """Lay out dense tensors as the table ``Model.layers``."""
-    inputs = dict.fromkeys(ITEM_FEATURE_LAYERS, item_features) | dict.fromkeys(USER_FEATURE_LAYERS, user_features)
-    names, floats = [name.removesuffix(".weight") for name in tensors if name.endswith(".weight")], pa.list_(pa.float32())
+    inputs = _feature_layers(item_features, user_features)
+    names = [name.removesuffix(".weight") for name in tensors if name.endswith(".weight")]
+    floats = pa.list_(pa.float32())
     columns = {
         "name": pa.array(names, pa.string()),
         "shape": pa.array([tensors[f"{name}.weight"].shape for name in names], pa.list_(pa.int32())),
@@ -107,67 +120,3 @@ def layer_table(
         "input_names": pa.array([inputs.get(name) for name in names], pa.list_(pa.string())),
     }
     return spark.createDataFrame(pa.table(columns), LAYERS_SCHEMA)
-
-
-def save_model(model: Model, item_ids: DataFrame, user_ids: DataFrame, folder: str) -> None:
-    """Publish a checkpoint in place of any earlier one.
-
-    Indices mean nothing without their ids, so the maps ``item_idx, item_id`` and ``user_idx,
-    user_id`` are stored with the weights. Nothing is published if a list does not fit its shape.
-    """
-    spark, width = model.spark, len(model.dense[0]["user_norm.weight"])
-
-    def with_ids(vectors: DataFrame | None, ids: DataFrame, kind: str) -> DataFrame:
-        ids = ids.select(f"{kind}_idx", f"{kind}_id")
-        if vectors is None:
-            return ids
-        checked = {
-            part: F.when(F.size(part) == width, F.col(part)).otherwise(
-                F.raise_error(F.format_string(f"{kind} %d of {model.name} lacks {width} values in {part}.", f"{kind}_idx"))
-            )
-            for part in ("vec", "out")
-            if part in vectors.columns
-        }
-        return vectors.drop(f"{kind}_id").withColumns(checked).join(ids, f"{kind}_idx", "left")
-
-    tables = {
-        "layers": model.layers,
-        "items": with_ids(model.items, item_ids, "item"),
-        "users": with_ids(model.users, user_ids, "user"),
-    }
-    with VersionedFolder(spark, folder).publish(model.name) as path:
-        concurrently(spark, *(partial(table.write.parquet, f"{path}/{name}") for name, table in tables.items()))
-
-
-def load_model(spark: SparkSession, folder: str) -> Model:
-    """Load the current checkpoint of a folder. Its ``items`` and ``users`` include the ids."""
-    version = VersionedFolder(spark, folder).latest()
-    reads = (partial(spark.read.parquet, f"{version.path}/{name}") for name in ("layers", "items", "users"))
-    return Model(version.label, *concurrently(spark, *reads))
-
-
-def describe_tensors(model: Model) -> DataFrame:
-    """Fingerprint every tensor by its size and two sums, one of which notices values that changed places."""
-    lists = [
-        model.layers.where(F.col(part).isNotNull()).selectExpr(f"'{model.name}.' || name || '.{part}' AS tensor", f"{part} AS numbers")
-        for part in ("weight", "bias")
-    ]
-    names = []
-    for kind, table in (("items", model.items), ("users", model.users)):
-        for part in (part for part in ITEM_WEIGHTS if table is not None and part in table.columns):
-            names.append(f"model_{kind}.{model.name}_{part}")
-            lists.append(table.select(F.lit(names[-1]), F.array(part) if part == "bias" else part))
-    # One row without numbers per table column keeps the tensors of an empty table in the report.
-    rows = model.spark.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(names).cast("array<string>")).alias("tensor"), F.lit(None).cast("array<float>").alias("numbers")
-    )
-    for more in lists:
-        rows = rows.union(more)
-    values = rows.select("tensor", F.posexplode_outer("numbers").alias("place", "value"))
-    magnitude = F.coalesce(F.abs(F.col("value").cast("double")), F.lit(0.0))
-    return values.groupBy("tensor").agg(
-        F.count_if(F.col("place") == 0).alias("n_rows"),
-        F.count("value").alias("n_values"),
-        F.sum(magnitude).alias("abs_sum"),
-        F.sum(magnitude * F.coalesce(F.col("place") + 1, F.lit(0))).alias("position_sum"),
-    )

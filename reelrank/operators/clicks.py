@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelrank.functions.clock import parse_time
+from reelrank.functions.arrays import evaluated_once
+from reelrank.functions.clock import TIME_FORMAT, parse_time
 from reelrank.functions.text import MISSING, finite_number
 
 REQUIRED_COLUMNS = ("user_id", "item_id", "datetime")
@@ -32,7 +32,7 @@ def optional_defaults(item_id: Column) -> dict[str, Column]:
     }
 
 
-def clean_clicks(log: DataFrame) -> DataFrame:
+def clean_clicks(log: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     """Type a raw log and drop the rows without a user, a movie or a readable time.
 
     The log needs ``row_no`` (its unique order), ``user_id``, ``datetime`` and ``item_id`` or
@@ -44,18 +44,17 @@ def clean_clicks(log: DataFrame) -> DataFrame:
     defaults = optional_defaults(F.col("item_id"))
     log = log.withColumns({name: value for name, value in defaults.items() if name not in log.columns})
 
-    def is_text(name: str) -> bool:
-        return isinstance(log.schema[name].dataType, T.StringType)
-
-    time, duration = F.col("datetime"), F.col("duration")
+    types = dict(log.dtypes)
+    duration = finite_number(F.col("duration")) if types["duration"] == "string" else F.col("duration").cast("double")
+    if types["datetime"] == "string":
+        time = evaluated_once(parse_time(F.col("datetime"), time_format))
+    else:
+        time = F.col("datetime").cast("timestamp_ntz")
     typed = log.select(
         F.col("row_no").cast("long"),
-        F.col("user_id").cast("string"),
-        F.col("item_id").cast("string"),
-        (parse_time(time) if is_text("datetime") else time.cast("timestamp_ntz")).alias("datetime"),
-        F.nanvl(finite_number(duration) if is_text("duration") else duration.cast("double"), F.lit(None)).alias(
-            "duration"
-        ),
+        *(F.col(name).cast("string") for name in ("user_id", "item_id")),
+        time.alias("datetime"),
+        F.nanvl(duration, F.lit(None)).alias("duration"),
         *(F.col(name).cast("string") for name in ("title", "genres", "release_date")),
     )
     return typed.where(is_click())
@@ -63,4 +62,4 @@ def clean_clicks(log: DataFrame) -> DataFrame:
 
 def is_click() -> Column:
     """Tell whether a typed record names a user, a movie and a time."""
-    return (F.col("user_id") != "") & (F.col("item_id") != "") & F.col("datetime").isNotNull()
+    return F.expr("user_id <> '' AND item_id <> '' AND datetime IS NOT NULL")

@@ -44,7 +44,7 @@ def distinct_values(table: DataFrame, value: Column, what: str) -> list[Any]:
     """Collect the sorted values that are to become columns, refusing more than a table can sensibly hold."""
     rows = table.select(value.alias("value")).distinct().orderBy("value").limit(MAX_CATEGORIES + 1).collect()
     if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} different values of {what}; that is too many for one column each.")
+        raise ValueError(f"{what} has more than {MAX_CATEGORIES} different values, too many for one column each.")
     return [row["value"] for row in rows]
 
 
@@ -91,7 +91,8 @@ def fit_encoder(
     )
     features = {}
     for name in filter(stats.__contains__, _numeric_columns(table, index)):
-        filled, fitted = f"coalesce(CAST({quoted(name)} AS DOUBLE), 0D)", stats[name]
+        filled = f"coalesce(CAST({quoted(name)} AS DOUBLE), 0D)"
+        fitted = stats[name]
         if fitted["treatment"] == "scaled":
             features[name] = F.expr(f"({filled} - {fitted['mean']!r}D) / {fitted['stddev'] or 1.0!r}D")
         elif fitted["treatment"] == "kept":
@@ -110,7 +111,9 @@ def item_vectors(items: DataFrame) -> DataFrame:
 
 def user_vectors(users: DataFrame, sparse_share: float = SPARSE_SHARE) -> DataFrame:
     """Encode a user table as ``user_idx, features``, leaving out the columns that are nearly always 0."""
-    categories = {name: F.coalesce(F.col(name).cast("int"), F.lit(0)) for name in USER_CATEGORIES if name in users.columns}
+    categories = {
+        name: F.coalesce(F.col(name).cast("int"), F.lit(0)) for name in USER_CATEGORIES if name in users.columns
+    }
     encoder = fit_encoder(users, "user_idx", categories, sparse_share)
     if not encoder.names and not users.isEmpty():
         raise ValueError("The user table has no usable feature.")

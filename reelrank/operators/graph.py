@@ -1,36 +1,28 @@
 """The graph of users and the movies in their train rows, and the passing of vectors along it.
 
 A hop gives every node the weighted sum of its neighbours' vectors (He et al., 2020). If the movie
-vectors fit a broadcast, hops need no shuffle at all: users stay in place with their edges, and only
-sums per movie leave a task. For larger catalogs every hop is a join and a sum.
+vectors fit a broadcast, users stay in place with their edges and only sums per movie leave a task.
+For larger catalogs every hop is a join and a sum.
 """
 
 from __future__ import annotations
 
-import copy
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.batches import (
-    chunks,
-    lengths_of,
-    owners,
-    positions,
-    scatter_sum,
-    to_lists,
-    to_matrix,
-    values_of,
-)
+from reelrank.functions import batches
 from reelrank.operators.sequences import split_pairs
 from reelrank.operators.skew import lookup, salted_join
-from reelrank.operators.vectors import ItemVectors, Tensors, map_batches, spread, sum_tensors, sum_vectors
+from reelrank.operators.vectors import ItemVectors, Tensors, map_batches, spread, sum_vectors
 from reelrank.runtime import concurrently, materialize
 
-USERS_AT_ONCE = 4096
+_USERS_AT_ONCE = 5000
 
 
 def interaction_edges(interactions: DataFrame) -> DataFrame:
@@ -52,151 +44,159 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
 
 def normalized_adjacency(edges: DataFrame, users: DataFrame) -> DataFrame:
     """List the symmetric adjacency matrix as ``src, dst, n_clicks, weight``, with movie nodes after all users."""
+
+    def entry(src: str, dst: str) -> Column:
+        return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+
     n_user_nodes = users.agg(F.coalesce(F.max("user_idx") + 1, F.lit(0))).scalar()
     nodes = weighted_edges(edges).withColumn("item_node", F.col("item_idx") + n_user_nodes)
-    both_ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (("user_idx", "item_node"), ("item_node", "user_idx"))]
-    return nodes.select(F.inline(F.array(*both_ways)), "n_clicks", "weight")
+    both_ways = F.array(entry("user_idx", "item_node"), entry("item_node", "user_idx"))
+    return nodes.select(F.inline(both_ways), "n_clicks", "weight")
 
 
 def neighbour_lists(edges: DataFrame) -> DataFrame:
     """Gather each user's edges as ``items, clicks``. Only for catalogs that were measured to fit a broadcast."""
-    links = edges.groupBy("user_idx").agg(F.sort_array(F.collect_list(F.struct("item_idx", "n_clicks"))).alias("links"))
-    return links.select("user_idx", F.col("links.item_idx").alias("items"), F.col("links.n_clicks").alias("clicks"))
+    links = F.sort_array(F.collect_list(F.struct("item_idx", "n_clicks")))
+    gathered = edges.groupBy("user_idx").agg(links.alias("links"))
+    return gathered.selectExpr("user_idx", "links.item_idx AS items", "links.n_clicks AS clicks")
 
 
 def collect_degrees(edges: DataFrame, ids: np.ndarray) -> Tensors:
     """Collect the train clicks of the movies ``ids``, a catalog that fits a broadcast: ``item_idx, degree``."""
-    counted, degree = _item_degrees(edges).toArrow(), np.zeros(len(ids))
-    degree[positions(ids, counted["item_idx"].to_numpy())] = counted["item_clicks"].to_numpy()
+    counted = _item_degrees(edges).toArrow()
+    degree = np.zeros(len(ids))
+    degree[batches.positions(ids, counted["item_idx"].to_numpy())] = counted["item_clicks"].to_numpy()
     return {"item_idx": ids, "degree": degree}
 
 
 class EdgeBlock:
-    """The weighted edges of one chunk of neighbour lists, inside a task."""
+    """A chunk of rows with neighbour lists and its weighted edges, inside a task."""
+
+    def __init__(self, rows: pa.RecordBatch, degrees: Tensors, dtype: type):
+        self.rows = rows
+        self._dtype = dtype
+        self._n_items = len(degrees["item_idx"])
+        self._user = batches.owners(batches.lengths_of(rows["items"]))
+        self._item = batches.positions(degrees["item_idx"], batches.values_of(rows["items"]))
+        clicks = batches.values_of(rows["clicks"])
+        ends = np.bincount(self._user, clicks)[self._user] * degrees["degree"][self._item]
+        self._weight = (clicks / np.sqrt(ends)).astype(dtype)[:, None]
 
-    def __init__(self, chunk: pa.RecordBatch, degrees: Tensors, dtype: type = np.float64):
-        self.n_users, self.n_items = len(chunk), len(degrees["item_idx"])
-        self.user = owners(lengths_of(chunk["items"]))
-        self.item = positions(degrees["item_idx"], values_of(chunk["items"]))
-        clicks = values_of(chunk["clicks"])
-        ends = np.bincount(self.user, clicks)[self.user] * degrees["degree"][self.item]
-        self.weight = (clicks / np.sqrt(ends)).astype(dtype)[:, None]
+    def matrix(self, column: str = "vec") -> np.ndarray:
+        return batches.to_matrix(self.rows[column], self._dtype)
 
     def to_users(self, items: np.ndarray) -> np.ndarray:
-        return scatter_sum(items[self.item] * self.weight, self.user, self.n_users)
+        return batches.scatter_sum(items[self._item] * self._weight, self._user, len(self.rows))
 
     def to_items(self, users: np.ndarray) -> np.ndarray:
-        return scatter_sum(users[self.user] * self.weight, self.item, self.n_items)
-
-
-class BroadcastGraph:
-    """Propagation for a catalog that fits a broadcast.
-
-    With S(k) as the sum of the start vectors and hops 1 to k, the users' S(k) is their start plus
-    one hop of the movies' S(k - 1), and the other way around. One pass over the users therefore
-    takes the movies from S(k - 2) to S(k) without any user vector being stored.
-    """
+        return batches.scatter_sum(users[self._user] * self._weight, self._item, self._n_items)
 
-    def __init__(self, edges: DataFrame, users: DataFrame, items: ItemVectors):
-        self._spark, self._start = edges.sparkSession, items.local["vec"]
-        self._users, degrees = concurrently(
-            self._spark,
-            lambda: materialize(spread(users, "user_idx").join(neighbour_lists(edges), "user_idx", "left")),
-            lambda: collect_degrees(edges, items.local["item_idx"]),
-        )
-        self._ids, self._degrees = degrees["item_idx"], self._spark.sparkContext.broadcast(degrees)
 
-    def restarted(self, items: ItemVectors) -> BroadcastGraph:
-        """Give the same graph with other start vectors for the same movies."""
-        graph = copy.copy(self)
-        graph._start = items.local["vec"]
-        return graph
+def edge_blocks(batch: pa.RecordBatch, degrees: Tensors, dtype: type = np.float64) -> Iterator[EdgeBlock]:
+    return (EdgeBlock(chunk, degrees, dtype) for chunk in batches.chunks(batch, _USERS_AT_ONCE))
 
-    def _hop_to_items(self, items: np.ndarray) -> np.ndarray:
-        """Give the movies one hop of: the users' start vectors plus one hop of ``items``."""
-        degrees, shared = self._degrees, self._spark.sparkContext.broadcast(items)
 
-        def kernel(batch: pa.RecordBatch) -> Iterator[Tensors]:
-            for chunk in chunks(batch, USERS_AT_ONCE):
-                edges = EdgeBlock(chunk, degrees.value)
-                yield {"sum": edges.to_items(to_matrix(chunk["vec"]) + edges.to_users(shared.value))}
+class VectorGraph(ABC):
+    """Start vectors on the train graph. Nodes without neighbours stay, and hops give them zeros.
 
-        sums = sum_tensors(self._users, kernel, self._users.rdd.getNumPartitions(), items.nbytes)
-        shared.destroy()
-        return sums.get("sum", np.zeros_like(items))
+    With S(k) as the sum of the start and hops 1 to k, one side's S(k) is its start plus one hop of
+    the other side's S(k - 1). Smoothing therefore needs only these running sums.
+    """
 
-    def _hop_to_users(self, items: np.ndarray, own_share: float) -> DataFrame:
-        degrees, shared = self._degrees, self._spark.sparkContext.broadcast(items)
+    def __init__(self, users: DataFrame, items: ItemVectors):
+        self._users = users
+        self._items = items
 
-        def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batch, USERS_AT_ONCE):
-                vectors = own_share * to_matrix(chunk["vec"]) + EdgeBlock(chunk, degrees.value).to_users(shared.value)
-                yield pa.record_batch({"user_idx": chunk["user_idx"], "vec": to_lists(vectors)})
+    @abstractmethod
+    def _to_users(self, items: ItemVectors, own_share: float, hop_share: float) -> DataFrame:
+        """Mix the users' start vectors with one hop of ``items``."""
 
-        return map_batches(self._users, kernel, "user_idx bigint, vec array<double>")
+    @abstractmethod
+    def _to_items(self, users: DataFrame, own_share: float, hop_share: float) -> ItemVectors:
+        """Mix the movies' start vectors with one hop of ``users``."""
 
-    def _item_sums(self, hops: int) -> np.ndarray:
-        if hops <= 0:
-            return self._start * (hops == 0)
-        return self._start + self._hop_to_items(self._item_sums(hops - 2))
+    def _user_sums(self, hops: int) -> DataFrame:
+        return self._to_users(self._item_sums(hops - 1), 1.0, 1.0) if hops else self._users
 
-    def _table(self, matrix: np.ndarray) -> ItemVectors:
-        return ItemVectors.from_shard(self._spark, {"item_idx": self._ids, "vec": matrix})
+    def _item_sums(self, hops: int) -> ItemVectors:
+        return self._to_items(self._user_sums(hops - 1), 1.0, 1.0) if hops else self._items
 
     def one_hop(self) -> tuple[DataFrame, ItemVectors]:
-        return self._hop_to_users(self._start, 0.0), self._table(self._hop_to_items(np.zeros_like(self._start)))
+        """Give the users' and the movies' vectors after a single hop, without their own."""
+        users = self._to_users(self._items, 0.0, 1.0).select("user_idx", "vec")
+        return users, self._to_items(self._users, 0.0, 1.0)
 
     def smoothed_users(self, hops: int) -> DataFrame:
-        return self._hop_to_users(self._item_sums(hops - 1) / (hops + 1), 1 / (hops + 1))
+        """Average each user's start vector and those after 1 to ``hops`` hops."""
+        share = 1 / (hops + 1)
+        return self._to_users(self._item_sums(hops - 1), share, share).select("user_idx", "vec")
 
     def smoothed_items(self, hops: int) -> ItemVectors:
-        return self._table(self._item_sums(hops) / (hops + 1))
+        """Average each movie's start vector and those after 1 to ``hops`` hops."""
+        share = 1 / (hops + 1)
+        return self._to_items(self._user_sums(hops - 1), share, share)
 
 
-class JoinGraph:
-    """Propagation for a catalog of any size, over edges that have their ``weight``. It uses the same running sums."""
+class BroadcastGraph(VectorGraph):
+    """For a catalog that fits a broadcast. User rows carry their edges, so no hop shuffles a user's vector."""
 
     def __init__(self, edges: DataFrame, users: DataFrame, items: ItemVectors):
-        self._edges, self._items = edges.select("user_idx", "item_idx", "weight"), items
-        self._start = {"user_idx": users, "item_idx": items.rows}
+        spark = edges.sparkSession
+        with_edges, self._degrees = concurrently(
+            spark,
+            lambda: materialize(spread(users, "user_idx").join(neighbour_lists(edges), "user_idx", "left")),
+            lambda: spark.sparkContext.broadcast(collect_degrees(edges, items.local["item_idx"])),
+        )
+        super().__init__(with_edges, items)
 
-    def _hop(self, node: str, neighbours: DataFrame | None, own_share: float, hop_share: float) -> DataFrame:
-        """Mix the start vectors of one side with one hop of the other side's vectors ``neighbours``."""
-        terms = self._start[node].select(node, F.lit(own_share).alias("weight"), "vec")
-        if neighbours is not None:
-            sent = salted_join(self._edges, neighbours, _other(node))
-            terms = terms.union(sent.select(node, F.col("weight") * hop_share, "vec"))
-        return materialize(sum_vectors(terms, node))
+    def _to_users(self, items: ItemVectors, own_share: float, hop_share: float) -> DataFrame:
+        degrees, shared = self._degrees, items.shared
 
-    def _sums(self, node: str, hops: int, share: float = 1.0) -> DataFrame:
-        if hops == 0 and share == 1:
-            return self._start[node].select(node, "vec")
-        return self._hop(node, self._sums(_other(node), hops - 1) if hops else None, share, share)
+        def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for block in edge_blocks(batch, degrees.value):
+                mixed = own_share * block.matrix() + hop_share * block.to_users(shared.value["vec"])
+                yield block.rows.select(["user_idx", "items", "clicks"]).append_column("vec", batches.to_lists(mixed))
 
-    def _table(self, rows: DataFrame) -> ItemVectors:
-        return ItemVectors(rows, self._items.count, self._items.width)
+        schema = "user_idx bigint, items array<bigint>, clicks array<bigint>, vec array<double>"
+        return map_batches(self._users, kernel, schema)
 
-    def one_hop(self) -> tuple[DataFrame, ItemVectors]:
-        users, items = (self._hop(node, self._sums(_other(node), 0), 0.0, 1.0) for node in self._start)
-        return users, self._table(items)
+    def _to_items(self, users: DataFrame, own_share: float, hop_share: float) -> ItemVectors:
+        degrees = self._degrees
 
-    def smoothed_users(self, hops: int) -> DataFrame:
-        return self._sums("user_idx", hops, 1 / (hops + 1))
+        def kernel(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (block for batch in rows for block in edge_blocks(batch, degrees.value))
+            sums = np.atleast_2d(sum((block.to_items(block.matrix()) for block in blocks), 0.0))
+            reached = np.flatnonzero(sums.any(axis=1))
+            ids = degrees.value["item_idx"][reached]
+            yield pa.record_batch({"item_idx": ids, "vec": batches.to_lists(sums[reached])})
 
-    def smoothed_items(self, hops: int) -> ItemVectors:
-        return self._table(self._sums("item_idx", hops, 1 / (hops + 1)))
+        sent = users.mapInArrow(kernel, "item_idx bigint, vec array<double>").withColumn("weight", F.lit(hop_share))
+        own = self._items.rows.withColumn("weight", F.lit(own_share))
+        return self._items.derive(sum_vectors(sent.unionByName(own), "item_idx"))
 
 
-def _other(node: str) -> str:
-    return "item_idx" if node == "user_idx" else "user_idx"
+class JoinGraph(VectorGraph):
+    """For a catalog of any size, over edges that have their ``weight``. A missing start vector stands for zeros."""
 
+    def __init__(self, edges: DataFrame, users: DataFrame, items: ItemVectors):
+        super().__init__(users.select("user_idx", "vec"), items)
+        self._edges = edges.select("user_idx", "item_idx", "weight")
 
-def vector_graph(edges: DataFrame, users: DataFrame, items: ItemVectors) -> BroadcastGraph | JoinGraph:
-    """Put start vectors (``user_idx, vec`` and ``item_idx, vec``) on materialized train edges.
+    def _hop(self, start: DataFrame, neighbours: DataFrame, own_share: float, hop_share: float) -> DataFrame:
+        node, neighbour = start.columns[0], neighbours.columns[0]
+        own = start.select(node, F.lit(own_share).alias("weight"), "vec")
+        sent = salted_join(self._edges, neighbours, neighbour).select(node, F.col("weight") * hop_share, "vec")
+        return materialize(sum_vectors(own.union(sent), node))
 
-    The result's ``one_hop`` passes them along once. ``smoothed_users`` and ``smoothed_items`` give
-    the mean of the start and the first hops. Nodes without neighbours stay, and hops give them zeros.
-    """
+    def _to_users(self, items: ItemVectors, own_share: float, hop_share: float) -> DataFrame:
+        return self._hop(self._users, items.rows, own_share, hop_share)
+
+    def _to_items(self, users: DataFrame, own_share: float, hop_share: float) -> ItemVectors:
+        return replace(self._items, rows=self._hop(self._items.rows, users, own_share, hop_share))
+
+
+def vector_graph(edges: DataFrame, users: DataFrame, items: ItemVectors) -> VectorGraph:
+    """Put start vectors (``user_idx, vec`` and ``item_idx, vec``) on materialized train edges."""
     if items.fits:
         return BroadcastGraph(edges, users, items)
     return JoinGraph(materialize(weighted_edges(edges)), users, items)

@@ -108,9 +108,15 @@ def genre_vocabulary(items: DataFrame) -> list[str]:
     return sorted({*BASE_GENRES, *distinct_values(items, F.explode("genres"), "genres")})
 
 
-def genre_flags(vocabulary: Sequence[str]) -> dict[str, Column]:
-    """Give one 0 or 1 column ``genre_<name>`` per name, read from the list column ``genres``."""
-    return {GENRE_PREFIX + name: F.array_contains("genres", name).cast("int") for name in vocabulary}
+def genre_flags(vocabulary: Sequence[str]) -> Column:
+    """List a 0 or 1 for each name, read from the list column ``genres``."""
+    return F.array(*(F.array_contains("genres", name) for name in vocabulary)).cast("array<int>")
+
+
+def one_column_each(table: DataFrame, values: str, prefix: str, vocabulary: Sequence[str]) -> DataFrame:
+    """Replace the list column ``values``, which follows ``vocabulary``, by one column ``<prefix><name>`` per entry."""
+    entries = [f"{values}[{place}] AS {quoted(prefix + name)}" for place, name in enumerate(vocabulary)]
+    return table.selectExpr(*(quoted(name) for name in table.columns if name != values), *entries)
 
 
 def flagged_genres(items: DataFrame) -> list[str]:
@@ -120,8 +126,10 @@ def flagged_genres(items: DataFrame) -> list[str]:
 
 def with_genre_list(items: DataFrame) -> DataFrame:
     """Rebuild the list column ``genres`` from the flag columns of a stored item table."""
-    names = [F.when(F.col(quoted(GENRE_PREFIX + name)) == 1, name) for name in flagged_genres(items)]
-    return items.withColumn("genres", F.array_compact(F.array(*names).cast("array<string>")))
+    vocabulary = flagged_genres(items)
+    flags = F.array(*(quoted(GENRE_PREFIX + name) for name in vocabulary))
+    names = F.zip_with(F.lit(vocabulary).cast("array<string>"), flags, lambda name, flag: F.when(flag == 1, name))
+    return items.withColumn("genres", F.array_compact(names))
 
 
 def coverage() -> list[Column]:

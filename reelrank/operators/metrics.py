@@ -40,7 +40,9 @@ def ranking_metrics(ranks: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataF
     """Sum up ``split, rank`` rows as ``split, k, n_cases, hr, ndcg, mrr``."""
     k = F.col("k")
     by_cutoff = ranks.withColumn("k", F.explode(F.lit(list(cutoffs)))).groupBy("split", "k")
-    return by_cutoff.agg(F.count("*").alias("n_cases"), hit_rate(k).alias("hr"), ndcg(k).alias("ndcg"), mrr().alias("mrr"))
+    return by_cutoff.agg(
+        F.count("*").alias("n_cases"), hit_rate(k).alias("hr"), ndcg(k).alias("ndcg"), mrr().alias("mrr")
+    )
 
 
 def hit_counts(ranks: DataFrame, k: int = 10) -> DataFrame:
@@ -63,7 +65,8 @@ def popularity_ranks(interactions: DataFrame, items: DataFrame | None = None) ->
     chart = number_rows(chart, ["obscurity", "item_idx"], "place").drop("obscurity")
     n_items = chart.count()
 
-    movie, mine = F.struct("place", "item_idx"), Window.partitionBy("user_idx")
+    movie = F.struct("place", "item_idx")
+    mine = Window.partitionBy("user_idx")
     placed = lookup(pairs, chart, "item_idx").withColumns(
         {f"{split}_target": F.max(F.when(F.col(split), movie)).over(mine) for split in HELD_OUT}
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.batches import chunks, lengths_of, owners, scatter_sum, to_lists, to_matrix, values_of
 from reelrank.functions.draws import SEED, random_bits
 from reelrank.operators import scoring
+from reelrank.operators.catalog_scan import query_keys, scan_catalog, seen_keys, seen_places
 from reelrank.operators.vectors import ItemVectors, Tensors, extended_schema, map_batches
 from reelrank.runtime import concurrently, materialize
 
@@ -67,7 +68,8 @@ def build_index(catalog: ItemVectors, seed: int = SEED) -> CellIndex:
     def assign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("cell", pa.array(_nearest(to_matrix(batch["vec"]), centres), pa.int32()))
 
-    rows = materialize(map_batches(catalog.rows, assign, extended_schema(catalog.rows, catalog.rows.columns, "cell int")))
+    schema = extended_schema(catalog.rows, catalog.rows.columns, "cell int")
+    rows = materialize(map_batches(catalog.rows, assign, schema))
     crowds = dict(rows.groupBy("cell").count().collect())
     sizes = np.array([crowds.get(cell, 0) for cell in range(len(centres))])
     pieces = np.ceil(sizes / (4 * sizes.mean())).astype(int)
@@ -89,7 +91,7 @@ def _movies_before(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray)
 
 def _exact_sample(queries: DataFrame, catalog: ItemVectors, seen: DataFrame | None, k: int, seed: int) -> DataFrame:
     """Give the true best movies of a few queries, each row with its query's vector as ``probe``."""
-    keys = scoring.query_keys(queries)
+    keys = query_keys(queries)
     # A zero query scores all movies alike, so any list is right for it and it says nothing about the cells.
     informative = queries.where(F.exists("query", lambda value: value != 0))
     drawn = informative.orderBy(random_bits(seed, "calibration", *keys)).limit(_CALIBRATION_QUERIES)
@@ -108,7 +110,9 @@ def _scan_size(exact: DataFrame, index: CellIndex, recall: float) -> int:
 
 def _search_cells(chunk: pa.RecordBatch, shard: Tensors, k: int) -> tuple[np.ndarray, Tensors]:
     """Lay each query's cells side by side in one row of scores and take the best of that row."""
-    queries, visitor, cell = to_matrix(chunk["query"]), owners(lengths_of(chunk["_cells"])), values_of(chunk["_cells"])
+    queries = to_matrix(chunk["query"])
+    visitor = owners(lengths_of(chunk["_cells"]))
+    cell = values_of(chunk["_cells"])
     by_cell = np.argsort(shard["cell"], kind="stable")
     sizes = np.bincount(shard["cell"], minlength=cell.max() + 1)
     firsts = np.cumsum(sizes) - sizes
@@ -119,10 +123,11 @@ def _search_cells(chunk: pa.RecordBatch, shard: Tensors, k: int) -> tuple[np.nda
 
     scores = np.full((len(chunk), max(ends[:, -1].max(), 1)), -np.inf)
     for number in np.flatnonzero(read.any(axis=0)):
-        rows, members = np.flatnonzero(read[:, number]), np.arange(firsts[number], firsts[number] + sizes[number])
+        rows = np.flatnonzero(read[:, number])
+        members = np.arange(firsts[number], firsts[number] + sizes[number])
         scores[rows[:, None], shifts[rows, number, None] + members] = queries[rows] @ shard["vec"][by_cell[members]].T
     member_of = np.argsort(by_cell)
-    for rows, places in scoring.seen_cells(chunk, shard):
+    for rows, places in seen_places(chunk, shard):
         was_read = read[rows, shard["cell"][places]] > 0
         scores[rows[was_read], (shifts[rows, shard["cell"][places]] + member_of[places])[was_read]] = -np.inf
 
@@ -130,6 +135,7 @@ def _search_cells(chunk: pa.RecordBatch, shard: Tensors, k: int) -> tuple[np.nda
     # Columns are not in index order here, so whatever ties with a list's last movie competes for its place.
     cutoff = np.full((len(chunk), 1), np.inf)
     cutoff[owner[rank == k], 0] = best[rank == k] - _NEAR_TIE * np.abs(best[rank == k])
+    scores[owner, columns] = -np.inf
     owner, columns = np.hstack([(owner, columns), np.nonzero(scores >= cutoff)])
     movies = by_cell[columns - shifts[owner, (ends[owner] <= columns[:, None]).sum(axis=1)]]
     score = scoring.pair_scores(queries[owner], shard["vec"][movies])
@@ -156,12 +162,14 @@ def approx_top_items(
     index, exact = concurrently(
         queries.sparkSession, lambda: build_index(catalog, seed), lambda: _exact_sample(queries, catalog, seen, k, seed)
     )
-    keys, centres, sizes = scoring.query_keys(queries), index.centres, index.sizes
+    keys = query_keys(queries)
+    centres = index.centres
+    sizes = index.sizes
     to_read = F.lit(max(_scan_size(exact, index, recall), k))
     if "also_seen" in queries.columns:
         to_read += F.size("also_seen")
     if seen is not None:
-        by = [name for name in seen.columns if name != "item_idx"]
+        by = seen_keys(seen)
         queries = queries.join(seen.groupBy(by).agg(F.count_distinct("item_idx").alias("_n_seen")), by, "left")
         to_read += F.coalesce("_n_seen", F.lit(0))
     queries = queries.withColumn("_to_read", to_read).drop("_n_seen")
@@ -172,9 +180,8 @@ def approx_top_items(
             yield chunk.append_column("_cells", to_lists(np.nonzero(wanted)[1].astype(np.int32), wanted.sum(axis=1)))
 
     routed = map_batches(queries, route, extended_schema(queries, queries.columns, "_cells array<int>"))
-    lists = scoring.scan_catalog(
-        routed, index.catalog, seen, lambda chunk, shard: _search_cells(chunk, shard, k), "rank int, item_idx bigint, merit double"
-    )
+    columns = "rank int, item_idx bigint, merit double"
+    lists = scan_catalog(routed, index.catalog, seen, lambda chunk, shard: _search_cells(chunk, shard, k), columns)
     if not catalog.fits:
         lists = scoring.merge_lists(lists, keys, k)
     return lists.withColumnRenamed("merit", "score")

@@ -1,120 +1,58 @@
-"""Exact ranking of a whole catalog for many queries.
+"""Exact lists, ranks and softmax losses over a whole catalog.
 
-Every model ends in the dot product of a query vector and a movie vector. No row is ever made per
-query and movie: a task multiplies a block of queries with a shard of the catalog and sends on only
-a rank or a short list. A catalog within the broadcast limit is one shard that all tasks share. A
-larger one is cut into several; counts, lists and softmax totals all merge exactly across them.
-
-A query row has the vector ``query``, optionally a short list ``also_seen``, and any other columns,
-which together identify it and are passed through. ``seen`` has a row ``item_idx`` for each movie to
-hold back, keyed by some of those columns.
+Every model ends in the dot product of a query vector and a movie vector, so these jobs serve them
+all. Each is a small kernel for ``catalog_scan``, which describes ``queries`` and ``seen``, and a way
+to merge its results exactly if the catalog comes in several shards.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.batches import chunks, lengths_of, locate, owners, positions, to_lists, to_matrix, values_of
+from reelrank.functions.batches import locate, positions, to_lists, to_matrix
 from reelrank.functions.draws import SEED, random_bits
-from reelrank.operators.skew import lookup, salted_join
-from reelrank.operators.vectors import ItemVectors, Tensors, as_shard, extended_schema, map_vectors, spread
+from reelrank.operators.catalog_scan import query_keys, scan_catalog, unseen_scores
+from reelrank.operators.skew import salted_join
+from reelrank.operators.vectors import ItemVectors, Tensors, map_vectors, unknown_item
 from reelrank.runtime import materialize
 
-# For a chunk of queries, a kernel gives the query that each result row belongs to, and the result columns.
-Kernel = Callable[[pa.RecordBatch, Tensors], tuple[np.ndarray, Tensors]]
-
-_SCORES_AT_ONCE = 1 << 19
-_MIN_QUERIES_AT_ONCE = 64
-_QUERIES_PER_BLOCK = 100_000
 # Two sums of the same products differ by less than this share of their magnitudes, in any order of adding.
 _SUMMING_ERROR = 1e-13
+_COLUMNS_PER_RUN = 24
 
 
-def query_keys(queries: DataFrame) -> list[str]:
-    return [name for name in queries.columns if name not in ("query", "also_seen") and not name.startswith("_")]
+def _strike_highest(values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = np.arange(len(values))
+    columns, highest = [], []
+    for _ in range(min(k, values.shape[1])):
+        columns.append(values.argmax(axis=1))
+        highest.append(values[rows, columns[-1]])
+        values[rows, columns[-1]] = -np.inf
+    return np.stack(columns, axis=1), np.stack(highest, axis=1)
 
 
-def _with_twins(shard: Tensors) -> Tensors:
-    """Note which movies repeat an earlier one's vector, so that they can be given exactly its score."""
-    vectors = np.ascontiguousarray(shard["vec"] + 0.0)
-    _, first, group = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_index=True, return_inverse=True)
-    twins = np.flatnonzero(first[group] != np.arange(len(vectors)))
-    return shard | {"twins": twins, "originals": first[group[twins]]}
-
-
-def scan_catalog(
-    queries: DataFrame, catalog: ItemVectors, seen: DataFrame | None, kernel: Kernel, columns: str
-) -> DataFrame:
-    """Bring each query and its seen movies together with the shards of the catalog and run ``kernel`` there.
+def take_best(merit: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Find the ``k`` highest finite values of every row, leftmost first among equals.
 
-    If the catalog has a column ``cell`` and the queries a list ``_cells``, a query only visits the
-    shards that hold its cells.
+    Gives the row, the rank from 1, the column and the value of each, row by row. They all lie in
+    the ``k`` runs of neighbouring columns with the highest peaks, so only those runs are searched.
     """
-    keys = query_keys(queries)
-    schema = extended_schema(queries, keys, columns)
-    seen_keys = [name for name in seen.columns if name != "item_idx"] if seen is not None else keys
-
-    def run(batches: Iterator[pa.RecordBatch], shard: Tensors) -> Iterator[pa.RecordBatch]:
-        if not len(shard["vec"]):
-            return
-        shard, step = _with_twins(shard), max(_MIN_QUERIES_AT_ONCE, _SCORES_AT_ONCE // len(shard["vec"]))
-        for batch in batches:
-            for chunk in chunks(batch, step):
-                owner, results = kernel(chunk, shard)
-                yield pa.record_batch({name: chunk[name].take(owner) for name in keys} | results)
-
-    def with_seen(rows: DataFrame, movies: DataFrame | None, by: list[str]) -> DataFrame:
-        # A set holds movies of one shard only, so it is bounded like the shard.
-        return rows if movies is None else rows.join(movies.groupBy(by).agg(F.collect_set("item_idx").alias("_seen")), by, "left")
-
-    if catalog.fits:
-        shared = catalog.shared
-        return with_seen(spread(queries, *seen_keys), seen, seen_keys).mapInArrow(lambda rows: run(rows, shared.value), schema)
-
-    def shard_of(value: Column) -> Column:
-        return F.pmod(value, F.lit(catalog.n_shards)).cast("int")
-
-    def each_of(count: int) -> Column:
-        return F.sequence(F.lit(0), F.lit(count - 1))
-
-    def per_tile(block: pa.Table, movies: pa.Table) -> pa.Table:
-        results = list(run(block.to_batches(), as_shard(movies)))
-        return pa.Table.from_batches(results) if results else pa.table({})
-
-    queries, routed = materialize(queries), "_cells" in queries.columns
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(queries.count() / _QUERIES_PER_BLOCK), math.ceil(cores / catalog.n_shards))
-    movies = catalog.rows.withColumn("_shard", shard_of(F.col("cell") if routed else F.xxhash64("item_idx")))
-    shards = F.array_distinct(F.transform("_cells", shard_of)) if routed else each_of(catalog.n_shards)
-    visits = queries.withColumn("_block", F.pmod(F.hash(*seen_keys), F.lit(n_blocks))).withColumn("_shard", F.explode(shards))
-    if seen is not None:
-        seen = lookup(seen.distinct(), movies.select("item_idx", "_shard"), "item_idx")
-    sides = (with_seen(visits, seen, [*seen_keys, "_shard"]), movies.withColumn("_block", F.explode(each_of(n_blocks))))
-    left, right = (side.repartition(n_blocks * catalog.n_shards, "_block", "_shard").groupBy("_block", "_shard") for side in sides)
-    return left.cogroup(right).applyInArrow(per_tile, schema)
-
-
-def seen_cells(chunk: pa.RecordBatch, shard: Tensors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Give the query numbers and shard positions of the movies to hold back."""
-    for name in {"_seen", "also_seen"}.intersection(chunk.schema.names):
-        places, found = locate(shard["item_idx"], values_of(chunk[name]))
-        yield owners(lengths_of(chunk[name]))[found], places[found]
+    width = merit.shape[1]
+    runs, peaks = _strike_highest(np.maximum.reduceat(merit, np.arange(0, width, _COLUMNS_PER_RUN), axis=1), k)
+    starts = np.sort(np.where(peaks > -np.inf, runs * _COLUMNS_PER_RUN, width), axis=1)
+    columns = (starts[:, :, None] + np.arange(_COLUMNS_PER_RUN)).reshape(len(merit), -1)
+    candidates = np.take_along_axis(merit, np.minimum(columns, width - 1), axis=1)
+    picks, values = _strike_highest(np.where(columns < width, candidates, -np.inf), k)
+    row, place = np.nonzero(values > -np.inf)
+    return row, (place + 1).astype(np.int32), columns[row, picks[row, place]], values[row, place]
 
 
-def _scores(chunk: pa.RecordBatch, shard: Tensors) -> np.ndarray:
-    """Score a chunk of queries against a shard, with minus infinity for seen movies."""
-    scores = to_matrix(chunk["query"]) @ shard["vec"].T
-    scores[:, shard["twins"]] = scores[:, shard["originals"]]
-    for rows, places in seen_cells(chunk, shard):
-        scores[rows, places] = -np.inf
-    return scores
+def pair_scores(queries: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    """Score row against row. Unlike a matrix product, this gives equal vectors equal scores in any shard."""
+    return (queries * movies).sum(axis=1)
 
 
 def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
@@ -124,33 +62,20 @@ def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
         return highest + np.log(np.exp(shifted, out=shifted).sum(axis=1))
 
 
-def take_best(merit: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Strike the ``k`` highest finite values off every row, leftmost first among equals.
-
-    Gives the row, the rank from 1, the column and the value of each, row by row.
-    """
-    rows, columns, values = np.arange(len(merit)), [], []
-    for _ in range(min(k, merit.shape[1])):
-        columns.append(merit.argmax(axis=1))
-        values.append(merit[rows, columns[-1]])
-        merit[rows, columns[-1]] = -np.inf
-    columns, values = np.stack(columns, axis=1), np.stack(values, axis=1)
-    row, place = np.nonzero(values > -np.inf)
-    return row, (place + 1).astype(np.int32), columns[row, place], values[row, place]
-
-
-def pair_scores(queries: np.ndarray, movies: np.ndarray) -> np.ndarray:
-    """Score row against row. Unlike a matrix product, this gives equal vectors equal scores in any shard."""
-    return (queries * movies).sum(axis=1)
-
-
 def _gumbel_noise(lots: np.ndarray, items: np.ndarray) -> np.ndarray:
     """Draw per query lot and movie, whatever shard the movie is in. The constants are those of SplitMix64."""
     bits = lots.view(np.uint64)[:, None] + items.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         bits ^= bits >> np.uint64(shift)
         bits *= np.uint64(factor)
-    return -np.log(-np.log(((bits >> np.uint64(12)) + 0.5) / (1 << 52)))
+    noise = ((bits >> np.uint64(12)) + 0.5) * 2.0**-52
+    for _ in range(2):
+        np.negative(np.log(noise, out=noise), out=noise)
+    return noise
+
+
+def _count_per_row(flags: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(np.packbits(flags, axis=1)).sum(axis=1, dtype=np.int64)
 
 
 def merge_lists(lists: DataFrame, keys: list[str], k: int) -> DataFrame:
@@ -159,14 +84,13 @@ def merge_lists(lists: DataFrame, keys: list[str], k: int) -> DataFrame:
     return lists.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
-def _merged_log_total(keys: list[str], counts: Column) -> Column:
-    """Combine the ``log_total`` of the rows that count, one per shard, into that of the whole catalog."""
+def _merge_log_totals(rows: DataFrame, keys: list[str], speaks_for_shard: Column) -> DataFrame:
+    """Replace each shard's ``log_total`` by that of the whole catalog."""
     query = Window.partitionBy(*keys)
-    return F.col("_highest") + F.log(F.sum(F.when(counts, F.exp(F.col("log_total") - F.col("_highest")))).over(query))
-
-
-def _with_highest(partial: DataFrame, keys: list[str]) -> DataFrame:
-    return partial.withColumn("_highest", F.max("log_total").over(Window.partitionBy(*keys)))
+    highest = F.col("_highest")
+    share = F.when(speaks_for_shard, F.exp(F.col("log_total") - highest))
+    rows = rows.withColumn("_highest", F.max("log_total").over(query))
+    return rows.withColumn("log_total", highest + F.log(F.sum(share).over(query))).drop("_highest")
 
 
 def top_items(
@@ -177,23 +101,29 @@ def top_items(
     With ``softmax`` the column ``prob`` holds the movie's probability among all unseen ones.
     """
     is_sharded = not catalog.fits
+    is_draw = "_lot" in queries.columns
 
     def kernel(chunk: pa.RecordBatch, shard: Tensors) -> tuple[np.ndarray, Tensors]:
-        scores, is_draw = _scores(chunk, shard), "_lot" in chunk.schema.names
-        log_total = _log_sum_exp(scores) if softmax else np.zeros(len(chunk))
+        scores = unseen_scores(chunk, shard)
         noisy = scores + _gumbel_noise(chunk["_lot"].to_numpy(), shard["item_idx"]) if is_draw else scores
         owner, rank, movies, merit = take_best(noisy, k)
-        if is_sharded and not is_draw:
-            merit = pair_scores(to_matrix(chunk["query"])[owner], shard["vec"][movies])
-        score = scores[owner, movies] if is_draw else merit
-        found = {"rank": rank, "item_idx": shard["item_idx"][movies], "score": score, "merit": merit}
-        return owner, found | {"log_total": log_total[owner]}
+        if is_sharded:
+            score = pair_scores(to_matrix(chunk["query"])[owner], shard["vec"][movies])
+        else:
+            score = scores[owner, movies]
+        return owner, {
+            "rank": rank,
+            "item_idx": shard["item_idx"][movies],
+            "score": score,
+            "merit": merit if is_draw else score,
+            "log_total": _log_sum_exp(scores)[owner] if softmax else np.zeros(len(owner)),
+        }
 
-    keys, columns = query_keys(queries), "rank int, item_idx bigint, score double, merit double, log_total double"
+    keys = query_keys(queries)
+    columns = "rank int, item_idx bigint, score double, merit double, log_total double"
     lists = scan_catalog(queries, catalog, seen, kernel, columns)
-    if not catalog.fits:
-        totals = _with_highest(lists, keys).withColumn("log_total", _merged_log_total(keys, F.col("rank") == 1))
-        lists = merge_lists(totals, keys, k)
+    if is_sharded:
+        lists = merge_lists(_merge_log_totals(lists, keys, F.col("rank") == 1), keys, k)
     probability = [F.exp(F.col("score") - F.col("log_total")).alias("prob")] if softmax else []
     return lists.select(*keys, "rank", "item_idx", "score", *probability)
 
@@ -201,13 +131,13 @@ def top_items(
 def sampled_items(
     queries: DataFrame, catalog: ItemVectors, seen: DataFrame | None = None, k: int = 10, seed: int = SEED
 ) -> DataFrame:
-    """Draw ``k`` different unseen movies per query in proportion to their softmax ``prob``, numbered by ``draw``.
+    """Draw ``k`` different unseen movies per query in proportion to their softmax ``prob``, ranked as drawn.
 
     Taking the best scores after adding Gumbel noise is the same as drawing one by one without
     replacement (Kool, van Hoof and Welling, 2019), and it merges across shards.
     """
     lots = queries.withColumn("_lot", random_bits(seed, "recommendation", *query_keys(queries)))
-    return top_items(lots, catalog, seen, k, softmax=True).withColumnRenamed("rank", "draw")
+    return top_items(lots, catalog, seen, k, softmax=True)
 
 
 def _with_target_vectors(cases: DataFrame, catalog: ItemVectors) -> DataFrame:
@@ -215,8 +145,8 @@ def _with_target_vectors(cases: DataFrame, catalog: ItemVectors) -> DataFrame:
     if catalog.fits:
         return cases
     targets = catalog.rows.select(F.col("item_idx").alias("target"), F.col("vec").alias("_target"))
-    missing = F.raise_error(F.format_string("item_idx %d is outside the vocabulary.", "target"))
-    return salted_join(materialize(cases), targets, "target", "left").withColumn("_target", F.coalesce("_target", missing))
+    joined = salted_join(materialize(cases), targets, "target", "left")
+    return joined.withColumn("_target", F.coalesce("_target", unknown_item("target")))
 
 
 def _target_products(chunk: pa.RecordBatch, shard: Tensors) -> np.ndarray:
@@ -233,18 +163,22 @@ def target_ranks(cases: DataFrame, catalog: ItemVectors, seen: DataFrame) -> Dat
     """
 
     def kernel(chunk: pa.RecordBatch, shard: Tensors) -> tuple[np.ndarray, Tensors]:
-        scores, products, targets = _scores(chunk, shard), _target_products(chunk, shard), chunk["target"].to_numpy()
-        own, slack = products.sum(axis=1), _SUMMING_ERROR * np.abs(products).sum(axis=1)
+        scores = unseen_scores(chunk, shard)
+        products = _target_products(chunk, shard)
+        own = products.sum(axis=1, keepdims=True)
+        slack = _SUMMING_ERROR * np.abs(products).sum(axis=1, keepdims=True)
+        targets = chunk["target"].to_numpy()
         lower_index = shard["item_idx"] < targets[:, None]
-        ahead = (scores > (own + slack)[:, None]) | ((scores >= (own - slack)[:, None]) & lower_index)
-        rows, (places, found) = np.arange(len(chunk)), locate(shard["item_idx"], targets)
+        rows = np.arange(len(chunk))
+        places, found = locate(shard["item_idx"], targets)
         return rows, {
             "seen": found & (scores[rows, places] == -np.inf),
-            "ahead_if_unseen": _count_per_row(ahead),
+            "ahead_if_unseen": _count_per_row((scores > own + slack) | ((scores >= own - slack) & lower_index)),
             "ahead_if_seen": _count_per_row((scores > -np.inf) | lower_index),
         }
 
-    keys, columns = query_keys(cases), "seen boolean, ahead_if_unseen bigint, ahead_if_seen bigint"
+    keys = query_keys(cases)
+    columns = "seen boolean, ahead_if_unseen bigint, ahead_if_seen bigint"
     counts = scan_catalog(_with_target_vectors(cases, catalog), catalog, seen, kernel, columns)
     if not catalog.fits:
         sums = [F.sum(name).alias(name) for name in ("ahead_if_unseen", "ahead_if_seen")]
@@ -253,21 +187,19 @@ def target_ranks(cases: DataFrame, catalog: ItemVectors, seen: DataFrame) -> Dat
     return counts.select(*keys, "seen", (ahead + 1).alias("rank"))
 
 
-def _count_per_row(flags: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(np.packbits(flags, axis=1)).sum(axis=1, dtype=np.int64)
-
-
 def target_surprise(cases: DataFrame, catalog: ItemVectors) -> DataFrame:
-    """Give each case's ``surprise``, minus the log of its target's softmax probability, and that softmax's ``log_total``."""
+    """Give each case the ``log_total`` of its softmax and its ``surprise``, minus the log probability of its target."""
 
     def kernel(chunk: pa.RecordBatch, shard: Tensors) -> tuple[np.ndarray, Tensors]:
-        results = {"log_total": _log_sum_exp(_scores(chunk, shard)), "own": _target_products(chunk, shard).sum(axis=1)}
-        return np.arange(len(chunk)), results
+        return np.arange(len(chunk)), {
+            "log_total": _log_sum_exp(unseen_scores(chunk, shard)),
+            "own": _target_products(chunk, shard).sum(axis=1),
+        }
 
     keys = query_keys(cases)
     totals = scan_catalog(_with_target_vectors(cases, catalog), catalog, None, kernel, "log_total double, own double")
     if not catalog.fits:
-        merged = _with_highest(totals, keys).withColumn("log_total", _merged_log_total(keys, F.lit(True)))
+        merged = _merge_log_totals(totals, keys, F.lit(True))
         totals = merged.groupBy(*keys).agg(F.max("log_total").alias("log_total"), F.max("own").alias("own"))
     return totals.select(*keys, "log_total", (F.col("log_total") - F.col("own")).alias("surprise"))
 
@@ -276,7 +208,7 @@ def exponential_sums(queries: DataFrame, catalog: ItemVectors) -> DataFrame:
     """Per query and shard, sum the catalog's vectors weighted by the exponentials of their scores, as ``vec``."""
 
     def kernel(chunk: pa.RecordBatch, shard: Tensors) -> tuple[np.ndarray, Tensors]:
-        return np.arange(len(chunk)), {"vec": to_lists(np.exp(_scores(chunk, shard)) @ shard["vec"])}
+        return np.arange(len(chunk)), {"vec": to_lists(np.exp(unseen_scores(chunk, shard)) @ shard["vec"])}
 
     return scan_catalog(queries, catalog, None, kernel, "vec array<double>")
 
@@ -288,21 +220,20 @@ def unit_vectors(catalog: ItemVectors) -> ItemVectors:
         length = np.linalg.norm(matrix, axis=1, keepdims=True)
         return matrix / np.where(length > 0, length, 1.0)
 
-    return replace(catalog, rows=materialize(map_vectors(catalog.rows, ["vec"], normalize)))
+    return catalog.derive(map_vectors(catalog.rows, ["vec"], normalize)).materialized()
 
 
 def neighbour_queries(units: ItemVectors) -> DataFrame:
     """Make every movie a query, named ``origin``, that cannot find itself."""
-    return units.rows.select(F.col("item_idx").alias("origin"), F.col("vec").alias("query"), F.array("item_idx").alias("also_seen"))
+    return units.rows.selectExpr("item_idx AS origin", "vec AS query", "array(item_idx) AS also_seen")
 
 
 def as_neighbours(lists: DataFrame) -> DataFrame:
-    return lists.select(
-        F.col("origin").alias("item_idx"), "rank", F.col("item_idx").alias("similar_idx"), F.col("score").alias("similarity")
-    )
+    """Rename the lists of ``neighbour_queries`` to ``item_idx, rank, similar_idx, similarity``."""
+    return lists.selectExpr("origin AS item_idx", "rank", "item_idx AS similar_idx", "score AS similarity")
 
 
 def similar_items(catalog: ItemVectors, k: int = 10) -> DataFrame:
-    """List every movie's ``k`` nearest others by cosine: ``item_idx, rank, similar_idx, similarity``."""
+    """List every movie's ``k`` nearest others by cosine."""
     units = unit_vectors(catalog)
     return as_neighbours(top_items(neighbour_queries(units), units, k=k))

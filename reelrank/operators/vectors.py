@@ -8,37 +8,19 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.arrays import ordered_list
-from reelrank.functions.batches import (
-    from_bytes,
-    lengths_of,
-    positions,
-    scatter_sum,
-    to_bytes,
-    to_lists,
-    to_matrix,
-    values_of,
-)
+from reelrank.functions.batches import lengths_of, positions, scatter_sum, to_lists, to_matrix, values_of
 from reelrank.functions.draws import SEED, uniform
 from reelrank.operators.skew import salted_join
-from reelrank.runtime import BROADCAST_BYTES, computed_once, materialize, shuffle_partitions
+from reelrank.runtime import BROADCAST_BYTES, computed_once, materialize, spread
 
 Tensors = dict[str, np.ndarray]
 
-# How many tasks' partial sums one task adds up at a time.
-_FAN_IN = 8
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give costly rows to all cores. Adaptive execution goes by bytes and would pack them into few tasks."""
-    spark = rows.sparkSession
-    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *keys)
-
 
 def extended_schema(rows: DataFrame, kept: Sequence[str], added: str) -> T.StructType:
     """Describe the columns ``kept`` of a frame followed by the new columns ``added``."""
@@ -79,7 +61,8 @@ def sum_vectors(rows: DataFrame, key: str) -> DataFrame:
         open_group = []
         for batch in filter(len, batches):
             parts = [*open_group, batch]
-            sums = condense(np.hstack([p[key].to_numpy() for p in parts]), np.vstack([to_matrix(p["vec"]) for p in parts]))
+            keys = np.concatenate([part[key].to_numpy() for part in parts])
+            sums = condense(keys, np.concatenate([to_matrix(part["vec"]) for part in parts]))
             open_group = [sums.slice(len(sums) - 1)]
             yield sums.slice(0, len(sums) - 1)
         yield from open_group
@@ -89,45 +72,14 @@ def sum_vectors(rows: DataFrame, key: str) -> DataFrame:
     return partial.repartition(key).sortWithinPartitions(key).mapInArrow(after_shuffle, schema)
 
 
-def _add_up(named: Iterable[tuple[str, np.ndarray]]) -> Tensors:
-    totals: Tensors = {}
-    for name, tensor in named:
-        totals[name] = totals[name] + tensor if name in totals else tensor
-    return totals
-
-
-def sum_tensors(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Tensors]], tasks: int, n_bytes: int) -> Tensors:
-    """Add up, by name, the model-sized tensors that ``kernel`` yields for the batches of ``rows``.
-
-    Every one of the ``tasks`` partitions sends one sum of about ``n_bytes``. Further tasks combine
-    those in a tree until what is left fits the broadcast limit, and only that is collected.
-    """
-
-    def encode(task: int, totals: Tensors) -> pa.Table:
-        columns = [[task] * len(totals), list(totals), list(map(to_bytes, totals.values()))]
-        return pa.table(columns, schema=pa.schema({"task": pa.int64(), "name": pa.string(), "tensor": pa.binary()}))
-
-    def decode(table: pa.Table) -> Tensors:
-        return _add_up((name.as_py(), from_bytes(blob.as_py())) for name, blob in zip(table["name"], table["tensor"]))
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add_up(entry for batch in filter(len, batches) for part in kernel(batch) for entry in part.items())
-        yield from encode(TaskContext.get().partitionId(), totals).to_batches()
-
-    schema = "task bigint, name string, tensor binary"
-    sums = rows.mapInArrow(per_task, schema)
-    while tasks > 1 and tasks * n_bytes > BROADCAST_BYTES.of(rows.sparkSession):
-        merged = sums.withColumn("task", F.expr(f"task div {_FAN_IN}")).groupBy("task", "name")
-        sums = merged.applyInArrow(lambda table: encode(table["task"][0].as_py(), decode(table)), schema)
-        tasks = math.ceil(tasks / _FAN_IN)
-    return decode(sums.toArrow())
-
-
 def as_shard(table: pa.Table) -> Tensors:
     """Turn rows with an ``item_idx`` into arrays in index order; lists become matrices."""
-    table = table.take(np.argsort(table["item_idx"].to_numpy()))
-    columns = {name: table[name].combine_chunks() for name in table.column_names}
-    return {name: to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy() for name, column in columns.items()}
+    order = np.argsort(table["item_idx"].to_numpy())
+
+    def to_array(column: pa.Array) -> np.ndarray:
+        return to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy()
+
+    return {name: to_array(table[name].combine_chunks())[order] for name in table.column_names}
 
 
 @dataclass(frozen=True)
@@ -137,6 +89,7 @@ class ItemVectors:
     rows: DataFrame
     count: int
     width: int
+    is_stored: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame) -> ItemVectors:
@@ -145,18 +98,14 @@ class ItemVectors:
             raise ValueError(f"Vectors differ in length, from {narrowest} to {widest}.")
         return cls(rows, count, widest or 0)
 
-    @classmethod
-    def from_shard(cls, spark: SparkSession, shard: Tensors) -> ItemVectors:
-        """Wrap vectors that are already in memory, sparing them the way back from the cluster."""
-        rows = spark.createDataFrame(pa.table({"item_idx": shard["item_idx"], "vec": to_lists(shard["vec"])}))
-        vectors = cls(rows, *shard["vec"].shape)
-        vars(vectors)["local"] = {"item_idx": shard["item_idx"], "vec": shard["vec"].astype(np.float64)}
-        return vectors
-
     def derive(self, rows: DataFrame, width: int | None = None) -> ItemVectors:
         """Describe other vectors for the same movies; those too large to broadcast are computed once and stored."""
-        derived = replace(self, rows=rows, width=width or self.width)
-        return derived if derived.fits else replace(derived, rows=materialize(rows))
+        derived = ItemVectors(rows, self.count, width or self.width)
+        return derived if derived.fits else derived.materialized()
+
+    def materialized(self) -> ItemVectors:
+        """Store the rows, unless that has been done, because they are about to be read several times."""
+        return self if self.is_stored else replace(self, rows=materialize(self.rows), is_stored=True)
 
     @computed_once
     def n_shards(self) -> int:
@@ -185,12 +134,17 @@ class ItemVectors:
         return self
 
 
+def unknown_item(index: str) -> Column:
+    """Fail the job over a movie that has no vector."""
+    return F.raise_error(F.format_string("item_idx %d is outside the vocabulary.", index))
+
+
 def gather_vectors(rows: DataFrame, keys: Sequence[str], table: ItemVectors) -> DataFrame:
     """Join ``_vectors``, one for each entry of the bounded list ``items``, to rows identified by ``keys``."""
     slots = rows.select(*keys, F.posexplode("items").alias("slot", "item_idx"))
-    missing = F.raise_error(F.format_string("item_idx %d is outside the vocabulary.", "item_idx"))
+    vector = F.coalesce("vec", unknown_item("item_idx"))
     filled = salted_join(slots, table.rows.select("item_idx", "vec"), "item_idx", "left")
-    gathered = filled.groupBy(*keys).agg(ordered_list(F.coalesce("vec", missing), ["slot"]).alias("_vectors"))
+    gathered = filled.groupBy(*keys).agg(ordered_list(vector, ["slot"]).alias("_vectors"))
     return spread(rows, *keys).join(gathered, list(keys))
 
 
@@ -219,7 +173,8 @@ def attach_item_vectors(rows: DataFrame, keys: Sequence[str], table: ItemVectors
     supplied, vectors_of = supply_vectors(rows, keys, table)
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield batch.select(columns).append_column(name, to_lists(to_lists(vectors_of(batch)), lengths_of(batch["items"])))
+        nested = to_lists(to_lists(vectors_of(batch)), lengths_of(batch["items"]))
+        yield batch.select(columns).append_column(name, nested)
 
     return map_batches(supplied, kernel, extended_schema(rows, columns, f"{name} array<array<double>>"))
 

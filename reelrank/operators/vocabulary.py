@@ -63,13 +63,14 @@ def vocabulary_report(interactions: DataFrame, items: DataFrame, models: Mapping
     """Report per model whether every interaction's token has a row in an embedding matrix of the items."""
     n_items, highest = items.count(), F.col("highest")
     usage = interactions.agg(F.max("item_idx").alias("highest"), F.count_if(F.col("item_idx") >= n_items).alias("over"))
+    is_full = highest == n_items - 1
     reports = [
         F.struct(
             F.lit(model).alias("model"),
             F.lit(n_items + vocabulary.offset).cast("long").alias("vocab_size"),
             vocabulary.token(highest).alias("max_token"),
             F.col("over").alias("n_outside"),
-            F.coalesce(highest == n_items - 1 if vocabulary.must_be_full else highest < n_items, F.lit(False)).alias("ok"),
+            F.coalesce(is_full if vocabulary.must_be_full else highest < n_items, F.lit(False)).alias("ok"),
         )
         for model, vocabulary in models.items()
     ]
@@ -78,8 +79,10 @@ def vocabulary_report(interactions: DataFrame, items: DataFrame, models: Mapping
 
 def require_known_items(interactions: DataFrame, items: DataFrame) -> None:
     """Raise ``ValueError`` if an interaction names a movie outside the vocabulary. Indices may have gaps."""
-    unknown = interactions.select("item_idx").distinct().join(items.select("item_idx", F.lit(1).alias("known")), "item_idx", "left")
-    count, example = unknown.where(F.col("known").isNull()).agg(F.count("*"), F.min("item_idx")).first()
+    known = items.select("item_idx", F.lit(True).alias("known"))
+    # An anti join would be pushed below the aggregate and meet a blockbuster's clicks one by one.
+    watched = interactions.select("item_idx").distinct().join(known, "item_idx", "left")
+    count, example = watched.where(F.col("known").isNull()).agg(F.count("*"), F.min("item_idx")).first()
     if count:
         raise ValueError(f"{count} watched movies are outside the vocabulary, for example item_idx {example}.")
 

@@ -8,10 +8,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.models import losses, weights
+from reelrank.models import checkpoints, losses
 from reelrank.models.dataset import Dataset
 from reelrank.models.networks import ARCHITECTURES
 from reelrank.models.recommender import Recommender, recommender
+from reelrank.models.weights import Model
 from reelrank.operators import examples, graph, metrics, vocabulary
 from reelrank.plans.evaluation import per_model, results_table
 from reelrank.runtime import concurrently, materialize, scratch_folder
@@ -31,8 +32,9 @@ def _stored(
         without = (*without, "model_users")
     names = [name for name in (*_DATA, *_WEIGHTS) if name not in without]
     tables = dict(zip(names, read_tables(spark, folder, *names)))
-    data, shared = Dataset(*map(tables.get, _DATA)), list(map(tables.get, _WEIGHTS))
-    return {name: recommender(weights.Model.from_shared_tables(name, *shared), data) for name in models}
+    data = Dataset(*map(tables.get, _DATA))
+    shared = list(map(tables.get, _WEIGHTS))
+    return {name: recommender(Model.from_shared_tables(name, *shared), data) for name in models}
 
 
 def _one(spark: SparkSession, folder: str, model: str, without: Collection[str] = ()) -> Recommender:
@@ -51,8 +53,8 @@ def content_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, every user's profile as the gated user encoder projects it."""
-    models = _stored(spark, folder, ARCHITECTURES, without=("interactions", "item_profiles", "model_items", "model_users"))
-    return per_model(models, Recommender.encoded_users)
+    unused = ("interactions", "item_profiles", "model_items", "model_users")
+    return per_model(_stored(spark, folder, ARCHITECTURES, unused), Recommender.encoded_users)
 
 
 def lightgcn_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +148,7 @@ def bpr_loss(spark: SparkSession, folder: str) -> DataFrame:
     triples, _ = concurrently(
         spark,
         lambda: examples.bpr_triples(model.data.edges, model.data.items, [0]).drop("epoch"),
-        lambda: model.prepare("user_embeddings", "catalog", "data.user_vectors"),
+        lambda: model.prepare(*model.query_inputs, "catalog.prefetched"),
     )
     per_user = materialize(losses.bpr_losses(model, triples))
     log.info("Mean pairwise loss: %s", per_user.agg(F.avg("loss")).first()[0])
@@ -168,8 +170,8 @@ def checkpoint_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "checkpoints")
 
     def store_and_describe(bound: Recommender) -> DataFrame:
-        weights.save_model(bound.model, bound.data.items, bound.data.users, f"{target}/{bound.model.name}")
-        return weights.describe_tensors(weights.load_model(spark, f"{target}/{bound.model.name}"))
+        checkpoints.save_model(bound.model, bound.data.items, bound.data.users, f"{target}/{bound.model.name}")
+        return checkpoints.describe_tensors(checkpoints.load_model(spark, f"{target}/{bound.model.name}"))
 
     described = per_model(_stored(spark, folder, ARCHITECTURES, without=["interactions"]), store_and_describe)
     return described.select("tensor", "model", "n_rows", "n_values", "abs_sum", "position_sum")

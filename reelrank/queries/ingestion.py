@@ -58,7 +58,8 @@ def feature_tables_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     tables = (read_table(spark, folder, name) for name in ("interactions", "item_profiles", "user_profiles"))
     write_feature_tables(FeatureTables(*tables), target, "csv")
     interactions, items, users = read_feature_tables(spark, target, "csv")
-    item_columns, user_columns = ("title", "release_year", "original_language"), ("first_seen", "user_mean_hour")
+    item_columns = ("title", "release_year", "original_language")
+    user_columns = ("first_seen", "user_mean_hour")
     joined = lookup(interactions, items.select("item_idx", *item_columns), "item_idx", "left")
     joined = lookup(joined, users.select("user_idx", *user_columns), "user_idx", "left")
     return joined.select(*indexing.INTERACTION_COLUMNS, *item_columns, *user_columns)

@@ -24,7 +24,8 @@ records AS (
 
 
 def _field_or(name: str, default: str) -> str:
-    return f"if(list_contains(names, '{name}'), nullif(fields[list_position(names, '{name}')], ''), {default}) AS {name}"
+    field = f"nullif(fields[list_position(names, '{name}')], '')"
+    return f"if(list_contains(names, '{name}'), {field}, {default}) AS {name}"
 
 
 UPLOADED_CLICKS = rf"""

@@ -57,7 +57,7 @@ def enrich_items(spark: SparkSession, folder: str) -> DataFrame:
 def genre_multi_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's logged genres, by name and as flags over the base genres and all others seen."""
     genres = materialize(items.with_content(_logged(spark, folder)).select("item_id", "genres"))
-    return genres.withColumn("flags", F.array(*items.genre_flags(items.genre_vocabulary(genres)).values()))
+    return genres.withColumn("flags", items.genre_flags(items.genre_vocabulary(genres)))
 
 
 def item_features(spark: SparkSession, folder: str) -> DataFrame:

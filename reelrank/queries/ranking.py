@@ -26,10 +26,11 @@ def supplied_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplied_catalog(spark: SparkSession, folder: str) -> ItemVectors:
-    return ItemVectors.measure(read_table(spark, folder, "model_items").select("item_idx", F.col(_SUPPLIED).alias("vec")))
+    movies = read_table(spark, folder, "model_items")
+    return ItemVectors.measure(movies.select("item_idx", F.col(_SUPPLIED).alias("vec")))
 
 
-def _supplied(spark: SparkSession, folder: str) -> list:
+def _supplied(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, ItemVectors]:
     """Give the interactions, the users' queries and the catalog."""
     return concurrently(
         spark,
@@ -106,7 +107,7 @@ def recommend_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_sampled(spark: SparkSession, folder: str) -> DataFrame:
     """Ten unseen movies per user, drawn in proportion to their probabilities for more varied lists."""
-    drawn = scoring.sampled_items(*_active(spark, folder))
+    drawn = scoring.sampled_items(*_active(spark, folder)).withColumnRenamed("rank", "draw")
     return drawn.select("user_idx", "draw", "item_idx", F.round("prob", PROBABILITY_DECIMALS).alias("prob"))
 
 
@@ -144,7 +145,8 @@ def propagate_one_hop(spark: SparkSession, folder: str) -> DataFrame:
 
 def popularity_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics of recommending the most watched unseen movies to everyone."""
-    return metrics.ranking_metrics(metrics.popularity_ranks(*read_tables(spark, folder, "interactions", "item_profiles")))
+    interactions, items = read_tables(spark, folder, "interactions", "item_profiles")
+    return metrics.ranking_metrics(metrics.popularity_ranks(interactions, items))
 
 
 def raw_log_baseline(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ FROM interactions GROUP BY user_idx"""
 UNSEEN_TOP_ITEMS = f"""
 WITH {SUPPLIED_SCORES}
 SELECT user_idx, row_number() OVER (PARTITION BY user_idx ORDER BY score DESC, item_idx)::INT AS rank, item_idx, score
-FROM scores SEMI JOIN interactions AS watching USING (user_idx) ANTI JOIN interactions AS seen USING (user_idx, item_idx)
+FROM scores SEMI JOIN interactions AS watching USING (user_idx)
+ANTI JOIN interactions AS seen USING (user_idx, item_idx)
 QUALIFY rank <= 10"""
 
 EXTENDED_ID_MAPS = f"""

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog, items, sessions, users
 from reelrank.plans import features
 from reelrank.queries.ingestion import clean_clicks
-from reelrank.runtime import materialize, scratch_folder
-from reelrank.sources.tables import read_table
+from reelrank.runtime import concurrently, materialize, scratch_folder
+from reelrank.sources.tables import read_table, read_tables
 
 
 def _content(clicks: DataFrame, movie_catalog: DataFrame | None = None) -> DataFrame:
-    described = items.with_content(catalog.enrich_items(items.item_metadata(clicks), movie_catalog))
-    return materialize(described.select("item_id", "genres", "release_year", "decade_bucket"))
+    movies = items.item_metadata(clicks)
+    if movie_catalog is not None:
+        movies = catalog.enrich_items(movies, movie_catalog)
+    return materialize(items.with_content(movies).select("item_id", "genres", "release_year", "decade_bucket"))
 
 
 def sessionize(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,35 +50,37 @@ def user_session_stats(spark: SparkSession, folder: str) -> DataFrame:
 def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's clicks per logged genre and their share of all the user's clicks."""
     clicks = clean_clicks(spark, folder)
-    return users.user_taste(clicks, _content(clicks)).select("user_id", F.inline("affinity"))
+    return users.genre_affinity(clicks, _content(clicks))
 
 
 def user_era_preference(spark: SparkSession, folder: str) -> DataFrame:
     """The mean logged release year and decade of each user's clicks."""
     clicks = clean_clicks(spark, folder)
-    taste = users.user_taste(clicks, _content(clicks))
-    return taste.select("user_id", "user_avg_release_year", "user_avg_decade_bucket")
+    return users.era_preference(clicks, _content(clicks))
 
 
 def engagement_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's click count and activity quartile."""
-    counts = clean_clicks(spark, folder).groupBy("user_id").agg(F.count("*").alias("user_n_clicks"))
-    return users.with_engagement_tier(materialize(counts))
+    return users.with_engagement_tier(materialize(users.click_counts(clean_clicks(spark, folder))))
 
 
 def user_features(spark: SparkSession, folder: str) -> DataFrame:
     """The whole user feature table over the enriched movies, with the genre preferences as two lists."""
     clicks = clean_clicks(spark, folder)
-    table = users.user_features(clicks, _content(clicks, read_table(spark, folder, "movie_catalog")))
-    return table.select(
-        *users.USER_COLUMNS, F.col("affinity.genre").alias("pref_genres"), F.col("affinity.share").alias("pref_shares")
+    content, index = concurrently(
+        spark, lambda: _content(clicks, read_table(spark, folder, "movie_catalog")), lambda: users.user_index(clicks)
+    )
+    genres = items.genre_vocabulary(content)
+    return users.user_features(clicks, index, content, genres).select(
+        *users.USER_COLUMNS,
+        F.filter(F.lit(genres), lambda _, place: F.col("genre_shares")[place] > 0).alias("pref_genres"),
+        F.filter("genre_shares", lambda share: share > 0).alias("pref_shares"),
     )
 
 
 def train_only_user_features(spark: SparkSession, folder: str) -> DataFrame:
     """User features from train rows alone, which cannot leak the held-out movies into an evaluation."""
-    profiles = read_table(spark, folder, "item_profiles")
-    return features.train_only_behaviour(read_table(spark, folder, "interactions"), profiles).select(
+    return features.train_only_behaviour(*read_tables(spark, folder, "interactions", "item_profiles")).select(
         "user_idx",
         "user_n_clicks",
         "user_n_unique_items",
@@ -84,11 +88,12 @@ def train_only_user_features(spark: SparkSession, folder: str) -> DataFrame:
         "user_mean_hour",
         "user_weekend_ratio",
         "user_avg_release_year",
-        F.array(*users.genre_shares(items.flagged_genres(profiles)).values()).alias("genre_shares"),
+        "genre_shares",
     )
 
 
 def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     """A one-row report on the interaction, item and user tables, after building and storing them."""
-    log, movie_catalog = read_table(spark, folder, "watch_log"), read_table(spark, folder, "movie_catalog")
+    log = read_table(spark, folder, "watch_log")
+    movie_catalog = read_table(spark, folder, "movie_catalog")
     return features.build_feature_tables(log, movie_catalog, scratch_folder(spark, "feature-tables"))

@@ -73,11 +73,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give costly rows to all cores. Adaptive execution goes by bytes and would pack them into few tasks."""
+    spark = rows.sparkSession
+    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *keys)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions together, so that one's short stages fill the other's gaps."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return tuple(action.result() for action in running)
 
 
 class computed_once(cached_property):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import evaluated_once
 from reelrank.functions.clock import parse_time
 from reelrank.functions.text import blank_to_null, finite_number
 from reelrank.operators.clicks import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, is_click, optional_defaults
@@ -61,7 +62,7 @@ def _unquote(field: Column) -> Column:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """Read each file's header: where its columns stand (``at``, 0 if absent) and which required ones are ``missing``."""
+    """Read each header: where its columns stand (``at``, 0 if absent) and which required ones are ``missing``."""
     headers = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
     )
@@ -80,16 +81,14 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 def _typed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Read every line by its own file's header. Lines stay where they are, so a huge file is no hot key."""
-    split = lookup(lines, layouts, "file_name").withColumn("fields", _split("line"))
-    fields = [blank_to_null(_unquote(F.get("fields", F.col("at")[name] - 1))).alias(name) for name in _FIELDS]
-    # Later filters stop at the generator; below it they would split the line again for every field they test.
+    split = lookup(lines, layouts, "file_name").withColumn("fields", evaluated_once(_split("line")))
     records = split.select(
         "file_name",
         "line_no",
         "at",
         "missing",
         ((F.col("line_no") > F.col("header_no")) & (F.col("line") != "")).alias("is_record"),
-        F.inline(F.array(F.struct(*fields))),
+        *(blank_to_null(_unquote(F.expr(f"get(fields, at.{name} - 1)"))).alias(name) for name in _FIELDS),
     )
     defaults = optional_defaults(F.col("item_id"))
     completed = records.withColumns(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import evaluated_once
+
 DETAILS = ("title", "release_date", "genres", "popularity", "vote_average", "runtime", "original_language")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -18,7 +20,7 @@ def _json_object(body: Column) -> Column:
     Fields are read as variants so that a number is never taken for a text or the other way around.
     """
     fields = ", ".join(f"{name} variant" for name in (*DETAILS, "_mark"))
-    marked = F.concat(F.lit("["), body, F.lit(',{"_mark":"'), F.xxhash64(body), F.lit('"}]'))
+    marked = F.concat(F.lit("["), body, F.lit(',{"_mark":'), F.xxhash64(body), F.lit("}]"))
     return F.from_json(marked, f"array<struct<{fields}>>", _STRICT_JSON)
 
 
@@ -27,20 +29,22 @@ def _text(value: Column) -> Column:
 
 
 def _number(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+    """Written as JSON again, only a number reads as one; a text keeps its quotes."""
+    return F.to_json(value).try_cast("double")
 
 
 def _genre_names(value: Column) -> Column:
-    names = F.transform(value.try_cast("array<variant>"), lambda genre: _text(F.try_variant_get(genre, "$.name", "variant")))
+    genres = value.try_cast("array<variant>")
+    names = F.transform(genres, lambda genre: _text(F.try_variant_get(genre, "$.name", "variant")))
     return F.coalesce(F.filter(names, lambda name: name != ""), F.array())
 
 
 def _parse(responses: DataFrame) -> DataFrame:
     answered = F.col("status").eqNullSafe(200)
-    # Later filters stop at the generator; below it they would parse the body once for every test.
-    parsed = responses.withColumn("values", F.explode(F.array(F.when(answered, _json_object(F.col("body"))))))
+    parsed = responses.withColumn("values", evaluated_once(F.when(answered, _json_object(F.col("body")))))
     movie, mark = F.get("values", 0), F.get("values", 1)["_mark"]
-    ok = movie.isNotNull() & (_text(mark) == F.xxhash64("body").cast("string"))
+    parsed = parsed.withColumn("ok", movie.isNotNull() & (mark.try_cast("bigint") == F.xxhash64("body")))
+    ok = F.col("ok")
     readers = {"genres": _genre_names, "popularity": _number, "vote_average": _number, "runtime": _number}
     return parsed.select(
         "request_id",

@@ -1,0 +1,71 @@
+"""Adding up gradients from all tasks."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.batches import from_bytes, to_bytes
+from reelrank.operators.vectors import Tensors
+from reelrank.runtime import BROADCAST_BYTES
+
+TensorKernel = Callable[[pa.RecordBatch], Iterable[Tensors]]
+
+# How many tasks' sums one task adds up at a time.
+_FAN_IN = 8
+_SCHEMA = "task bigint, name string, tensor binary"
+
+
+def _add_up(named: Iterable[tuple[str, np.ndarray]]) -> Tensors:
+    totals: Tensors = {}
+    for name, tensor in named:
+        totals[name] = totals[name] + tensor if name in totals else tensor
+    return totals
+
+
+def _encode(task: int, totals: Tensors) -> pa.Table:
+    return pa.table(
+        {
+            "task": pa.array([task] * len(totals), pa.int64()),
+            "name": pa.array(list(totals), pa.string()),
+            "tensor": pa.array(map(to_bytes, totals.values()), pa.binary()),
+        }
+    )
+
+
+def decode_tensors(rows: pa.Table | pa.RecordBatch) -> Tensors:
+    """Read rows ``name, tensor``, adding up those of the same name."""
+    return _add_up((name.as_py(), from_bytes(blob.as_py())) for name, blob in zip(rows["name"], rows["tensor"]))
+
+
+def sum_tensors(rows: DataFrame, kernel: TensorKernel, tasks: int, n_bytes: int) -> Tensors:
+    """Add up, by name, the model-sized tensors that ``kernel`` yields for the batches of ``rows``.
+
+    Every one of the ``tasks`` partitions sends one sum of about ``n_bytes``. Further tasks combine
+    those in a tree until what is left fits the broadcast limit, and only that is collected.
+    """
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches if len(batch) for part in kernel(batch))
+        totals = _add_up(entry for part in parts for entry in part.items())
+        yield from _encode(TaskContext.get().partitionId(), totals).to_batches()
+
+    def per_group(parts: pa.Table) -> pa.Table:
+        return _encode(parts["group"][0].as_py(), decode_tensors(parts.sort_by("task")))
+
+    sums = rows.mapInArrow(per_task, _SCHEMA)
+    while tasks > 1 and tasks * n_bytes > BROADCAST_BYTES.of(rows.sparkSession):
+        groups = sums.withColumn("group", F.expr(f"task div {_FAN_IN}")).groupBy("group", "name")
+        sums = groups.applyInArrow(per_group, _SCHEMA)
+        tasks = math.ceil(tasks / _FAN_IN)
+    return decode_tensors(sums.toArrow())
+
+
+def squared_norm(*tensors: np.ndarray) -> np.ndarray:
+    return np.array(sum(np.square(tensor, dtype=np.float64).sum() for tensor in tensors))

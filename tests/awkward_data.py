@@ -26,8 +26,8 @@ NAN = float("nan")
 
 _TITLES = [
     "Alpha",
-    " alpha ",
-    "　Beta: The Return ",
+    " alpha\u00a0",
+    "\u3000Beta: The Return ",
     'Say "when", then\\',
     "two\nlines",
     "old\r\nmac\r",
@@ -41,8 +41,17 @@ _TITLES = [
     "",
     None,
 ]
-_GENRES = ["Drama", "Sci-Fi|ACTION, drama,,Drama", " NOT AVAILABLE ", "Odd.`name|TV Movie", ",|", " War ", "", None]
-_DATES = ["1994-05-01", " 2021", "1959-12-31", "199d", "17/09/2007", "17.09.2007", "NOT AVAILABLE", "", None]
+_GENRES = [
+    "Drama",
+    "Sci-Fi|ACTION, drama,,Drama",
+    " NOT AVAILABLE ",
+    "Odd.`name|TV Movie",
+    ",|",
+    "\u2003War\u2003",
+    "",
+    None,
+]
+_DATES = ["1994-05-01", "\u00a02021", "1959-12-31", "199d", "17/09/2007", "17.09.2007", "NOT AVAILABLE", "", None]
 _BAD_TIMES = [
     "2024-02-30 10:00:00",
     "2024-1-5 09:00:00",
@@ -59,19 +68,22 @@ _BAD_TIMES = [
 
 def _watch_log(draw):
     # The start lies just before the hour that clocks in London skip.
-    start, steps = datetime(2024, 3, 31, 0, 20), [0, 1, 60, 1800, 1801, 3600, 86_399, 40 * 86_400]
+    start = datetime(2024, 3, 31, 0, 20)
+    steps = [0, 1, 60, 1800, 1801, 3600, 86_399, 40 * 86_400]
     rows = []
     for row_no in draw.sample(range(-50, 5000), 700):
         time = start + timedelta(seconds=sum(draw.choices(steps, k=draw.choice([0, 1, 2, 4]))))
         rows.append(
             (
                 row_no,
-                draw.choice(_BAD_TIMES) if draw.random() < 0.1 else draw.choices([str(time), "1969-12-31 23:45:00"], [50, 1])[0],
+                draw.choices([str(time), draw.choice(_BAD_TIMES), "1969-12-31 23:45:00"], [50, 6, 1])[0],
                 draw.choice([None, NAN, 0.0, -1.0, 900.0, 9e6, draw.uniform(0, 9000), draw.uniform(0, 9000)]),
                 draw.choice(_TITLES),
                 draw.choice(_GENRES),
                 draw.choice(_DATES),
-                draw.choice(["hit", f"m{draw.randrange(90)}", draw.choice(["7", "007", "M1", "\U0001f3ac", "￮", "", None])]),
+                draw.choice(
+                    ["hit", f"m{draw.randrange(90)}", draw.choice(["7", "007", "M1", "\U0001f3ac", "\uffee", "", None])]
+                ),
                 draw.choice(["family", f"{draw.randrange(110)}", draw.choice(["10", "2", " 2", "Family", "", None])]),
             )
         )
@@ -90,12 +102,19 @@ def _upload_lines(draw, log):
     for (name, header), size in zip(headers.items(), (150, 40, 10, 3, 0)):
         records = [header]
         for click in draw.sample(log.to_pylist(), size):
-            click |= {"item_id": draw.choice(["i1", ""]), "duration": draw.choice([click["duration"], "word", "1e999", " 5", "5d"])}
-            fields = ["" if click.get(column) is None else " ".join(str(click[column]).splitlines()) for column in header]
+            click |= {
+                "item_id": draw.choice(["i1", ""]),
+                "duration": draw.choice([click["duration"], "word", "1e999", " 5", "5d"]),
+            }
+            fields = [
+                "" if click.get(column) is None else " ".join(str(click[column]).splitlines()) for column in header
+            ]
             records.append(draw.choices([fields, fields[:-2], [*fields, "surplus"], []], [8, 1, 1, 1])[0])
         for line_no, record in enumerate(records, start=draw.choice([0, 5])):
             line = io.StringIO()
-            csv.writer(line, lineterminator="", quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
+            csv.writer(
+                line, lineterminator="", quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            ).writerow(record)
             rows.append((name, line_no, line.getvalue()))
     return arrow_table("file_name string, line_no bigint, line string", draw.sample(rows, len(rows)))
 
@@ -122,9 +141,22 @@ def _responses(draw):
     good = {"title": 'A "b"\né', "genres": [{"name": "War"}, {"name": "War"}], "runtime": 90, "popularity": 0.1}
     mistyped = {"title": 1984, "release_date": "", "genres": [7, {"name": 7}, {"name": ""}, None], "runtime": "90"}
     nested = {"title": {"en": "x"}, "genres": {"name": "War"}, "vote_average": True, "popularity": 1e-30}
-    bodies = [*map(json.dumps, (good, mistyped, nested, {}, [good], None, "text")), json.dumps(good)[:-1], "{} {}", "{}]", "", None]
+    bodies = [
+        *map(json.dumps, (good, mistyped, nested, {}, [good], None, "text")),
+        json.dumps(good)[:-1],
+        "{} {}",
+        "{}]",
+        "",
+        None,
+    ]
     rows = [
-        (number, datetime(2024, 7, draw.randint(1, 3)), draw.choice([3, draw.randrange(60, 80)]), status, draw.choice(bodies))
+        (
+            number,
+            datetime(2024, 7, draw.randint(1, 3)),
+            draw.choice([3, draw.randrange(60, 80)]),
+            status,
+            draw.choice(bodies),
+        )
         for number, status in enumerate(draw.choices([200, 404, None], [8, 1, 1], k=120))
     ]
     schema = "request_id bigint, fetched_at timestamp_ntz, catalog_id bigint, status int, body string"
@@ -175,7 +207,8 @@ def _weights(numbers):
 
     item_features = ["genre_war", "release_year", "not in the table", "click_count", "lang_en", "lang_unknown"]
     user_features = ["user_mean_hour", "user_pref_genre_news", "user_n_clicks", "user_engagement_tier_10"]
-    inputs, layers = {"proj": item_features, "user_fc1": user_features, "user_gate": user_features[::-1]}, []
+    inputs = {"proj": item_features, "user_fc1": user_features, "user_gate": user_features[::-1]}
+    layers = []
     for name, model in ARCHITECTURES.items():
         tensors = start_tensors(model, WIDTH, len(item_features), len(user_features), 0)
         tensors = {key: tensor + numbers.normal(0, 0.3, tensor.shape) for key, tensor in tensors.items()}
@@ -188,9 +221,15 @@ def _weights(numbers):
     broken = [None, [], [1.0] * 63, [NAN] * 64, [None] + [1.0] * 63, [float("inf")] * 64]
     return {
         "model_layers": arrow_table(LAYERS_SCHEMA, layers),
-        "model_items": pa.table({"item_idx": ITEMS, **{name: vectors(len(ITEMS)) for name in columns}, "bert4rec_bias": biases}),
-        "model_users": pa.table({"user_idx": USERS, "lightgcn_vec": vectors(len(USERS)), "gru_vec": vectors(len(USERS))}),
-        "embeddings": arrow_table("vec_id bigint, embedding array<float>", list(enumerate(vectors(39, 64) + broken, start=-3))),
+        "model_items": pa.table(
+            {"item_idx": ITEMS, **{name: vectors(len(ITEMS)) for name in columns}, "bert4rec_bias": biases}
+        ),
+        "model_users": pa.table(
+            {"user_idx": USERS, "lightgcn_vec": vectors(len(USERS)), "gru_vec": vectors(len(USERS))}
+        ),
+        "embeddings": arrow_table(
+            "vec_id bigint, embedding array<float>", list(enumerate(vectors(39, 64) + broken, start=-3))
+        ),
     }
 
 

@@ -50,7 +50,8 @@ class PlainModel:
             run_sql(f"SELECT * FROM {table} ORDER BY 1", folder).to_pandas()
             for table in ("item_profiles", "user_profiles", "model_items", "model_users")
         )
-        self.item_ids, self.user_ids = self.items.item_idx.tolist(), self.users.user_idx.tolist()
+        self.item_ids = self.items.item_idx.tolist()
+        self.user_ids = self.users.user_idx.tolist()
         self.layers = {row["name"]: row for row in run_sql("FROM model_layers", folder).to_pandas().to_dict("records")}
         self.histories = {
             self.user_ids.index(row["user_idx"]): [self.item_ids.index(token - 1) for token in row["tokens"]]
@@ -116,7 +117,9 @@ class PlainModel:
     def _attention(self, block, x, visible):
         query, key, value = (np.split(part, 4, axis=1) for part in np.split(self.linear(f"qkv_{block}", x), 3, axis=1))
         heads = [
-            softmax(np.where(visible, q @ k.T / math.sqrt(q.shape[1]), -np.inf)) @ v for q, k, v in zip(query, key, value)
+            softmax(
+                np.where(visible, q @ k.T / math.sqrt(q.shape[1]), -np.inf)
+            ) @ v for q, k, v in zip(query, key, value)
         ]
         return self.linear(f"attn_out_{block}", np.hstack(heads))
 
@@ -125,7 +128,9 @@ class PlainModel:
 
     def _transformer(self, user, items):
         special, real = self.weight("special"), np.arange(50) >= 50 - len(items)
-        slots = [special[0]] * (50 - len(items)) + [special[1] if item is None else self.content[item] for item in items]
+        slots = [special[0]] * (50 - len(items)) + [
+            special[1] if item is None else self.content[item] for item in items
+        ]
         x = self.norm("in_norm", np.array(slots) + self.weight("position")) + self.profiles[user]
         for block in range(2):
             if self.name == "bert4rec":
@@ -137,12 +142,17 @@ class PlainModel:
         return gelu(self.linear("head", x)) if self.name == "bert4rec" else x
 
     def _recurrent(self, user, items):
-        inputs = self.content[items] + sigmoid(self.weight("graph_gate")) * self.smoothed[1][items] + self.profiles[user]
+        inputs = self.content[items] + sigmoid(
+            self.weight("graph_gate")
+        ) * self.smoothed[1][items] + self.profiles[user]
         x = np.vstack([np.zeros((50 - len(items), inputs.shape[1])), inputs])
         for block in range(2):
-            state, weight, bias = np.zeros(x.shape[1]), self.weight(f"hh_{block}"), self.bias(f"hh_{block}")
+            state = np.zeros(x.shape[1])
+            weight = self.weight(f"hh_{block}")
+            bias = self.bias(f"hh_{block}")
             for step, given in enumerate(self.linear(f"ih_{block}", x)):
-                (a1, a2, a3), (c1, c2, c3) = given.reshape(3, -1), (weight @ state + bias).reshape(3, -1)
+                a1, a2, a3 = given.reshape(3, -1)
+                c1, c2, c3 = (weight @ state + bias).reshape(3, -1)
                 keep = sigmoid(a2 + c2)
                 x[step] = state = (1 - keep) * np.tanh(a3 + sigmoid(a1 + c1) * c3) + keep * state
         return x
@@ -170,7 +180,8 @@ class PlainModel:
 
     def ranking(self, user, history):
         """All movies in order, and their scores."""
-        scores, seen = self.scores(self.query(user, history)), np.isin(np.arange(len(self.items)), history)
+        scores = self.scores(self.query(user, history))
+        seen = np.isin(np.arange(len(self.items)), history)
         return np.lexsort((np.where(seen, 0, -scores), seen)).tolist(), scores
 
     def ranks(self):
@@ -192,7 +203,9 @@ class PlainModel:
             order, scores = self.ranking(user, history)
             unseen = order[: len(order) - len(set(history))]
             for rank, (item, share) in enumerate(zip(unseen[:10], softmax(scores[unseen]) if unseen else []), start=1):
-                rows.append((self.user_ids[user], rank, self.item_ids[item], self.items.item_id[item], scores[item], share))
+                rows.append(
+                    (self.user_ids[user], rank, self.item_ids[item], self.items.item_id[item], scores[item], share)
+                )
         return rows
 
     def neighbours(self, vectors):
@@ -208,7 +221,8 @@ class PlainModel:
 
     def cross_entropy(self, labelled_queries):
         """Sum up pairs of a query and its label as number of labels, total weight and loss."""
-        clicks, terms = Counter(item for history in self.histories.values() for item in history), []
+        clicks = Counter(item for history in self.histories.values() for item in history)
+        terms = []
         for query, label in labelled_queries:
             pad = [] if self.name == "bert4rec" else [self.weight("special")[0] @ query]
             terms.append((clicks[label] ** -0.5, -math.log(softmax(np.r_[self.scores(query), pad])[label])))

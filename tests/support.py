@@ -64,7 +64,9 @@ def _close(actual, expected, tolerance: float) -> bool:
 
 def assert_rows(result, expected, tolerance: float = 1e-9) -> None:
     """Compare two results or lists of tuples, in any order and with some room for floating-point error."""
-    actual, wanted = (sorted(side, key=_sort_key) if isinstance(side, list) else rows_of(side) for side in (result, expected))
+    actual, wanted = (
+        sorted(side, key=_sort_key) if isinstance(side, list) else rows_of(side) for side in (result, expected)
+    )
     for got, want in zip(actual, wanted):
         assert _close(got, want, tolerance), f"{got} differs from {want}"
     assert len(actual) == len(wanted)

@@ -18,7 +18,8 @@ SELECT user_idx AS asker, item_idx AS found, score
 FROM scores SEMI JOIN interactions AS watching USING (user_idx) ANTI JOIN interactions USING (user_idx, item_idx)"""
 
 COSINES = """
-WITH items AS (SELECT item_idx, lightgcn_vec::DOUBLE[] AS vec, sqrt(list_dot_product(vec, vec)) AS length FROM model_items)
+WITH items AS (
+    SELECT item_idx, lightgcn_vec::DOUBLE[] AS vec, sqrt(list_dot_product(vec, vec)) AS length FROM model_items)
 SELECT a.item_idx AS asker, b.item_idx AS found,
        coalesce(list_dot_product(a.vec, b.vec) / nullif(a.length * b.length, 0), 0) AS score
 FROM items AS a JOIN items AS b ON a.item_idx <> b.item_idx"""
@@ -57,7 +58,9 @@ def test_log_sketches_are_close(spark, folder):
 )
 def test_retrieval_gives_full_lists_of_nearly_the_best(spark, folder, query, statement):
     lists = query(spark, folder).toDF("asker", "rank", "found", "reported").toArrow().to_pandas()
-    truth = run_sql(f"SELECT *, rank() OVER (PARTITION BY asker ORDER BY round(score, 9) DESC) AS place FROM ({statement})", folder)
+    truth = run_sql(
+        f"SELECT *, rank() OVER (PARTITION BY asker ORDER BY round(score, 9) DESC) AS place FROM ({statement})", folder
+    )
     truth = truth.to_pandas()
     checked = lists.merge(truth, on=["asker", "found"], validate="one_to_one").sort_values(["asker", "rank"])
     assert len(checked) == len(lists)
@@ -123,7 +126,11 @@ def test_search_misses_no_title_above_the_threshold(spark, large_data_plans, thr
 
 def test_search_finds_more_than_exact_matching(spark, data_dir):
     exact, loose = (
-        {item for item, entry in rows_of(query(spark, data_dir / "sf0.01"), "item_id", "catalog_id") if entry is not None}
+        {
+            item
+            for item, entry in rows_of(query(spark, data_dir / "sf0.01"), "item_id", "catalog_id")
+            if entry is not None
+        }
         for query in (movies.match_catalog, movies.search_catalog)
     )
     assert exact < loose

@@ -73,13 +73,18 @@ def test_interactions_are_stored_by_user_and_time(tables):
 def test_a_repeated_target_ranks_behind_all_unseen_movies(tables):
     ranks = metrics.popularity_ranks(tables.interactions, tables.items)
     assert rows_of(ranks) == [(0, "test", 1), (0, "validation", 1), (1, "test", 4), (1, "validation", 2)]
-    assert rows_of(metrics.ranking_metrics(ranks, [5])) == [("test", 5, 2, 1, 0.7153, 0.625), ("validation", 5, 2, 1, 0.8155, 0.75)]
+    assert rows_of(metrics.ranking_metrics(ranks, [5])) == [
+        ("test", 5, 2, 1, 0.7153, 0.625),
+        ("validation", 5, 2, 1, 0.8155, 0.75),
+    ]
 
 
 def test_smoothing_ones_over_one_hop(tables):
     ones = F.array(F.lit(1.0)).alias("vec")
     movies = ItemVectors.measure(tables.items.select("item_idx", ones))
-    network = graph.vector_graph(graph.interaction_edges(tables.interactions), tables.users.select("user_idx", ones), movies)
+    network = graph.vector_graph(
+        graph.interaction_edges(tables.interactions), tables.users.select("user_idx", ones), movies
+    )
     nodes = rows_of(graph.node_table(network.smoothed_users(1), network.smoothed_items(1)))
     expected = [0.908248, 1.057678, 0.5, 0.5, 0.5, 1.112372, 0.853553, 0.5]
     assert [vec[0] for _, _, vec in nodes] == pytest.approx(expected, abs=1e-6)
@@ -98,7 +103,9 @@ def test_missing_required_columns_are_named(log):
 
 def test_absent_optional_columns_get_defaults(spark):
     time = datetime(2024, 1, 5, 9)
-    log = frame(spark, "row_no int, user_id int, item_id int, movie_id string, datetime timestamp_ntz", [(0, 1, 2, "x", time)])
+    log = frame(
+        spark, "row_no int, user_id int, item_id int, movie_id string, datetime timestamp_ntz", [(0, 1, 2, "x", time)]
+    )
     assert rows_of(clean_clicks(log)) == [(0, "1", "2", time, None, "2", "NOT AVAILABLE", "NOT AVAILABLE")]
 
 
@@ -106,17 +113,29 @@ def test_a_rerun_replaces_the_tables_and_a_failed_run_does_not(spark, tables, tm
     write_feature_tables(tables, tmp_path)
     fewer = tables._replace(interactions=tables.interactions.where("ord < 4"))
     with pytest.raises(Exception, match="stopped midway"):
-        write_feature_tables(fewer._replace(users=tables.users.where("raise_error('stopped midway') IS NULL")), tmp_path)
+        write_feature_tables(
+            fewer._replace(users=tables.users.where("raise_error('stopped midway') IS NULL")), tmp_path
+        )
     assert read_feature_tables(spark, tmp_path).interactions.count() == 9
     write_feature_tables(fewer, tmp_path)
     assert read_feature_tables(spark, tmp_path).interactions.count() == 4
 
 
 def test_encoding_drops_scales_keeps_and_names(spark):
-    rows = [(n, float(n == 0), None if n == 1 else float(n == 0), [0, 500][n % 2], n % 4, n // 10 - 1) for n in range(20)]
-    users = frame(spark, "user_idx long, rare double, `a.null` double, pair int, many int, user_engagement_tier int", rows)
+    rows = [
+        (n, float(n == 0), None if n == 1 else float(n == 0), [0, 500][n % 2], n % 4, n // 10 - 1) for n in range(20)
+    ]
+    users = frame(
+        spark, "user_idx long, rare double, `a.null` double, pair int, many int, user_engagement_tier int", rows
+    )
     vectors = encoding.user_vectors(users)
-    assert encoding.feature_names(vectors) == ["a.null", "pair", "many", "user_engagement_tier_-1", "user_engagement_tier_0"]
+    assert encoding.feature_names(vectors) == [
+        "a.null",
+        "pair",
+        "many",
+        "user_engagement_tier_-1",
+        "user_engagement_tier_0",
+    ]
     assert rows_of(vectors)[1][1] == pytest.approx([0, 500, -0.447214, 1, 0], abs=1e-6)
     with pytest.raises(ValueError, match="no usable feature"):
         encoding.user_vectors(users.select("user_idx", "rare"))
@@ -132,4 +151,5 @@ def test_encoding_drops_scales_keeps_and_names(spark):
 )
 def test_tokens_are_decoded(spark, vocabulary, expected):
     movies = frame(spark, "item_idx long, item_id string", [(0, "m")])
-    assert rows_of(decode_tokens(spark.range(-1, 3), movies, "id", vocabulary=vocabulary)) == list(enumerate(expected, -1))
+    decoded = decode_tokens(spark.range(-1, 3), movies, "id", vocabulary=vocabulary)
+    assert rows_of(decoded) == list(enumerate(expected, -1))

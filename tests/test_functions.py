@@ -20,7 +20,7 @@ CASES = {
     "text": (
         text.normalize_text,
         "string",
-        [(None, "NOT AVAILABLE"), ("\t\xa0", "NOT AVAILABLE"), ("　A  b\n", "A  b"), ("​A", "​A")],
+        [(None, "NOT AVAILABLE"), ("\t\xa0", "NOT AVAILABLE"), ("\u3000A  b\n", "A  b"), ("\u200bA", "\u200bA")],
     ),
     "year": (
         text.release_year,
@@ -40,7 +40,7 @@ CASES = {
     "title words": (
         text.title_words,
         "string",
-        [("Léon's Café, the", ["cafe", "leons", "the"]), ("Café 2", ["2", "cafe"]), ("?!", [])],
+        [("Léon's Café, the", ["cafe", "leons", "the"]), ("Cafe\u0301 2", ["2", "cafe"]), ("?!", [])],
     ),
     "time": (
         clock.parse_time,
@@ -53,7 +53,11 @@ CASES = {
         "array<bigint>",
         [([], [0, 0, 0]), ([7], [0, 0, 7]), ([1, 2, 3, 4], [2, 3, 4])],
     ),
-    "last entries": (lambda values: arrays.last(values, 2), "array<bigint>", [([], []), ([7], [7]), ([1, 2, 3], [2, 3])]),
+    "last entries": (
+        lambda values: arrays.last(values, 2),
+        "array<bigint>",
+        [([], []), ([7], [7]), ([1, 2, 3], [2, 3])],
+    ),
 }
 
 

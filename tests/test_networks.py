@@ -8,12 +8,14 @@ import pytest
 
 from reelrank.models.layers import Pass
 from reelrank.models.networks import ARCHITECTURES
+from reelrank.training.optimizer import Update
 from reelrank.training.sequence_trainer import chunk_gradients
 from reelrank.training.settings import EarlyStopping, Settings
 from reelrank.training.start import start_tensors
-from reelrank.training.trainer import Update
 
-WIDTH, MOVIES, FEATURES = 8, 12, 5
+WIDTH = 8
+MOVIES = 12
+FEATURES = 5
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
@@ -36,7 +38,9 @@ def test_every_weight_gets_the_true_gradient(name, lengths, dropout):
     chunk = pa.record_batch(
         {
             "items": [random.integers(MOVIES, size=length) for length in lengths],
-            "labels": [np.where(np.arange(length) % 2, -100, random.integers(MOVIES, size=length)) for length in lengths],
+            "labels": [
+                np.where(np.arange(length) % 2, -100, random.integers(MOVIES, size=length)) for length in lengths
+            ],
             "features": list(random.normal(size=(len(lengths), FEATURES))),
         }
     )
@@ -64,7 +68,7 @@ def test_dropout_keeps_the_mean():
 
 
 def test_first_update_moves_by_the_rate_after_decaying():
-    weight, first, second = Update(1, 0.1, 0.5, 0.5)(np.array([4.0, -0.02, 0.0]), np.ones(3), 0.0, 0.0)
+    weight, first, second = Update(1, 0.1, 0.5, 0.5).array(np.array([4.0, -0.02, 0.0]), np.ones(3), 0.0, 0.0)
     np.testing.assert_allclose(weight, [0.85, 1.05, 0.95], rtol=1e-6)
     np.testing.assert_allclose([first[0], second[0]], [0.2, 0.004])
 

@@ -75,7 +75,9 @@ def test_triples_pair_a_train_movie_with_one_outside(spark, awkward_dir):
     histories = train_histories(awkward_dir)
     triples = rows_of(preparation.bpr_triples(spark, awkward_dir))
     assert set(histories[USERS[0]]) == set(ITEMS)
-    assert [row[:2] for row in triples] == [(epoch, user) for epoch in range(5) for user in histories if user != USERS[0]]
+    assert [row[:2] for row in triples] == [
+        (epoch, user) for epoch in range(5) for user in histories if user != USERS[0]
+    ]
     for _, user, positive, negative in triples:
         assert positive in histories[user] and negative in set(ITEMS) - set(histories[user])
 
@@ -114,10 +116,12 @@ def test_start_vectors_are_uniform_within_their_bound(spark, data_dir):
 
 def test_sampled_lists_draw_without_replacement_by_probability(spark):
     odds = {1: 0.1, 2: 0.2, 3: 0.7}
-    movies = frame(spark, "item_idx long, vec array<double>", [(0, [9.0]), *((i, [math.log(p)]) for i, p in odds.items())])
+    movies = frame(
+        spark, "item_idx long, vec array<double>", [(0, [9.0]), *((i, [math.log(p)]) for i, p in odds.items())]
+    )
     users = spark.range(6000).selectExpr("id AS user_idx", "array(1D) AS query")
     seen = users.select("user_idx", F.lit(0).cast("long").alias("item_idx"))
-    rows = rows_of(scoring.sampled_items(users, ItemVectors.measure(movies), seen), "user_idx", "draw", "item_idx", "prob")
+    rows = rows_of(scoring.sampled_items(users, ItemVectors.measure(movies), seen).drop("score"))
     assert all(prob == pytest.approx(odds[item]) for _, _, item, prob in rows)
     orders = Counter(map(tuple, np.array([row[2] for row in rows]).reshape(6000, 3).tolist()))
     assert len(orders) == 6

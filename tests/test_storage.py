@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.models.checkpoints import load_model, save_model
 from reelrank.models.dataset import Dataset
-from reelrank.models.weights import Model, load_model, save_model
+from reelrank.models.weights import Model
 from reelrank.operators.encoding import feature_names
 from reelrank.plans import incremental
 from reelrank.plans.training_data import export_training_data, read_training_data
@@ -44,13 +45,16 @@ def test_an_unfinished_version_does_not_count(spark, tmp_path):
 
 def test_a_backfill_continues_after_a_stop(spark, awkward_dir, tmp_path):
     loads = incremental.row_ranges(ingestion.clean_clicks(spark, awkward_dir), 3)
-    merged = [incremental.UserActivity(spark, tmp_path).merge(rows, name) for name, rows in (loads[0], *loads, loads[2])]
+    merged = [
+        incremental.UserActivity(spark, tmp_path).merge(rows, name) for name, rows in (loads[0], *loads, loads[2])
+    ]
     assert merged == [True, False, True, True, False]
     assert_matches_sql(incremental.UserActivity(spark, tmp_path).read(), updates_sql.ACTIVITY_TABLE, awkward_dir)
 
 
 def test_a_late_click_bridges_two_stored_sessions(spark, tmp_path):
-    table, times = incremental.Sessions(spark, tmp_path), [datetime(2024, 1, 5, 9), datetime(2024, 1, 5, 10)]
+    table = incremental.Sessions(spark, tmp_path)
+    times = [datetime(2024, 1, 5, 9), datetime(2024, 1, 5, 10)]
     table.merge(frame(spark, "user_id string, datetime timestamp_ntz", [("u", time) for time in times]), "on time")
     assert table.read().count() == 2
     table.merge(frame(spark, "user_id string, datetime timestamp_ntz", [("u", datetime(2024, 1, 5, 9, 30))]), "late")
@@ -61,7 +65,12 @@ def test_known_ids_keep_their_numbers(spark, tmp_path):
     maps = incremental.IdMaps(spark, tmp_path)
     for load, users in enumerate((["2", "10"], ["1", "2"], ["1", "2"])):
         maps.merge(frame(spark, "user_id string, item_id string", [(user, "m") for user in users]), str(load))
-    assert rows_of(maps.read()) == [("item", "m", 0, "0"), ("user", "1", 2, "1"), ("user", "10", 0, "0"), ("user", "2", 1, "0")]
+    assert rows_of(maps.read()) == [
+        ("item", "m", 0, "0"),
+        ("user", "1", 2, "1"),
+        ("user", "10", 0, "0"),
+        ("user", "2", 1, "0"),
+    ]
 
 
 def test_old_and_repeated_answers_leave_the_catalog_alone(spark, awkward_dir, tmp_path):
@@ -74,11 +83,15 @@ def test_old_and_repeated_answers_leave_the_catalog_alone(spark, awkward_dir, tm
 
 
 def test_uploads_are_taken_once_and_rejections_name_the_columns(spark, awkward_dir, tmp_path):
-    lines, table = read_table(spark, awkward_dir, "upload_lines"), incremental.UploadedClicks(spark, tmp_path)
+    lines = read_table(spark, awkward_dir, "upload_lines")
+    table = incremental.UploadedClicks(spark, tmp_path)
     for name, load in {"some": lines.where("file_name <> 'big.csv'"), "all": lines, "all again": lines}.items():
         table.merge(load, name)
     assert_matches_sql(table.read(), ingestion_sql.UPLOADED_CLICKS, awkward_dir)
-    assert rows_of(table.rejected_files()) == [("no time.csv", ["datetime"]), ("nothing.csv", ["user_id", "item_id", "datetime"])]
+    assert rows_of(table.rejected_files()) == [
+        ("no time.csv", ["datetime"]),
+        ("nothing.csv", ["user_id", "item_id", "datetime"]),
+    ]
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, large_data_plans):
@@ -120,7 +133,9 @@ def test_nothing_is_exported_if_a_movie_is_unknown(spark, awkward_dir, tmp_path)
 
 @pytest.fixture
 def stored_gru(spark, awkward_dir):
-    model = Model.from_shared_tables("gru", *read_tables(spark, awkward_dir, "model_layers", "model_items", "model_users"))
+    model = Model.from_shared_tables(
+        "gru", *read_tables(spark, awkward_dir, "model_layers", "model_items", "model_users")
+    )
     return model, *read_tables(spark, awkward_dir, "item_profiles", "user_profiles")
 
 
