@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.functions.clock import TIME_FORMAT
 from reelrank.models.checkpoints import load_model
 from reelrank.models.dataset import Dataset
 from reelrank.models.networks import ARCHITECTURES
@@ -48,7 +49,7 @@ def _features(spark: SparkSession, options: Options) -> DataFrame:
     """Build the interaction, item and user tables from a click log."""
     log = read_click_csv(spark, options.log) if options.log_format == "csv" else spark.read.parquet(options.log)
     catalog = spark.read.parquet(options.catalog) if options.catalog else None
-    return features.build_feature_tables(log, catalog, options.output, options.format)
+    return features.build_feature_tables(log, catalog, options.output, options.format, options.time_format)
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
@@ -121,6 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     build = command(_features, "log", "output")
     build.add_argument("--catalog", help="Parquet movie catalog; without one nothing is enriched")
+    build.add_argument("--time-format", default=TIME_FORMAT, help="Spark pattern of the log's times")
     build.add_argument("--log-format", choices=FORMATS, default="parquet")
     build.add_argument("--format", choices=FORMATS, default="parquet", help="format of the feature tables")
     command(_ingest, "uploads", "output")

@@ -5,8 +5,9 @@ catalog and sends on only a count or a short list. A catalog within the broadcas
 that all tasks share. A larger one is cut into several, and each task gets one block and one shard.
 
 A query row has the vector ``query``, optionally a short list ``also_seen``, and any other columns,
-which together identify it and are passed through. ``seen`` has a row ``item_idx`` for each movie to
-hold back, keyed by some of those columns. Columns that begin with an underscore are for the kernel.
+which together identify it and are passed through; the first says whose query it is. ``seen`` has a
+row ``item_idx`` for each movie to hold back, keyed by some of those columns. Columns that begin with
+an underscore are for the kernel alone.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.batches import chunks, lengths_of, locate, owners, to_matrix, values_of
 from reelrank.operators.skew import lookup
-from reelrank.operators.vectors import ItemVectors, Tensors, as_shard, extended_schema, spread
-from reelrank.runtime import materialize
+from reelrank.operators.vectors import ItemVectors, Tensors, as_shard, extended_schema
+from reelrank.runtime import deal_out, materialize
 
 # For a chunk of queries and a shard, a kernel gives the query that each result row belongs to, and the results.
 Kernel = Callable[[pa.RecordBatch, Tensors], tuple[np.ndarray, Tensors]]
@@ -131,7 +132,7 @@ def scan_catalog(
 
     if catalog.fits:
         shared = catalog.shared
-        rows = _with_seen(spread(queries, *(keys if seen is None else seen_keys(seen))), seen)
+        rows = deal_out(_with_seen(queries, seen), keys[0])
         return rows.mapInArrow(lambda batches: run(batches, shared.value), schema)
 
     def run_tile(block: pa.Table, movies: pa.Table) -> pa.Table:

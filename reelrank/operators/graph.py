@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from reelrank.functions import batches
 from reelrank.operators.sequences import split_pairs
 from reelrank.operators.skew import lookup, salted_join
-from reelrank.operators.vectors import ItemVectors, Tensors, map_batches, spread, sum_vectors
-from reelrank.runtime import concurrently, materialize
+from reelrank.operators.vectors import ItemVectors, Tensors, map_batches, sum_vectors
+from reelrank.runtime import concurrently, materialize, spread
 
 _USERS_AT_ONCE = 5000
 

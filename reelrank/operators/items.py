@@ -92,15 +92,14 @@ def watch_durations(clicks: DataFrame) -> DataFrame:
 
 
 def item_features(clicks: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Build the numbered, materialized item table, with its genres as one list column."""
-    described, durations = concurrently(
+    """Build the numbered item table, with its genres as one list column."""
+    content, popularity, durations = concurrently(
         clicks.sparkSession,
-        lambda: materialize(
-            with_content(enrich_items(item_metadata(clicks).join(popularity_stats(clicks), "item_id"), catalog))
-        ),
+        lambda: materialize(with_content(enrich_items(item_metadata(clicks), catalog))),
+        lambda: number_rows(popularity_stats(clicks), ["item_id"], "item_idx"),
         lambda: watch_durations(clicks),
     )
-    return number_rows(described.join(durations, "item_id"), ["item_id"], "item_idx").select(*ITEM_COLUMNS, "genres")
+    return popularity.join(content, "item_id").join(durations, "item_id").select(*ITEM_COLUMNS, "genres")
 
 
 def genre_vocabulary(items: DataFrame) -> list[str]:

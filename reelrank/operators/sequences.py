@@ -41,20 +41,28 @@ def recent_items(interactions: DataFrame, count: int) -> DataFrame:
     return latest.groupBy("user_idx").agg(ordered_list(F.col("item_idx"), [-F.col("recency")]).alias("items"))
 
 
-def whole_histories(interactions: DataFrame, value: Column) -> DataFrame:
-    """List ``value`` for all of a user's rows in time order: ``user_idx, items``.
+def history_parts(interactions: DataFrame, value: Column) -> tuple[DataFrame, DataFrame | None]:
+    """List ``value`` for all rows in time order, in lists that each fit a task.
 
-    This is for exports, whose rows are whole histories by definition; no other operator builds on
-    it. A heavy user's slices are sorted in parallel and only joined end to end.
+    Gives ``user_idx, items`` for ordinary users and, if there are heavy ones, their ``user_idx, part,
+    items``, to be read in the order of ``part``.
     """
     rows = interactions.select("user_idx", *TIME_ORDER, value.alias("entry"))
     in_order = ordered_list(F.col("entry"), TIME_ORDER).alias("items")
     light, heavy = split_heavy(rows, "user_idx", TIME_ORDER)
-    histories = light.groupBy("user_idx").agg(in_order)
-    if heavy is None:
-        return histories
-    slices = heavy.groupBy("user_idx", SLICE).agg(in_order)
-    return histories.union(slices.groupBy("user_idx").agg(F.flatten(ordered_list(F.col("items"), [SLICE]))))
+    parts = None if heavy is None else heavy.groupBy("user_idx", F.col(SLICE).alias("part")).agg(in_order)
+    return light.groupBy("user_idx").agg(in_order), parts
+
+
+def joined_parts(lists: str) -> Column:
+    """Aggregate the parts of a history into one list, which must stay below Spark's 2 GB per row."""
+    return F.flatten(ordered_list(F.col(lists), ["part"])).alias(lists)
+
+
+def whole_histories(interactions: DataFrame, value: Column) -> DataFrame:
+    """Give exactly one row ``user_idx, items`` per user. No other operator builds on such unbounded lists."""
+    histories, parts = history_parts(interactions, value)
+    return histories if parts is None else histories.union(parts.groupBy("user_idx").agg(joined_parts("items")))
 
 
 def filter_min_history(interactions: DataFrame, min_clicks: int = N_HELD_OUT + 1) -> DataFrame:

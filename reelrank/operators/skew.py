@@ -48,12 +48,17 @@ def heavy_keys(rows: DataFrame, key: str) -> list[Any]:
     return [row[key] for row in heavy.orderBy(F.desc("_rows")).limit(shuffle_partitions(spark)).collect()]
 
 
+def _pieces(rows: DataFrame) -> int:
+    """Cut heavy keys finer than the partitions, so that hashing the pieces still fills those evenly."""
+    return 4 * shuffle_partitions(rows.sparkSession)
+
+
 def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Shuffle-join (inner or left) distinct fact rows to a table, dealing heavy keys out over all tasks."""
     heavy = heavy_keys(facts, key)
     if not heavy:
         return facts.join(table, key, how)
-    ways = F.when(F.col(key).isin(heavy), 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    ways = F.when(F.col(key).isin(heavy), _pieces(facts)).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, facts.columns)), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
@@ -73,14 +78,14 @@ def split_heavy(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFr
     """Separate the rows of heavy keys, if there are any, and cut them into slices along ``order``.
 
     The heavy rows gain the column ``SLICE``, which rises with ``order`` within a key. A window over
-    key and slice therefore runs on many tasks. Slices are ranges, so there are at most two pairs of
+    key and slice therefore runs on many tasks. Slices are ranges, so there are only a few pairs of
     key and slice per shuffle partition, and a summary of them is always small enough to broadcast.
     """
     heavy = heavy_keys(rows, key)
     if not heavy:
         return rows, None
     is_heavy = F.col(key).isin(heavy)
-    ranges = rows.where(is_heavy).repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+    ranges = rows.where(is_heavy).repartitionByRange(_pieces(rows), key, *order)
     return rows.where(F.col(key).isNull() | ~is_heavy), materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 

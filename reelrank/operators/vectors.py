@@ -17,7 +17,7 @@ from reelrank.functions.arrays import ordered_list
 from reelrank.functions.batches import lengths_of, positions, scatter_sum, to_lists, to_matrix, values_of
 from reelrank.functions.draws import SEED, uniform
 from reelrank.operators.skew import salted_join
-from reelrank.runtime import BROADCAST_BYTES, computed_once, materialize, spread
+from reelrank.runtime import BROADCAST_BYTES, computed_once, deal_out, materialize
 
 Tensors = dict[str, np.ndarray]
 
@@ -145,7 +145,7 @@ def gather_vectors(rows: DataFrame, keys: Sequence[str], table: ItemVectors) ->
     vector = F.coalesce("vec", unknown_item("item_idx"))
     filled = salted_join(slots, table.rows.select("item_idx", "vec"), "item_idx", "left")
     gathered = filled.groupBy(*keys).agg(ordered_list(vector, ["slot"]).alias("_vectors"))
-    return spread(rows, *keys).join(gathered, list(keys))
+    return rows.join(gathered, list(keys))
 
 
 def supply_vectors(
@@ -162,7 +162,7 @@ def supply_vectors(
         def from_broadcast(batch: pa.RecordBatch) -> np.ndarray:
             return shared.value["vec"][positions(shared.value["item_idx"], values_of(batch["items"]))]
 
-        return spread(rows, *keys), from_broadcast
+        return deal_out(rows, *keys), from_broadcast
 
     return gather_vectors(materialize(rows), keys, table), lambda batch: to_matrix(batch["_vectors"].flatten())
 

@@ -147,4 +147,4 @@ def export_training_data(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "training-data")
     data = Dataset(*read_tables(spark, folder, "interactions", "item_profiles", "user_profiles"))
     training_data.export_training_data(data, target)
-    return training_data.read_training_data(spark, target)
+    return training_data.read_whole_splits(spark, target)

@@ -74,7 +74,8 @@ def quick_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The validation hit rate at 10 on the 500 lowest-numbered users, the figure that early stopping watches."""
     interactions, queries, catalog = _supplied(spark, folder)
     panel = sequences.first_users(sequences.evaluated_users(interactions))
-    return metrics.hit_counts(_ranks(interactions.join(panel, "user_idx"), queries, catalog, "validation"))
+    interactions, queries = (table.join(panel, "user_idx") for table in (interactions, queries))
+    return metrics.hit_counts(_ranks(interactions, queries, catalog, "validation"))
 
 
 def metrics_by_engagement_tier(spark: SparkSession, folder: str) -> DataFrame:

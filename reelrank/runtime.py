@@ -13,7 +13,8 @@ from operator import attrgetter
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -73,12 +74,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give costly rows to all cores. Adaptive execution goes by bytes and would pack them into few tasks."""
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows by ``keys`` over all cores. Adaptive execution goes by bytes and would use fewer tasks."""
     spark = rows.sparkSession
     return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *keys)
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows right before work that costs far more than their size suggests.
+
+    Partitioning by a hash of the keys keeps Spark from merging this step into a preceding join on
+    the same keys, whose partitions it would be free to coalesce.
+    """
+    return spread(rows, F.xxhash64(*keys))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions together, so that one's short stages fill the other's gaps."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

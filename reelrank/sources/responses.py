@@ -25,7 +25,8 @@ def _json_object(body: Column) -> Column:
 
 
 def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """Anything can be cast to a string, but only a text to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def _number(value: Column) -> Column:
@@ -34,14 +35,17 @@ def _number(value: Column) -> Column:
 
 
 def _genre_names(value: Column) -> Column:
-    genres = value.try_cast("array<variant>")
-    names = F.transform(genres, lambda genre: _text(F.try_variant_get(genre, "$.name", "variant")))
+    names = value.try_cast("array<struct<name binary>>")["name"].cast("array<string>")
     return F.coalesce(F.filter(names, lambda name: name != ""), F.array())
 
 
-def _parse(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Give each request its ``outcome`` (ok, malformed or failed) and, if ok, the movie's details.
+
+    Requests that were logged twice are merged first. That shuffle costs far less than the parsing it balances.
+    """
     answered = F.col("status").eqNullSafe(200)
-    parsed = responses.withColumn("values", evaluated_once(F.when(answered, _json_object(F.col("body")))))
+    parsed = responses.distinct().withColumn("values", evaluated_once(F.when(answered, _json_object(F.col("body")))))
     movie, mark = F.get("values", 0), F.get("values", 1)["_mark"]
     parsed = parsed.withColumn("ok", movie.isNotNull() & (mark.try_cast("bigint") == F.xxhash64("body")))
     ok = F.col("ok")
@@ -55,17 +59,10 @@ def _parse(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Give each request its ``outcome`` (ok, malformed or failed) and, if ok, the movie's details.
-
-    Requests that were logged twice are merged after parsing, so that the bodies are never shuffled.
-    """
-    return _parse(responses).distinct()
-
-
 def newest_details(responses: DataFrame) -> DataFrame:
     """Keep the latest good answer per movie: ``id``, the details, and ``source``, the answer's time and request."""
-    good = _parse(responses).where(F.col("outcome") == "ok").withColumn("source", F.struct("fetched_at", "request_id"))
+    good = parse_responses(responses).where(F.col("outcome") == "ok")
+    good = good.withColumn("source", F.struct("fetched_at", "request_id"))
     newest = good.groupBy(F.col("catalog_id").alias("id")).agg(
         F.max_by(F.struct(*DETAILS, "source"), "source").alias("answer")
     )

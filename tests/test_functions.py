@@ -47,6 +47,11 @@ CASES = {
         "string",
         [("2024-03-31 01:30:00", datetime(2024, 3, 31, 1, 30)), ("2023-02-29 00:00:00", None), ("2024-03-31", None)],
     ),
+    "time in another format": (
+        lambda time: clock.parse_time(time, "dd/MM/yyyy HH:mm"),
+        "string",
+        [("31/03/2024 01:30", datetime(2024, 3, 31, 1, 30)), ("30/02/2024 01:30", None), ("", None), (None, None)],
+    ),
     "weekend": (clock.is_weekend, "timestamp_ntz", [(datetime(2024, 1, day), day in (6, 7)) for day in range(5, 9)]),
     "padding": (
         lambda values: arrays.left_pad(values, 3, 0),

@@ -11,7 +11,7 @@ from reelrank.models.dataset import Dataset
 from reelrank.models.weights import Model
 from reelrank.operators.encoding import feature_names
 from reelrank.plans import incremental
-from reelrank.plans.training_data import export_training_data, read_training_data
+from reelrank.plans.training_data import export_training_data, read_training_data, read_whole_splits
 from reelrank.queries import inference, ingestion, ingestion_sql, preparation_sql, updates_sql
 from reelrank.sources import upserts
 from reelrank.sources.click_files import read_upload_lines
@@ -110,12 +110,12 @@ def test_the_export_holds_every_table_once_after_a_rerun(spark, awkward_dir, tmp
     export_training_data(data, tmp_path)
     export_training_data(data, tmp_path)
     statements = {
-        "splits": preparation_sql.SPLIT_SEQUENCES,
         "item_vectors": preparation_sql.TOKEN_VECTORS,
         "user_vectors": preparation_sql.USER_VECTORS,
         "loss_weights": preparation_sql.TOKEN_WEIGHTS,
         "adjacency": preparation_sql.NORMALIZED_ADJACENCY,
     }
+    assert_matches_sql(read_whole_splits(spark, tmp_path), preparation_sql.SPLIT_SEQUENCES, awkward_dir)
     for table, statement in statements.items():
         assert_matches_sql(read_training_data(spark, tmp_path, table), statement, awkward_dir)
     names = rows_of(read_training_data(spark, tmp_path, "feature_names"))
