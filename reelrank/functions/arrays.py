@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def integer_list(values: Iterable[int]) -> Column:
+    """Make a constant list in one call to the JVM; ``lit`` would make one per entry."""
+    return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})")
+
+
 def last(values: Column, count: int) -> Column:
     """Keep the last ``count`` entries. ``slice`` with a negative start would empty a shorter list."""
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)

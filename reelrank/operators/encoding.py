@@ -52,6 +52,10 @@ def _numeric_columns(table: DataFrame, index: str) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, T.NumericType) and field.name != index]
 
 
+def _as_number(name: str) -> str:
+    return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
+
+
 def column_stats(
     table: DataFrame, index: str, categories: Sequence[str] = (), sparse_share: float | None = None
 ) -> DataFrame:
@@ -61,8 +65,8 @@ def column_stats(
     ``scaled`` with more than two distinct values, else ``kept``. Nulls count as 0 in the moments
     but not in ``zero_share``.
     """
-    pairs = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in _numeric_columns(table, index))
-    cells = table.select(F.posexplode(F.expr(f"CAST(array({pairs}) AS array<double>)")).alias("place", "cell"))
+    numbers = ", ".join(map(_as_number, _numeric_columns(table, index)))
+    cells = table.select(F.posexplode(F.expr(f"CAST(array({numbers}) AS array<double>)")).alias("place", "cell"))
     value = F.coalesce("cell", F.lit(0.0))
     stats = cells.groupBy("place").agg(
         (F.count_if(F.col("cell") == 0) / F.count("*")).alias("zero_share"),
@@ -91,7 +95,7 @@ def fit_encoder(
     )
     features = {}
     for name in filter(stats.__contains__, _numeric_columns(table, index)):
-        filled = f"coalesce(CAST({quoted(name)} AS DOUBLE), 0D)"
+        filled = f"coalesce({_as_number(name)}, 0D)"
         fitted = stats[name]
         if fitted["treatment"] == "scaled":
             features[name] = F.expr(f"({filled} - {fitted['mean']!r}D) / {fitted['stddev'] or 1.0!r}D")

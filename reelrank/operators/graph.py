@@ -13,12 +13,12 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import batches
 from reelrank.operators.sequences import split_pairs
-from reelrank.operators.skew import lookup, salted_join
+from reelrank.operators.skew import heavy_keys, lookup, salted_join
 from reelrank.operators.vectors import ItemVectors, Tensors, map_batches, sum_vectors
 from reelrank.runtime import concurrently, materialize, spread
 
@@ -31,15 +31,19 @@ def interaction_edges(interactions: DataFrame) -> DataFrame:
     return trained.select("user_idx", "item_idx", F.col("n_train").alias("n_clicks"))
 
 
-def _item_degrees(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("item_idx").agg(F.sum("n_clicks").alias("item_clicks"))
+def _degrees(edges: DataFrame, kind: str) -> DataFrame:
+    return edges.groupBy(f"{kind}_idx").agg(F.sum("n_clicks").cast("double").alias(f"{kind}_clicks"))
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
     """Add to materialized edges their ``weight``: clicks over the geometric mean of both ends' clicks."""
-    user_clicks = F.sum("n_clicks").over(Window.partitionBy("user_idx")).cast("double")
-    weight = F.col("n_clicks") / F.sqrt(user_clicks * F.col("item_clicks"))
-    return lookup(edges, _item_degrees(edges), "item_idx").select(*edges.columns, weight.alias("weight"))
+    with_items, heavy_users = concurrently(
+        edges.sparkSession,
+        lambda: lookup(edges, _degrees(edges, "item"), "item_idx"),
+        lambda: heavy_keys(edges, "user_idx"),
+    )
+    with_both = salted_join(with_items, _degrees(edges, "user"), "user_idx", heavy=heavy_users)
+    return with_both.selectExpr(*edges.columns, "n_clicks / sqrt(user_clicks * item_clicks) AS weight")
 
 
 def normalized_adjacency(edges: DataFrame, users: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def neighbour_lists(edges: DataFrame) -> DataFrame:
 
 def collect_degrees(edges: DataFrame, ids: np.ndarray) -> Tensors:
     """Collect the train clicks of the movies ``ids``, a catalog that fits a broadcast: ``item_idx, degree``."""
-    counted = _item_degrees(edges).toArrow()
+    counted = _degrees(edges, "item").toArrow()
     degree = np.zeros(len(ids))
     degree[batches.positions(ids, counted["item_idx"].to_numpy())] = counted["item_clicks"].to_numpy()
     return {"item_idx": ids, "degree": degree}
@@ -181,12 +185,13 @@ class JoinGraph(VectorGraph):
     def __init__(self, edges: DataFrame, users: DataFrame, items: ItemVectors):
         super().__init__(users.select("user_idx", "vec"), items)
         self._edges = edges.select("user_idx", "item_idx", "weight")
+        self._heavy = {side: heavy_keys(edges, side) for side in ("user_idx", "item_idx")}
 
     def _hop(self, start: DataFrame, neighbours: DataFrame, own_share: float, hop_share: float) -> DataFrame:
         node, neighbour = start.columns[0], neighbours.columns[0]
         own = start.select(node, F.lit(own_share).alias("weight"), "vec")
-        sent = salted_join(self._edges, neighbours, neighbour).select(node, F.col("weight") * hop_share, "vec")
-        return materialize(sum_vectors(own.union(sent), node))
+        sent = salted_join(self._edges, neighbours, neighbour, heavy=self._heavy[neighbour])
+        return materialize(sum_vectors(own.union(sent.select(node, F.col("weight") * hop_share, "vec")), node))
 
     def _to_users(self, items: ItemVectors, own_share: float, hop_share: float) -> DataFrame:
         return self._hop(self._users, items.rows, own_share, hop_share)

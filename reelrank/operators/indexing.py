@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import integer_list
 from reelrank.operators.skew import lookup
 from reelrank.runtime import materialize
 
@@ -31,9 +32,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: str |
         shifts.setdefault(piece["_part"], seen - piece["first"])
         group_starts.setdefault(piece["group"], seen)
         seen += piece["size"]
-    by_partition = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    by_partition = integer_list(shifts.get(part, 0) for part in range(max(shifts, default=0) + 1))
     start = F.coalesce(*(F.when(group == value, first) for value, first in group_starts.items()), F.lit(0))
-    return ordered.withColumn(name, F.col(name) + F.expr(f"array({by_partition})[_part]") - start).drop("_part")
+    return ordered.withColumn(name, F.col(name) + by_partition[F.col("_part")] - start).drop("_part")
 
 
 def _distinct_ids(clicks: DataFrame) -> DataFrame:

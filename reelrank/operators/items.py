@@ -13,7 +13,7 @@ from reelrank.functions.text import normalize_text, parse_genres, quoted, releas
 from reelrank.operators.catalog import enrich_items
 from reelrank.operators.encoding import distinct_values
 from reelrank.operators.indexing import number_rows
-from reelrank.operators.skew import running_total
+from reelrank.operators.skew import running_totals
 from reelrank.runtime import concurrently, materialize
 
 # The genres that always get a column, whether or not a movie has them.
@@ -78,10 +78,9 @@ def watch_durations(clicks: DataFrame) -> DataFrame:
     running total of a histogram instead, which spills and can be split for a blockbuster.
     """
     histogram = materialize(clicks.groupBy("item_id", "duration").agg(F.count("duration").alias("n")))
-    running, total = F.col("running"), F.col("total")
-    in_the_middle = (2 * running >= total) & (2 * (running - F.col("n")) <= total)
+    in_the_middle = F.expr("durations BETWEEN 2 * (durations_so_far - n) AND 2 * durations_so_far")
     medians = (
-        running_total(histogram, "item_id", ["duration"], F.col("n"))
+        running_totals(histogram, "item_id", ["duration"], durations=F.col("n"))
         .groupBy("item_id")
         .agg(
             F.sum("n").alias("n_durations"),

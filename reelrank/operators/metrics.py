@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.indexing import number_rows
 from reelrank.operators.sequences import HELD_OUT, split_pairs
-from reelrank.operators.skew import lookup
-from reelrank.runtime import materialize
+from reelrank.operators.skew import heavy_keys, lookup, salted_join
+from reelrank.runtime import concurrently, materialize
 
 CUTOFFS = (5, 10, 20)
 DECIMALS = 4
@@ -63,24 +63,28 @@ def popularity_ranks(interactions: DataFrame, items: DataFrame | None = None) ->
     if items is not None:
         chart = items.select("item_idx").join(chart, "item_idx", "left").fillna({"obscurity": 0})
     chart = number_rows(chart, ["obscurity", "item_idx"], "place").drop("obscurity")
-    n_items = chart.count()
-
-    movie = F.struct("place", "item_idx")
-    mine = Window.partitionBy("user_idx")
-    placed = lookup(pairs, chart, "item_idx").withColumns(
-        {f"{split}_target": F.max(F.when(F.col(split), movie)).over(mine) for split in HELD_OUT}
+    n_items, placed, heavy_users = concurrently(
+        pairs.sparkSession, chart.count, lambda: lookup(pairs, chart, "item_idx"), lambda: heavy_keys(pairs, "user_idx")
+    )
+    held_out = placed.where(" OR ".join(HELD_OUT)).groupBy("user_idx")
+    targets = held_out.agg(
+        *(F.max(F.when(F.col(split), F.col("item_idx"))).alias(f"{split}_idx") for split in HELD_OUT),
+        *(F.max(F.when(F.col(split), F.col("place"))).alias(f"{split}_place") for split in HELD_OUT),
     )
 
     def rank(split: str, in_history: Column) -> Column:
-        target = F.col(f"{split}_target")
-        if_unseen = F.max(target["place"]) + 1 - F.count_if(in_history & (F.col("place") < target["place"]))
-        if_seen = n_items - F.count_if(in_history & (F.col("item_idx") > target["item_idx"]))
+        target_place = F.col(f"{split}_place")
+        if_unseen = F.max(target_place) + 1 - F.count_if(in_history & (F.col("place") < target_place))
+        if_seen = n_items - F.count_if(in_history & (F.col("item_idx") > F.col(f"{split}_idx")))
         position = F.when(F.bool_or(F.col(split) & in_history), if_seen).otherwise(if_unseen)
         return F.struct(F.lit(split).alias("split"), position.alias("rank"))
 
     trained = F.col("n_train") > 0
-    users = placed.groupBy("user_idx").agg(
-        F.bool_or(trained).alias("kept"),
-        F.array(rank("validation", trained), rank("test", trained | F.col("validation"))).alias("cases"),
+    cases = F.array(rank("validation", trained), rank("test", trained | F.col("validation")))
+    return (
+        salted_join(placed, targets, "user_idx", heavy=heavy_users)
+        .groupBy("user_idx")
+        .agg(F.bool_or(trained).alias("kept"), cases.alias("cases"))
+        .where("kept")
+        .select("user_idx", F.inline("cases"))
     )
-    return users.where("kept").select("user_idx", F.inline("cases"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import ordered_list, without_last
-from reelrank.operators.skew import SLICE, running_total, split_heavy
+from reelrank.operators.skew import SLICE, running_totals, split_heavy
 
 TIME_ORDER = ("datetime", "ord")
 MAX_LENGTH = 50
@@ -84,10 +84,10 @@ def first_users(users: DataFrame, count: int = QUICK_USERS) -> DataFrame:
 
 def leave_one_out(interactions: DataFrame) -> DataFrame:
     """Add ``pos`` (from 0 within the user) and ``split`` to the rows of every user with a train row."""
-    numbered = running_total(interactions, "user_idx", TIME_ORDER, F.lit(1)).where(F.col("total") > N_HELD_OUT)
-    recency = F.col("total") - F.col("running") + 1
+    numbered = running_totals(interactions, "user_idx", TIME_ORDER, clicks=F.lit(1)).where(F.col("clicks") > N_HELD_OUT)
+    recency = F.col("clicks") - F.col("clicks_so_far") + 1
     split = F.coalesce(*(F.when(recency == place, name) for name, place in HELD_OUT.items()), F.lit("train"))
-    return numbered.withColumns({"pos": F.col("running") - 1, "split": split}).drop("running", "total")
+    return numbered.withColumns({"pos": F.col("clicks_so_far") - 1, "split": split}).drop("clicks", "clicks_so_far")
 
 
 def train_rows(interactions: DataFrame) -> DataFrame:

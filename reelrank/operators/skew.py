@@ -53,9 +53,14 @@ def _pieces(rows: DataFrame) -> int:
     return 4 * shuffle_partitions(rows.sparkSession)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Shuffle-join (inner or left) distinct fact rows to a table, dealing heavy keys out over all tasks."""
-    heavy = heavy_keys(facts, key)
+def salted_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", heavy: list[Any] | None = None
+) -> DataFrame:
+    """Shuffle-join (inner or left) distinct fact rows to a table, dealing heavy keys out over all tasks.
+
+    Unless the ``heavy`` keys are already known, the facts are read once more to find them.
+    """
+    heavy = heavy_keys(facts, key) if heavy is None else heavy
     if not heavy:
         return facts.join(table, key, how)
     ways = F.when(F.col(key).isin(heavy), _pieces(facts)).otherwise(1)
@@ -89,22 +94,26 @@ def split_heavy(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFr
     return rows.where(F.col(key).isNull() | ~is_heavy), materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
-def running_total(rows: DataFrame, key: str, order: Sequence[str], amount: Column) -> DataFrame:
-    """Add ``running``, the sum of ``amount`` up to each row of a key, and ``total``, the key's whole sum."""
+def running_totals(rows: DataFrame, key: str, order: Sequence[str], **amounts: Column) -> DataFrame:
+    """For each amount add ``<name>_so_far``, its sum up to each row of a key, and ``<name>``, the key's whole sum."""
 
-    def sums(value: Column, group: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
+    def with_sums(frame: DataFrame, group: Sequence[str], by: Sequence[str], values: dict[str, Column]) -> DataFrame:
         ordered = Window.partitionBy(*group).orderBy(*by)
-        return {
-            "running": F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "total": F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        running = {f"{name}_so_far": F.sum(value).over(so_far) for name, value in values.items()}
+        return frame.withColumns(running | {name: F.sum(value).over(whole) for name, value in values.items()})
 
     light, heavy = split_heavy(rows, key, order)
-    light = light.withColumns(sums(amount, [key], order))
+    light = with_sums(light, [key], order, amounts)
     if heavy is None:
         return light
-    slices = heavy.groupBy(key, SLICE).agg(F.sum(amount).alias("size")).withColumns(sums(F.col("size"), [key], [SLICE]))
-    carried = slices.select(key, SLICE, (F.col("running") - F.col("size")).alias("_before"), "total")
-    heavy = heavy.withColumn("running", sums(amount, [key, SLICE], order)["running"])
-    heavy = heavy.join(F.broadcast(carried), [key, SLICE]).withColumn("running", F.col("running") + F.col("_before"))
-    return light.unionByName(heavy.drop(SLICE, "_before"))
+
+    slices = heavy.groupBy(key, SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    across = with_sums(slices, [key], [SLICE], {f"_{name}": F.col(name) for name in amounts}).drop(*amounts)
+    heavy = with_sums(heavy, [key, SLICE], order, amounts).join(F.broadcast(across), [key, SLICE])
+    for name in amounts:
+        in_earlier_slices = F.col(f"_{name}_so_far") - F.col(name)
+        so_far = F.col(f"{name}_so_far") + in_earlier_slices
+        heavy = heavy.withColumns({f"{name}_so_far": so_far, name: F.col(f"_{name}")})
+    return light.union(heavy.select(*map(quoted, light.columns)))

@@ -1,4 +1,4 @@
-"""Adding up gradients from all tasks."""
+"""Adding up arrays of a fixed size, such as gradients, over all tasks."""
 
 from __future__ import annotations
 

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.arrays import ordered_list
-from reelrank.functions.batches import lengths_of, positions, scatter_sum, to_lists, to_matrix, values_of
+from reelrank.functions.batches import chunks, lengths_of, positions, scatter_sum, to_lists, to_matrix, values_of
 from reelrank.functions.draws import SEED, uniform
 from reelrank.operators.skew import salted_join
 from reelrank.runtime import BROADCAST_BYTES, computed_once, deal_out, materialize
 
 Tensors = dict[str, np.ndarray]
 
+_LISTS_AT_ONCE = 1024
+
 
 def extended_schema(rows: DataFrame, kept: Sequence[str], added: str) -> T.StructType:
     """Describe the columns ``kept`` of a frame followed by the new columns ``added``."""
@@ -153,8 +155,8 @@ def supply_vectors(
 ) -> tuple[DataFrame, Callable[[pa.RecordBatch], np.ndarray]]:
     """Let tasks read the vectors of the bounded, non-empty lists ``items`` in rows identified by ``keys``.
 
-    Returns the rows to map over, spread over all cores, and a function that gives a batch's vectors
-    end to end. A small table is read from a broadcast; a large one is joined into the rows.
+    Returns the rows to map over and a function that gives a batch's vectors end to end. A
+    small table is read from a broadcast; a large one is joined into the rows.
     """
     if table.fits:
         shared = table.shared
@@ -173,8 +175,9 @@ def attach_item_vectors(rows: DataFrame, keys: Sequence[str], table: ItemVectors
     supplied, vectors_of = supply_vectors(rows, keys, table)
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        nested = to_lists(to_lists(vectors_of(batch)), lengths_of(batch["items"]))
-        yield batch.select(columns).append_column(name, nested)
+        for chunk in chunks(batch, _LISTS_AT_ONCE):
+            nested = to_lists(to_lists(vectors_of(chunk)), lengths_of(chunk["items"]))
+            yield chunk.select(columns).append_column(name, nested)
 
     return map_batches(supplied, kernel, extended_schema(rows, columns, f"{name} array<array<double>>"))
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from operator import attrgetter
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,8 @@ def build_session(name: str = "reelrank", master: str | None = None, **settings:
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A job here has hundreds of generated classes; evicting them would also discard their compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | settings)
@@ -54,7 +57,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="reelrank-")
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path.strip("./") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -10,7 +10,7 @@ from reelrank.functions.clock import parse_time
 from reelrank.functions.text import blank_to_null, finite_number
 from reelrank.operators.clicks import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, is_click, optional_defaults
 from reelrank.operators.indexing import number_rows
-from reelrank.operators.skew import lookup, running_total
+from reelrank.operators.skew import lookup, running_totals
 from reelrank.runtime import materialize
 
 # One quoted or bare field and its comma. Possessive loops keep very long fields off the regex stack.
@@ -46,9 +46,9 @@ def read_click_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read uploaded text files as ``file_name, line_no, line``, counting lines from 0."""
-    numbered = running_total(_in_file_order(spark.read.text(path)), "_file", _FILE_ORDER, F.lit(1))
+    numbered = running_totals(_in_file_order(spark.read.text(path)), "_file", _FILE_ORDER, lines=F.lit(1))
     return numbered.select(
-        F.col("_file").alias("file_name"), (F.col("running") - 1).alias("line_no"), F.col("value").alias("line")
+        F.col("_file").alias("file_name"), (F.col("lines_so_far") - 1).alias("line_no"), F.col("value").alias("line")
     )
 
 

@@ -8,10 +8,10 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from reelrank.operators import scoring, sequences, sessions, skew
 from reelrank.operators.indexing import number_rows
+from reelrank.operators.tensor_sums import sum_tensors
 from reelrank.operators.vectors import ItemVectors, sum_vectors
 from reelrank.queries import movies, preparation
 from reelrank.runtime import deal_out
-from reelrank.training.sums import sum_tensors
 from tests.support import limits, rows_of
 
 ROWS = 30_000
