@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from operator import attrgetter
@@ -100,6 +101,21 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any,
         return tuple(action.result() for action in running)
 
 
+@contextmanager
+def one_behind(spark: SparkSession) -> Iterator[Callable[[Callable[[], None]], None]]:
+    """Lend a way to start an action in the background once the previous one is done. Their errors are raised here."""
+    with ThreadPoolExecutor(1) as pool:
+        previous = pool.submit(lambda: None)
+
+        def start(action: Callable[[], None]) -> None:
+            nonlocal previous
+            previous.result()
+            previous = pool.submit(inheritable_thread_target(spark)(action))
+
+        yield start
+        previous.result()
+
+
 class computed_once(cached_property):
     """A cached property that concurrent actions can share: the second to ask waits for the first."""
 

@@ -81,6 +81,7 @@ def search(spark, wanted, listed, **options):
 
 
 def test_search_forgives_spelling_and_prefers_the_right_remake(spark):
+    # All titles are made up.
     listed = [
         (1, "The Long Winter", "1950-01-01", 2.0),
         (2, "The Long Winter", "2010-01-01", 9.0),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import arrays, buckets, clock, text
 from tests.support import frame
 
+# Each expression with its input type and pairs of input and result. The malformed inputs are made up.
 CASES = {
     "decade": (buckets.decade_bucket, "double", [(None, -1), (1959, 0), (1960, 1), (2019, 6), (2020, 7), (2035, 7)]),
     "watch time": (
