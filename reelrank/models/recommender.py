@@ -27,7 +27,7 @@ from reelrank.operators.graph import VectorGraph, vector_graph
 from reelrank.operators.sequences import HELD_OUT, MAX_LENGTH, evaluation_cases
 from reelrank.operators.vectors import ItemVectors, extended_schema, map_batches, map_vectors, supply_vectors
 from reelrank.operators.vocabulary import NO_LABEL, decode_tokens, require_known_items
-from reelrank.runtime import computed_once, prepare, spread
+from reelrank.runtime import computed_once, prepare
 
 PROBABILITY_DECIMALS = 6
 SIMILARITY_DECIMALS = 4
@@ -165,7 +165,7 @@ class GraphRecommender(Recommender):
 
     def user_sides(self) -> DataFrame:
         """Give every user's profile ``features`` and smoothed ``vec``."""
-        return spread(self.data.user_vectors, "user_idx").join(self.user_embeddings, "user_idx")
+        return self.user_embeddings.join(self.data.user_vectors, "user_idx")
 
     def queries(self, histories: DataFrame) -> DataFrame:
         encoder = self.profile_encoder

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from reelrank.functions import batches
 from reelrank.operators.sequences import split_pairs
 from reelrank.operators.skew import heavy_keys, lookup, salted_join
-from reelrank.operators.vectors import ItemVectors, Tensors, map_batches, sum_vectors
-from reelrank.runtime import concurrently, materialize, spread
+from reelrank.operators.vectors import ItemVectors, Tensors, map_batches, merge_vector_sums, sum_vectors
+from reelrank.runtime import concurrently, materialize
 
 _USERS_AT_ONCE = 5000
 
@@ -148,7 +148,7 @@ class BroadcastGraph(VectorGraph):
         spark = edges.sparkSession
         with_edges, self._degrees = concurrently(
             spark,
-            lambda: materialize(spread(users, "user_idx").join(neighbour_lists(edges), "user_idx", "left")),
+            lambda: materialize(users.repartition("user_idx").join(neighbour_lists(edges), "user_idx", "left")),
             lambda: spark.sparkContext.broadcast(collect_degrees(edges, items.local["item_idx"])),
         )
         super().__init__(with_edges, items)
@@ -172,11 +172,11 @@ class BroadcastGraph(VectorGraph):
             sums = np.atleast_2d(sum((block.to_items(block.matrix()) for block in blocks), 0.0))
             reached = np.flatnonzero(sums.any(axis=1))
             ids = degrees.value["item_idx"][reached]
-            yield pa.record_batch({"item_idx": ids, "vec": batches.to_lists(sums[reached])})
+            yield pa.record_batch({"item_idx": ids, "vec": batches.to_lists(hop_share * sums[reached])})
 
-        sent = users.mapInArrow(kernel, "item_idx bigint, vec array<double>").withColumn("weight", F.lit(hop_share))
-        own = self._items.rows.withColumn("weight", F.lit(own_share))
-        return self._items.derive(sum_vectors(sent.unionByName(own), "item_idx"))
+        sent = users.mapInArrow(kernel, "item_idx bigint, vec array<double>")
+        own = self._items.rows.select("item_idx", F.transform("vec", lambda value: value * own_share))
+        return self._items.derive(merge_vector_sums(sent.union(own), "item_idx"))
 
 
 class JoinGraph(VectorGraph):

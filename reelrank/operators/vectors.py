@@ -49,29 +49,36 @@ def map_vectors(
     return map_batches(rows, kernel, extended_schema(rows, kept, f"{output} array<double>"))
 
 
-def sum_vectors(rows: DataFrame, key: str) -> DataFrame:
-    """Sum ``weight`` times ``vec`` per key. Each batch is summed before the shuffle, so a hot key stays small."""
+def _condensed(key: str, keys: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+    distinct, group = np.unique(keys, return_inverse=True)
+    return pa.record_batch({key: distinct, "vec": to_lists(scatter_sum(matrix, group, len(distinct)))})
 
-    def condense(keys: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
-        distinct, group = np.unique(keys, return_inverse=True)
-        return pa.record_batch({key: distinct, "vec": to_lists(scatter_sum(matrix, group, len(distinct)))})
 
-    def before_shuffle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield condense(batch[key].to_numpy(), to_matrix(batch["vec"]) * batch["weight"].to_numpy()[:, None])
+def merge_vector_sums(partial_sums: DataFrame, key: str) -> DataFrame:
+    """Add up the rows ``<key>, vec`` of each key. They stream past in key order, so no key is ever held whole."""
 
-    def after_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_group = []
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key = []
         for batch in filter(len, batches):
-            parts = [*open_group, batch]
+            parts = [*open_key, batch]
             keys = np.concatenate([part[key].to_numpy() for part in parts])
-            sums = condense(keys, np.concatenate([to_matrix(part["vec"]) for part in parts]))
-            open_group = [sums.slice(len(sums) - 1)]
+            sums = _condensed(key, keys, np.concatenate([to_matrix(part["vec"]) for part in parts]))
+            open_key = [sums.slice(len(sums) - 1)]
             yield sums.slice(0, len(sums) - 1)
-        yield from open_group
+        yield from open_key
+
+    in_key_order = partial_sums.repartition(key).sortWithinPartitions(key)
+    return in_key_order.mapInArrow(kernel, f"{key} bigint, vec array<double>")
+
+
+def sum_vectors(rows: DataFrame, key: str) -> DataFrame:
+    """Sum ``weight`` times ``vec`` per key. Each batch is summed before the shuffle, so a hot key stays small."""
+
+    def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield _condensed(key, batch[key].to_numpy(), to_matrix(batch["vec"]) * batch["weight"].to_numpy()[:, None])
 
-    schema = f"{key} bigint, vec array<double>"
-    partial = map_batches(rows.select(key, "weight", "vec"), before_shuffle, schema)
-    return partial.repartition(key).sortWithinPartitions(key).mapInArrow(after_shuffle, schema)
+    terms = rows.select(key, "weight", "vec")
+    return merge_vector_sums(map_batches(terms, kernel, f"{key} bigint, vec array<double>"), key)
 
 
 def as_shard(table: pa.Table) -> Tensors:

@@ -10,7 +10,7 @@ from reelrank.models.networks import ARCHITECTURES
 from reelrank.operators import encoding, examples, graph, sequences, summaries, vectors, vocabulary
 from reelrank.operators.sequences import MAX_LENGTH, N_HELD_OUT
 from reelrank.plans import training_data
-from reelrank.runtime import concurrently, materialize, scratch_folder, spread
+from reelrank.runtime import concurrently, deal_out, materialize, scratch_folder
 from reelrank.sources.tables import read_table, read_tables
 
 
@@ -136,7 +136,7 @@ def init_embeddings(spark: SparkSession, folder: str, width: int = 64) -> DataFr
         ids = read_table(spark, folder, f"{kind}_profiles").selectExpr(f"'{kind}' AS kind", f"{kind}_idx AS idx")
         bound = vectors.glorot_bound(ids.count(), width)
         drawn = {"bound": F.lit(bound), "vec": vectors.random_vector("idx", kind, width, bound)}
-        return spread(ids, "idx").withColumns(drawn)
+        return deal_out(ids, "idx").withColumns(drawn)
 
     users, items = concurrently(spark, lambda: start_vectors("user"), lambda: start_vectors("item"))
     return users.union(items)

@@ -15,7 +15,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,8 @@ BROADCAST_BYTES = Limit("spark.reelrank.broadcastBytes", 64 << 20)
 # A key with more rows than this is spread over several tasks.
 HEAVY_KEY_ROWS = Limit("spark.reelrank.heavyKeyRows", 200_000)
 
+_TASKS_PER_CORE = 3
+
 
 def build_session(name: str = "reelrank", master: str | None = None, **settings: str) -> SparkSession:
     """Start a session with the settings that suit this library; any other session works too."""
@@ -79,19 +81,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition rows by ``keys`` over all cores. Adaptive execution goes by bytes and would use fewer tasks."""
-    spark = rows.sparkSession
-    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *keys)
-
-
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows right before work that costs far more than their size suggests.
+    """Give all cores a share of the rows, right before work that costs far more than their size suggests.
 
-    Partitioning by a hash of the keys keeps Spark from merging this step into a preceding join on
-    the same keys, whose partitions it would be free to coalesce.
+    Adaptive execution goes by bytes and would pack such rows into few tasks. Partitioning by a hash
+    of the keys also keeps it from merging this step into a preceding join on the same keys. Tasks
+    stream their rows, so a few per core are enough wherever the number of cores is known.
     """
-    return spread(rows, F.xxhash64(*keys))
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(shuffle_partitions(spark), cores)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        tasks = min(tasks, _TASKS_PER_CORE * cores)
+    return rows.repartition(tasks, F.xxhash64(*keys))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
