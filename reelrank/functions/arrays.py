@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def integer_list(values: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})")
 
 
+def text_list(values: Iterable[str]) -> Column:
+    """Make a constant list of any texts in one call to the JVM."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def last(values: Column, count: int) -> Column:
     """Keep the last ``count`` entries. ``slice`` with a negative start would empty a shorter list."""
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.functions.arrays import text_list
 from reelrank.functions.text import blank_to_null, quoted
 from reelrank.runtime import concurrently
 
@@ -21,18 +22,17 @@ MAX_CATEGORIES = 10_000
 
 @dataclass(frozen=True)
 class Encoder:
-    """The fitted features of one table, in order, each with the expression that computes it."""
+    """The ordered names of a table's fitted features, and the expression that lists their values.
 
-    features: dict[str, Column]
+    It can be applied to any table with the same columns, such as users who arrived after the fit.
+    """
 
-    @property
-    def names(self) -> list[str]:
-        return list(self.features)
+    names: list[str]
+    values: Column
 
     def vector(self) -> Column:
         """Give the column ``features``. Its metadata carries the names, also through Parquet files."""
-        values = F.array(*self.features.values()).cast("array<double>")
-        return values.alias("features", metadata={"names": self.names})
+        return self.values.alias("features", metadata={"names": self.names})
 
 
 def feature_names(vectors: DataFrame) -> list[str]:
@@ -56,6 +56,10 @@ def _as_number(name: str) -> str:
     return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
 
 
+def _number_list(expressions: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>)")
+
+
 def column_stats(
     table: DataFrame, index: str, categories: Sequence[str] = (), sparse_share: float | None = None
 ) -> DataFrame:
@@ -65,16 +69,16 @@ def column_stats(
     ``scaled`` with more than two distinct values, else ``kept``. Nulls count as 0 in the moments
     but not in ``zero_share``.
     """
-    numbers = ", ".join(map(_as_number, _numeric_columns(table, index)))
-    cells = table.select(F.posexplode(F.expr(f"CAST(array({numbers}) AS array<double>)")).alias("place", "cell"))
+    names = _numeric_columns(table, index)
+    cells = table.select(F.posexplode(_number_list(map(_as_number, names))).alias("place", "cell"))
     value = F.coalesce("cell", F.lit(0.0))
     stats = cells.groupBy("place").agg(
-        (F.count_if(F.col("cell") == 0) / F.count("*")).alias("zero_share"),
+        F.expr("count_if(cell = 0) / count(*)").alias("zero_share"),
         F.avg(value).alias("mean"),
         F.stddev_pop(value).alias("stddev"),
         F.count_distinct(value).alias("n_values"),
     )
-    name = F.lit(_numeric_columns(table, index)).cast("array<string>")[F.col("place")]
+    name = text_list(names)[F.col("place")]
     treatment = (
         F.when(name.isin(list(categories)), "one_hot")
         .when(F.col("zero_share") >= F.lit(sparse_share), "dropped")
@@ -93,17 +97,20 @@ def fit_encoder(
         lambda: {row["column_name"]: row for row in column_stats(table, index, categories, sparse_share).collect()},
         *(partial(distinct_values, table, value, prefix) for prefix, value in categories.items()),
     )
-    features = {}
-    for name in filter(stats.__contains__, _numeric_columns(table, index)):
-        filled = f"coalesce({_as_number(name)}, 0D)"
-        fitted = stats[name]
-        if fitted["treatment"] == "scaled":
-            features[name] = F.expr(f"({filled} - {fitted['mean']!r}D) / {fitted['stddev'] or 1.0!r}D")
-        elif fitted["treatment"] == "kept":
-            features[name] = F.expr(filled)
-    for (prefix, category), values in zip(categories.items(), levels):
-        features |= {f"{prefix}_{value}": (category == value).cast("double") for value in values}
-    return Encoder(features)
+    numbers = {}
+    for fitted in (stats[name] for name in table.columns if name in stats):
+        filled = f"coalesce({_as_number(fitted.column_name)}, 0D)"
+        if fitted.treatment == "scaled":
+            numbers[fitted.column_name] = f"({filled} - {fitted.mean!r}D) / {fitted.stddev or 1.0!r}D"
+        elif fitted.treatment == "kept":
+            numbers[fitted.column_name] = filled
+    flags = {
+        f"{prefix}_{value}": category == value
+        for (prefix, category), values in zip(categories.items(), levels)
+        for value in values
+    }
+    values = F.concat(_number_list(numbers.values()), F.array(*flags.values()).cast("array<double>"))
+    return Encoder([*numbers, *flags], values)
 
 
 def item_vectors(items: DataFrame) -> DataFrame:

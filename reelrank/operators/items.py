@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import text_list
 from reelrank.functions.buckets import click_duration_bucket, decade_bucket
 from reelrank.functions.clock import DAY, whole_periods
 from reelrank.functions.text import normalize_text, parse_genres, quoted, release_year
@@ -37,7 +38,10 @@ ITEM_COLUMNS = tuple(
 
 def item_metadata(clicks: DataFrame) -> DataFrame:
     """Take ``title``, ``genres_raw`` and ``release_date_raw`` from each movie's first row in the log."""
-    first = clicks.groupBy("item_id").agg(F.min_by(F.struct("title", "genres", "release_date"), "row_no").alias("row"))
+    texts = ("title", "genres", "release_date")
+    # Picking a text needs a sort, so a movie's many equal rows are first merged by hashing.
+    variants = clicks.groupBy("item_id", *texts).agg(F.min("row_no").alias("row_no"))
+    first = variants.groupBy("item_id").agg(F.min_by(F.struct(*texts), "row_no").alias("row"))
     return first.select(
         "item_id",
         normalize_text("row.title").alias("title"),
@@ -126,7 +130,7 @@ def with_genre_list(items: DataFrame) -> DataFrame:
     """Rebuild the list column ``genres`` from the flag columns of a stored item table."""
     vocabulary = flagged_genres(items)
     flags = F.array(*(quoted(GENRE_PREFIX + name) for name in vocabulary))
-    names = F.zip_with(F.lit(vocabulary).cast("array<string>"), flags, lambda name, flag: F.when(flag == 1, name))
+    names = F.zip_with(text_list(vocabulary), flags, lambda name, flag: F.when(flag == 1, name))
     return items.withColumn("genres", F.array_compact(names))
 
 

@@ -69,14 +69,15 @@ def salted_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", costly: bool = False) -> DataFrame:
     """Give every fact its row of ``table``: by broadcast if that measures small, else by a salted join.
 
-    ``table`` is read twice, so it should be a stored or materialized one.
+    ``table`` is read twice, so it should be a stored or materialized one. A salted join reads the
+    facts twice as well, so ``costly`` ones are stored for it first.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    return salted_join(facts, table, key, how)
+    return salted_join(materialize(facts) if costly else facts, table, key, how)
 
 
 def split_heavy(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -56,7 +56,7 @@ def decode_tokens(
         F.when(F.col(token) < 0, F.format_string("<special %d>", token)),
         F.format_string("unk_%d", token),
     )
-    return lookup(rows, ids, token, "left").select(*rows.columns, decoded.alias(name))
+    return lookup(rows, ids, token, "left", costly=True).select(*rows.columns, decoded.alias(name))
 
 
 def vocabulary_report(interactions: DataFrame, items: DataFrame, models: Mapping[str, Vocabulary]) -> DataFrame:

@@ -14,10 +14,8 @@ from reelrank.runtime import BROADCAST_BYTES, HEAVY_KEY_ROWS
 
 
 @contextmanager
-def limits(spark, broadcast_bytes=None, heavy_key_rows=None):
-    """Override the size limits for the length of a block."""
-    chosen = {BROADCAST_BYTES.key: broadcast_bytes, HEAVY_KEY_ROWS.key: heavy_key_rows}
-    chosen = {key: value for key, value in chosen.items() if value is not None}
+def settings(spark, chosen: dict):
+    """Change Spark settings for the length of a block."""
     for key, value in chosen.items():
         spark.conf.set(key, str(value))
     try:
@@ -27,6 +25,12 @@ def limits(spark, broadcast_bytes=None, heavy_key_rows=None):
             spark.conf.unset(key)
 
 
+def limits(spark, broadcast_bytes=None, heavy_key_rows=None):
+    """Override the size limits for the length of a block."""
+    chosen = {BROADCAST_BYTES.key: broadcast_bytes, HEAVY_KEY_ROWS.key: heavy_key_rows}
+    return settings(spark, {key: value for key, value in chosen.items() if value is not None})
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """Build an Arrow table from tuples and a Spark schema."""
     fields = to_arrow_schema(T.StructType.fromDDL(schema))

@@ -6,13 +6,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from reelrank.operators import scoring, sequences, sessions, skew
+from reelrank.operators import catalog, scoring, sequences, sessions, skew
 from reelrank.operators.indexing import number_rows
 from reelrank.operators.tensor_sums import sum_tensors
 from reelrank.operators.vectors import ItemVectors, sum_vectors
 from reelrank.queries import movies, preparation
 from reelrank.runtime import deal_out
-from tests.support import limits, rows_of
+from reelrank.sources.tables import read_table
+from tests.support import limits, rows_of, settings
 
 ROWS = 30_000
 
@@ -34,12 +35,8 @@ def log(spark):
 @pytest.fixture
 def fixed_partitions(spark):
     """Keep Spark from merging or broadcasting small partitions, which would hide any imbalance."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
 
 
 def partition_sizes(rows):
@@ -76,6 +73,19 @@ def test_latest_clicks_are_limited_before_the_shuffle(log, capsys):
     assert "row_number(), 50, Partial" in plan_of(sequences.recent_items(log, 50), capsys)
 
 
+def test_a_title_that_most_movies_share_is_split(spark, log, awkward_dir, capsys):
+    titles = "if(ord % 9 > 0, 'Alpha', user_id) AS title"
+    items = log.selectExpr(
+        "md5(string(ord)) AS item_id", titles, "'NOT AVAILABLE' AS genres_raw", "'' release_date_raw"
+    )
+    small = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    chosen = {f"spark.sql.adaptive.{name}": "20k" for name in small} | {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, chosen):
+        matches = catalog.match_catalog(items, read_table(spark, awkward_dir, "movie_catalog"))
+        assert len(matches.collect()) == ROWS
+    assert "SortMergeJoin(skew=true)" in plan_of(matches, capsys)
+
+
 def test_long_texts_count_towards_the_broadcast_limit(spark):
     table = spark.range(3).selectExpr("id", "array(named_struct('text', repeat('x', 400))) AS notes")
     with limits(spark, broadcast_bytes=1000):
@@ -101,14 +111,9 @@ def test_scans_read_only_the_columns_they_need(spark, data_dir, capsys):
 
 
 def test_vector_sums_carry_a_key_across_batches(spark, log):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        sums = rows_of(
-            sum_vectors(log.limit(660).selectExpr("item_idx", "0.5D AS weight", "array(1D, 4D) AS vec"), "item_idx")
-        )
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert sums == [(item, [30, 120]) for item in range(11)]
+    terms = log.limit(660).selectExpr("item_idx", "0.5D AS weight", "array(1D, 4D) AS vec")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert rows_of(sum_vectors(terms, "item_idx")) == [(item, [30, 120]) for item in range(11)]
 
 
 def test_many_tasks_add_their_tensors_in_a_tree(spark):

@@ -17,7 +17,7 @@ from reelrank.sources import upserts
 from reelrank.sources.click_files import read_upload_lines
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.sources.versions import VersionedFolder
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, settings
 
 
 def test_upserts_survive_compaction_and_free_only_their_own_files(spark, tmp_path, monkeypatch):
@@ -97,11 +97,8 @@ def test_uploads_are_taken_once_and_rejections_name_the_columns(spark, awkward_d
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, large_data_plans):
     for name, count in (("a.csv", 500), ("b.csv", 3)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(count)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
         lines = rows_of(read_upload_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [row[1:] for row in lines] == [(number, str(number)) for number in (*range(500), *range(3))]
 
 
