@@ -7,7 +7,7 @@ import pytest
 
 from reelrank.runtime import build_session
 from tests.awkward_data import write_awkward_tables, write_without_activity
-from tests.support import limits
+from tests.support import TINY_LIMITS, limits
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +47,5 @@ def idle_dir(awkward_dir, tmp_path_factory) -> Path:
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Make a few dozen rows too many to broadcast and a dozen too many for one task."""
-    with limits(spark, broadcast_bytes=600, heavy_key_rows=12):
+    with limits(spark, **TINY_LIMITS):
         yield

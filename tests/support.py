@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelrank.runtime import BROADCAST_BYTES, HEAVY_KEY_ROWS
 
+# Under these limits a few dozen rows are too many to broadcast, and a dozen too many for one task.
+TINY_LIMITS = {"broadcast_bytes": 600, "heavy_key_rows": 12}
+
 
 @contextmanager
 def settings(spark, chosen: dict):
