@@ -23,10 +23,10 @@ class Dataset:
         self.items = items
         self.users = users
 
-    def prepare_for_training(self) -> None:
+    def prepare_for_training(self, with_histories: bool) -> None:
         """Check the vocabulary and compute everything that a trainer will ask for, all side by side."""
         sizes = ("n_items", "n_users", "n_evaluated_users")
-        tables = ("item_vectors", "user_vectors", "edges", "histories")
+        tables = ("item_vectors", "user_vectors", "edges", *(["histories"] if with_histories else []))
         prepare(self.interactions.sparkSession, self, *tables, *sizes, "vocabulary_checked")
 
     @computed_once
