@@ -14,6 +14,11 @@ def integer_list(values: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})")
 
 
+def number_list(expressions: Iterable[str]) -> Column:
+    """Make a list of doubles from SQL expressions, in one call to the JVM."""
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>)")
+
+
 def text_list(values: Iterable[str]) -> Column:
     """Make a constant list of any texts in one call to the JVM."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
@@ -43,7 +48,7 @@ def ordered_list(value: Column, order: Sequence[str | Column]) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Pass a costly value through a generator. Filters stop there instead of being pushed down to compute it again."""
+    """Pass a costly value through a generator, so that the optimizer cannot copy it into filters and lambdas."""
     return F.explode(F.array(value))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.functions.arrays import text_list
+from reelrank.functions.arrays import number_list, text_list
 from reelrank.functions.text import blank_to_null, quoted
 from reelrank.runtime import concurrently
 
@@ -56,10 +56,6 @@ def _as_number(name: str) -> str:
     return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
 
 
-def _number_list(expressions: Iterable[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>)")
-
-
 def column_stats(
     table: DataFrame, index: str, categories: Sequence[str] = (), sparse_share: float | None = None
 ) -> DataFrame:
@@ -70,7 +66,7 @@ def column_stats(
     but not in ``zero_share``.
     """
     names = _numeric_columns(table, index)
-    cells = table.select(F.posexplode(_number_list(map(_as_number, names))).alias("place", "cell"))
+    cells = table.select(F.posexplode(number_list(map(_as_number, names))).alias("place", "cell"))
     value = F.coalesce("cell", F.lit(0.0))
     stats = cells.groupBy("place").agg(
         F.expr("count_if(cell = 0) / count(*)").alias("zero_share"),
@@ -109,7 +105,7 @@ def fit_encoder(
         for (prefix, category), values in zip(categories.items(), levels)
         for value in values
     }
-    values = F.concat(_number_list(numbers.values()), F.array(*flags.values()).cast("array<double>"))
+    values = F.concat(number_list(numbers.values()), F.array(*flags.values()).cast("array<double>"))
     return Encoder([*numbers, *flags], values)
 
 

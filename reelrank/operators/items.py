@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import text_list
+from reelrank.functions.arrays import evaluated_once, text_list
 from reelrank.functions.buckets import click_duration_bucket, decade_bucket
 from reelrank.functions.clock import DAY, whole_periods
 from reelrank.functions.text import normalize_text, parse_genres, quoted, release_year
@@ -112,7 +112,7 @@ def genre_vocabulary(items: DataFrame) -> list[str]:
 
 def genre_flags(vocabulary: Sequence[str]) -> Column:
     """List a 0 or 1 for each name, read from the list column ``genres``."""
-    return F.array(*(F.array_contains("genres", name) for name in vocabulary)).cast("array<int>")
+    return F.transform(text_list(vocabulary), lambda name: F.array_contains("genres", name).cast("int"))
 
 
 def one_column_each(table: DataFrame, values: str, prefix: str, vocabulary: Sequence[str]) -> DataFrame:
@@ -131,7 +131,7 @@ def with_genre_list(items: DataFrame) -> DataFrame:
     vocabulary = flagged_genres(items)
     flags = F.array(*(quoted(GENRE_PREFIX + name) for name in vocabulary))
     names = F.zip_with(text_list(vocabulary), flags, lambda name, flag: F.when(flag == 1, name))
-    return items.withColumn("genres", F.array_compact(names))
+    return items.withColumn("genres", evaluated_once(F.array_compact(names)))
 
 
 def coverage() -> list[Column]:

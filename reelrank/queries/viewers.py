@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import text_list
 from reelrank.operators import catalog, items, sessions, users
 from reelrank.plans import features
 from reelrank.queries.ingestion import clean_clicks
@@ -73,7 +74,7 @@ def user_features(spark: SparkSession, folder: str) -> DataFrame:
     genres = items.genre_vocabulary(content)
     return users.user_features(clicks, index, content, genres).select(
         *users.USER_COLUMNS,
-        F.filter(F.lit(genres), lambda _, place: F.col("genre_shares")[place] > 0).alias("pref_genres"),
+        F.filter(text_list(genres), lambda _, place: F.col("genre_shares")[place] > 0).alias("pref_genres"),
         F.filter("genre_shares", lambda share: share > 0).alias("pref_shares"),
     )
 

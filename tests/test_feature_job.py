@@ -1,7 +1,9 @@
 """The feature job from a CSV log to stored tables, on a case small enough to work out by hand."""
 
+import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from reelrank.operators.clicks import clean_clicks
 from reelrank.operators.vectors import ItemVectors
 from reelrank.operators.vocabulary import CAUSAL, MASKED, PLAIN, decode_tokens
 from reelrank.plans.features import build_feature_tables
+from reelrank.queries import viewers, viewers_sql
 from reelrank.sources.click_files import read_click_csv
 from reelrank.sources.feature_tables import FORMATS, read_feature_tables, write_feature_tables
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 # A made-up log. 2024-01-05 is a Friday, and the last row's time is unreadable on purpose.
 LOG = """\
@@ -121,6 +124,13 @@ def test_a_rerun_replaces_the_tables_and_a_failed_run_does_not(spark, tables, tm
     assert read_feature_tables(spark, tmp_path).interactions.count() == 4
 
 
+def test_hundreds_of_genres(spark, awkward_dir, tmp_path):
+    many = "SELECT * REPLACE (genres || ',a' || row_no || ',b' || row_no || ',c' || row_no AS genres) FROM watch_log"
+    pq.write_table(run_sql(many, awkward_dir), tmp_path / "watch_log.parquet")
+    shutil.copy(awkward_dir / "movie_catalog.parquet", tmp_path)
+    assert_matches_sql(viewers.user_features(spark, tmp_path), viewers_sql.USER_FEATURES, tmp_path)
+
+
 def test_encoding_drops_scales_keeps_and_names(spark):
     rows = [
         (n, float(n == 0), None if n == 1 else float(n == 0), [0, 500][n % 2], n % 4, n // 10 - 1) for n in range(20)
