@@ -54,22 +54,30 @@ def _pieces(rows: DataFrame) -> int:
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", heavy: list[Any] | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    heavy: list[Any] | None = None,
+    salt: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle-join (inner or left) distinct fact rows to a table, dealing heavy keys out over all tasks.
 
-    Unless the ``heavy`` keys are already known, the facts are read once more to find them.
+    Unless the ``heavy`` keys are already known, the facts are read once more to find them. ``salt``
+    names the columns that tell a key's facts apart; by default all do.
     """
     heavy = heavy_keys(facts, key) if heavy is None else heavy
     if not heavy:
         return facts.join(table, key, how)
     ways = F.when(F.col(key).isin(heavy), _pieces(facts)).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, facts.columns)), ways))
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, salt or facts.columns)), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", costly: bool = False) -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", costly: bool = False, salt: Sequence[str] = ()
+) -> DataFrame:
     """Give every fact its row of ``table``: by broadcast if that measures small, else by a salted join.
 
     ``table`` is read twice, so it should be a stored or materialized one. A salted join reads the
@@ -77,7 +85,7 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", cos
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, how)
-    return salted_join(materialize(facts) if costly else facts, table, key, how)
+    return salted_join(materialize(facts) if costly else facts, table, key, how, salt=salt)
 
 
 def split_heavy(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
