@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.selection import retain, row_key
-from reelrank.llm.texts import WHITE_SPACE, column, text_of
-from reelrank.operators.skew import fits_broadcast, lookup, salted_join
+from reelrank.llm.selection import candidates, contested_groups, decide, retain, row_key
+from reelrank.llm.texts import WHITE_SPACE, bundle, column, id_and_text, text_of
+from reelrank.operators.skew import fits_broadcast, lookup
 from reelrank.runtime import materialize
 
 
@@ -26,27 +26,16 @@ def md5_bytes(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
-def _without_content(rows: DataFrame) -> DataFrame:
-    """Store the narrow rows. Their ``place`` orders a group and is unique, even among repeated rows."""
-    place = F.struct("rank", F.isnull("id").alias("no_id"), "id", F.monotonically_increasing_id().alias("row"))
-    return materialize(rows.select("hash", place.alias("place"), "carried"))
-
-
-def _shared_hashes(narrow: DataFrame) -> DataFrame:
-    groups = narrow.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    return materialize(groups.where(F.col("size") > 1))
-
-
-def _collisions(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _collisions(rows: DataFrame, contested: DataFrame) -> DataFrame:
     """Find the hashes that stand for more than one byte string.
 
     Every task first merges its own equal contents, so a text with any number of copies crosses
     the network once per task. Texts with a hash of their own stay behind if the others' hashes
     fit a broadcast.
     """
-    if fits_broadcast(shared := groups.select("hash")):
-        rows = rows.join(F.broadcast(shared), "hash", "left_semi")
-    variants = rows.select("hash", "content").distinct().groupBy("hash").agg(F.count("*").alias("variants"))
+    if fits_broadcast(shared := contested.select("group")):
+        rows = rows.join(F.broadcast(shared), "group", "left_semi")
+    variants = rows.select("group", "content").distinct().groupBy("group").agg(F.count("*").alias("variants"))
     return materialize(variants.where(F.col("variants") > 1))
 
 
@@ -68,31 +57,18 @@ def find_copies(
     comes after all others. Repeated rows each get a row, and exactly one row of every group is
     ``kept``. Other columns are ignored, and an empty table gives no rows.
     """
-    carry = carry or {}
-    rows = docs.select(
-        column(id_col).alias("id"),
-        text_of(content).cast("binary").alias("content"),
-        (F.lit(0) if prefer is None else prefer).alias("rank"),
-        F.struct(*(value.alias(name) for name, value in carry.items())).alias("carried"),
-    )
+    rank = (F.lit(0) if prefer is None else prefer).alias("rank")
+    rows = docs.select(column(id_col).alias("id"), text_of(content).cast("binary").alias("content"), rank, bundle(carry))
     # A hash that cannot be null spares the joins a filter, which would compute it a second time.
-    rows = rows.withColumn("hash", F.coalesce(hasher(F.col("content")), F.lit(b"")))
-
-    narrow = _without_content(rows)
-    groups = _shared_hashes(narrow)
-    if not (collisions := _collisions(rows, groups)).isEmpty():
-        exact = F.when(F.isnull("variants"), F.col("hash")).otherwise(F.concat("hash", "content"))
-        narrow = _without_content(lookup(rows, collisions, "hash", "left").withColumn("hash", exact))
-        groups = _shared_hashes(narrow)
+    rows = rows.withColumn("group", F.coalesce(hasher(F.col("content")), F.lit(b"")))
 
-    first = F.coalesce("first", "place")
-    return salted_join(narrow, groups, "hash", "left").select(
-        F.col("place.id").alias(id_col),
-        first["id"].alias("keep_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
-        (first["row"] == F.col("place.row")).alias("kept"),
-        *(F.col("carried")[name].alias(name) for name in carry),
-    )
+    placed = candidates(rows)
+    contested = contested_groups(placed)
+    if not (collisions := _collisions(rows, contested)).isEmpty():
+        exact = F.when(F.isnull("variants"), F.col("group")).otherwise(F.concat("group", "content"))
+        placed = candidates(lookup(rows, collisions, "group", "left", salt=["id"]).withColumn("group", exact))
+        contested = contested_groups(placed)
+    return decide(placed, contested, id_col, "keep_id")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -101,7 +77,6 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     All columns are returned as they are. Null, empty and blank texts form one group, and of
     repeated rows one stays.
     """
-    key = row_key(id_col, text_col)
-    narrow = docs.select(column(id_col).alias("id"), column(text_col).alias("text"), key.alias("key"))
-    decisions = find_copies(narrow, without_white_space("text"), "id", longest_first("text"), {"key": F.col("key")})
-    return retain(docs, key, decisions)
+    narrow, key = id_and_text(docs, id_col, text_col), {"key": row_key("id", "text")}
+    decisions = find_copies(narrow, without_white_space("text"), "id", longest_first("text"), key)
+    return retain(docs, row_key(id_col, text_col), decisions)

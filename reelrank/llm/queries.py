@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, packing, sharding, warc
-from reelrank.llm.texts import text_of
+from reelrank.llm import exact_dedup, html_extraction, language_model, packing, quality, sharding, simhash, warc
+from reelrank.llm.html_examples import example_pages
+from reelrank.llm.sentence_pieces import SentencePieces
+from reelrank.llm.texts import on_all_cores, text_of
 from reelrank.runtime import scratch_folder
 from reelrank.sources.tables import read_table
 
@@ -22,6 +24,29 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract every page's main text with a tree learnt from the built-in layouts: ``page_id, url, text, n_chars``."""
+    tree = html_extraction.fit_block_classifier(html_extraction.label_blocks(example_pages(spark)))
+    pages = on_all_cores(read_table(spark, folder, "pages"))
+    texts = pages.select("page_id", "url", html_extraction.main_text("html", tree).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode them again: ``doc_id, ids, n_tokens, round_trip``.
+
+    ``round_trip`` says that decoding gave the text back.
+    """
+    pieces = SentencePieces(spark, tokenizer_file("piece_bpe_32k.model"))
+    docs = on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.withColumn("ids", pieces.encode("text")).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (pieces.decode("ids") == text_of("text")).alias("round_trip"),
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are equal but for white space; the longest stays, then the smallest id.
 
@@ -34,6 +59,16 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(docs, content, prefer=exact_dedup.longest_first("text"), carry=digest)
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the recurrent language model on six sevenths of the documents, chosen by id, and score them all.
+
+    Columns: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. Both scores
+    are log10 probabilities; the base is that of the add-one unigram model.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(read_table(spark, folder, "documents"), held_out)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 4,096 word-piece ids and list where every piece lies.
 
@@ -49,6 +84,28 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed_pieces(read_table(spark, folder, "documents"))
 
 
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").select("doc_id", "quality")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-train on the labelled and unlabelled documents and score them all.
+
+    Columns: ``doc_id, text_quality, metadata_quality, quality, keep``.
+    """
+    return quality.score_quality(read_table(spark, folder, "documents"), quality_labels(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints of word triples are chained by steps of up to three bits.
+
+    One row per document: ``doc_id``, ``fingerprint`` in hexadecimal and ``component_id``, the
+    smallest id of its group.
+    """
+    groups = simhash.find_near_copies(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages in the shared folder, storing equal payloads once, and list what reading them back finds.
 

@@ -1,4 +1,4 @@
-"""Carrying a deduplicator's decisions back to the documents."""
+"""Choosing one row of each group of duplicates, and carrying that decision back to the documents."""
 
 from __future__ import annotations
 
@@ -6,10 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.texts import column, text_of
-from reelrank.operators.skew import fits_broadcast
+from reelrank.operators.skew import fits_broadcast, salted_join
 from reelrank.runtime import materialize
 
 
+def candidates(rows: DataFrame) -> DataFrame:
+    """Store ``group, rank, id, carried`` rows as ``group, place, carried``.
+
+    Places order a group by rank and id, null ids last, and are unique even among repeated rows.
+    """
+    place = F.struct("rank", F.isnull("id").alias("no_id"), "id", F.monotonically_increasing_id().alias("row"))
+    return materialize(rows.select("group", place.alias("place"), "carried"))
+
+
+def contested_groups(placed: DataFrame) -> DataFrame:
+    """Give the ``first`` place and the ``size`` of every group that has several candidates."""
+    groups = placed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    return materialize(groups.where(F.col("size") > 1))
+
+
+def decide(placed: DataFrame, contested: DataFrame, id_col: str, keep_col: str) -> DataFrame:
+    """Give ``<id_col>, <keep_col>, group_size, kept`` and the carried columns of every candidate."""
+    first = F.coalesce("first", "place")
+    return salted_join(placed, contested, "group", "left", salt=["place"]).select(
+        F.col("place.id").alias(id_col),
+        first["id"].alias(keep_col),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+        (first["row"] == F.col("place.row")).alias("kept"),
+        "carried.*",
+    )
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """Tell documents apart even where ids are null or used for several texts."""
     return F.struct(column(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from reelrank.functions.batches import to_lists
 from reelrank.functions.text import quoted
@@ -34,8 +35,9 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
 
 
-def type_of(rows: DataFrame, name: str) -> str:
-    return rows.schema[name].dataType.simpleString()
+def bundle(columns: Mapping[str, Column] | None) -> Column:
+    """Put the columns that a caller wants carried along into one struct, where their names clash with nothing."""
+    return F.struct(*(value.alias(name) for name, value in (columns or {}).items())).alias("carried")
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -55,6 +57,16 @@ def sized_chunks(batches: Iterable[pa.RecordBatch], name: str, size: int = CHUNK
             yield batch.slice(start, stop - start)
 
 
+def by_chunks(function: Callable[[pa.Array], pa.Array], result: pa.DataType, text: Column | str) -> Column:
+    """Make a column of a function that takes a bounded, non-empty chunk of texts and gives a value for each."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        chunks = sized_chunks([pa.record_batch({"text": texts})], "text")
+        return pa.concat_arrays([pa.array([], result), *(function(chunk["text"]) for chunk in chunks)])
+
+    return F.arrow_udf(apply, from_arrow_type(result))(text_of(text))
+
+
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """View texts without nulls as their bytes, end to end, and the offsets at which they start and stop."""
     texts = texts.cast(pa.large_binary())
@@ -84,6 +96,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.flatten(), words.value_lengths().fill_null(0).to_numpy()
 
 
+def find_words(wanted: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Give the place of each distinct ``wanted`` word in a longer list, or -1. Only the shorter one is hashed."""
+    met = pc.index_in(listed, wanted).fill_null(-1).to_numpy()
+    places = np.full(len(wanted), -1, np.int32)
+    places[met[met >= 0]] = np.flatnonzero(met >= 0)
+    return places
+
+
 class WordMemo:
     """Token ids of words, of which only those not met lately are handed to the costly ``encode``.
 
@@ -102,10 +122,7 @@ class WordMemo:
         if self.words.nbytes + self.ids.nbytes > self.max_bytes:
             self._forget()
         coded = words.dictionary_encode()
-        # Probing the chunk's few words with the many remembered ones keeps the hash table small.
-        met = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1, np.int32)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        places = find_words(coded.dictionary, self.words)
         if len(new := np.flatnonzero(places < 0)):
             places[new] = len(self.words) + np.arange(len(new))
             fresh = coded.dictionary.take(new)

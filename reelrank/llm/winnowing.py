@@ -1,6 +1,6 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003). Only built-in functions run.
 
-A text is read as lower-cased tokens. Every run of ``k`` tokens gets a rolling hash, and of every
+A text is read as tokens. Every run of ``k`` tokens gets a rolling hash, and of every
 ``window`` successive hashes the smallest is kept with its position. Two texts that share
 ``k + window - 1`` successive tokens therefore share a kept hash, and a shared run shorter than
 ``k`` tokens never matches. Everything happens inside a row, so fingerprinting needs no shuffle.
@@ -81,7 +81,7 @@ def winnow(text: Column | str, k: int = K, window: int = WINDOW, token: str = WO
         minima = _given(_rolling_hashes(tokens, k), lambda hashes: _window_minima(hashes, window))
         return F.when(F.size(tokens) > 0, minima).otherwise(F.array())
 
-    tokens = F.regexp_extract_all(F.lower(text_of(text)), F.lit(token), 0)
+    tokens = F.regexp_extract_all(text_of(text), F.lit(token), 0)
     return _given(F.transform(tokens, lambda value: F.xxhash64(value)), picks)
 
 
