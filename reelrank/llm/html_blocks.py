@@ -36,6 +36,8 @@ _SURROUNDING_WORDS = frozenset(
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A character reference with more digits than Python is willing to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 
 FEATURES = (
     "words",
@@ -180,7 +182,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     unlinked words of the block's container against those of the page's main container.
     """
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     parser.close()
     parser.end_block()
     if not parser.blocks:

@@ -122,8 +122,9 @@ def pack_documents(
     its own documents in id order, so nothing is shuffled and a repeated task gives the same rows.
     Sequence ids are unique but have gaps between tasks.
 
-    No sequence but a task's last has more than ``max_padding`` of its room left. Raise that share
-    to cut fewer documents; at 1, only those longer than a sequence are cut. See ``harmonic_bins``.
+    Apart from the rounding of slots, no sequence but a task's last has more than ``max_padding`` of
+    its room left. Raise that share to cut fewer documents; at 1, only those longer than a sequence
+    are cut. See ``harmonic_bins``.
 
     A null or empty text is ``end_id`` alone, and a long one fills as many sequences as it needs.
     Rows with null or repeated ids are packed like any other, in text order. Other columns are

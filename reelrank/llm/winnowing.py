@@ -59,12 +59,22 @@ def _rolling_hashes(tokens: Column, k: int) -> Column:
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
-    """Pick the smallest hash of each window, the rightmost on ties, and list every pick once."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - window + 1, F.lit(1)))
-    # Read backwards, the first occurrence of a window's minimum is the rightmost one.
-    windows = _given(F.reverse(hashes), lambda backwards: F.transform(starts, lambda at: F.slice(backwards, at, window)))
-    from_end = F.transform(windows, lambda values, skipped: F.array_position(values, F.array_min(values)) + skipped)
-    positions = F.transform(F.reverse(F.array_distinct(from_end)), lambda back: (F.size(hashes) - back).cast("int"))
+    """Pick the smallest hash of each window, the rightmost on ties, and list every pick once.
+
+    Windows start with one hash and double, each taking the better of its two halves' picks.
+    """
+    size = F.size(hashes)
+
+    def better(left: Column, right: Column) -> Column:
+        return F.when(hashes[right] <= hashes[left], right).otherwise(left)
+
+    def widened(picks: Column, by: int) -> Column:
+        return _given(picks, lambda bound: F.zip_with(bound, F.slice(bound, by + 1, size), better))
+
+    picks, width = F.sequence(F.lit(0), size - 1), 1
+    while width < window:
+        picks, width = widened(picks, min(width, window - width)), 2 * width
+    positions = F.array_distinct(F.slice(picks, 1, F.greatest(size - window + 1, F.lit(1))))
     return F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
 
 
