@@ -19,8 +19,16 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-# Elements that end where the next one of their group begins.
-_ENDED_BY_SIBLINGS = ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"})
+# The open elements that a start tag ends, besides the paragraph that every block ends.
+_IMPLIED_ENDS = {
+    "a": {"a"},
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that lay out a page, as opposed to the paragraphs, lists and quotations within them.
 _CONTAINERS = frozenset("article aside body center div footer form header html main nav section td".split())
@@ -38,6 +46,7 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A character reference with more digits than Python is willing to read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+_TITLE_ADVANTAGE = 4
 
 FEATURES = (
     "words",
@@ -51,6 +60,7 @@ FEATURES = (
     "marked_surrounding",
     "container_share",
     "in_main_container",
+    "in_title_container",
 )
 
 
@@ -108,8 +118,7 @@ class _BlockParser(HTMLParser):
             self.end_block()
         if tag in _VOID or (tag in _INLINE and tag != "a" and not unread and not self.current.unread):
             return
-        inside = self.current.tag
-        if (is_block and inside == "p") or tag == inside == "a" or any({tag, inside} <= s for s in _ENDED_BY_SIBLINGS):
+        while (is_block and self.current.tag == "p") or self.current.tag in _IMPLIED_ENDS.get(tag, ()):
             self.leave()
 
         parent = self.current
@@ -146,7 +155,7 @@ class _BlockParser(HTMLParser):
 
 
 def _layout(elements: list[_Element], blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Describe where each block stands: the last five ``FEATURES``. Parents precede their children in ``elements``."""
+    """Describe where each block stands: the last six ``FEATURES``. Parents precede their children in ``elements``."""
     for block in blocks:
         block.element.words += block.words
     for element in reversed(elements[1:]):
@@ -164,13 +173,20 @@ def _layout(elements: list[_Element], blocks: list[Block]) -> list[tuple[float,
     prose: Counter[_Element] = Counter()
     for block in blocks:
         prose[containers[block.element]] += 0 if block.element.surrounding else block.words * (1 - block.link_density)
-    main, most = max(prose.items(), key=lambda entry: entry[1] * (1 + 3 * entry[0].holds_title))
-    within_main = {main}
-    for element in elements[1:]:
-        if element.parent in within_main:
-            within_main.add(element)
+
+    def within(container: _Element | None) -> set[_Element]:
+        found = set() if container is None else {container}
+        for element in elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
+    titles = (block.element for block in blocks if block.element.tag == "h1" and not block.element.surrounding)
+    by_title = within(containers.get(next(titles, None)))
+    main = max(prose, key=lambda container: prose[container] * (_TITLE_ADVANTAGE if container in by_title else 1))
+    in_main, most = within(main), max(prose[main], 1)
     return [
-        (at.tag in _HEADINGS, at.content, at.surrounding, prose[containers[at]] / max(most, 1), at in within_main)
+        (at.tag in _HEADINGS, at.content, at.surrounding, prose[containers[at]] / most, at in in_main, at in by_title)
         for at in (block.element for block in blocks)
     ]
 
@@ -179,7 +195,8 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """Give a page's blocks in order, with references decoded and white space collapsed, and their ``FEATURES``.
 
     Link density is the share of a block's words that are inside links. ``container_share`` sets the
-    unlinked words of the block's container against those of the page's main container.
+    unlinked words of the block's container against those of the page's main container: the one
+    with the most of them, where those around the title count several times.
     """
     parser = _BlockParser()
     parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))

@@ -36,6 +36,10 @@ def _example_page(random: Random) -> tuple[str, str]:
         main_text.append(f"{(text := words(least, most))} {linked}".strip())
         return f"<{tag}>{text} {link(linked)}</{tag}>"
 
+    def inset() -> str:
+        text = random.choice([words(2, 60), f"<p>{words(5, 80)}</p>", link(words(2, 10))])
+        return random.choice([f'<div class="ad">{text}</div>', f"<aside>{text}</aside>"])
+
     def passage() -> str:
         kinds = {
             lambda: kept("p", 15, 200): 10,
@@ -43,6 +47,7 @@ def _example_page(random: Random) -> tuple[str, str]:
             lambda: kept("p", 8, 80, words(1, 8)): 3,
             lambda: kept("h2", 1, 10) + kept("p", 10, 150): 2,
             lambda: f"<ul>{some(2, 5, lambda: kept('li', 1, 25))}</ul>": 1,
+            inset: 1.5,
             lambda: f"<blockquote>{kept('p', 5, 60)}</blockquote>": 1,
             lambda: f"<table><tr>{some(2, 4, lambda: kept('td', 1, 6))}</tr></table>": 0.3,
         }
@@ -56,8 +61,10 @@ def _example_page(random: Random) -> tuple[str, str]:
             body = some(2, 8, lambda: kept("div", 30, 160))
         else:
             body = ("<div>{}</div>" if shape < 0.4 else "{}").format(kept("p", 20, 150) + some(0, 12, passage))
-        advert = f'<div class="ad">{words(3, 30)}</div>' if random.random() < 0.2 else ""
-        return part("article", "content", title + body + advert + (teasers() if random.random() < 0.3 else ""))
+        body += teasers() if random.random() < 0.3 else ""
+        if shape > 0.84:
+            return title + body if shape > 0.92 else f"<div>{title}</div>{part('article', 'content', body)}"
+        return part("article", "content", title + body)
 
     def menu() -> str:
         return part("nav", "menu", f"<ul>{some(3, 8, lambda: f'<li>{link(words(1, 3))}</li>')}</ul>")
@@ -67,7 +74,9 @@ def _example_page(random: Random) -> tuple[str, str]:
         return part("aside", "related", f"<h3>{words(1, 4)}</h3><ul>{items}</ul>")
 
     def comments() -> str:
-        thread = some(1, 5, lambda: f"<div><p>{link(words(1, 2))} {words(1, 4)}</p><p>{words(4, 60)}</p></div>")
+        byline = random.choice([f"<p>{link('name')} date</p>", "<p>name and date</p>", ""])
+        tag = random.choice(["div", "div", "li"])
+        thread = some(1, 5, lambda: f"<{tag}>{byline}<p>{words(4, 100)}</p></{tag}>")
         return part("", "comments", f"<h3>{words(1, 3)}</h3>{thread}")
 
     def any_of(*makers) -> str:
@@ -86,12 +95,13 @@ def _example_page(random: Random) -> tuple[str, str]:
         return f"<form><p>{words(2, 25)}</p><label>{words(1, 3)}</label><input></form>"
 
     top = part("header", "header", random.choice([link(words(1, 3)), words(1, 8)])) + any_of(menu, notice, advert)
-    middle = article() + any_of(comments, teasers, sidebar, advert, form)
+    middle = (sidebar() if random.random() < 0.2 else "") + article() + any_of(comments, teasers, sidebar, advert, form)
     bottom = part("footer", "footer", f"<p>{words(3, 40)}</p>{any_of(menu)}")
+    middle = random.choice(["{}", "{}", "<div>{}</div>", "<main>{}</main>"]).format(middle)
     return f"<html><body>{top}{middle}{bottom}</body></html>", "\n".join(main_text)
 
 
-def example_pages(spark: SparkSession, pages: int = 400, seed: int = SEED) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 600, seed: int = SEED) -> DataFrame:
     """Give ``html, main_text`` for a number of layouts drawn by ``seed``."""
     random = Random(seed)
     return spark.createDataFrame([_example_page(random) for _ in range(pages)], "html string, main_text string")

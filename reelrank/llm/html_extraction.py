@@ -37,7 +37,7 @@ def label_blocks(pages: DataFrame, html_col: str = "html", main_text_col: str =
 
 
 def fit_block_classifier(
-    labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 8, min_leaf: int = 10
+    labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 10, min_leaf: int = 10
 ) -> DecisionTree:
     """Fit a tree to the result of ``label_blocks``, or to a repeatable sample of ``max_blocks`` of its rows."""
     draw = random_bits(SEED, "block sample", "block", "features", "is_main")
