@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from reelrank.operators.skew import salted_join
 from reelrank.runtime import HEAVY_KEY_ROWS, materialize
 
+_LINKS_PER_TASK = 100_000
+
 
 def spanning_stars(links: np.ndarray) -> np.ndarray:
     """Replace one task's links, given as two rows, by a link from each node to the smallest that it reaches."""
@@ -23,25 +27,24 @@ def spanning_stars(links: np.ndarray) -> np.ndarray:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From ``a, b`` pairs give ``node, root`` for every linked node but the roots, each the smallest of its component.
+    """From stored ``a, b`` pairs give ``node, root`` for every linked node but the smallest of each component, its root.
 
     In a round every node takes its smallest neighbour as parent. The link to a parent moves on to
     the grandparent, and any other link to the parents of its ends (Liu and Tarjan, 2019). Links
     never become more numerous, and long chains halve in each round. Minima are taken before the
     shuffle and the joins are salted, so the hub of a huge component does not land in one task.
     """
-
-    def directed(pairs: DataFrame) -> DataFrame:
-        ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
-        return materialize(pairs.where(F.col("a") != F.col("b")).groupBy(*ends).agg(F.max("moved").alias("moved")))
-
-    edges = directed(links.select("a", "b", F.lit(True).alias("moved")))
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    edges = links.where(F.col("a") != F.col("b")).select(*ends, F.lit(True).alias("moved"))
     while (state := edges.agg(F.max("moved").alias("moved"), F.count("*").alias("size")).first())["moved"]:
+        tasks = math.ceil(state["size"] / _LINKS_PER_TASK)
         heavy = None if state["size"] > HEAVY_KEY_ROWS.of(links.sparkSession) else []
-        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent")).coalesce(tasks))
         pairs = salted_join(edges.drop("moved"), parents, "node", heavy=heavy)
         pairs = salted_join(pairs, parents.toDF("root", "above"), "root", "left", heavy)
+
         to_parent = F.col("root") == F.col("parent")
         a, b = F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "root")
-        edges = directed(pairs.select(a.alias("a"), b.alias("b"), (~to_parent | F.isnotnull("above")).alias("moved")))
+        pairs = pairs.where(a != b).select(a.alias("a"), b.alias("b"), (~to_parent | F.isnotnull("above")).alias("moved"))
+        edges = materialize(pairs.groupBy(*ends).agg(F.max("moved").alias("moved")).coalesce(tasks))
     return edges.drop("moved")

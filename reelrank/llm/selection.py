@@ -10,6 +10,14 @@ from reelrank.operators.skew import fits_broadcast, salted_join
 from reelrank.runtime import materialize
 
 
+def stored_beside(source: DataFrame, derived: DataFrame) -> DataFrame:
+    """Store what was derived from the stored ``source``, and is no larger, in no more files than that has.
+
+    Left to the shuffle's partition count, every small summary would cost hundreds of tasks and files.
+    """
+    return materialize(derived.coalesce(max(source.rdd.getNumPartitions(), 1)))
+
+
 def candidates(rows: DataFrame) -> DataFrame:
     """Store ``group, rank, id, carried`` rows as ``group, place, carried``.
 
@@ -22,7 +30,7 @@ def candidates(rows: DataFrame) -> DataFrame:
 def contested_groups(placed: DataFrame) -> DataFrame:
     """Give the ``first`` place and the ``size`` of every group that has several candidates."""
     groups = placed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    return materialize(groups.where(F.col("size") > 1))
+    return stored_beside(placed, groups.where(F.col("size") > 1))
 
 
 def decide(placed: DataFrame, contested: DataFrame, id_col: str, keep_col: str) -> DataFrame:
