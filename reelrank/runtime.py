@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
+import logging
+import shutil
 import tempfile
 import threading
 import uuid
@@ -34,6 +37,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.reelrank.broadcastBytes", 64 << 20)
 # A key with more rows than this is spread over several tasks.
 HEAVY_KEY_ROWS = Limit("spark.reelrank.heavyKeyRows", 200_000)
+# The buckets of a new table that is kept current by loads; a load reads only those that its keys fall into.
+STORE_BUCKETS = Limit("spark.reelrank.storeBuckets", 16)
 
 _TASKS_PER_CORE = 3
 
@@ -60,6 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="reelrank-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     in_use = context.getCheckpointDir()
     if in_use is None or urlparse(folder).path.strip("./") not in in_use:
         context.setCheckpointDir(folder)
@@ -77,6 +83,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_bucketed(rows: DataFrame, key: str, buckets: int, path: str) -> DataFrame:
+    """Write Parquet files to a new ``path`` and read them back such that joins with their like need no shuffle.
+
+    Spark knows of buckets only through its catalog. The entry is dropped at once; the files stay.
+    """
+    spark, name = rows.sparkSession, f"reelrank_{uuid.uuid4().hex}"
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=location)
+    stored = spark.table(name).select("*")
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def with_figures(result: DataFrame, column: str, figures: dict[str, Any]) -> DataFrame:
+    """Log a job's summary figures and attach them to a column's metadata, which Parquet files keep."""
+    logging.getLogger(__package__).info("%s: %s", column, figures)
+    return result.withMetadata(column, figures)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

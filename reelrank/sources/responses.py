@@ -35,7 +35,10 @@ def _number(value: Column) -> Column:
 
 
 def _genre_names(value: Column) -> Column:
-    names = value.try_cast("array<struct<name binary>>")["name"].cast("array<string>")
+    """No variant can hold an object with a repeated key, so the names alone are then read from the body."""
+    only_names = F.from_json("body", "genres array<struct<name variant>>", _STRICT_JSON)["genres"]["name"]
+    listed = value.try_cast("array<struct<name binary>>")["name"].cast("array<string>")
+    names = F.when(value.isNull(), F.transform(only_names, _text)).otherwise(listed)
     return F.coalesce(F.filter(names, lambda name: name != ""), F.array())
 
 

@@ -8,10 +8,13 @@ One job at a time may write to a folder.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import count
+from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -23,6 +26,10 @@ class Version:
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class VersionedFolder:
     """The committed versions of a folder on any Hadoop file system, oldest first."""
@@ -32,13 +39,29 @@ class VersionedFolder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: list[Version] = []
-        commits = self._path(f"{self.folder}/_commits")
-        markers = self._files.listStatus(commits) if self._files.exists(commits) else []
-        self.versions = sorted(self._version(marker.getPath().getName()) for marker in markers)
+        markers = (marker.split("-", 2) for marker in self.names_in(f"{self.folder}/_commits"))
+        self.versions = sorted(
+            Version(int(number), unquote(label), f"{self.folder}/{number}-{attempt}")
+            for number, attempt, label in markers
+        )
+        self._numbers = count(self.latest().number + 1 if self.versions else 0)
+
+    def _marker(self, version: Version) -> Any:
+        return self._path(f"{self.folder}/_commits/{version.name}-{quote(version.label, safe='')}")
 
-    def _version(self, marker: str) -> Version:
-        number, attempt, label = marker.split("-", 2)
-        return Version(int(number), unquote(label), f"{self.folder}/{number}-{attempt}")
+    def names_in(self, path: str) -> list[str]:
+        """List a folder, which need not exist."""
+        entries = self._files.listStatus(self._path(path)) if self._files.exists(self._path(path)) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Put a small description beside a version's tables, without a Spark job."""
+        with closing(self._files.create(self._path(path), False)) as stream:
+            stream.write(json.dumps(content).encode())
+
+    def read_json(self, path: str) -> Any:
+        with closing(self._files.open(self._path(path))) as stream:
+            return json.loads(stream.readAllBytes())
 
     def latest(self) -> Version:
         if not self.versions:
@@ -49,21 +72,32 @@ class VersionedFolder:
         """Give the latest version's path, or the folder itself if another tool filled it directly."""
         return self.latest().path if self.versions else self.folder
 
-    @property
-    def next_number(self) -> int:
-        return self.latest().number + 1 if self.versions else 0
+    def begin(self, label: str = "run") -> Version:
+        """Name a new version to write to. It counts only after ``commit``."""
+        number = next(self._numbers)
+        return Version(number, label, f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:12]}")
+
+    def commit(self, version: Version) -> None:
+        self._files.create(self._marker(version), False).close()
+        self.versions.append(version)
+        self._own.append(version)
 
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[str]:
         """Lend a new path to write to, and commit it if the block ends without an error."""
-        marker = f"{self.next_number:08d}-{uuid.uuid4().hex[:12]}-{quote(label, safe='')}"
-        version = self._version(marker)
+        version = self.begin(label)
         yield version.path
-        self._files.create(self._path(f"{self.folder}/_commits/{marker}"), False).close()
-        self.versions.append(version)
-        self._own.append(version)
+        self.commit(version)
+
+    def discard_own_before(self, number: int, still_read: Collection[str] = ()) -> None:
+        """Free superseded versions that this object published; earlier runs' are never touched.
 
-    def discard_own_before(self, number: int) -> None:
-        """Free the data of superseded versions that this object published; earlier runs' are never touched."""
-        while self._own and self._own[0].number < number:
-            self._files.delete(self._path(self._own.pop(0).path), True)
+        Their markers go at once, and their data unless its name is among those ``still_read``.
+        """
+        for version in [version for version in self._own if version.number < number]:
+            if version in self.versions:
+                self.versions.remove(version)
+                self._files.delete(self._marker(version), False)
+            if version.name not in still_read:
+                self._own.remove(version)
+                self._files.delete(self._path(version.path), True)

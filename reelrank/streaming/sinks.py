@@ -45,6 +45,6 @@ def keep_current(stream: DataFrame, table: IncrementalTable, every: str | None =
     """Merge every micro-batch into ``table``. Spark replays a batch under its old number, which the table skips."""
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(batch, f"batch {number}")
+        table.merge(batch, number)
 
     return _start(stream.writeStream.foreachBatch(merge), table.folder, every)

@@ -1,8 +1,9 @@
 """Stored tables and checkpoints: replays, stops, compaction and exact round trips."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,25 +15,56 @@ from reelrank.plans import incremental
 from reelrank.plans.training_data import export_training_data, read_training_data, read_whole_splits
 from reelrank.queries import inference, ingestion, ingestion_sql, preparation_sql, updates_sql
 from reelrank.sources import upserts
-from reelrank.sources.click_files import read_upload_lines
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.sources.versions import VersionedFolder
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, settings
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 
-def test_upserts_survive_compaction_and_free_only_their_own_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
-    latest = {}
-    for loads in (range(1), range(1, 7)):
-        store = upserts.UpsertTables(spark, tmp_path, {"latest": "key"})
+def test_upserts_survive_merging_and_free_only_their_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MERGE_PARTS", 2)
+    layouts, latest = {"latest": upserts.Layout(["key"], ["key"]), "journal": upserts.Layout()}, {}
+    for loads in (range(1), range(1, 10)):
+        store = upserts.UpsertTables(spark, tmp_path, layouts)
         for load in loads:
-            rows = frame(spark, "key int, load int", [(load % 3, load)] * 2)
-            store.commit(f"load: {load}/7", latest=rows, journal=rows)
-            latest[load % 3] = load
+            rows = frame(spark, "key int, load int", [(load % 2, load)] * 2)
+            store.commit(load if load > 1 else f"load: {load}/7", latest=rows, journal=rows)
+            latest[load % 2] = load
             assert rows_of(store.read("latest")) == sorted([*latest.items()] * 2)
             assert store.read("journal").count() == 2 * (load + 1)
-    assert upserts.UpsertTables(spark, tmp_path).has_load("load: 1/7")
-    assert sorted(int(path.name[:8]) for path in tmp_path.glob("0*")) == [0, 4, 5, 6]
+    reopened = upserts.UpsertTables(spark, tmp_path, layouts)
+    assert list(map(reopened.has_load, ("load: 1/7", "load: 2/7", 2, 9, 10))) == [True, False, True, True, False]
+    assert sorted(int(path.name[:8]) for path in tmp_path.glob("0*")) == [0, 6, 7, 8, 9]
+    assert sorted(int(path.name[:8]) for path in tmp_path.glob("_commits/0*")) == [0, 8, 9]
+
+
+def test_one_click_reads_one_bucket_and_writes_only_the_sessions_it_changes(spark, tmp_path):
+    schema, start = "user_id string, datetime timestamp_ntz", datetime(2024, 1, 5)
+    table = incremental.Sessions(spark, tmp_path)
+    hourly = [(f"u{user}", start + timedelta(hours=hour)) for user in range(60) for hour in range(50)]
+    table.merge(frame(spark, schema, hourly), "all")
+    stored = {file: file.read_bytes() for file in tmp_path.glob("0*/sessions/*/*.parquet")}
+    others = [file for file in stored if "u7" not in pq.ParquetFile(file).read()["user_id"].to_pylist()]
+    assert len({file.parent for file in stored}) == len(others) + 1 > 10
+
+    # The other buckets are made unreadable on purpose for the length of the load.
+    for file in others:
+        file.write_bytes(bytes(len(stored[file])))
+    table.merge(frame(spark, schema, [("u7", start + timedelta(hours=23.5))]), "late")
+    for file in others:
+        file.write_bytes(stored[file])
+
+    late, midnight = start + timedelta(hours=23), start + timedelta(hours=24)
+    (written,) = tmp_path.glob("00000001-*/sessions/*/*.parquet")
+    changes = rows_of(pq.ParquetFile(written).read(), "session_start", "session_end", "n_clicks")
+    assert changes == [(late, midnight, 3), (midnight, midnight, 0)]
+    assert table.read().agg(F.count("*"), F.sum("n_clicks")).first() == (len(hourly) - 1, len(hourly) + 1)
+
+
+def test_an_empty_load_changes_no_session(spark, tmp_path):
+    table, clicks = incremental.Sessions(spark, tmp_path), [("u", datetime(2024, 1, 5))]
+    for load, rows in enumerate(([], clicks, [])):
+        table.merge(frame(spark, "user_id string, datetime timestamp_ntz", rows), load)
+    assert table.read().count() == 1
 
 
 def test_an_unfinished_version_does_not_count(spark, tmp_path):
@@ -94,14 +126,6 @@ def test_uploads_are_taken_once_and_rejections_name_the_columns(spark, awkward_d
     ]
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, large_data_plans):
-    for name, count in (("a.csv", 500), ("b.csv", 3)):
-        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(count)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
-        lines = rows_of(read_upload_lines(spark, str(tmp_path)))
-    assert [row[1:] for row in lines] == [(number, str(number)) for number in (*range(500), *range(3))]
-
-
 def test_the_export_holds_every_table_once_after_a_rerun(spark, awkward_dir, tmp_path):
     data = Dataset(*read_tables(spark, awkward_dir, "interactions", "item_profiles", "user_profiles"))
     export_training_data(data, tmp_path)
@@ -138,7 +162,7 @@ def stored_gru(spark, awkward_dir):
 
 def test_a_checkpoint_returns_every_number_name_and_id(spark, stored_gru, tmp_path):
     model, items, users = stored_gru
-    save_model(model, items, users, tmp_path)
+    save_model(model, Dataset(None, items, users), tmp_path)
     loaded = load_model(spark, tmp_path)
     assert loaded.name == "gru" and rows_of(loaded.layers) == rows_of(model.layers)
     assert rows_of(loaded.items) == rows_of(model.items.join(items, "item_idx"), "item_idx", "vec", "item_id")
@@ -151,7 +175,7 @@ def test_lists_that_do_not_fit_their_shape_are_refused(spark, stored_gru, tmp_pa
     tables = {"layers": model.layers, "items": model.items, "users": model.users}
     tables[part] = tables[part].withColumn(column, F.slice(column, 1, 3))
     with pytest.raises(Exception, match=f"in {column}"):
-        save_model(Model("gru", **tables), items, users, tmp_path)
+        save_model(Model("gru", **tables), Dataset(None, items, users), tmp_path)
     assert not VersionedFolder(spark, tmp_path).versions
 
 
