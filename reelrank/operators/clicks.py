@@ -63,3 +63,9 @@ def clean_clicks(log: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
 def is_click() -> Column:
     """Tell whether a typed record names a user, a movie and a time."""
     return F.expr("user_id <> '' AND item_id <> '' AND datetime IS NOT NULL")
+
+
+def click_pairs(clicks: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """Sum up the clicks per user and movie: ``n_clicks, first_seen, last_seen``. Most counts follow from these."""
+    times = F.min("datetime").alias("first_seen"), F.max("datetime").alias("last_seen")
+    return clicks.groupBy(user, item).agg(F.count("*").alias("n_clicks"), *times)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,115 +11,135 @@ from pyspark.sql import types as T
 
 from reelrank.functions.arrays import number_list, text_list
 from reelrank.functions.text import blank_to_null, quoted
-from reelrank.runtime import concurrently
 
 SPARSE_SHARE = 0.95
 USER_CATEGORIES = ("user_engagement_tier", "user_preferred_hour_bucket")
-MAX_CATEGORIES = 10_000
 
+_LANGUAGE = "original_language"
+# The smallest sketch there is. It counts exactly until it holds 16 different values, and never grows.
+_SKETCH_BITS = 4
 
-@dataclass(frozen=True)
-class Encoder:
-    """The ordered names of a table's fitted features, and the expression that lists their values.
 
-    It can be applied to any table with the same columns, such as users who arrived after the fit.
-    """
+def _as_number(name: str) -> str:
+    return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
 
-    names: list[str]
-    values: Column
 
-    def vector(self) -> Column:
-        """Give the column ``features``. Its metadata carries the names, also through Parquet files."""
-        return self.values.alias("features", metadata={"names": self.names})
+def _level(table: DataFrame, category: str) -> Column:
+    """Give a category's value as text. A missing language is ``unknown`` and a missing ordinal 0."""
+    value = F.col(category) if category in table.columns else F.lit(None).cast("string")
+    if category == _LANGUAGE:
+        return F.coalesce(blank_to_null(value), F.lit("unknown"))
+    return F.coalesce(value.cast("int"), F.lit(0)).cast("string")
 
 
-def feature_names(vectors: DataFrame) -> list[str]:
-    """Read the ordered names of an encoded ``features`` column."""
-    return list(vectors.schema["features"].metadata["names"])
+@dataclass(frozen=True)
+class Encoder:
+    """What was fitted on a table: the shift and divisor of each number column, and the levels of each category.
 
+    It is plain data, so it can be stored with a model and applied to tables that arrive later.
+    There, a new column or level is ignored and a missing column holds nulls.
+    """
 
-def distinct_values(table: DataFrame, value: Column, what: str) -> list[Any]:
-    """Collect the sorted values that are to become columns, refusing more than a table can sensibly hold."""
-    rows = table.select(value.alias("value")).distinct().orderBy("value").limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{what} has more than {MAX_CATEGORIES} different values, too many for one column each.")
-    return [row["value"] for row in rows]
+    numbers: dict[str, list[float]]
+    levels: dict[str, list[str]]
 
+    @property
+    def names(self) -> list[str]:
+        """Name the features in order: the numbers, then one flag ``<category>_<level>`` each."""
+        prefixes = {category: "lang" if category == _LANGUAGE else category for category in self.levels}
+        return [*self.numbers, *(f"{prefixes[name]}_{level}" for name, own in self.levels.items() for level in own)]
 
-def _numeric_columns(table: DataFrame, index: str) -> list[str]:
-    return [field.name for field in table.schema if isinstance(field.dataType, T.NumericType) and field.name != index]
+    def encode(self, table: DataFrame, index: str) -> DataFrame:
+        """Give ``<index>, features``. The column's metadata carries the names, also through Parquet files."""
+        present = set(table.columns)
+        numbers = number_list(
+            f"(coalesce({_as_number(name) if name in present else 'NULL'}, 0D) - {shift!r}D) / {divisor!r}D"
+            for name, (shift, divisor) in self.numbers.items()
+        )
 
+        def flags(category: str) -> Column:
+            own = _level(table, category)
+            return F.transform(text_list(self.levels[category]), lambda level: (level == own).cast("double"))
 
-def _as_number(name: str) -> str:
-    return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
+        features = F.concat(numbers, *map(flags, self.levels))
+        return table.select(index, features.alias("features", metadata={"names": self.names}))
 
 
-def column_stats(
-    table: DataFrame, index: str, categories: Sequence[str] = (), sparse_share: float | None = None
-) -> DataFrame:
-    """Profile every numeric column but ``index`` in one pass and decide how to encode it.
+def feature_names(vectors: DataFrame) -> list[str]:
+    """Read the ordered names of an encoded ``features`` column."""
+    return list(vectors.schema["features"].metadata["names"])
 
-    ``treatment`` is ``one_hot`` for ``categories``, ``dropped`` if zeros reach ``sparse_share``,
-    ``scaled`` with more than two distinct values, else ``kept``. Nulls count as 0 in the moments
-    but not in ``zero_share``.
-    """
-    names = _numeric_columns(table, index)
-    cells = table.select(F.posexplode(number_list(map(_as_number, names))).alias("place", "cell"))
+
+def _profile(table: DataFrame, index: str, categories: Sequence[str], sparse_share: float | None) -> DataFrame:
+    """In one aggregate, give a row per numeric column, in the order of ``place``, and one per category and ``level``."""
+    names = [field.name for field in table.schema if isinstance(field.dataType, T.NumericType) and field.name != index]
+    cells = table.select(
+        F.posexplode(number_list([*map(_as_number, names), *["NULL"] * len(categories)])).alias("place", "cell"),
+        F.array(*(_level(table, category) for category in categories)).cast("array<string>").alias("levels"),
+    )
     value = F.coalesce("cell", F.lit(0.0))
-    stats = cells.groupBy("place").agg(
+    stats = cells.groupBy("place", F.get("levels", F.col("place") - len(names)).alias("level")).agg(
         F.expr("count_if(cell = 0) / count(*)").alias("zero_share"),
         F.avg(value).alias("mean"),
         F.stddev_pop(value).alias("stddev"),
-        F.count_distinct(value).alias("n_values"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_BITS)).alias("n_values"),
     )
-    name = text_list(names)[F.col("place")]
+    name = text_list([*names, *categories])[F.col("place")]
     treatment = (
         F.when(name.isin(list(categories)), "one_hot")
         .when(F.col("zero_share") >= F.lit(sparse_share), "dropped")
         .when(F.col("n_values") > 2, "scaled")
         .otherwise("kept")
     )
-    return stats.select(name.alias("column_name"), "zero_share", "mean", "stddev", treatment.alias("treatment"))
+    return stats.withColumns({"column_name": name, "treatment": treatment})
 
 
-def fit_encoder(
-    table: DataFrame, index: str, categories: dict[str, Column], sparse_share: float | None = None
-) -> Encoder:
-    """Fit the numeric columns in table order, then one flag ``<prefix>_<value>`` per category value."""
-    stats, *levels = concurrently(
-        table.sparkSession,
-        lambda: {row["column_name"]: row for row in column_stats(table, index, categories, sparse_share).collect()},
-        *(partial(distinct_values, table, value, prefix) for prefix, value in categories.items()),
-    )
-    numbers = {}
-    for fitted in (stats[name] for name in table.columns if name in stats):
-        filled = f"coalesce({_as_number(fitted.column_name)}, 0D)"
-        if fitted.treatment == "scaled":
-            numbers[fitted.column_name] = f"({filled} - {fitted.mean!r}D) / {fitted.stddev or 1.0!r}D"
-        elif fitted.treatment == "kept":
-            numbers[fitted.column_name] = filled
-    flags = {
-        f"{prefix}_{value}": category == value
-        for (prefix, category), values in zip(categories.items(), levels)
-        for value in values
-    }
-    values = F.concat(number_list(numbers.values()), F.array(*flags.values()).cast("array<double>"))
-    return Encoder([*numbers, *flags], values)
+def column_stats(
+    table: DataFrame, index: str, categories: Sequence[str] = (), sparse_share: float | None = None
+) -> DataFrame:
+    """Profile every numeric column but ``index`` in one pass and decide how to encode it.
 
+    ``treatment`` is ``one_hot`` for ``categories``, ``dropped`` if zeros reach ``sparse_share``,
+    ``scaled`` with more than two distinct values, else ``kept``. Nulls count as 0 in the moments
+    but not in ``zero_share``.
+    """
+    numeric = _profile(table, index, categories, sparse_share).where(F.isnull("level"))
+    return numeric.select("column_name", "zero_share", "mean", "stddev", "treatment")
 
-def item_vectors(items: DataFrame) -> DataFrame:
-    """Encode an item table as ``item_idx, features``: standardized numbers, then language flags."""
-    has_language = "original_language" in items.columns
-    language = {"lang": F.coalesce(blank_to_null("original_language"), F.lit("unknown"))} if has_language else {}
-    return items.select("item_idx", fit_encoder(items, "item_idx", language).vector())
 
+def fit_encoder(table: DataFrame, index: str, categories: Sequence[str], sparse_share: float | None = None) -> Encoder:
+    """Fit the numeric columns in table order, and the sorted levels of those ``categories`` that the table has."""
+    encoder = Encoder({}, {category: [] for category in categories if category in table.columns})
+    for row in sorted(_profile(table, index, list(encoder.levels), sparse_share).collect(), key=lambda row: row.place):
+        if row.level is not None:
+            encoder.levels[row.column_name].append(row.level)
+        elif row.treatment == "scaled":
+            encoder.numbers[row.column_name] = [row.mean, row.stddev or 1.0]
+        elif row.treatment == "kept":
+            encoder.numbers[row.column_name] = [0.0, 1.0]
+    for category, levels in encoder.levels.items():
+        levels.sort(key=str if category == _LANGUAGE else int)
+    return encoder
 
-def user_vectors(users: DataFrame, sparse_share: float = SPARSE_SHARE) -> DataFrame:
-    """Encode a user table as ``user_idx, features``, leaving out the columns that are nearly always 0."""
-    categories = {
-        name: F.coalesce(F.col(name).cast("int"), F.lit(0)) for name in USER_CATEGORIES if name in users.columns
-    }
-    encoder = fit_encoder(users, "user_idx", categories, sparse_share)
+
+def item_encoder(items: DataFrame) -> Encoder:
+    """Fit an item table: standardized numbers, then language flags."""
+    return fit_encoder(items, "item_idx", [_LANGUAGE])
+
+
+def user_encoder(users: DataFrame, sparse_share: float = SPARSE_SHARE) -> Encoder:
+    """Fit a user table, leaving out the columns that are nearly always 0."""
+    encoder = fit_encoder(users, "user_idx", USER_CATEGORIES, sparse_share)
     if not encoder.names and not users.isEmpty():
         raise ValueError("The user table has no usable feature.")
-    return users.select("user_idx", encoder.vector())
+    return encoder
+
+
+def item_vectors(items: DataFrame) -> DataFrame:
+    """Fit and encode an item table as ``item_idx, features``."""
+    return item_encoder(items).encode(items, "item_idx")
+
+
+def user_vectors(users: DataFrame, sparse_share: float = SPARSE_SHARE) -> DataFrame:
+    """Fit and encode a user table as ``user_idx, features``."""
+    return user_encoder(users, sparse_share).encode(users, "user_idx")

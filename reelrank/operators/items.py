@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import evaluated_once, text_list
+from reelrank.functions.arrays import evaluated_once, number_list, text_list
 from reelrank.functions.buckets import click_duration_bucket, decade_bucket
 from reelrank.functions.clock import DAY, whole_periods
 from reelrank.functions.text import normalize_text, parse_genres, quoted, release_year
 from reelrank.operators.catalog import enrich_items
-from reelrank.operators.encoding import distinct_values
 from reelrank.operators.indexing import number_rows
-from reelrank.operators.skew import running_totals
+from reelrank.operators.skew import lookup, running_totals
+from reelrank.operators.title_search import enrich_items_by_search
 from reelrank.runtime import concurrently, materialize
 
 # The genres that always get a column, whether or not a movie has them.
@@ -63,13 +63,13 @@ def with_popularity_ratios(counts: DataFrame) -> DataFrame:
     )
 
 
-def popularity_stats(clicks: DataFrame) -> DataFrame:
-    """Measure each movie's clicks, exact audience and whole days between its first and last click."""
-    counts = clicks.groupBy("item_id").agg(
-        F.count("*").alias("click_count"),
-        F.count_distinct("user_id").alias("n_unique_users"),
-        F.min("datetime").alias("first_seen"),
-        F.max("datetime").alias("last_seen"),
+def popularity_stats(pairs: DataFrame) -> DataFrame:
+    """From ``click_pairs``, measure each movie's clicks, exact audience and whole days from first to last click."""
+    counts = pairs.groupBy("item_id").agg(
+        F.sum("n_clicks").alias("click_count"),
+        F.count("*").alias("n_unique_users"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     age = whole_periods(F.col("first_seen"), F.col("last_seen"), DAY)
     return with_popularity_ratios(counts).withColumn("item_age_days", age)
@@ -94,20 +94,44 @@ def watch_durations(clicks: DataFrame) -> DataFrame:
     return medians.withColumn("click_duration_bucket", click_duration_bucket(F.col("median_click_duration_sec")))
 
 
-def item_features(clicks: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Build the numbered item table, with its genres as one list column."""
-    content, popularity, durations = concurrently(
+def item_content(clicks: DataFrame, catalog: DataFrame | None = None, loose_search: bool = False) -> DataFrame:
+    """Store what each movie is: its logged texts, completed from the catalog if there is one, and their readings."""
+    enrich = enrich_items_by_search if loose_search and catalog is not None else enrich_items
+    return materialize(with_content(enrich(item_metadata(clicks), catalog)))
+
+
+def item_usage(clicks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Number the movies and describe how they are watched, from the clicks and their ``click_pairs``."""
+    popularity, durations = concurrently(
         clicks.sparkSession,
-        lambda: materialize(with_content(enrich_items(item_metadata(clicks), catalog))),
-        lambda: number_rows(popularity_stats(clicks), ["item_id"], "item_idx"),
+        lambda: number_rows(popularity_stats(pairs), ["item_id"], "item_idx"),
         lambda: watch_durations(clicks),
     )
-    return popularity.join(content, "item_id").join(durations, "item_id").select(*ITEM_COLUMNS, "genres")
+    return popularity.join(durations, "item_id")
+
+
+def item_features(content: DataFrame, usage: DataFrame) -> DataFrame:
+    """Build the item table, with its genres as one list column."""
+    return usage.join(content, "item_id").select(*ITEM_COLUMNS, "genres")
+
+
+def genre_vocabulary(items: DataFrame) -> DataFrame:
+    """Give a row ``genre`` for each base genre and every other one that a movie has."""
+    base = items.sparkSession.range(0, 1, numPartitions=1).select(text_list(BASE_GENRES))
+    return items.select("genres").union(base).select(F.explode("genres").alias("genre")).distinct()
+
+
+def with_genre_flags(items: DataFrame) -> DataFrame:
+    """Add to materialized movies the list ``flags``: a 0 or 1 for each name of their sorted vocabulary."""
+    vocabulary = number_rows(genre_vocabulary(items), ["genre"], "place")
+    placed = lookup(items.select("item_id", F.explode("genres").alias("genre")), vocabulary, "genre")
+    places = placed.groupBy("item_id").agg(F.collect_list("place").alias("_places"))
 
+    def flag(place: Column) -> Column:
+        return F.when(F.array_contains("_places", place), 1).otherwise(0)
 
-def genre_vocabulary(items: DataFrame) -> list[str]:
-    """List the base genres and every other one that a movie has, sorted."""
-    return sorted({*BASE_GENRES, *distinct_values(items, F.explode("genres"), "genres")})
+    flags = F.transform(F.sequence(F.lit(0), F.lit(vocabulary.count() - 1)), flag)
+    return items.join(places, "item_id", "left").withColumn("flags", flags).drop("_places")
 
 
 def genre_flags(vocabulary: Sequence[str]) -> Column:
@@ -129,7 +153,7 @@ def flagged_genres(items: DataFrame) -> list[str]:
 def with_genre_list(items: DataFrame) -> DataFrame:
     """Rebuild the list column ``genres`` from the flag columns of a stored item table."""
     vocabulary = flagged_genres(items)
-    flags = F.array(*(quoted(GENRE_PREFIX + name) for name in vocabulary))
+    flags = number_list(quoted(GENRE_PREFIX + name) for name in vocabulary)
     names = F.zip_with(text_list(vocabulary), flags, lambda name, flag: F.when(flag == 1, name))
     return items.withColumn("genres", evaluated_once(F.array_compact(names)))
 

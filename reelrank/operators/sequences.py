@@ -25,20 +25,20 @@ HELD_OUT = {"validation": 2, "test": 1}
 N_HELD_OUT = len(HELD_OUT)
 
 
-def latest_clicks(interactions: DataFrame, count: int) -> DataFrame:
-    """Keep each user's last ``count`` rows and add ``recency``, 1 for the newest.
+def latest_clicks(interactions: DataFrame, count: int, by: Sequence[str] = ("user_idx",)) -> DataFrame:
+    """Keep the last ``count`` rows of each user, or other owner ``by``, and add ``recency``, 1 for the newest.
 
     Spark applies the limit before the shuffle as well, so no input partition sends more than
     ``count`` rows of one user.
     """
-    newest_first = Window.partitionBy("user_idx").orderBy(*map(F.desc, TIME_ORDER))
+    newest_first = Window.partitionBy(*by).orderBy(*map(F.desc, TIME_ORDER))
     return interactions.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
 
 
-def recent_items(interactions: DataFrame, count: int) -> DataFrame:
-    """List each user's last ``count`` movies, oldest first: ``user_idx, items``."""
-    latest = latest_clicks(interactions, count)
-    return latest.groupBy("user_idx").agg(ordered_list(F.col("item_idx"), [-F.col("recency")]).alias("items"))
+def recent_items(interactions: DataFrame, count: int, by: Sequence[str] = ("user_idx",)) -> DataFrame:
+    """List the last ``count`` movies of each user, or other owner ``by``, oldest first, as ``items``."""
+    latest = latest_clicks(interactions, count, by)
+    return latest.groupBy(*by).agg(ordered_list(F.col("item_idx"), [-F.col("recency")]).alias("items"))
 
 
 def history_parts(interactions: DataFrame, value: Column) -> tuple[DataFrame, DataFrame | None]:
@@ -82,12 +82,18 @@ def first_users(users: DataFrame, count: int = QUICK_USERS) -> DataFrame:
     return F.broadcast(users.select("user_idx").orderBy("user_idx").limit(count))
 
 
-def leave_one_out(interactions: DataFrame) -> DataFrame:
-    """Add ``pos`` (from 0 within the user) and ``split`` to the rows of every user with a train row."""
-    numbered = running_totals(interactions, "user_idx", TIME_ORDER, clicks=F.lit(1)).where(F.col("clicks") > N_HELD_OUT)
+def with_splits(interactions: DataFrame) -> DataFrame:
+    """Add ``pos`` (from 0 within the user) and ``split``, which is null for users without a train row."""
+    numbered = running_totals(interactions, "user_idx", TIME_ORDER, clicks=F.lit(1))
     recency = F.col("clicks") - F.col("clicks_so_far") + 1
     split = F.coalesce(*(F.when(recency == place, name) for name, place in HELD_OUT.items()), F.lit("train"))
-    return numbered.withColumns({"pos": F.col("clicks_so_far") - 1, "split": split}).drop("clicks", "clicks_so_far")
+    added = {"pos": F.col("clicks_so_far") - 1, "split": F.when(F.col("clicks") > N_HELD_OUT, split)}
+    return numbered.withColumns(added).drop("clicks", "clicks_so_far")
+
+
+def leave_one_out(interactions: DataFrame) -> DataFrame:
+    """Add ``pos`` and ``split`` to the rows of every user with a train row, and drop the other users."""
+    return with_splits(interactions).where(F.isnotnull("split"))
 
 
 def train_rows(interactions: DataFrame) -> DataFrame:

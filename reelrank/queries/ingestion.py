@@ -20,7 +20,8 @@ def clean_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_click_files(spark: SparkSession, folder: str) -> DataFrame:
     """For each uploaded CSV file, the required columns it lacks and how many records are usable."""
-    return click_files.validate_click_files(read_table(spark, folder, "upload_lines"))
+    lines = read_table(spark, folder, "upload_lines")
+    return click_files.validate_click_files(lines, click_files.file_layouts(lines))
 
 
 def ingest_click_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog, items, summaries, title_search
+from reelrank.operators.clicks import click_pairs
 from reelrank.queries.ingestion import clean_clicks
-from reelrank.runtime import materialize
+from reelrank.runtime import concurrently, materialize, with_figures
 from reelrank.sources.tables import read_table
 
 _TEXTS = ("item_id", "title", "genres_raw", "release_date_raw")
@@ -25,7 +26,7 @@ def item_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_popularity_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's clicks, audience, rewatching and time in the log."""
-    return items.popularity_stats(clean_clicks(spark, folder))
+    return items.popularity_stats(click_pairs(clean_clicks(spark, folder)))
 
 
 def item_watch_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,15 +55,33 @@ def enrich_items(spark: SparkSession, folder: str) -> DataFrame:
     return enriched.select(*_TEXTS, *catalog.CATALOG_NUMBERS, "runtime_bucket", "original_language")
 
 
+def enrich_items_by_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's metadata after taking in its exact catalog match, else its loose one, and where it came from.
+
+    How many movies needed and got details is in the metadata of ``match_kind``.
+    """
+    movie_catalog = read_table(spark, folder, "movie_catalog")
+    enriched = title_search.enrich_items_by_search(_logged(spark, folder), movie_catalog)
+    details = *_TEXTS[1:], *catalog.CATALOG_NUMBERS, "runtime_bucket", "original_language"
+    enriched = materialize(enriched.select("item_id", "match_kind", "catalog_id", *details))
+    return with_figures(enriched, "match_kind", title_search.enrichment_counts(enriched))
+
+
 def genre_multi_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's logged genres, by name and as flags over the base genres and all others seen."""
     genres = materialize(items.with_content(_logged(spark, folder)).select("item_id", "genres"))
-    return genres.withColumn("flags", items.genre_flags(items.genre_vocabulary(genres)))
+    return items.with_genre_flags(genres)
 
 
 def item_features(spark: SparkSession, folder: str) -> DataFrame:
     """The whole item feature table, with the genres as one list."""
-    return items.item_features(clean_clicks(spark, folder), read_table(spark, folder, "movie_catalog"))
+    clicks = clean_clicks(spark, folder)
+    content, usage = concurrently(
+        spark,
+        lambda: items.item_content(clicks, read_table(spark, folder, "movie_catalog")),
+        lambda: items.item_usage(clicks, click_pairs(clicks)),
+    )
+    return items.item_features(content, usage)
 
 
 def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,4 +153,5 @@ def popularity_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def raw_log_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity baseline straight from the watch log. Ids sort like their indices, so none are assigned."""
     names = {"row_no": "ord", "user_id": "user_idx", "item_id": "item_idx"}
-    return metrics.ranking_metrics(metrics.popularity_ranks(clean_clicks(spark, folder).withColumnsRenamed(names)))
+    clicks = materialize(clean_clicks(spark, folder).select(*names, "datetime").withColumnsRenamed(names))
+    return metrics.ranking_metrics(metrics.popularity_ranks(clicks))

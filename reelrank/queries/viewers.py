@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import text_list
-from reelrank.operators import catalog, items, sessions, users
+from reelrank.operators import items, sessions, users
 from reelrank.plans import features
 from reelrank.queries.ingestion import clean_clicks
-from reelrank.runtime import concurrently, materialize, scratch_folder
-from reelrank.sources.tables import read_table, read_tables
+from reelrank.runtime import materialize, scratch_folder
+from reelrank.sources.tables import read_tables
 
 
-def _content(clicks: DataFrame, movie_catalog: DataFrame | None = None) -> DataFrame:
-    movies = items.item_metadata(clicks)
-    if movie_catalog is not None:
-        movies = catalog.enrich_items(movies, movie_catalog)
-    return materialize(items.with_content(movies).select("item_id", "genres", "release_year", "decade_bucket"))
+def _content(clicks: DataFrame) -> DataFrame:
+    movies = items.with_content(items.item_metadata(clicks))
+    return materialize(movies.select("item_id", "genres", "release_year", "decade_bucket"))
+
+
+def feature_job(spark: SparkSession, folder: str) -> features.FeatureJob:
+    return features.FeatureJob(*read_tables(spark, folder, "watch_log", "movie_catalog"))
 
 
 def sessionize(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,16 +67,7 @@ def engagement_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_features(spark: SparkSession, folder: str) -> DataFrame:
     """The whole user feature table over the enriched movies, with the genre preferences as two lists."""
-    clicks = clean_clicks(spark, folder)
-    content, index = concurrently(
-        spark, lambda: _content(clicks, read_table(spark, folder, "movie_catalog")), lambda: users.user_index(clicks)
-    )
-    genres = items.genre_vocabulary(content)
-    return users.user_features(clicks, index, content, genres).select(
-        *users.USER_COLUMNS,
-        F.filter(text_list(genres), lambda _, place: F.col("genre_shares")[place] > 0).alias("pref_genres"),
-        F.filter("genre_shares", lambda share: share > 0).alias("pref_shares"),
-    )
+    return feature_job(spark, folder).users
 
 
 def train_only_user_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +86,4 @@ def train_only_user_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     """A one-row report on the interaction, item and user tables, after building and storing them."""
-    log = read_table(spark, folder, "watch_log")
-    movie_catalog = read_table(spark, folder, "movie_catalog")
-    return features.build_feature_tables(log, movie_catalog, scratch_folder(spark, "feature-tables"))
+    return feature_job(spark, folder).store(scratch_folder(spark, "feature-tables"))

@@ -1,115 +1,98 @@
-"""CSV click files: one log with a single header, or many uploads with a header each."""
+"""CSV files of clicks and of indexed interactions. Each file is read by its own header."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import evaluated_once
-from reelrank.functions.clock import parse_time
+from reelrank.functions.clock import TIME_FORMAT, parse_time
 from reelrank.functions.text import blank_to_null, finite_number
 from reelrank.operators.clicks import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, is_click, optional_defaults
-from reelrank.operators.indexing import number_rows
-from reelrank.operators.skew import lookup, running_totals
+from reelrank.operators.indexing import INTERACTION_COLUMNS, number_rows
 from reelrank.runtime import materialize
+from reelrank.sources.csv_files import Paths, read_fields, read_headers, read_records
 
-# One quoted or bare field and its comma. Possessive loops keep very long fields off the regex stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _FIELDS = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
-_FILE_ORDER = ("_block", "_record")
-
-
-def _in_file_order(records: DataFrame) -> DataFrame:
-    """Pin down the file of each freshly scanned record and its place there."""
-    return materialize(
-        records.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_record"),
-        )
-    )
-
-
-def read_click_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV log whose files share one header, with every field as text, ready for ``clean_clicks``.
-
-    Unless the files have a ``row_no``, it becomes the position in the files, taken in name order.
-    Turn ``multi_line`` off if no field holds a line break: Spark can then split large files.
-    """
-    log = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
-    if "row_no" in log.columns:
-        return log
-    order = ("_file", *_FILE_ORDER)
-    return number_rows(_in_file_order(log).drop("_c0"), order, "row_no").drop(*order)
-
-
-def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploaded text files as ``file_name, line_no, line``, counting lines from 0."""
-    numbered = running_totals(_in_file_order(spark.read.text(path)), "_file", _FILE_ORDER, lines=F.lit(1))
-    return numbered.select(
-        F.col("_file").alias("file_name"), (F.col("lines_so_far") - 1).alias("line_no"), F.col("value").alias("line")
-    )
-
+_PLACE = ("file_name", "line_no")
 
-def _split(line: str) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
+class ClickFiles(NamedTuple):
+    """Typed ``clicks`` with their ``row_no``, and the report of ``validate_click_files`` on the ``files``."""
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    clicks: DataFrame
+    files: DataFrame
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """Read each header: where its columns stand (``at``, 0 if absent) and which required ones are ``missing``."""
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
-    )
-    named = headers.withColumn("names", F.transform(_split("header"), _unquote))
-    places = {name: F.array_position("names", name) for name in _FIELDS}
-    places["item_id"] = F.coalesce(F.nullifzero(places["item_id"]), F.array_position("names", "movie_id"))
-    return materialize(
-        named.select(
-            "file_name",
-            "header_no",
-            F.struct(*(place.cast("int").alias(name) for name, place in places.items())).alias("at"),
-            F.array_compact(F.array(*(F.when(places[name] == 0, name) for name in REQUIRED_COLUMNS))).alias("missing"),
-        )
-    )
+def file_layouts(lines: DataFrame, order_column: str | None = None) -> DataFrame:
+    """Read the headers of click files, in which ``movie_id`` may stand in for ``item_id``."""
+    columns = {name: [name] for name in _FIELDS} | {"item_id": ["item_id", "movie_id"]}
+    order = {"row_no": [order_column]} if order_column else {}
+    return read_headers(lines, columns | order, [*REQUIRED_COLUMNS, *order])
 
 
-def _typed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Read every line by its own file's header. Lines stay where they are, so a huge file is no hot key."""
-    split = lookup(lines, layouts, "file_name").withColumn("fields", evaluated_once(_split("line")))
-    records = split.select(
-        "file_name",
-        "line_no",
-        "at",
-        "missing",
-        ((F.col("line_no") > F.col("header_no")) & (F.col("line") != "")).alias("is_record"),
-        *(blank_to_null(_unquote(F.expr(f"get(fields, at.{name} - 1)"))).alias(name) for name in _FIELDS),
-    )
+def _typed_lines(lines: DataFrame, layouts: DataFrame, time_format: str) -> DataFrame:
+    records = read_fields(lines, layouts).withColumns({name: blank_to_null(name) for name in _FIELDS})
     defaults = optional_defaults(F.col("item_id"))
     completed = records.withColumns(
         {name: F.when(F.col("at")[name] == 0, default).otherwise(F.col(name)) for name, default in defaults.items()}
     )
     return completed.withColumns(
-        {"datetime": parse_time(F.col("datetime")), "duration": finite_number(F.col("duration"))}
+        {"datetime": parse_time(F.col("datetime"), time_format), "duration": finite_number(F.col("duration"))}
     )
 
 
-def parse_click_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def parse_click_files(lines: DataFrame, layouts: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     """Turn the lines of the files in ``layouts`` into clicks, skipping files that lack a required column."""
-    typed = _typed_lines(lines, layouts.where(F.size("missing") == 0))
-    return typed.where(F.col("is_record") & is_click()).select("file_name", "line_no", *_FIELDS)
+    typed = _typed_lines(lines, layouts.where(F.size("missing") == 0), time_format)
+    return typed.where(F.col("is_record") & is_click()).drop("at", "missing", "is_record")
 
 
-def validate_click_files(lines: DataFrame) -> DataFrame:
+def validate_click_files(lines: DataFrame, layouts: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     """Report per file the required columns it lacks and how many of its records are usable clicks."""
     counts = (
-        _typed_lines(lines, file_layouts(lines))
+        _typed_lines(lines, layouts, time_format)
         .groupBy("file_name", "missing")
         .agg(F.count_if("is_record").alias("n_records"), F.count_if(F.col("is_record") & is_click()).alias("n_clicks"))
     )
     return counts.withColumn("n_dropped", F.col("n_records") - F.col("n_clicks"))
+
+
+def read_click_csv(
+    spark: SparkSession, paths: Paths, time_format: str = TIME_FORMAT, order_column: str | None = None
+) -> ClickFiles:
+    """Read a log from CSV files. A file that lacks a required column gives no clicks and is named in the report.
+
+    ``row_no`` numbers the clicks from 0 by file name and position, unless ``order_column`` names a
+    column of the files that holds the log's order.
+    """
+    lines = read_records(spark, paths)
+    layouts = file_layouts(lines, order_column)
+    clicks = materialize(parse_click_files(lines, layouts, time_format))
+    if not order_column:
+        clicks = number_rows(clicks, _PLACE, "row_no")
+    return ClickFiles(clicks.drop(*_PLACE), validate_click_files(lines, layouts, time_format))
+
+
+def read_interaction_csv(spark: SparkSession, paths: Paths, time_format: str = TIME_FORMAT) -> DataFrame:
+    """Read indexed interactions that another tool wrote; ``ord`` becomes the position by file name and line.
+
+    A missing column or an unreadable value stops the job and is named, because the models can use
+    neither.
+    """
+    columns = [name for name in INTERACTION_COLUMNS if name != "ord"]
+    lines = read_records(spark, paths)
+    headers = read_headers(lines, {name: [name] for name in columns}, columns)
+    if lacking := headers.where(F.size("missing") > 0).first():
+        raise ValueError(f"{lacking.file_name} lacks required columns: {', '.join(lacking.missing)}")
+
+    values = {name: F.col(name).try_cast("long") if name.endswith("_idx") else F.col(name) for name in columns}
+    values["datetime"] = parse_time(F.col("datetime"), time_format)
+    place = "file_name", F.col("line_no") + 1
+    typed = (
+        F.coalesce(value, F.raise_error(F.format_string(f"%s has no valid {name} on line %d.", *place))).alias(name)
+        for name, value in values.items()
+    )
+    records = materialize(read_fields(lines, headers).where("is_record").select(*_PLACE, *typed))
+    return number_rows(records, _PLACE, "ord").select(*INTERACTION_COLUMNS)

@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelrank.operators.title_search import search_catalog
+from reelrank.operators.title_search import pairs_by_word, search_catalog
 from reelrank.queries import ingestion, movies, ranking
 from reelrank.queries.ranking_sql import SUPPLIED_SCORES
 from reelrank.queries.shared_sql import CLICKS
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import assert_rows, frame, limits, rows_of, run_sql
 
 UNSEEN_SCORES = f"""
 WITH {SUPPLIED_SCORES}
@@ -135,3 +136,34 @@ def test_search_finds_more_than_exact_matching(spark, data_dir):
         for query in (movies.match_catalog, movies.search_catalog)
     )
     assert exact < loose
+
+
+def test_a_word_that_all_titles_share_is_spread_over_the_tasks(spark):
+    titles = frame(spark, "word string, title struct<spelling string>", [("saga", (str(n),)) for n in range(300)])
+    with limits(spark, heavy_key_rows=900):
+        pairs = pairs_by_word(titles, titles).select("left.spelling", F.col("right.spelling").alias("other"))
+        sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == pairs.distinct().count() == 300 * 300 and max(sizes) < sum(sizes) / 4
+
+
+def test_enrichment_takes_the_exact_match_else_the_loose_one(spark, data_dir):
+    folder = data_dir / "sf0.01"
+    exact, loose = (dict(rows_of(query(spark, folder), "item_id", "catalog_id")) for query in (movies.match_catalog, movies.search_catalog))
+    plain = {row[0]: row[1:] for row in rows_of(movies.enrich_items(spark, folder))}
+    entries = {entry["id"]: entry for entry in run_sql("FROM movie_catalog", folder).to_pylist()}
+    result = movies.enrich_items_by_search(spark, folder)
+
+    kinds = Counter()
+    for item, kind, entry, *details in rows_of(result):
+        kinds[kind] += 1
+        if exact.get(item) is None and loose.get(item) is not None:
+            source = entries[loose[item]]
+            genres = ", ".join(genre["name"] for genre in source["genres"] or [] if genre and genre["name"])
+            texts = [plain[item][0], genres or plain[item][1], source["release_date"] or plain[item][2]]
+            assert (kind, entry, details[:4]) == ("loose", loose[item], [*texts, source["popularity"]])
+        else:
+            expected = "not_needed" if item not in exact else "unmatched" if exact[item] is None else "exact"
+            assert (kind, entry, tuple(details)) == (expected, exact.get(item), plain[item])
+    assert len(kinds) == 4 and kinds.total() == len(plain)
+    figures = {"n_needed": len(exact), "n_enriched": kinds["exact"] + kinds["loose"], "n_loose": kinds["loose"]}
+    assert result.schema["match_kind"].metadata == figures

@@ -11,11 +11,12 @@ from reelrank.operators import encoding, graph, items, metrics, sessions
 from reelrank.operators.clicks import clean_clicks
 from reelrank.operators.vectors import ItemVectors
 from reelrank.operators.vocabulary import CAUSAL, MASKED, PLAIN, decode_tokens
-from reelrank.plans.features import build_feature_tables
-from reelrank.queries import viewers, viewers_sql
+from reelrank.plans.features import FeatureJob, build_from_csv
+from reelrank.queries import movies, viewers, viewers_sql
 from reelrank.sources.click_files import read_click_csv
 from reelrank.sources.feature_tables import FORMATS, read_feature_tables, write_feature_tables
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
+from reelrank.sources.tables import WATCH_LOG_SCHEMA, read_tables
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 # A made-up log. 2024-01-05 is a Friday, and the last row's time is unreadable on purpose.
 LOG = """\
@@ -34,16 +35,21 @@ LOG = """\
 
 
 @pytest.fixture(scope="module")
-def log(spark, tmp_path_factory):
+def log_file(tmp_path_factory):
     path = tmp_path_factory.mktemp("log") / "clicks.csv"
     path.write_text(LOG)
-    return read_click_csv(spark, str(path))
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def log(spark, log_file):
+    return read_click_csv(spark, log_file).clicks
 
 
 @pytest.fixture(scope="module", params=FORMATS)
-def tables(request, spark, log, tmp_path_factory):
+def tables(request, spark, log_file, tmp_path_factory):
     folder = tmp_path_factory.mktemp("features")
-    assert rows_of(build_feature_tables(log, None, folder, request.param)) == [(9, 1, 5, 3, 27, 0.8, 0.8)]
+    assert rows_of(build_from_csv(spark, log_file, None, folder, request.param).report) == [(9, 1, 5, 3, 27, 0.8, 0.8)]
     return read_feature_tables(spark, folder, request.param)
 
 
@@ -84,9 +90,9 @@ def test_a_repeated_target_ranks_behind_all_unseen_movies(tables):
 
 def test_smoothing_ones_over_one_hop(tables):
     ones = F.array(F.lit(1.0)).alias("vec")
-    movies = ItemVectors.measure(tables.items.select("item_idx", ones))
+    vectors = ItemVectors.measure(tables.items.select("item_idx", ones))
     network = graph.vector_graph(
-        graph.interaction_edges(tables.interactions), tables.users.select("user_idx", ones), movies
+        graph.interaction_edges(tables.interactions), tables.users.select("user_idx", ones), vectors
     )
     nodes = rows_of(graph.node_table(network.smoothed_users(1), network.smoothed_items(1)))
     expected = [0.908248, 1.057678, 0.5, 0.5, 0.5, 1.112372, 0.853553, 0.5]
@@ -101,7 +107,7 @@ def test_exactly_the_gap_continues_a_session(log):
 
 def test_missing_required_columns_are_named(log):
     with pytest.raises(ValueError, match="item_id, datetime"):
-        clean_clicks(log.drop("movie_id", "datetime"))
+        clean_clicks(log.drop("item_id", "datetime"))
 
 
 def test_absent_optional_columns_get_defaults(spark):
@@ -131,6 +137,40 @@ def test_hundreds_of_genres(spark, awkward_dir, tmp_path):
     assert_matches_sql(viewers.user_features(spark, tmp_path), viewers_sql.USER_FEATURES, tmp_path)
 
 
+def test_more_than_ten_thousand_genres(spark, awkward_dir, tmp_path):
+    names = [f"g{number:05d}" for number in range(10_010)]
+    clicks = [(n, "2024-01-05 09:00:00", 1.0, "T", ",".join(names[n::10]), "1999", f"m{n}", f"u{n % 2}") for n in range(10)]
+    pq.write_table(arrow_table(WATCH_LOG_SCHEMA, clicks), tmp_path / "watch_log.parquet")
+    shutil.copy(awkward_dir / "movie_catalog.parquet", tmp_path)
+    tastes = rows_of(viewers.user_features(spark, tmp_path), "pref_genres", "pref_shares")
+    assert tastes == [(names[user::2], [0.2] * 5005) for user in (0, 1)]
+    assert [(len(flags), sum(flags)) for *_, flags in rows_of(movies.genre_multi_hot(spark, tmp_path))] == [(10_036, 1001)] * 10
+    assert rows_of(viewers.build_feature_tables(spark, tmp_path)) == [(10, 0, 10, 2, 10_036, 1, 1)]
+
+
+@pytest.mark.parametrize("whole", [False, True], ids=["user table", "all tables"])
+def test_the_log_is_read_twice_at_most(spark, awkward_dir, tmp_path, whole):
+    log, catalog = read_tables(spark, awkward_dir, "watch_log", "movie_catalog")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job = FeatureJob(log.mapInArrow(counting, log.schema), catalog)
+    assert rows_of(job.store(tmp_path) if whole else job.users)
+    assert rows_read.value == 2 * log.count()
+
+
+def test_an_encoder_reads_later_tables_as_it_was_fitted(spark):
+    fitted = [(0, 1.0, 0, "en"), (1, 2.0, 1, None), (2, 3.0, 0, "fr")]
+    encoder = encoding.item_encoder(frame(spark, "item_idx long, age double, flag int, original_language string", fitted))
+    later = frame(spark, "item_idx long, new double, original_language string, age double", [(0, 9.0, "de", 4.0)])
+    assert encoder.names == ["age", "flag", "lang_en", "lang_fr", "lang_unknown"]
+    assert_rows(encoder.encode(later, "item_idx"), [(0, [6**0.5, 0, 0, 0, 0])])
+
+
 def test_encoding_drops_scales_keeps_and_names(spark):
     rows = [
         (n, float(n == 0), None if n == 1 else float(n == 0), [0, 500][n % 2], n % 4, n // 10 - 1) for n in range(20)
@@ -160,6 +200,6 @@ def test_encoding_drops_scales_keeps_and_names(spark):
     ],
 )
 def test_tokens_are_decoded(spark, vocabulary, expected):
-    movies = frame(spark, "item_idx long, item_id string", [(0, "m")])
-    decoded = decode_tokens(spark.range(-1, 3), movies, "id", vocabulary=vocabulary)
+    known = frame(spark, "item_idx long, item_id string", [(0, "m")])
+    decoded = decode_tokens(spark.range(-1, 3), known, "id", vocabulary=vocabulary)
     assert rows_of(decoded) == list(enumerate(expected, -1))
