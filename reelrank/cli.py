@@ -11,24 +11,25 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.clock import TIME_FORMAT
+from reelrank.models import losses
 from reelrank.models.checkpoints import load_model
 from reelrank.models.dataset import Dataset
 from reelrank.models.networks import ARCHITECTURES
 from reelrank.models.recommender import Recommender, recommender
 from reelrank.operators import metrics
 from reelrank.operators.clicks import clean_clicks
-from reelrank.plans import evaluation, features, incremental, training, training_data
+from reelrank.plans import evaluation, features, incremental, serving, training, training_data, workflow
 from reelrank.runtime import build_session
-from reelrank.sources.click_files import read_click_csv, read_upload_lines
+from reelrank.sources.csv_files import read_records
 from reelrank.sources.feature_tables import FORMATS, read_feature_tables
 from reelrank.sources.tables import WATCH_LOG_SCHEMA, read_stream
 from reelrank.streaming import sinks
-from reelrank.training.settings import DEFAULTS
+from reelrank.training.settings import DEFAULTS, Settings
 
 Options = argparse.Namespace
 
 # The training settings that have a flag of the same name.
-_TRAINING_FLAGS = ("epochs", "resumed_epochs", "batch_size", "max_batches", "width", "seed")
+_TRAINING_FLAGS = ("epochs", "resumed_epochs", "batches", "width", "seed")
 _CLICK_TABLES = {
     "sessions": incremental.Sessions,
     "popularity": incremental.ItemPopularity,
@@ -38,6 +39,8 @@ _CLICK_TABLES = {
 
 def _dataset(spark: SparkSession, options: Options) -> Dataset:
     tables = read_feature_tables(spark, options.features, options.format)
+    if options.interactions:
+        tables = tables._replace(interactions=features.read_imported_interactions(spark, options.interactions))
     return Dataset(*(features.with_train_only_users(tables) if options.train_only_users else tables))
 
 
@@ -45,17 +48,33 @@ def _trained(spark: SparkSession, folder: str, data: Dataset) -> Recommender:
     return recommender(load_model(spark, f"{folder}/model"), data)
 
 
+def _catalog(spark: SparkSession, options: Options) -> DataFrame | None:
+    return spark.read.parquet(options.catalog) if options.catalog else None
+
+
+def _settings(options: Options) -> Settings:
+    chosen = {name: getattr(options, name) for name in _TRAINING_FLAGS if getattr(options, name) is not None}
+    return replace(DEFAULTS[options.model], **chosen)
+
+
 def _features(spark: SparkSession, options: Options) -> DataFrame:
     """Build the interaction, item and user tables from a click log."""
-    log = read_click_csv(spark, options.log) if options.log_format == "csv" else spark.read.parquet(options.log)
-    catalog = spark.read.parquet(options.catalog) if options.catalog else None
-    return features.build_feature_tables(log, catalog, options.output, options.format, options.time_format)
+    catalog, reading = _catalog(spark, options), {"time_format": options.time_format, "loose_search": options.loose_search}
+    if options.log_format == "csv":
+        reading["order_column"] = options.order_column
+        return features.build_from_csv(spark, options.log, catalog, options.output, options.format, **reading).report
+    return features.FeatureJob(spark.read.parquet(options.log), catalog, **reading).store(options.output, options.format)
+
+
+def _import(spark: SparkSession, options: Options) -> None:
+    """Store indexed interactions from another tool's CSV files, numbered in file order."""
+    features.import_interactions(spark, options.files, options.output)
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Add the CSV files not yet seen to a click table and list the rejected ones."""
     table = incremental.UploadedClicks(spark, options.output)
-    table.merge(read_upload_lines(spark, options.uploads), uuid.uuid4().hex)
+    table.merge(read_records(spark, options.uploads), uuid.uuid4().hex)
     return table.rejected_files()
 
 
@@ -66,12 +85,26 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Train, resume or load a model and show its validation and test metrics."""
-    chosen = {name: getattr(options, name) for name in _TRAINING_FLAGS if getattr(options, name) is not None}
-    settings = replace(DEFAULTS[options.model], **chosen)
-    training.train_model(options.model, _dataset(spark, options), options.output, options.mode, settings)
+    training.train_model(options.model, _dataset(spark, options), options.output, options.mode, _settings(options))
     return training.read_metrics(spark, options.output).orderBy("split", "k")
 
 
+def _workflow(spark: SparkSession, options: Options) -> DataFrame:
+    """Go from a Parquet log to feature tables, a trained model and its lists by id, and show the metrics."""
+    inputs = spark.read.parquet(options.log), _catalog(spark, options)
+    lists = workflow.log_to_recommendations(*inputs, options.model, options.output, _settings(options))
+    lists.write.parquet(options.lists)
+    return training.read_metrics(spark, f"{options.output}/{options.model}").orderBy("split", "k")
+
+
+def _loss(spark: SparkSession, options: Options) -> DataFrame:
+    """Show a trained model's mean training loss over one epoch of examples."""
+    model = _trained(spark, options.trained, _dataset(spark, options))
+    if model.model.architecture.network:
+        return losses.sequence_loss(model)
+    return losses.mean_bpr_loss(losses.epoch_bpr_losses(model))
+
+
 def _compare(spark: SparkSession, options: Options) -> DataFrame:
     """Show the test metrics of trained models side by side."""
     data = _dataset(spark, options)
@@ -87,12 +120,23 @@ def _baseline(spark: SparkSession, options: Options) -> DataFrame:
 def _recommend(spark: SparkSession, options: Options) -> None:
     """Write every user's best unseen movies to a new Parquet folder."""
     model = _trained(spark, options.trained, _dataset(spark, options))
-    model.recommend(options.k, options.sample).write.parquet(options.output)
+    model.recommend(options.k, options.sample, not options.keep_seen).write.parquet(options.output)
+
+
+def _answer(spark: SparkSession, options: Options) -> None:
+    """Write best and sampled movies for a Parquet table of requests, each with a user_id and a list item_ids."""
+    model = _trained(spark, options.trained, _dataset(spark, options))
+    requests = serving.Requests(model, serving.histories_from_lists(spark.read.parquet(options.requests), model.data))
+    requests.answer(options.k, not options.keep_seen).write.parquet(options.output)
 
 
 def _similar(spark: SparkSession, options: Options) -> None:
-    """Write every movie's nearest movies to a new Parquet folder."""
-    _trained(spark, options.trained, _dataset(spark, options)).similar_items(options.k).write.parquet(options.output)
+    """Write the nearest movies of every movie, or of chosen ones, to a new Parquet folder."""
+    model = _trained(spark, options.trained, _dataset(spark, options))
+    if options.movies:
+        serving.similar_to(model, spark.read.parquet(options.movies), options.k).write.parquet(options.output)
+    else:
+        model.similar_items(options.k).write.parquet(options.output)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -117,29 +161,42 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(folder)
         if "features" in folders:
             own.add_argument("--format", choices=FORMATS, default="parquet", help="format of the feature tables")
+            own.add_argument("--interactions", help="output of the import job, to use instead of the stored ones")
             own.add_argument("--train-only-users", action="store_true", help="describe users by their train rows only")
         return own
 
     build = command(_features, "log", "output")
-    build.add_argument("--catalog", help="Parquet movie catalog; without one nothing is enriched")
     build.add_argument("--time-format", default=TIME_FORMAT, help="Spark pattern of the log's times")
     build.add_argument("--log-format", choices=FORMATS, default="parquet")
     build.add_argument("--format", choices=FORMATS, default="parquet", help="format of the feature tables")
+    build.add_argument("--order-column", help="column of a CSV log that holds its order; else files are taken as written")
+    build.add_argument("--loose-search", action="store_true", help="also enrich from titles that match only loosely")
     command(_ingest, "uploads", "output")
+    command(_import, "files", "output")
     command(_export, "features", "output")
 
     train = command(_train, "features", "output")
-    train.add_argument("--model", choices=list(ARCHITECTURES), required=True)
     train.add_argument("--mode", choices=training.MODES, default="train")
-    for name in _TRAINING_FLAGS:
-        train.add_argument("--" + name.replace("_", "-"), type=int)
+    whole = command(_workflow, "log", "output", "lists")
+    for job in (build, whole):
+        job.add_argument("--catalog", help="Parquet movie catalog; without one nothing is enriched")
+    for job in (train, whole):
+        job.add_argument("--model", choices=list(ARCHITECTURES), required=True)
+        for name in _TRAINING_FLAGS:
+            job.add_argument("--" + name.replace("_", "-"), type=int)
 
     command(_baseline, "features")
+    command(_loss, "features", "trained")
     command(_compare, "features").add_argument("trained", nargs="+", help="output folders of training jobs")
     recommend = command(_recommend, "features", "trained", "output")
-    recommend.add_argument("-k", type=int, default=10)
     recommend.add_argument("--sample", action="store_true", help="draw by probability instead of taking the best")
-    command(_similar, "features", "trained", "output").add_argument("-k", type=int, default=10)
+    answer = command(_answer, "features", "trained", "requests", "output")
+    similar = command(_similar, "features", "trained", "output")
+    similar.add_argument("--movies", help="Parquet table with the item_id of each movie to ask about")
+    for job in (recommend, answer):
+        job.add_argument("--keep-seen", action="store_true", help="also offer movies from the history")
+    for job in (recommend, answer, similar):
+        job.add_argument("-k", type=int, default=10)
 
     stream = command(_stream, "log", "output")
     stream.add_argument("--table", choices=["clicks", *_CLICK_TABLES], required=True)

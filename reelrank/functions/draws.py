@@ -6,6 +6,7 @@ the keys instead gives every row the same draw on any cluster.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +26,13 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
 def random_below(count: Column | int, seed: int, purpose: str, *keys: Column | str) -> Column:
     """A uniform whole number from 0 to ``count - 1``."""
     return F.pmod(random_bits(seed, purpose, *keys), F.lit(count))
+
+
+def stream_bits(lots: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Inside a task, give 64 random bits for each lot and each place in its stream, by the SplitMix64 generator."""
+    bits = lots.view(np.uint64)[:, None] + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
+    bits ^= bits >> np.uint64(31)
+    return bits

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import encoding
 from reelrank.operators.graph import interaction_edges
-from reelrank.operators.sequences import MAX_LENGTH, N_HELD_OUT, evaluated_users, recent_items
+from reelrank.operators.sequences import MAX_LENGTH, N_HELD_OUT, recent_items
 from reelrank.operators.vocabulary import require_known_items
 from reelrank.runtime import computed_once, materialize, prepare
 
@@ -23,36 +26,70 @@ class Dataset:
         self.items = items
         self.users = users
 
+    def encoded_by(self, encoders: Mapping[str, encoding.Encoder]) -> Dataset:
+        """Give the same tables read through stored ``encoders``, so that nothing is fitted on them."""
+        other = copy(self)
+        for kind, encoder in encoders.items():
+            setattr(other, f"{kind}_encoder", encoder)
+            vars(other).pop(f"{kind}_vectors", None)
+        return other
+
     def prepare_for_training(self, with_histories: bool) -> None:
         """Check the vocabulary and compute everything that a trainer will ask for, all side by side."""
-        sizes = ("n_items", "n_users", "n_evaluated_users")
         tables = ("item_vectors", "user_vectors", "edges", *(["histories"] if with_histories else []))
-        prepare(self.interactions.sparkSession, self, *tables, *sizes, "vocabulary_checked")
+        prepare(self.interactions.sparkSession, self, *tables, "census")
+        if self.census["unknown_items"]:
+            require_known_items(self.interactions, self.items)
 
     @computed_once
+    def census(self) -> dict[str, int]:
+        """Count users and movies in one aggregate. ``numbering`` is a checksum of which id has which index."""
+        kinds = {"item": self.items, "user": self.users}
+        ends = (f"struct('{kind}' AS kind, {kind}_idx AS idx, 1 AS clicks, bigint(NULL) AS code)" for kind in kinds)
+        rows = self.interactions.selectExpr(f"inline(array({', '.join(ends)}))")
+        for kind, table in kinds.items():
+            rows = rows.union(table.selectExpr(f"'{kind}'", f"{kind}_idx", "0", f"xxhash64('{kind}', {kind}_idx, {kind}_id)"))
+        nodes = rows.groupBy("kind", "idx").agg(F.sum("clicks").alias("clicks"), F.max("code").alias("code"))
+        counted = nodes.selectExpr(
+            *(f"count_if(kind = '{kind}' AND code IS NOT NULL) AS {kind}s" for kind in kinds),
+            f"count_if(kind = 'user' AND clicks > {N_HELD_OUT}) AS evaluated_users",
+            "count_if(kind = 'item' AND code IS NULL) AS unknown_items",
+            "bit_xor(code) AS numbering",
+        )
+        return counted.first().asDict()
+
+    @property
     def n_items(self) -> int:
-        return self.items.count()
+        return self.census["items"]
 
-    @computed_once
+    @property
     def n_users(self) -> int:
-        return self.users.count()
+        return self.census["users"]
 
-    @computed_once
+    @property
     def n_evaluated_users(self) -> int:
-        return evaluated_users(self.interactions).count()
+        return self.census["evaluated_users"]
+
+    @computed_once
+    def item_encoder(self) -> encoding.Encoder:
+        return encoding.item_encoder(self.items)
 
     @computed_once
-    def vocabulary_checked(self) -> bool:
-        require_known_items(self.interactions, self.items)
-        return True
+    def user_encoder(self) -> encoding.Encoder:
+        return encoding.user_encoder(self.users)
+
+    @property
+    def encoders(self) -> dict[str, encoding.Encoder]:
+        prepare(self.items.sparkSession, self, "item_encoder", "user_encoder")
+        return {"item": self.item_encoder, "user": self.user_encoder}
 
     @computed_once
     def item_vectors(self) -> DataFrame:
-        return encoding.item_vectors(self.items)
+        return self.item_encoder.encode(self.items, "item_idx")
 
     @computed_once
     def user_vectors(self) -> DataFrame:
-        return encoding.user_vectors(self.users)
+        return self.user_encoder.encode(self.users, "user_idx")
 
     @property
     def training_features(self) -> DataFrame:

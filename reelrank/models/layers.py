@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
 from reelrank.functions.batches import scatter_sum
+from reelrank.functions.draws import stream_bits
 
 Array = np.ndarray
 # Turns the loss's gradient at a step's result into its gradients at the step's inputs.
@@ -40,13 +42,25 @@ def _row_means(a: Array, b: Array) -> Array:
 
 
 class Pass:
-    """One pass through named weights. If it is to ``learn``, it notes each step so as to run it backwards."""
-
-    def __init__(self, weights: dict[str, Array], learn: bool = False, dropout: float = 0.0, seed: Sequence[int] = ()):
+    """One pass through named weights. If it is to ``learn``, it notes each step so as to run it backwards.
+
+    Dropout follows from the ``seed``, the place in the network and the row's user, so a user draws
+    the same in any chunk. ``users`` names the owners of the pass's profiles and sequences.
+    """
+
+    def __init__(
+        self,
+        weights: dict[str, Array],
+        learn: bool = False,
+        dropout: float = 0.0,
+        seed: Sequence[int] = (),
+        users: Array | None = None,
+    ):
         self.weights = weights
         self.learn = learn
         self._dropout = dropout
-        self._random = np.random.default_rng(list(seed))
+        self._seed = seed
+        self._users = users
         self._steps: list[tuple[Array, Sequence[Array | None], Backward]] = []
 
     def layer(self, name: str) -> tuple[Array, Array | None]:
@@ -87,17 +101,22 @@ class Pass:
 
         return self.note(x * share, (x, logits), backward)
 
-    def dropout_factors(self, like: Array) -> Array | float:
-        """Draw 0 for every value to drop, and for the others the factor that keeps the mean."""
+    def users(self, count: int) -> Array:
+        return np.arange(count) if self._users is None else self._users
+
+    def dropout_factors(self, place: str, like: Array, rows: Array) -> Array | float:
+        """Draw 0 for every value to drop, and for the others the factor that keeps the mean. ``rows`` are their keys."""
         if not self._dropout:
             return 1.0
-        kept = self._random.random(like.shape, np.float32) >= self._dropout
-        return kept * like.dtype.type(1 / (1 - self._dropout))
+        size = math.prod(like.shape[1:])
+        lot = np.random.SeedSequence([*self._seed, zlib.crc32(place.encode())]).generate_state(1, np.uint64)
+        draws = stream_bits(stream_bits(lot, rows)[0], np.arange(-(-size // 4))).view(np.uint16)[:, :size]
+        return (draws >= round(self._dropout * 2**16)).reshape(like.shape) * like.dtype.type(1 / (1 - self._dropout))
 
-    def dropout(self, x: Array) -> Array:
+    def dropout(self, place: str, x: Array, rows: Array) -> Array:
         if not self._dropout:
             return x
-        factors = self.dropout_factors(x)
+        factors = self.dropout_factors(place, x, rows)
         return self.note(x * factors, (x,), lambda g: (g * factors,))
 
     def linear(self, name: str, x: Array, skip: int = 0) -> Array:

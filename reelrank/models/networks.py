@@ -24,10 +24,15 @@ _SEQUENCE_EPSILON = 1e-12
 _FEATURE_EPSILON = 1e-5
 
 
+def _dropped_linear(net: Pass, layer: str, x: Array, rows: Array) -> Array:
+    return net.dropout(layer, net.linear(layer, x), rows)
+
+
 def encode_profiles(net: Pass, features: Array) -> Array:
     """Project user features into the model's space; the gate keeps their many zeros from dominating."""
-    hidden = net.dropout(net.gelu(net.linear("user_fc1", features)))
-    gated = net.gate(net.dropout(net.linear("user_fc2", hidden)), net.linear("user_gate", features))
+    users = net.users(len(features))
+    hidden = net.dropout("user_fc1", net.gelu(net.linear("user_fc1", features)), users)
+    gated = net.gate(_dropped_linear(net, "user_fc2", hidden, users), net.linear("user_gate", features))
     return net.norm("user_norm", gated, _FEATURE_EPSILON)
 
 
@@ -56,14 +61,20 @@ def _places_from_end(lengths: Array) -> Array:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths), lengths)
 
 
+def _slot_keys(net: Pass, lengths: Array) -> Array:
+    """Name every slot by its user and its place, with a number that is never negative."""
+    return (np.repeat(net.users(len(lengths)), lengths) + 1) * MAX_LENGTH + _places_from_end(lengths)
+
+
 def _enter(net: Pass, movies: Array, users: Array, lengths: Array) -> Array:
     """Give every slot its position, counted as in a sequence padded from the left, and its user."""
     placed = net.add(movies, net.take(net.weights["position.weight"], _places_from_end(lengths) + MAX_LENGTH))
-    return net.add(net.dropout(_norm(net, "in_norm", placed)), net.take(users, owners(lengths)))
+    entered = net.dropout("in_norm", _norm(net, "in_norm", placed), _slot_keys(net, lengths))
+    return net.add(entered, net.take(users, owners(lengths)))
 
 
-def _feed_forward(net: Pass, block: int, x: Array) -> Array:
-    return net.dropout(net.linear(f"fc2_{block}", net.gelu(net.linear(f"fc1_{block}", x))))
+def _feed_forward(net: Pass, block: int, x: Array, slots: Array) -> Array:
+    return _dropped_linear(net, f"fc2_{block}", net.gelu(net.linear(f"fc1_{block}", x)), slots)
 
 
 def bidirectional(net: Pass, movies: Array, users: Array, lengths: Array, scored: Array) -> Array:
@@ -71,14 +82,14 @@ def bidirectional(net: Pass, movies: Array, users: Array, lengths: Array, scored
     special = net.weights["special.weight"]
     shown = np.arange(len(movies)) + len(special)
     shown[scored] = MASK
-    x = _enter(net, net.take(net.stack(special, movies), shown), users, lengths)
+    x, slots = _enter(net, net.take(net.stack(special, movies), shown), users, lengths), _slot_keys(net, lengths)
     for block in range(DEPTH):
-        read = attend(net, net.linear(f"qkv_{block}", x), lengths)
+        read = attend(net, block, net.linear(f"qkv_{block}", x), lengths)
         if block == DEPTH - 1:
-            x, read = net.take(x, scored), net.take(read, scored)
-        x = _norm(net, f"attn_norm_{block}", net.add(x, net.dropout(net.linear(f"attn_out_{block}", read))))
-        x = _norm(net, f"ffn_norm_{block}", net.add(x, _feed_forward(net, block, x)))
-    return net.dropout(_norm(net, "out_norm", net.gelu(net.linear("head", x))))
+            x, read, slots = net.take(x, scored), net.take(read, scored), slots[scored]
+        x = _norm(net, f"attn_norm_{block}", net.add(x, _dropped_linear(net, f"attn_out_{block}", read, slots)))
+        x = _norm(net, f"ffn_norm_{block}", net.add(x, _feed_forward(net, block, x, slots)))
+    return net.dropout("out_norm", _norm(net, "out_norm", net.gelu(net.linear("head", x))), slots)
 
 
 def _keys_and_values(net: Pass, block: int, x: Array) -> Array:
@@ -90,7 +101,8 @@ def _first_padding(net: Pass, users: Array, gaps: Array) -> Array:
     blanks = _norm(net, "in_norm", net.add(net.weights["position.weight"], net.weights["special.weight"]))
     slot, owner = _places_from_end(gaps) + np.repeat(gaps, gaps), owners(gaps)
     if net.learn:
-        return _keys_and_values(net, 0, net.add(net.dropout(net.take(blanks, slot)), net.take(users, owner)))
+        entered = net.dropout("padding", net.take(blanks, slot), _slot_keys(net, gaps))
+        return _keys_and_values(net, 0, net.add(entered, net.take(users, owner)))
 
     # Without dropout a PAD slot is a position plus a user. Apart from the norm's divisor the two can be
     # projected separately, which saves a matrix product for five slots in six.
@@ -109,17 +121,17 @@ def causal(net: Pass, movies: Array, users: Array, lengths: Array, scored: Array
 
     Those include the padding, which carries position and user into the first block and is zero after it.
     """
-    x = _enter(net, movies, users, lengths)
+    x, slots = _enter(net, movies, users, lengths), _slot_keys(net, lengths)
     for block in range(DEPTH):
         if block == 0:
             padding = _first_padding(net, users, MAX_LENGTH - lengths)
         else:
             padding = _keys_and_values(net, block, np.zeros_like(x[:1]))
-        read = attend(net, net.linear(f"qkv_{block}", _norm(net, f"attn_norm_{block}", x)), lengths, padding)
+        read = attend(net, block, net.linear(f"qkv_{block}", _norm(net, f"attn_norm_{block}", x)), lengths, padding)
         if block == DEPTH - 1:
-            x, read = net.take(x, scored), net.take(read, scored)
-        x = net.add(x, net.dropout(net.linear(f"attn_out_{block}", read)))
-        x = net.add(x, _feed_forward(net, block, _norm(net, f"ffn_norm_{block}", x)))
+            x, read, slots = net.take(x, scored), net.take(read, scored), slots[scored]
+        x = net.add(x, _dropped_linear(net, f"attn_out_{block}", read, slots))
+        x = net.add(x, _feed_forward(net, block, _norm(net, f"ffn_norm_{block}", x), slots))
     return _norm(net, "out_norm", x)
 
 
@@ -127,8 +139,10 @@ def recurrent(net: Pass, movies: Array, users: Array, lengths: Array, scored: Ar
     """Gated recurrent units (Cho et al., 2014). Padding is all zeros, so one run through it serves every user."""
     padding = np.zeros((MAX_LENGTH, movies.shape[1]), movies.dtype)
     x = net.stack(padding, net.add(movies, net.take(users, owners(lengths))))
+    slots = np.r_[-MAX_LENGTH:0, _slot_keys(net, lengths)]
     for block in range(DEPTH):
-        x = recur(net, f"hh_{block}", net.linear(f"ih_{block}", net.dropout(x)), np.r_[MAX_LENGTH, lengths])
+        gates = net.linear(f"ih_{block}", net.dropout(f"ih_{block}", x, slots))
+        x = recur(net, f"hh_{block}", gates, np.r_[MAX_LENGTH, lengths])
     return _norm(net, "out_norm", net.take(x, scored + MAX_LENGTH))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import last
 from reelrank.functions.batches import chunks, lengths_of, owners, to_lists, to_matrix, values_of
+from reelrank.models.binding import bind_by_id
 from reelrank.models.dataset import Dataset
 from reelrank.models.layers import Pass
 from reelrank.models.networks import encode_profiles, movie_inputs
@@ -114,18 +115,29 @@ class Recommender(ABC):
             seen = seen.join(users, "user_idx")
         return scoring.target_ranks(self.queries(evaluation_cases(histories, splits)), self.catalog, seen)
 
-    def recommend(self, k: int = 10, sample: bool = False) -> DataFrame:
-        """List unseen movies for every user with a click: ``user_idx, rank, item_idx, item_id, score, prob``.
+    def named(self, lists: DataFrame) -> DataFrame:
+        """Give listed movies their ``item_id`` and round their ``prob``."""
+        return decode_tokens(lists, self.data.items, "item_idx").withColumn("prob", F.round("prob", PROBABILITY_DECIMALS))
+
+    def marking_unserved(self, lists: DataFrame, requests: DataFrame) -> DataFrame:
+        """Replace the list of each request that the model cannot serve by one row with rank 0 and no movie.
+
+        That happens only to the graph model, for users who arrived after it was saved.
+        """
+        return lists
+
+    def recommend(self, k: int = 10, sample: bool = False, exclude_history: bool = True) -> DataFrame:
+        """List movies for every user with a click: ``user_idx, rank, item_idx, item_id, score, prob``.
 
         They are the ``k`` best, or with ``sample`` drawn in proportion to ``prob`` and ranked as drawn.
+        See also ``marking_unserved``.
         """
         self.prepare(*self.query_inputs, "catalog.prefetched", "data.histories")
         choose = scoring.sampled_items if sample else partial(scoring.top_items, softmax=True)
-        seen = self.data.interactions.select("user_idx", "item_idx")
-        lists = choose(self.queries(self.data.histories), self.catalog, seen, k)
-        return decode_tokens(lists, self.data.items, "item_idx").select(
-            "user_idx", "rank", "item_idx", "item_id", "score", F.round("prob", PROBABILITY_DECIMALS).alias("prob")
-        )
+        seen = self.data.interactions.select("user_idx", "item_idx") if exclude_history else None
+        lists = self.named(choose(self.queries(self.data.histories), self.catalog, seen, k))
+        lists = lists.select("user_idx", "rank", "item_idx", "item_id", "score", "prob")
+        return self.marking_unserved(lists, self.data.histories.select("user_idx"))
 
     def recommend_before_test(self, k: int = 10) -> DataFrame:
         """List what each evaluated user would have been shown just before the test click."""
@@ -133,9 +145,9 @@ class Recommender(ABC):
         cases = evaluation_cases(self.data.histories, ["test"]).drop("split", "target")
         return scoring.top_items(self.queries(cases), self.catalog, self.data.edges.select("user_idx", "item_idx"), k)
 
-    def similar_items(self, k: int = 10) -> DataFrame:
-        """List each movie's nearest others: ``item_idx, rank, similar_idx, similar_id, similarity``."""
-        neighbours = scoring.similar_items(self.similarity_space, k)
+    def similar_items(self, k: int = 10, chosen: DataFrame | None = None) -> DataFrame:
+        """List all or ``chosen`` movies' nearest others: ``item_idx, rank, similar_idx, similar_id, similarity``."""
+        neighbours = scoring.similar_items(self.similarity_space, k, chosen)
         named = decode_tokens(neighbours, self.data.items, "similar_idx", "similar_id")
         similarity = F.round("similarity", SIMILARITY_DECIMALS)
         return named.select("item_idx", "rank", "similar_idx", "similar_id", similarity.alias("similarity"))
@@ -163,6 +175,13 @@ class GraphRecommender(Recommender):
     def similarity_space(self) -> ItemVectors:
         return self.catalog
 
+    def marking_unserved(self, lists: DataFrame, requests: DataFrame) -> DataFrame:
+        if "is_new" not in self.model.users.columns:
+            return lists
+        newcomers = self.model.users.where("is_new")
+        marks = requests.join(newcomers, "user_idx", "left_semi").withColumn("rank", F.lit(0))
+        return lists.join(newcomers, "user_idx", "left_anti").unionByName(marks, allowMissingColumns=True)
+
     def user_sides(self) -> DataFrame:
         """Give every user's profile ``features`` and smoothed ``vec``."""
         return self.user_embeddings.join(self.data.user_vectors, "user_idx")
@@ -256,4 +275,7 @@ class SequenceRecommender(Recommender):
 
 
 def recommender(model: Model, data: Dataset) -> GraphRecommender | SequenceRecommender:
+    """Bind weights to data: a saved model by its ids and through its own encoders, bare tables by index."""
+    if model.encoders is not None:
+        model, data = bind_by_id(model, data), data.encoded_by(model.encoders)
     return SequenceRecommender(model, data) if model.architecture.network else GraphRecommender(model, data)

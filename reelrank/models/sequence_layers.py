@@ -18,10 +18,11 @@ HEADS = 4
 
 
 class _EqualLengths(NamedTuple):
-    """Sequences of one length, with the rows of their real slots and of their padding."""
+    """Sequences of one length, with their numbers and the rows of their real slots and of their padding."""
 
     size: int
     length: int
+    members: slice
     real: slice
     blank: slice
 
@@ -32,12 +33,13 @@ class _EqualLengths(NamedTuple):
 
 
 def _by_length(lengths: Array) -> Iterator[_EqualLengths]:
-    real = blank = slice(0, 0)
+    members = real = blank = slice(0, 0)
     distinct, counts = np.unique(lengths, return_counts=True)
     for length, count in zip(distinct[::-1].tolist(), counts[::-1].tolist()):
+        members = slice(members.stop, members.stop + count)
         real = slice(real.stop, real.stop + count * length)
         blank = slice(blank.stop, blank.stop + count * (MAX_LENGTH - length))
-        yield _EqualLengths(count, length, real, blank)
+        yield _EqualLengths(count, length, members, real, blank)
 
 
 def _softmax(logits: Array) -> Array:
@@ -45,7 +47,7 @@ def _softmax(logits: Array) -> Array:
     return np.divide(shares, shares.sum(axis=-1, keepdims=True), out=shares)
 
 
-def attend(net: Pass, qkv: Array, lengths: Array, padding: Array | None = None) -> Array:
+def attend(net: Pass, block: int, qkv: Array, lengths: Array, padding: Array | None = None) -> Array:
     """Let every slot read its own sequence, given each slot's query, key and value side by side.
 
     With ``padding``, the keys and values of the slots that fill each sequence to its full length (or
@@ -67,7 +69,7 @@ def attend(net: Pass, qkv: Array, lengths: Array, padding: Array | None = None)
         else:
             keys, values = parts[1:]
             shares = _softmax(query @ keys.mT)
-        used = shares * net.dropout_factors(shares)
+        used = shares * net.dropout_factors(f"attention_{block}", shares, net.users(len(lengths))[group.members])
         group.by_head(result[group.real], 1)[0] = used @ values
         if net.learn:
             kept.append((group, query, keys, values, shares, used))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import ordered_list
 from reelrank.models.networks import ARCHITECTURES, Architecture
+from reelrank.operators.encoding import Encoder
 from reelrank.operators.vectors import Tensors
 from reelrank.runtime import computed_once
 from reelrank.sources.tables import LAYERS_SCHEMA
@@ -38,13 +40,15 @@ class Model:
 
     ``layers`` has a row per dense layer; the architecture fixes its size, so it may be collected.
     ``items`` (``item_idx, vec`` and possibly ``out, bias``) and, for graph models, ``users``
-    (``user_idx, vec``) grow with the data and stay tables.
+    (``user_idx, vec``) grow with the data and stay tables. A saved model also has the ids behind
+    its indices, and the ``encoders`` of the features that it was fitted on.
     """
 
     name: str
     layers: DataFrame | None
     items: DataFrame | None = None
     users: DataFrame | None = None
+    encoders: Mapping[str, Encoder] | None = None
 
     @classmethod
     def from_shared_tables(
@@ -63,6 +67,17 @@ class Model:
             layers = layers.withColumn("name", F.substr("name", F.lit(len(name) + 2)))
         return cls(name, layers, own_columns(items, "item_idx"), own_columns(users, "user_idx"))
 
+    def with_special_outputs(self, outputs: DataFrame) -> Model:
+        """Add the rows ``token, <model>_out, <model>_bias`` of the tokens that are no movies as a layer."""
+        rows, biases = (ordered_list(F.col(f"{self.name}_{part}"), ["token"]) for part in ("out", "bias"))
+        shape = F.array(F.size(rows), F.size(rows[0]))
+        layer = outputs.agg(F.lit("special_out"), shape, F.flatten(rows), biases, F.lit(None))
+        return replace(self, layers=self.layers.where(F.col("name") != "special_out").union(layer))
+
+    @property
+    def width(self) -> int:
+        return len(self.dense.tensors["user_norm.weight"])
+
     @property
     def spark(self) -> SparkSession:
         return (self.layers or self.items).sparkSession

@@ -89,6 +89,19 @@ class EdgeBlock:
     def matrix(self, column: str = "vec") -> np.ndarray:
         return batches.to_matrix(self.rows[column], self._dtype)
 
+    def drawn_pairs(self, click_lots: np.ndarray, skip_lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw as ``bpr_triples`` does: the rows that get a triple, and their watched and unwatched movie in turn."""
+        sizes = batches.lengths_of(self.rows["items"]).astype(np.int64)
+        drawn, starts = np.flatnonzero((sizes > 0) & (sizes < self._n_items)), np.cumsum(sizes) - sizes
+        so_far = np.r_[0, np.cumsum(batches.values_of(self.rows["clicks"]))]
+        before, after = so_far[starts[drawn]], so_far[(starts + sizes)[drawn]]
+        positive = self._item[np.searchsorted(so_far, before + click_lots[drawn] % (after - before), "right") - 1]
+
+        skips = skip_lots % np.maximum(self._n_items - sizes, 1)
+        unseen_before = self._item - (np.arange(len(self._item)) - starts[self._user])
+        negative = skips + np.bincount(self._user[unseen_before <= skips[self._user]], minlength=len(sizes))
+        return drawn, np.column_stack([positive, negative[drawn]]).ravel()
+
     def to_users(self, items: np.ndarray) -> np.ndarray:
         return batches.scatter_sum(items[self._item] * self._weight, self._user, len(self.rows))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.batches import locate, positions, to_lists, to_matrix
-from reelrank.functions.draws import SEED, random_bits
+from reelrank.functions.draws import SEED, random_bits, stream_bits
 from reelrank.operators.catalog_scan import query_keys, scan_catalog, unseen_scores
 from reelrank.operators.skew import salted_join
 from reelrank.operators.vectors import ItemVectors, Tensors, map_vectors, unknown_item
@@ -63,12 +63,8 @@ def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
 
 
 def _gumbel_noise(lots: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Draw per query lot and movie, whatever shard the movie is in. The constants are those of SplitMix64."""
-    bits = lots.view(np.uint64)[:, None] + items.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        bits ^= bits >> np.uint64(shift)
-        bits *= np.uint64(factor)
-    noise = ((bits >> np.uint64(12)) + 0.5) * 2.0**-52
+    """Draw per query lot and movie, whatever shard the movie is in."""
+    noise = ((stream_bits(lots, items) >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
     for _ in range(2):
         np.negative(np.log(noise, out=noise), out=noise)
     return noise
@@ -233,7 +229,10 @@ def as_neighbours(lists: DataFrame) -> DataFrame:
     return lists.selectExpr("origin AS item_idx", "rank", "item_idx AS similar_idx", "score AS similarity")
 
 
-def similar_items(catalog: ItemVectors, k: int = 10) -> DataFrame:
-    """List every movie's ``k`` nearest others by cosine."""
+def similar_items(catalog: ItemVectors, k: int = 10, chosen: DataFrame | None = None) -> DataFrame:
+    """List the ``k`` nearest others by cosine for every movie, or only for the ``item_idx`` values in ``chosen``."""
     units = unit_vectors(catalog)
-    return as_neighbours(top_items(neighbour_queries(units), units, k=k))
+    queries = neighbour_queries(units)
+    if chosen is not None:
+        queries = queries.join(chosen.select(F.col("item_idx").alias("origin")), "origin", "left_semi")
+    return as_neighbours(top_items(queries, units, k=k))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +13,17 @@ from reelrank.models.dataset import Dataset
 from reelrank.models.networks import ARCHITECTURES
 from reelrank.models.recommender import Recommender, recommender
 from reelrank.models.weights import Model
-from reelrank.operators import examples, graph, metrics, vocabulary
+from reelrank.operators import graph, metrics, sessions, vocabulary
+from reelrank.plans import serving
 from reelrank.plans.evaluation import per_model, results_table
-from reelrank.runtime import concurrently, materialize, scratch_folder
-from reelrank.sources.tables import read_tables
-
-log = logging.getLogger(__name__)
+from reelrank.runtime import concurrently, materialize, scratch_folder, with_figures
+from reelrank.sources.tables import read_table, read_tables
 
 _DATA = ("interactions", "item_profiles", "user_profiles")
 _WEIGHTS = ("model_layers", "model_items", "model_users")
 
 
-def _stored(
+def stored_models(
     spark: SparkSession, folder: str, models: Collection[str], without: Collection[str] = ()
 ) -> dict[str, Recommender]:
     """Bind stored models to one shared dataset, leaving the tables ``without`` unopened."""
@@ -38,7 +37,7 @@ def _stored(
 
 
 def _one(spark: SparkSession, folder: str, model: str, without: Collection[str] = ()) -> Recommender:
-    return _stored(spark, folder, [model], without)[model]
+    return stored_models(spark, folder, [model], without)[model]
 
 
 def _evaluate(spark: SparkSession, folder: str, model: str) -> DataFrame:
@@ -47,14 +46,14 @@ def _evaluate(spark: SparkSession, folder: str, model: str) -> DataFrame:
 
 def content_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, every movie's id vector fused with its projected features."""
-    models = _stored(spark, folder, ARCHITECTURES, without=("interactions", "user_profiles", "model_users"))
+    models = stored_models(spark, folder, ARCHITECTURES, without=("interactions", "user_profiles", "model_users"))
     return per_model(models, lambda model: model.content_vectors.rows)
 
 
 def encode_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, every user's profile as the gated user encoder projects it."""
     unused = ("interactions", "item_profiles", "model_items", "model_users")
-    return per_model(_stored(spark, folder, ARCHITECTURES, unused), Recommender.encoded_users)
+    return per_model(stored_models(spark, folder, ARCHITECTURES, unused), Recommender.encoded_users)
 
 
 def lightgcn_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +107,7 @@ def gru_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The results table: test hit rate and NDCG at 10 and MRR of all four models on the same cases."""
-    return results_table(_stored(spark, folder, ARCHITECTURES))
+    return results_table(stored_models(spark, folder, ARCHITECTURES))
 
 
 def lightgcn_recommend(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,31 +137,56 @@ def lightgcn_similar_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """For both transformers, each movie's ten nearest movies by id vector plus ungated content."""
-    models = _stored(spark, folder, ["bert4rec", "sasrec"], without=("interactions", "user_profiles"))
+    models = stored_models(spark, folder, ["bert4rec", "sasrec"], without=("interactions", "user_profiles"))
     return per_model(models, Recommender.similar_items)
 
 
+def recommend_for_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """What two models would offer after each viewing session: best and sampled movies, with and without its own."""
+    models = stored_models(spark, folder, ["bert4rec", "lightgcn"])
+    clicks = models["bert4rec"].data.interactions.selectExpr("ord AS row_no", "user_idx AS user_id", "item_idx", "datetime")
+    histories = materialize(sessions.sessionize(clicks).withColumnsRenamed({"row_no": "ord", "user_id": "user_idx"}))
+
+    def both_ways(model: Recommender) -> DataFrame:
+        requests = serving.Requests(model, histories)
+
+        def answers(exclude: bool) -> DataFrame:
+            return requests.answer(exclude_history=exclude).withColumn("exclude_history", F.lit(exclude))
+
+        return DataFrame.union(*concurrently(spark, partial(answers, True), partial(answers, False)))
+
+    lists = "rank", "item_id", "score", "prob", "sampled_id", "sampled_prob"
+    return per_model(models, both_ways).select("user_idx", "session_id", "model", "exclude_history", *lists)
+
+
+def similar_to_chosen_items(spark: SparkSession, folder: str, hours: int = 168) -> DataFrame:
+    """For three models, the ten nearest movies of each one that was watched in the log's last week."""
+    models = stored_models(spark, folder, ["lightgcn", "bert4rec", "sasrec"], without=["user_profiles"])
+    interactions = models["lightgcn"].data.interactions
+    since = interactions.agg(F.max("datetime") - F.expr(f"INTERVAL {hours:d} HOURS")).scalar()
+    chosen = materialize(interactions.where(F.col("datetime") >= since).select("item_id").distinct())
+    return per_model(models, lambda model: serving.similar_to(model, chosen))
+
+
 def bpr_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """The graph recommender's margin and loss on each user's triple of the first epoch; the mean is logged."""
-    model = _one(spark, folder, "lightgcn")
-    triples, _ = concurrently(
-        spark,
-        lambda: examples.bpr_triples(model.data.edges, model.data.items, [0]).drop("epoch"),
-        lambda: model.prepare(*model.query_inputs, "catalog.prefetched"),
-    )
-    per_user = materialize(losses.bpr_losses(model, triples))
-    log.info("Mean pairwise loss: %s", per_user.agg(F.avg("loss")).first()[0])
-    return per_user
+    """The graph recommender's margin and loss on each user's triple of the first epoch.
+
+    The ``mean_loss`` is in the metadata of the column ``loss``.
+    """
+    per_user = losses.epoch_bpr_losses(_one(spark, folder, "lightgcn"))
+    return with_figures(per_user, "loss", losses.mean_bpr_loss(per_user).first().asDict())
 
 
 def next_item_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity-weighted next-movie cross-entropy of the causal and the recurrent model on all train rows."""
-    return per_model(_stored(spark, folder, ["sasrec", "gru"]), losses.sequence_loss)
+    return per_model(stored_models(spark, folder, ["sasrec", "gru"]), losses.sequence_loss)
 
 
 def masked_item_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity-weighted cross-entropy of the bidirectional model on the first epoch's masked movies."""
-    return per_model(_stored(spark, folder, ["bert4rec"]), losses.sequence_loss)
+    bound = _one(spark, folder, "bert4rec")
+    whole = bound.model.with_special_outputs(read_table(spark, folder, "model_special_outputs"))
+    return per_model({whole.name: recommender(whole, bound.data)}, losses.sequence_loss)
 
 
 def checkpoint_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,8 +194,8 @@ def checkpoint_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "checkpoints")
 
     def store_and_describe(bound: Recommender) -> DataFrame:
-        checkpoints.save_model(bound.model, bound.data.items, bound.data.users, f"{target}/{bound.model.name}")
+        checkpoints.save_model(bound.model, bound.data, f"{target}/{bound.model.name}")
         return checkpoints.describe_tensors(checkpoints.load_model(spark, f"{target}/{bound.model.name}"))
 
-    described = per_model(_stored(spark, folder, ARCHITECTURES, without=["interactions"]), store_and_describe)
+    described = per_model(stored_models(spark, folder, ARCHITECTURES, without=["interactions"]), store_and_describe)
     return described.select("tensor", "model", "n_rows", "n_values", "abs_sum", "position_sum")

@@ -224,6 +224,10 @@ def _weights(numbers):
         "model_items": pa.table(
             {"item_idx": ITEMS, **{name: vectors(len(ITEMS)) for name in columns}, "bert4rec_bias": biases}
         ),
+        "model_special_outputs": arrow_table(
+            "token bigint, bert4rec_out array<float>, bert4rec_bias float",
+            [(1, np.linspace(-1, 1, WIDTH), 0.5), (0, np.linspace(1, 0, WIDTH), -0.25)],
+        ),
         "model_users": pa.table(
             {"user_idx": USERS, "lightgcn_vec": vectors(len(USERS)), "gru_vec": vectors(len(USERS))}
         ),

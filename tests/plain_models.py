@@ -53,6 +53,7 @@ class PlainModel:
         self.item_ids = self.items.item_idx.tolist()
         self.user_ids = self.users.user_idx.tolist()
         self.layers = {row["name"]: row for row in run_sql("FROM model_layers", folder).to_pandas().to_dict("records")}
+        self.special_outputs = run_sql("FROM model_special_outputs", folder).to_pylist()
         self.histories = {
             self.user_ids.index(row["user_idx"]): [self.item_ids.index(token - 1) for token in row["tokens"]]
             for row in run_sql(USER_SEQUENCES, folder).to_pylist()
@@ -224,8 +225,11 @@ class PlainModel:
         clicks = Counter(item for history in self.histories.values() for item in history)
         terms = []
         for query, label in labelled_queries:
-            pad = [] if self.name == "bert4rec" else [self.weight("special")[0] @ query]
-            terms.append((clicks[label] ** -0.5, -math.log(softmax(np.r_[self.scores(query), pad])[label])))
+            if self.name == "bert4rec":
+                special = [row["bert4rec_out"] @ query + row["bert4rec_bias"] for row in self.special_outputs]
+            else:
+                special = [self.weight("special")[0] @ query]
+            terms.append((clicks[label] ** -0.5, -math.log(softmax(np.r_[self.scores(query), special])[label])))
         weights, surprises = np.array(terms).T
         return len(terms), weights.sum(), weights @ surprises / weights.sum()
 

@@ -98,3 +98,8 @@ def assert_matches_sql(result: DataFrame, statement: str, folder) -> None:
     layouts = [[(field.name, _type_name(field.type)) for field in table.schema] for table in (actual, expected)]
     assert layouts[0] == layouts[1], f"{layouts[0]} differs from {layouts[1]}"
     assert_rows(actual, expected)
+
+
+def jobs_started(spark) -> int:
+    """Count the Spark jobs of the session so far."""
+    return spark._jsc.sc().dagScheduler().numTotalJobs()

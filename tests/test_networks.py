@@ -62,11 +62,20 @@ def test_gelu_is_exact_everywhere():
 
 
 def test_dropout_keeps_the_mean():
-    dropped = Pass({}, dropout=0.1, seed=[1]).dropout(np.ones((400, 250)))
+    dropped = Pass({}, dropout=0.1, seed=[1]).dropout("layer", np.ones((400, 250)), np.arange(400))
     assert (dropped == 0).mean() == pytest.approx(0.1, abs=0.005)
     assert dropped.mean() == pytest.approx(1, abs=0.006)
 
 
+def test_dropout_follows_seed_place_and_row_alone():
+    def drawn(seed, place, rows):
+        return Pass({}, dropout=0.5, seed=[seed]).dropout(place, np.ones((len(rows), 2001)), np.array(rows))[-1]
+
+    assert (drawn(1, "a", [7]) == drawn(1, "a", [3, 9, 7])).all()
+    for other in (drawn(2, "a", [7]), drawn(1, "b", [7]), drawn(1, "a", [8])):
+        assert (other == drawn(1, "a", [7])).mean() == pytest.approx(0.5, abs=0.05)
+
+
 def test_first_update_moves_by_the_rate_after_decaying():
     weight, first, second = Update(1, 0.1, 0.5, 0.5).array(np.array([4.0, -0.02, 0.0]), np.ones(3), 0.0, 0.0)
     np.testing.assert_allclose(weight, [0.85, 1.05, 0.95], rtol=1e-6)
