@@ -51,6 +51,8 @@ def build_session(name: str = "reelrank", master: str | None = None, **settings:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A job here has hundreds of generated classes; evicting them would also discard their compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Every sort and aggregate of every task clears at least one memory page, of up to 64 MB by default.
+        "spark.buffer.pageSize": "2m",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | settings)
