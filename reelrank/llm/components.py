@@ -27,7 +27,7 @@ def spanning_stars(links: np.ndarray) -> np.ndarray:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From stored ``a, b`` pairs give ``node, root`` for every linked node but the smallest of each component, its root.
+    """From stored ``a, b`` pairs give ``node, root`` for all linked nodes but each component's smallest, its root.
 
     In a round every node takes its smallest neighbour as parent. The link to a parent moves on to
     the grandparent, and any other link to the parents of its ends (Liu and Tarjan, 2019). Links
@@ -45,6 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         to_parent = F.col("root") == F.col("parent")
         a, b = F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "root")
-        pairs = pairs.where(a != b).select(a.alias("a"), b.alias("b"), (~to_parent | F.isnotnull("above")).alias("moved"))
+        pairs = pairs.where(a != b).select(
+            a.alias("a"), b.alias("b"), (~to_parent | F.isnotnull("above")).alias("moved")
+        )
         edges = materialize(pairs.groupBy(*ends).agg(F.max("moved").alias("moved")).coalesce(tasks))
     return edges.drop("moved")

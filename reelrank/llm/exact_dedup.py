@@ -58,7 +58,9 @@ def find_copies(
     ``kept``. Other columns are ignored, and an empty table gives no rows.
     """
     rank = (F.lit(0) if prefer is None else prefer).alias("rank")
-    rows = docs.select(column(id_col).alias("id"), text_of(content).cast("binary").alias("content"), rank, bundle(carry))
+    rows = docs.select(
+        column(id_col).alias("id"), text_of(content).cast("binary").alias("content"), rank, bundle(carry)
+    )
     # A hash that cannot be null spares the joins a filter, which would compute it a second time.
     rows = rows.withColumn("group", F.coalesce(hasher(F.col("content")), F.lit(b"")))
 

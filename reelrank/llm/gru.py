@@ -129,8 +129,10 @@ class Network:
         logs = np.log(np.maximum(class_chance * word_chance, np.finfo(states.dtype).tiny))[back]
         return logs, None if gradients is None else slopes.take(back, axis=0)
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[float, Tensors, np.ndarray]:
-        """Backpropagate through one window of ``steps x lanes`` ids: its summed loss, the gradients and the last state."""
+    def gradients(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ) -> tuple[float, Tensors, np.ndarray]:
+        """Backpropagate through a window of ``steps x lanes`` ids: its summed loss, gradients and last state."""
         width, gradients = self.width, {}
         states, embedded, trace = self._recur(inputs, state)
         logs, slopes = self._predict(states.transpose(0, 2, 1).reshape(-1, width), targets.ravel(), gradients)
@@ -138,7 +140,9 @@ class Network:
 
         at_gates = np.empty((len(inputs), 3 * width, inputs.shape[1]), state.dtype)
         gradients["recurrent"], flowing = np.zeros_like(self.weights["recurrent"]), np.zeros_like(state)
-        for (gates, previous, remembered, retained, goes_on), slope, out in zip(trace[::-1], slopes[::-1], at_gates[::-1]):
+        for (
+            gates, previous, remembered, retained, goes_on
+        ), slope, out in zip(trace[::-1], slopes[::-1], at_gates[::-1]):
             reset, update, candidate = gates[:width], gates[width : 2 * width], gates[2 * width :]
             flowing += slope.T
             carried = flowing * update

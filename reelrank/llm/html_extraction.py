@@ -8,7 +8,6 @@ from itertools import compress, islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.functions.batches import to_lists, to_matrix
 from reelrank.functions.draws import SEED, random_bits

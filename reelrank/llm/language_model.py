@@ -79,7 +79,9 @@ def _averaged_round(part: DataFrame, tasks: int, network: Network, rate: float,
     sums = sum_tensors(part, trained_copy, tasks, 8 * sum(values.size for values in network.weights.values()))
     if not sums:
         return network
-    return replace(network, weights={name: (sums[name] / sums["tokens"]).astype(np.float32) for name in network.weights})
+    return replace(
+        network, weights={name: (sums[name] / sums["tokens"]).astype(np.float32) for name in network.weights}
+    )
 
 
 def train(encoded: DataFrame, lexicon: Lexicon, settings: GruSettings = GruSettings()) -> Network:
@@ -109,13 +111,16 @@ def score(encoded: DataFrame, counts: DataFrame, lexicon: Lexicon, network: Netw
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in sized_chunks(batches, "tokens", 2 * _CHUNK_BYTES):
             tokens, lengths = _tokens_of(chunk)
-            per_mass = network.log_likelihoods(tokens, lengths) / math.log(10) - sums_by_row(log_masses[tokens], lengths)
+            of_ids = network.log_likelihoods(tokens, lengths) / math.log(10)
+            per_mass = of_ids - sums_by_row(log_masses[tokens], lengths)
             yield pa.record_batch({name: chunk[name] for name in kept} | {"n_tokens": lengths, "per_mass": per_mass})
 
     schema = _extended(encoded, kept, "n_tokens bigint, per_mass double")
     scored = on_all_cores(encoded.drop("unlisted")).mapInArrow(likelihoods, schema)
     occurrences = encoded.select("row", F.explode("unlisted").alias("word")).join(counts.hint("shuffle_hash"), "word")
-    rare = occurrences.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
+    rare = occurrences.groupBy("row").agg(
+        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("logs")
+    )
 
     log_counts = F.col("log_counts") + F.coalesce("logs", F.lit(0))
     return scored.join(rare, "row", "left").select(

@@ -142,7 +142,9 @@ class PieceTransducer:
 
     def __init__(self, model: bytes) -> None:
         fields = list(_message_fields(model))
-        trainer, normalizer = (dict(_message_fields(dict(fields).get(n, b""))) for n in (_TRAINER_SPEC, _NORMALIZER_SPEC))
+        trainer, normalizer = (
+            dict(_message_fields(dict(fields).get(n, b""))) for n in (_TRAINER_SPEC, _NORMALIZER_SPEC)
+        )
         kinds = {dict(_message_fields(piece)).get(_PIECE_TYPE) for number, piece in fields if number == _PIECES}
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         rewrites = normalizer.get(_CHARACTER_MAP) or not normalizer.get(_ESCAPE_WHITESPACES, True)
@@ -188,7 +190,7 @@ class PieceTransducer:
         self.outputs = np.array([finals.get(state, -1) for state in range(len(arcs) + 1)])
 
     def normalise(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Apply the normaliser and cut where every path passes the start state: all words, and their number per text."""
+        """Normalise, and cut where every path passes the start state: all words, and their number per text."""
         texts = texts.cast(pa.string())
         if self.squeezes_spaces:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " "), f" {SPACE_MARK}")

@@ -50,7 +50,9 @@ class CoTraining:
     seed: int = SEED
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float, start=0.0) -> np.ndarray:
+def _fit_logistic(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float, start: np.ndarray | float = 0.0
+) -> np.ndarray:
     """Minimize the ridge-penalized log loss by damped Newton steps. The last coefficient is the intercept."""
     design = np.hstack([features, np.ones((len(features), 1))])
     found = np.zeros(design.shape[1]) + start
@@ -105,7 +107,9 @@ class ViewModel:
 
 def _fit_view(name: str, labelled: pa.Table, taught: pa.Table, weight: float) -> tuple[ViewModel, np.ndarray]:
     """Fit and calibrate one view. Also give each labelled row's calibrated logit from a model that has not seen it."""
-    rows = pa.concat_tables([labelled.select([name, "label"]), taught.select([name, "label"])], promote_options="default")
+    rows = pa.concat_tables(
+        [labelled.select([name, "label"]), taught.select([name, "label"])], promote_options="default"
+    )
     features, labels = _design(rows[name]), rows["label"].to_numpy()
     weights = np.r_[np.ones(len(labelled)), np.full(len(taught), weight)]
     folds = np.r_[np.arange(len(labelled)) % _FOLDS, np.full(len(taught), -1)]
@@ -157,7 +161,7 @@ def _sample(rows: DataFrame, size: int, available: int, draw: Column) -> DataFra
 def _pseudo_labels(
     pool: DataFrame, views: dict[str, ViewModel], good_share: float, settings: CoTraining, turn: int
 ) -> pa.Table:
-    """Score the whole pool with both views and draw each one's confident documents: ``teacher, label`` and the views."""
+    """Score the whole pool and draw each view's confident documents, with their ``teacher`` and ``label``."""
     bar = math.log(settings.confidence / (1 - settings.confidence))
     opinions = (F.struct(F.lit(name).alias("teacher"), views[name].logit(F.col(name)).alias("logit")) for name in VIEWS)
     confident = pool.select("id", *VIEWS, F.inline(F.array(*opinions))).where(F.abs("logit") >= bar)
@@ -169,7 +173,8 @@ def _pseudo_labels(
     for teacher, label, available in confident.groupBy("teacher", "label").count().collect():
         offered = confident.where((F.col("teacher") == teacher) & (F.col("label") == label))
         drawn.append(_sample(offered, quotas[label], available, draw))
-    return reduce(DataFrame.union, drawn).withColumn("key", F.xxhash64("teacher", "id", *VIEWS)).toArrow().sort_by("key")
+    lessons = reduce(DataFrame.union, drawn).withColumn("key", F.xxhash64("teacher", "id", *VIEWS))
+    return lessons.toArrow().sort_by("key")
 
 
 def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:

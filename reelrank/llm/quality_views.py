@@ -19,7 +19,7 @@ from reelrank.llm.texts import WHITE_SPACE, by_chunks, column, split_words, sums
 CATEGORY_SLOTS = 128
 
 _PROSE_MARKS = ".,;:'\"()-"
-# Kinds of bytes: small and capital letters, digits, the marks of prose, other signs, and the starts of non-ASCII characters.
+# Kinds of bytes: small and capital letters, digits, marks of prose, other signs, and starts of non-ASCII characters.
 _BYTE_KINDS = (
     string.ascii_lowercase.encode(),
     string.ascii_uppercase.encode(),
@@ -64,7 +64,9 @@ def text_shares(texts: pa.Array) -> np.ndarray:
         *_repeats(owner, ids.view(np.int64), len(texts)),
         *_repeats(owner[place > 1], triples[place > 1], len(texts)),
     ]
-    return np.hstack([kinds / (visible[:, None] + _PRIOR_BYTES), np.stack(by_word, 1) / (counts[:, None] + _PRIOR_WORDS)])
+    return np.hstack(
+        [kinds / (visible[:, None] + _PRIOR_BYTES), np.stack(by_word, 1) / (counts[:, None] + _PRIOR_WORDS)]
+    )
 
 
 def text_view(text: Column | str) -> Column:

@@ -21,8 +21,9 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (('0x' || substr(digest, i // 4 * 5 + 1, 5))::INT >> 15 - i % 4 * 5) % 32]
-           FOR i IN range(32)
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(digest, i // 4 * 5 + 1, 5))::INT >> 15 - i % 4 * 5) % 32
+           ] FOR i IN range(32)
        ], '') AS payload_digest,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
        coalesce(nullif(url, ''), 'about:blank') AS url

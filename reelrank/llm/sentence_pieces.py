@@ -50,6 +50,8 @@ class SentencePieces:
 
         def decode(lists: pa.Array) -> pa.Array:
             chunks = sized_chunks([pa.record_batch({"ids": lists})], "ids", _IDS_PER_CHUNK)
-            return pa.concat_arrays([pa.array([], pa.string()), *(machines()[0].decode(chunk["ids"]) for chunk in chunks)])
+            return pa.concat_arrays(
+                [pa.array([], pa.string()), *(machines()[0].decode(chunk["ids"]) for chunk in chunks)]
+            )
 
         return F.arrow_udf(decode, "string")(column(ids) if isinstance(ids, str) else ids)

@@ -55,7 +55,9 @@ def _rolling_hashes(tokens: Column, k: int) -> Column:
         return F.aggregate(changes, F.array(first), roll)
 
     whole = F.array(F.aggregate(tokens, zero, _pushed))
-    return F.when(last < 0, whole).otherwise(F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH)), stretch)))
+    return F.when(last < 0, whole).otherwise(
+        F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH)), stretch))
+    )
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
@@ -142,5 +144,7 @@ def shared_positions(first: Column, second: Column) -> Column:
 
 def as_text(fingerprint: Column) -> Column:
     """Write a fingerprint as ``position:HASH`` entries between spaces, with the hash in hexadecimal."""
-    entries = F.transform(fingerprint, lambda pick: F.concat(pick["position"].cast("string"), F.lit(":"), F.hex(pick["hash"])))
+    entries = F.transform(
+        fingerprint, lambda pick: F.concat(pick["position"].cast("string"), F.lit(":"), F.hex(pick["hash"]))
+    )
     return F.array_join(entries, " ")

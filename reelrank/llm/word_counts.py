@@ -93,7 +93,9 @@ class Lexicon:
         falling = np.argsort(-masses, kind="stable")
         ids = np.argsort(falling).astype(TOKEN_TYPE)
         end, total, distinct = int(ids[-1]), int(totals.sum()), int(sizes.sum())
-        return cls(words, word_counts, ids[slots], ids[:shared_ids], masses[falling].astype(float), end, total, distinct)
+        return cls(
+            words, word_counts, ids[slots], ids[:shared_ids], masses[falling].astype(float), end, total, distinct
+        )
 
     def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
         """Give each text's ``tokens`` as bytes and the ``unlisted`` words among them.

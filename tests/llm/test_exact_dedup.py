@@ -24,7 +24,9 @@ def test_only_ascii_white_space_is_ignored_and_the_longest_text_stays(spark, tmp
 
 
 @pytest.mark.parametrize("plans", [{}, TINY_LIMITS], ids=["small", "large"])
-@pytest.mark.parametrize("hasher", [md5_bytes, lambda content: F.unhex(F.left(F.md5(content), F.lit(1)))], ids=["md5", "weak"])
+@pytest.mark.parametrize(
+    "hasher", [md5_bytes, lambda content: F.unhex(F.left(F.md5(content), F.lit(1)))], ids=["md5", "weak"]
+)
 def test_bytes_decide_even_where_hashes_collide(spark, hasher, plans):
     rows = odd_rows() + [(number, prose(number % 25, 6)) for number in range(60)] + [(n, "hot") for n in range(60, 100)]
     expected = []

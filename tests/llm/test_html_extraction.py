@@ -55,7 +55,10 @@ def test_blocks_are_decoded_collapsed_and_described_with_their_neighbours():
     assert features[:, :6].tolist() == [[4, 0, 0, 0, 1, 0], [1, 0, 4, 0, 4, 0.5], [4, 0.5, 1, 0, 0, 0]]
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ ]> <!-- --> <? & &# &#x ; \" = p a br div svg script h1 9 é".split() + [" "])))
+MARKUP = [" ", *'< > </ <! <![ ]> <!-- --> <? & &# &#x ; " = p a br div svg script h1 9 é'.split()]
+
+
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_can_be_read(parts):
     texts, features = page_blocks("".join(parts))
     assert len(texts) == len(features) and all(texts) and np.isfinite(features).all()

@@ -49,7 +49,9 @@ def test_gradients_match_finite_differences(network):
     _, gradients, _ = network.gradients(*window)
     for name, values in network.weights.items():
         direction = random.normal(size=values.shape)
-        moved = (replace(network, weights=network.weights | {name: values + step * direction}) for step in (1e-6, -1e-6))
+        moved = (
+            replace(network, weights=network.weights | {name: values + step * direction}) for step in (1e-6, -1e-6)
+        )
         above, below = (changed.gradients(*window)[0] for changed in moved)
         assert (above - below) / 2e-6 == pytest.approx(np.vdot(gradients[name], direction), rel=1e-5), name
 
@@ -68,7 +70,9 @@ def test_the_words_of_each_id_share_its_whole_probability(spark):
     lexicon = Lexicon.of(count_words(documents(spark, enumerate(texts))), own_ids=20, shared_ids=7, max_listed=100)
     masses = np.zeros(len(lexicon.masses))
     masses[lexicon.ending_ids], masses[lexicon.end] = 1, len(texts) + 1
-    for count, tokens in zip(counts.values(), lexicon.encode(pa.array(map(bytes.decode, counts)))["tokens"].to_pylist()):
+    for count, tokens in zip(
+        counts.values(), lexicon.encode(pa.array(map(bytes.decode, counts)))["tokens"].to_pylist()
+    ):
         masses[np.frombuffer(tokens, TOKEN_TYPE)[0]] += count + 1
     assert masses.tolist() == lexicon.masses.tolist() == sorted(masses, reverse=True)
     assert 20 <= len(lexicon.words) <= 100
@@ -113,7 +117,9 @@ def test_word_order_is_learnt(spark):
     rows = [(0, " ".join(ordered)), (1, " ".join(random.sample(ordered, 80)))]
     rows += [(number, " ".join(walk())) for number in range(2, 400)]
     result = score_documents(documents(spark, rows, partitions=2), F.col("doc_id") < 2)
-    (_, base, in_order), (_, shuffled_base, shuffled) = rows_of(result.where("held_out"), "doc_id", "base_score", "score")
+    (_, base, in_order), (_, shuffled_base, shuffled) = rows_of(
+        result.where("held_out"), "doc_id", "base_score", "score"
+    )
     assert base == pytest.approx(shuffled_base) and shuffled < base < 2 * in_order
 
 

@@ -18,7 +18,9 @@ from tests.support import rows_of
 
 def packed(lengths, *settings) -> list[list[tuple]]:
     pieces = (Piece(number, length, 0, np.arange(length)) for number, length in enumerate(lengths))
-    return [[(piece.id, piece.start, len(piece.ids)) for piece in filled] for filled in harmonic_bins(pieces, *settings)]
+    return [
+        [(piece.id, piece.start, len(piece.ids)) for piece in filled] for filled in harmonic_bins(pieces, *settings)
+    ]
 
 
 def test_each_class_fills_its_bins_with_a_fixed_count():
@@ -59,7 +61,9 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, name):
 def test_the_job_fills_sequences_without_gaps(spark, data_dir):
     texts = dict(rows_of(spark.read.parquet(str(data_dir / "sf0.01/documents.parquet")), "doc_id", "text"))
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
-    ids = {doc: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for doc, text in texts.items()}
+    ids = {
+        doc: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for doc, text in texts.items()
+    }
     sequences = defaultdict(list)
     for piece in queries.packed_documents(spark, data_dir / "sf0.01").collect():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])

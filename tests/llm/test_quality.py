@@ -48,7 +48,9 @@ def test_the_metadata_teaches_the_text_a_kind_of_junk_without_labels(spark):
 
     def belief_in_stutter(rounds: int) -> tuple[float, dict]:
         model = co_train(described, labels, CoTraining(["source"], rounds))
-        return described.where("id >= 260").agg(F.avg(model.views["text"].logit(F.col("text")))).first()[0], model.taught
+        return described.where("id >= 260").agg(
+            F.avg(model.views["text"].logit(F.col("text")))
+        ).first()[0], model.taught
 
     (alone, _), (taught, lessons) = belief_in_stutter(0), belief_in_stutter(2)
     assert taught < -2 and alone > 0 and min(lessons.values()) > 100

@@ -56,7 +56,9 @@ def test_odd_rows_get_a_slot_each_and_keep_their_columns(spark):
 
 
 def test_the_job_measures_texts_in_bytes(spark, tmp_path):
-    documents(spark, [(1, None), (2, ""), (3, "é"), (4, "123456789")]).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(
+        spark, [(1, None), (2, ""), (3, "é"), (4, "123456789")]
+    ).write.parquet(str(tmp_path / "documents.parquet"))
     found = rows_of(queries.mixed_shards(spark, tmp_path), "doc_id", "size", "text_crc32", "law", "grown_shard")
     assert found == [(*row, "rows", None) for row in [(1, 1, 0), (2, 1, 0), (3, 3, 0x0E048D3E), (4, 10, 0xCBF43926)]]
 
