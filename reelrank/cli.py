@@ -59,11 +59,15 @@ def _settings(options: Options) -> Settings:
 
 def _features(spark: SparkSession, options: Options) -> DataFrame:
     """Build the interaction, item and user tables from a click log."""
-    catalog, reading = _catalog(spark, options), {"time_format": options.time_format, "loose_search": options.loose_search}
+    catalog, reading = _catalog(spark, options), {
+        "time_format": options.time_format, "loose_search": options.loose_search
+    }
     if options.log_format == "csv":
         reading["order_column"] = options.order_column
         return features.build_from_csv(spark, options.log, catalog, options.output, options.format, **reading).report
-    return features.FeatureJob(spark.read.parquet(options.log), catalog, **reading).store(options.output, options.format)
+    return features.FeatureJob(
+        spark.read.parquet(options.log), catalog, **reading
+    ).store(options.output, options.format)
 
 
 def _import(spark: SparkSession, options: Options) -> None:
@@ -169,7 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     build.add_argument("--time-format", default=TIME_FORMAT, help="Spark pattern of the log's times")
     build.add_argument("--log-format", choices=FORMATS, default="parquet")
     build.add_argument("--format", choices=FORMATS, default="parquet", help="format of the feature tables")
-    build.add_argument("--order-column", help="column of a CSV log that holds its order; else files are taken as written")
+    build.add_argument(
+        "--order-column", help="column of a CSV log that holds its order; else files are taken as written"
+    )
     build.add_argument("--loose-search", action="store_true", help="also enrich from titles that match only loosely")
     command(_ingest, "uploads", "output")
     command(_import, "files", "output")

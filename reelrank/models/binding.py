@@ -30,7 +30,9 @@ def bind_by_id(model: Model, data: Dataset) -> Model:
     """
 
     def items() -> DataFrame:
-        bound = materialize(data.items.select("item_idx", "item_id").join(model.items.drop("item_idx"), "item_id", "left"))
+        bound = materialize(
+            data.items.select("item_idx", "item_id").join(model.items.drop("item_idx"), "item_id", "left")
+        )
         refuse_ids(bound.where(F.isnull("vec")), "item_id", f"The stored {model.name} model does not know these movies")
         return bound.drop("item_id")
 
@@ -39,6 +41,8 @@ def bind_by_id(model: Model, data: Dataset) -> Model:
             return None
         zeros = F.array_repeat(F.lit(0).cast("float"), model.width)
         bound = data.users.select("user_idx", "user_id").join(model.users.select("user_id", "vec"), "user_id", "left")
-        return materialize(bound.select("user_idx", F.coalesce("vec", zeros).alias("vec"), F.isnull("vec").alias("is_new")))
+        return materialize(
+            bound.select("user_idx", F.coalesce("vec", zeros).alias("vec"), F.isnull("vec").alias("is_new"))
+        )
 
     return replace(model, **dict(zip(("items", "users"), concurrently(model.spark, items, users))))

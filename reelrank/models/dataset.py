@@ -48,7 +48,9 @@ class Dataset:
         ends = (f"struct('{kind}' AS kind, {kind}_idx AS idx, 1 AS clicks, bigint(NULL) AS code)" for kind in kinds)
         rows = self.interactions.selectExpr(f"inline(array({', '.join(ends)}))")
         for kind, table in kinds.items():
-            rows = rows.union(table.selectExpr(f"'{kind}'", f"{kind}_idx", "0", f"xxhash64('{kind}', {kind}_idx, {kind}_id)"))
+            rows = rows.union(
+                table.selectExpr(f"'{kind}'", f"{kind}_idx", "0", f"xxhash64('{kind}', {kind}_idx, {kind}_id)")
+            )
         nodes = rows.groupBy("kind", "idx").agg(F.sum("clicks").alias("clicks"), F.max("code").alias("code"))
         counted = nodes.selectExpr(
             *(f"count_if(kind = '{kind}' AND code IS NOT NULL) AS {kind}s" for kind in kinds),

@@ -105,7 +105,7 @@ class Pass:
         return np.arange(count) if self._users is None else self._users
 
     def dropout_factors(self, place: str, like: Array, rows: Array) -> Array | float:
-        """Draw 0 for every value to drop, and for the others the factor that keeps the mean. ``rows`` are their keys."""
+        """By the keys ``rows``, draw 0 for every value to drop and for the others the factor that keeps the mean."""
         if not self._dropout:
             return 1.0
         size = math.prod(like.shape[1:])

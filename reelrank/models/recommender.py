@@ -117,7 +117,8 @@ class Recommender(ABC):
 
     def named(self, lists: DataFrame) -> DataFrame:
         """Give listed movies their ``item_id`` and round their ``prob``."""
-        return decode_tokens(lists, self.data.items, "item_idx").withColumn("prob", F.round("prob", PROBABILITY_DECIMALS))
+        decoded = decode_tokens(lists, self.data.items, "item_idx")
+        return decoded.withColumn("prob", F.round("prob", PROBABILITY_DECIMALS))
 
     def marking_unserved(self, lists: DataFrame, requests: DataFrame) -> DataFrame:
         """Replace the list of each request that the model cannot serve by one row with rank 0 and no movie.

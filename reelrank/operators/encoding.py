@@ -71,7 +71,7 @@ def feature_names(vectors: DataFrame) -> list[str]:
 
 
 def _profile(table: DataFrame, index: str, categories: Sequence[str], sparse_share: float | None) -> DataFrame:
-    """In one aggregate, give a row per numeric column, in the order of ``place``, and one per category and ``level``."""
+    """In one aggregate, give a row per numeric column, ordered by ``place``, and one per category and ``level``."""
     names = [field.name for field in table.schema if isinstance(field.dataType, T.NumericType) and field.name != index]
     cells = table.select(
         F.posexplode(number_list([*map(_as_number, names), *["NULL"] * len(categories)])).alias("place", "cell"),

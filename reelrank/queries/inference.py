@@ -144,7 +144,9 @@ def content_similar_items(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_for_histories(spark: SparkSession, folder: str) -> DataFrame:
     """What two models would offer after each viewing session: best and sampled movies, with and without its own."""
     models = stored_models(spark, folder, ["bert4rec", "lightgcn"])
-    clicks = models["bert4rec"].data.interactions.selectExpr("ord AS row_no", "user_idx AS user_id", "item_idx", "datetime")
+    clicks = models["bert4rec"].data.interactions.selectExpr(
+        "ord AS row_no", "user_idx AS user_id", "item_idx", "datetime"
+    )
     histories = materialize(sessions.sessionize(clicks).withColumnsRenamed({"row_no": "ord", "user_id": "user_idx"}))
 
     def both_ways(model: Recommender) -> DataFrame:

@@ -148,7 +148,10 @@ def test_a_word_that_all_titles_share_is_spread_over_the_tasks(spark):
 
 def test_enrichment_takes_the_exact_match_else_the_loose_one(spark, data_dir):
     folder = data_dir / "sf0.01"
-    exact, loose = (dict(rows_of(query(spark, folder), "item_id", "catalog_id")) for query in (movies.match_catalog, movies.search_catalog))
+    exact, loose = (
+        dict(rows_of(query(spark, folder), "item_id", "catalog_id"))
+        for query in (movies.match_catalog, movies.search_catalog)
+    )
     plain = {row[0]: row[1:] for row in rows_of(movies.enrich_items(spark, folder))}
     entries = {entry["id"]: entry for entry in run_sql("FROM movie_catalog", folder).to_pylist()}
     result = movies.enrich_items_by_search(spark, folder)

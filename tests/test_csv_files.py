@@ -40,7 +40,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog):
     assert "b.csv, which lacks user_id, datetime" in caplog.text
 
 
-def test_a_large_file_is_read_by_several_tasks_and_keeps_its_line_numbers(spark, tmp_path, small_splits, large_data_plans):
+def test_a_large_file_is_read_by_several_tasks_and_keeps_its_line_numbers(
+    spark, tmp_path, small_splits, large_data_plans
+):
     for name, count in (("a.csv", 2000), ("b.csv", 3)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(count)))
     lines = read_records(spark, str(tmp_path))
@@ -50,7 +52,9 @@ def test_a_large_file_is_read_by_several_tasks_and_keeps_its_line_numbers(spark,
 def test_records_may_span_lines_and_splits(spark, tmp_path, small_splits):
     titles = [("plain", 'two\nlines, "quoted"', 'a\r\n""\n\nb\\', "\n", "c\rd")[number % 5] for number in range(200)]
     with open(tmp_path / "a.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("user_id", "title", "movie_id", "datetime"), *(("u", t, "m", TIME) for t in titles)])
+        csv.writer(file).writerows(
+            [("user_id", "title", "movie_id", "datetime"), *(("u", t, "m", TIME) for t in titles)]
+        )
     (tmp_path / "b.csv").write_text(f'user_id,movie_id,datetime,title\nu,m,{TIME},The 7" Single\n')
     assert read_records(spark, str(tmp_path)).rdd.getNumPartitions() > 5
     clicks = read_click_csv(spark, str(tmp_path)).clicks
@@ -65,7 +69,9 @@ def test_a_quote_that_never_closes_is_named(spark, tmp_path):
 
 def test_imported_interactions_keep_their_file_order_and_replace_earlier_ones(spark, tmp_path):
     (tmp_path / "2.csv").write_text(f"datetime,user_idx,item_idx,user_id,item_id\n{TIME},0,1,007,\n")
-    (tmp_path / "10.csv").write_text(f'user_idx,item_idx,user_id,item_id,datetime\n0,5,007,"a,b",{TIME}\n0,3,007,c,{TIME}\n')
+    (tmp_path / "10.csv").write_text(
+        f'user_idx,item_idx,user_id,item_id,datetime\n0,5,007,"a,b",{TIME}\n0,3,007,c,{TIME}\n'
+    )
     paths = [str(tmp_path / name) for name in ("2.csv", "10.csv")]
     assert features.import_interactions(spark, paths[0], tmp_path / "out").count() == 1
     imported = features.import_interactions(spark, paths, tmp_path / "out")

@@ -139,12 +139,16 @@ def test_hundreds_of_genres(spark, awkward_dir, tmp_path):
 
 def test_more_than_ten_thousand_genres(spark, awkward_dir, tmp_path):
     names = [f"g{number:05d}" for number in range(10_010)]
-    clicks = [(n, "2024-01-05 09:00:00", 1.0, "T", ",".join(names[n::10]), "1999", f"m{n}", f"u{n % 2}") for n in range(10)]
+    clicks = [
+        (n, "2024-01-05 09:00:00", 1.0, "T", ",".join(names[n::10]), "1999", f"m{n}", f"u{n % 2}") for n in range(10)
+    ]
     pq.write_table(arrow_table(WATCH_LOG_SCHEMA, clicks), tmp_path / "watch_log.parquet")
     shutil.copy(awkward_dir / "movie_catalog.parquet", tmp_path)
     tastes = rows_of(viewers.user_features(spark, tmp_path), "pref_genres", "pref_shares")
     assert tastes == [(names[user::2], [0.2] * 5005) for user in (0, 1)]
-    assert [(len(flags), sum(flags)) for *_, flags in rows_of(movies.genre_multi_hot(spark, tmp_path))] == [(10_036, 1001)] * 10
+    assert [
+        (len(flags), sum(flags)) for *_, flags in rows_of(movies.genre_multi_hot(spark, tmp_path))
+    ] == [(10_036, 1001)] * 10
     assert rows_of(viewers.build_feature_tables(spark, tmp_path)) == [(10, 0, 10, 2, 10_036, 1, 1)]
 
 
@@ -165,7 +169,9 @@ def test_the_log_is_read_twice_at_most(spark, awkward_dir, tmp_path, whole):
 
 def test_an_encoder_reads_later_tables_as_it_was_fitted(spark):
     fitted = [(0, 1.0, 0, "en"), (1, 2.0, 1, None), (2, 3.0, 0, "fr")]
-    encoder = encoding.item_encoder(frame(spark, "item_idx long, age double, flag int, original_language string", fitted))
+    encoder = encoding.item_encoder(
+        frame(spark, "item_idx long, age double, flag int, original_language string", fitted)
+    )
     later = frame(spark, "item_idx long, new double, original_language string, age double", [(0, 9.0, "de", 4.0)])
     assert encoder.names == ["age", "flag", "lang_en", "lang_fr", "lang_unknown"]
     assert_rows(encoder.encode(later, "item_idx"), [(0, [6**0.5, 0, 0, 0, 0])])

@@ -40,14 +40,19 @@ def folder(spark, tmp_path_factory):
     tables = {
         "watch_log": (
             WATCH_LOG_SCHEMA,
-            [(row, "2024-01-05 09:00:00", 1.0, *texts, movie, "u") for row, (movie, texts) in enumerate(LOGGED.items())],
+            [
+                (row, "2024-01-05 09:00:00", 1.0, *texts, movie, "u")
+                for row, (movie, texts) in enumerate(LOGGED.items())
+            ],
         ),
         "movie_catalog": (CATALOG_SCHEMA, CATALOG),
         "catalog_responses": (
             "request_id bigint, fetched_at timestamp_ntz, catalog_id bigint, status int, body string",
             [(request, datetime(2024, 1, day), *rest) for request, day, *rest in RESPONSES],
         ),
-        "interactions": (INTERACTIONS_SCHEMA, [(n, *pair, "", "", datetime(2024, 1, 1)) for n, pair in enumerate(clicks)]),
+        "interactions": (
+            INTERACTIONS_SCHEMA, [(n, *pair, "", "", datetime(2024, 1, 1)) for n, pair in enumerate(clicks)]
+        ),
         "item_profiles": ("item_idx bigint", zip(range(5))),
     }
     path = tmp_path_factory.mktemp("by-hand")
