@@ -109,19 +109,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _enough_tasks(spark: SparkSession) -> int:
+    """Tasks stream their rows, so a few per core are enough wherever the number of cores is known."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(shuffle_partitions(spark), cores)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return tasks
+    return min(tasks, _TASKS_PER_CORE * cores)
+
+
+def materialize_narrow(frame: DataFrame) -> DataFrame:
+    """Store narrow rows that come out of a shuffle, without paying a task and a file for each of its partitions."""
+    return materialize(frame.coalesce(_enough_tasks(frame.sparkSession)))
+
+
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Give all cores a share of the rows, right before work that costs far more than their size suggests.
 
     Adaptive execution goes by bytes and would pack such rows into few tasks. Partitioning by a hash
-    of the keys also keeps it from merging this step into a preceding join on the same keys. Tasks
-    stream their rows, so a few per core are enough wherever the number of cores is known.
+    of the keys also keeps it from merging this step into a preceding join on the same keys.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(shuffle_partitions(spark), cores)
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
-        tasks = min(tasks, _TASKS_PER_CORE * cores)
-    return rows.repartition(tasks, F.xxhash64(*keys))
+    return rows.repartition(_enough_tasks(rows.sparkSession), F.xxhash64(*keys))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
