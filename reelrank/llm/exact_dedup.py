@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.selection import candidates, contested_groups, decide, retain, row_key
 from reelrank.llm.texts import WHITE_SPACE, bundle, column, id_and_text, text_of
 from reelrank.operators.skew import fits_broadcast, lookup
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize_narrow
 
 
 def without_white_space(text: Column | str) -> Column:
@@ -36,7 +36,7 @@ def _collisions(rows: DataFrame, contested: DataFrame) -> DataFrame:
     if fits_broadcast(shared := contested.select("group")):
         rows = rows.join(F.broadcast(shared), "group", "left_semi")
     variants = rows.select("group", "content").distinct().groupBy("group").agg(F.count("*").alias("variants"))
-    return materialize(variants.where(F.col("variants") > 1))
+    return materialize_narrow(variants.where(F.col("variants") > 1))
 
 
 def find_copies(

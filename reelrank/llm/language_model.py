@@ -16,6 +16,7 @@ from reelrank.functions.draws import SEED, random_below
 from reelrank.llm.gru import Network
 from reelrank.llm.texts import column, on_all_cores, per_worker, sized_chunks, sums_by_row, text_of, utf8_of
 from reelrank.llm.word_counts import TOKEN_TYPE, Lexicon, count_words
+from reelrank.operators.skew import salted_join
 from reelrank.operators.tensor_sums import sum_tensors
 from reelrank.operators.vectors import Tensors
 from reelrank.runtime import materialize
@@ -102,8 +103,8 @@ def train(encoded: DataFrame, lexicon: Lexicon, settings: GruSettings = GruSetti
 def score(encoded: DataFrame, counts: DataFrame, lexicon: Lexicon, network: Network) -> DataFrame:
     """Replace the columns that ``encode`` added by ``n_tokens, n_known, train_tokens, base_score, score``.
 
-    Frequent words were looked up in the lexicon. Only the others are joined with ``counts``, so no
-    common word meets all its occurrences in one task.
+    Frequent words were looked up in the lexicon. Only the others are joined with ``counts``, salted
+    for any that is too long to be listed or common only among the held-out documents.
     """
     kept = [name for name in encoded.columns if name not in ("tokens", "unlisted")]
     log_masses = np.log10(lexicon.masses)
@@ -117,7 +118,7 @@ def score(encoded: DataFrame, counts: DataFrame, lexicon: Lexicon, network: Netw
 
     schema = _extended(encoded, kept, "n_tokens bigint, per_mass double")
     scored = on_all_cores(encoded.drop("unlisted")).mapInArrow(likelihoods, schema)
-    occurrences = encoded.select("row", F.explode("unlisted").alias("word")).join(counts.hint("shuffle_hash"), "word")
+    occurrences = salted_join(encoded.select("row", F.explode("unlisted").alias("word")), counts, "word")
     rare = occurrences.groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("logs")
     )

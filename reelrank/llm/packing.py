@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from tokenizers import Tokenizer
 
 from reelrank.functions.batches import to_lists
-from reelrank.llm.texts import WHITE_SPACE, WordMemo, id_and_text, on_all_cores, per_worker, sized_chunks, split_words
+from reelrank.llm.texts import WHITE_SPACE, WordMemo, id_and_text, per_worker, sized_chunks, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -132,7 +132,7 @@ def pack_documents(
     """
     if capacity < 1 or classes < 1 or not 0 <= max_padding <= 1:
         raise ValueError("capacity and classes must be at least 1, and max_padding between 0 and 1.")
-    rows = on_all_cores(id_and_text(docs, id_col, text_col)).sortWithinPartitions("id", "text")
+    rows = id_and_text(docs, id_col, text_col).sortWithinPartitions("id", "text")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, lambda: _text_encoder(definition))
     counts = dict.fromkeys(("start", "length", "doc_tokens", "offset"), pa.int64())

@@ -23,7 +23,8 @@ from reelrank.functions.batches import owners, to_matrix
 from reelrank.functions.draws import SEED, random_bits
 from reelrank.llm.quality_views import CATEGORY_SLOTS, metadata_view, text_view
 from reelrank.llm.texts import column, text_of
-from reelrank.runtime import materialize
+from reelrank.operators.skew import salted_join
+from reelrank.runtime import materialize, materialize_narrow
 
 VIEWS = ("text", "metadata")
 
@@ -186,7 +187,7 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     """
     votes = labels.toDF("id", "vote").groupBy("id").agg(F.avg(F.col("vote").cast("double")).alias("vote"))
     known = votes.where(F.col("vote") != 0.5).select("id", (F.col("vote") > 0.5).alias("label"))
-    rows = materialize(described.where("has_words").join(known, "id", "left"))
+    rows = materialize_narrow(salted_join(described.where("has_words"), known, "id", "left"))
     pool, available = rows.where(F.isnull("label")), rows.where(F.isnotnull("label"))
     draw = random_bits(settings.seed, "labelled sample", "id", *VIEWS)
     labelled = _sample(available, settings.max_labelled, available.count(), draw).toArrow().sort_by("draw")

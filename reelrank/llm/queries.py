@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, html_extraction, language_model, packing, quality, sharding, simhash, warc
+from reelrank.llm import (
+    exact_dedup,
+    html_extraction,
+    language_model,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    warc,
+    winnowing,
+)
 from reelrank.llm.html_examples import example_pages
 from reelrank.llm.sentence_pieces import SentencePieces
 from reelrank.llm.texts import on_all_cores, text_of
@@ -69,6 +79,11 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_documents(read_table(spark, folder, "documents"), held_out)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Winnow every document's runs of five words: ``doc_id`` and ``fingerprint``, a list of ``hash, position``."""
+    return winnowing.fingerprint_documents(read_table(spark, folder, "documents"))
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 4,096 word-piece ids and list where every piece lies.
 

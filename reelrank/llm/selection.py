@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.texts import column, text_of
 from reelrank.operators.skew import fits_broadcast, salted_join
-from reelrank.runtime import materialize
-
-
-def stored_beside(source: DataFrame, derived: DataFrame) -> DataFrame:
-    """Store what was derived from the stored ``source``, and is no larger, in no more files than that has.
-
-    Left to the shuffle's partition count, every small summary would cost hundreds of tasks and files.
-    """
-    return materialize(derived.coalesce(max(source.rdd.getNumPartitions(), 1)))
+from reelrank.runtime import materialize, materialize_narrow
 
 
 def candidates(rows: DataFrame) -> DataFrame:
@@ -30,7 +22,7 @@ def candidates(rows: DataFrame) -> DataFrame:
 def contested_groups(placed: DataFrame) -> DataFrame:
     """Give the ``first`` place and the ``size`` of every group that has several candidates."""
     groups = placed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    return stored_beside(placed, groups.where(F.col("size") > 1))
+    return materialize_narrow(groups.where(F.col("size") > 1))
 
 
 def decide(placed: DataFrame, contested: DataFrame, id_col: str, keep_col: str) -> DataFrame:
@@ -57,7 +49,7 @@ def retain(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     those keys fit a broadcast. Of rows with one key, the first in the order of their JSON form stays.
     """
     tally = decisions.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = materialize(tally.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
+    affected = materialize_narrow(tally.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
     side = F.broadcast if fits_broadcast(affected) else lambda table: table
 
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))

@@ -9,7 +9,7 @@ from reelrank.functions.draws import SEED, random_bits, uniform
 from reelrank.llm.texts import column
 from reelrank.operators.indexing import number_rows
 from reelrank.operators.skew import lookup
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize, materialize_narrow
 
 
 def assign_shards(
@@ -38,7 +38,8 @@ def assign_shards(
         F.monotonically_increasing_id().alias("arrival"),
     )
     shuffled = number_rows(materialize(rows), ["source", "draw", "arrival"], "number").select("row", "source", "number")
-    sources = materialize(shuffled.groupBy("source").agg(F.min("number").alias("first"), F.count("*").alias("size")))
+    sources = shuffled.groupBy("source").agg(F.min("number").alias("first"), F.count("*").alias("size"))
+    sources = materialize_narrow(sources)
     total = sources.agg(F.sum("size")).first()[0] or 1
 
     # Each source has its own phase. With a common one, all sources of a single row would meet in the middle shard.

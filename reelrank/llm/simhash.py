@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelrank.llm.components import connected_components, spanning_stars
-from reelrank.llm.selection import candidates, contested_groups, decide, retain, row_key, stored_beside
+from reelrank.llm.selection import candidates, contested_groups, decide, retain, row_key
 from reelrank.llm.texts import bundle, by_chunks, column, id_and_text
 from reelrank.operators.skew import lookup, salted_join
+from reelrank.runtime import materialize_narrow
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -75,16 +76,16 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_rows: int, zone_rows:
     placed = fingerprints.select(value, F.bit_count(value).alias("ones"), F.explode(zones).alias("zone"))
     fullest = placed.groupBy("zone", "ones").count().groupBy("zone").agg(F.max("count").alias("most"))
     crowded = fullest.where(F.col("most") > tile_rows).select("zone", F.ceil(F.col("most") / tile_rows).alias("slices"))
-    placed = lookup(placed, stored_beside(fingerprints, crowded), "zone", "left").fillna({"slices": 1})
+    placed = lookup(placed, materialize_narrow(crowded), "zone", "left").fillna({"slices": 1})
     tile = "zone", "ones", "slices", F.pmod(F.xxhash64(value), F.col("slices")).alias("slice")
-    tiles = stored_beside(fingerprints, placed.groupBy(*tile).agg(F.collect_list(value).alias("values")))
+    tiles = materialize_narrow(placed.groupBy(*tile).agg(F.collect_list(value).alias("values")))
 
     # Within a zone tiles are numbered by count and slice; each meets itself and the later ones in reach.
     number = F.col("ones") * F.col("slices") + F.col("slice")
     partners = F.sequence(number, (F.col("ones") + radius + 1) * F.col("slices") - 1)
     left = tiles.select("zone", F.explode(partners).alias("tile"), F.col("values").alias("left"))
     right = tiles.select("zone", number.alias("tile"), F.col("values").alias("right"))
-    return left.join(right.hint("shuffle_hash"), ["zone", "tile"]).select("left", "right")
+    return left.join(right.hint("merge"), ["zone", "tile"]).select("left", "right")
 
 
 def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:
@@ -136,14 +137,14 @@ def find_near_copies(
         raise ValueError("The radius must lie between 0 and 64.")
     fingerprint = simhash(text_col, shingle_words).alias("group")
     placed = candidates(docs.select(column(id_col).alias("id"), fingerprint, F.lit(0).alias("rank"), bundle(carry)))
-    distinct = stored_beside(placed, placed.select(F.col("group").alias("fingerprint")).distinct())
+    distinct = materialize_narrow(placed.select(F.col("group").alias("fingerprint")).distinct())
     links = spanning_links(tile_pairs(distinct, radius, tile_rows, zone_rows), radius)
-    roots = connected_components(stored_beside(placed, links.distinct()))
+    roots = connected_components(materialize_narrow(links.distinct()))
 
     rooted = salted_join(placed, roots.withColumnRenamed("node", "group"), "group", "left", salt=["place"])
     carried = F.col("carried").withField("fingerprint", F.col("group"))
     rooted = rooted.select(F.coalesce("root", "group").alias("group"), "place", carried.alias("carried"))
-    rooted = stored_beside(placed, rooted)
+    rooted = materialize_narrow(rooted)
     return decide(rooted, contested_groups(rooted), id_col, "component_id")
 
 

@@ -41,7 +41,7 @@ def bundle(columns: Mapping[str, Column] | None) -> Column:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has fewer partitions than there are cores. Any larger one is left where it lies."""
+    """Deal out a stored table that would leave half of the cores idle. Any larger one stays where it lies."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 

@@ -20,7 +20,7 @@ from reelrank.llm import warc_format
 from reelrank.llm.texts import CHUNK_BYTES, column, sized_chunks, text_of
 from reelrank.llm.warc_format import ArchiveError, Record
 from reelrank.operators.skew import lookup
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize_narrow
 
 SUFFIX = ".warc.zst"
 # Extension fields that carry the page's id and, in a revisit, the id of the page with the payload.
@@ -176,7 +176,7 @@ def write_archives(
 
     earliest = F.min(F.struct(F.isnull("id").alias("no_id"), "id", "url")).alias("original")
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("hash").agg(earliest, F.count("*").alias("n"))
-    originals = materialize(groups.where(F.col("n") > 1).drop("n"))
+    originals = materialize_narrow(groups.where(F.col("n") > 1).drop("n"))
     revisited = F.when(~F.col("original.id").eqNullSafe(F.col("id")), F.col("original"))
     rows = lookup(rows, originals, "hash", "left").select("id", "url", "payload", revisited.alias("original"))
 

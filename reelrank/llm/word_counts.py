@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.batches import to_lists
 from reelrank.llm.texts import find_words, sized_chunks, split_words, sums_by_row, text_of, utf8_of
 from reelrank.operators.tensor_sums import sum_tensors
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize_narrow
 
 END = ""
 TOKEN_TYPE = np.dtype("<u2")
@@ -38,7 +38,7 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
             yield pa.record_batch({"word": [END], "count": [len(chunk)]})
 
     partial = docs.select(text_of(text_col).alias("text")).mapInArrow(tally, "word string, count bigint")
-    return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    return materialize_narrow(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
 def _endings(words: pa.Array, groups: int) -> np.ndarray:

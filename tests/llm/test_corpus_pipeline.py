@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from reelrank.llm.__main__ import main
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_quality import LABELS, shouted, stuttered
 from tests.support import frame, rows_of
@@ -42,3 +43,8 @@ def test_every_stage_takes_odd_and_empty_input(spark, folder, name, stage, rows)
     result = stage(spark, with_clashing_columns(documents(spark, rows)), folder)
     survivors = {"quality_classifier": 10, "exact_dedup": 9, "simhash_near_dedup": 9, "packing": 13}[name]
     assert (result.where("start = 0") if name == "packing" else result).count() == (survivors if rows else 0)
+
+
+def test_a_job_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["document_fingerprints", folder, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(CLEAN + JUNK + EXACT + NEAR)

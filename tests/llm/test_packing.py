@@ -75,7 +75,7 @@ def test_the_job_fills_sequences_without_gaps(spark, data_dir):
         *starts, end = accumulate(lengths, initial=0)
         assert list(offsets) == starts and end <= 4096
         total += end
-    assert total == sum(map(len, ids.values())) > 0.96 * 4096 * len(sequences)
+    assert total == sum(map(len, ids.values())) > 0.98 * 4096 * len(sequences)
 
 
 def test_a_task_gives_the_same_sequences_in_any_row_order(spark):
