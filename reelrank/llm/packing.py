@@ -14,14 +14,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from reelrank.functions.batches import to_lists
 from reelrank.llm.texts import WHITE_SPACE, WordMemo, id_and_text, per_worker, sized_chunks, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
 _SEQUENCES_PER_BATCH = 256
 
 
@@ -88,19 +88,22 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
         encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
         return pa.array([np.array(ids, np.int32) for ids in encoded], pa.list_(pa.int32()))
 
-    def single_words(words: pa.Array) -> pa.Array:
-        ids, lengths = [], []
-        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return to_lists(np.concatenate(ids), np.concatenate(lengths))
-
     probe, splitter = "x".join(WHITE_SPACE), tokenizer.pre_tokenizer
     drops_white_space = splitter and [word for word, _ in splitter.pre_tokenize_str(probe)] == probe.split()
     added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     if not drops_white_space or set(added) & set(WHITE_SPACE):
         return whole_texts
+
+    # No word holds a line feed. Made a token, it marks where words end at less cost than tracking offsets.
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+    word_end = tokenizer.token_to_id("\n")
+
+    def single_words(words: pa.Array) -> pa.Array:
+        lines = ("\n".join(some) + "\n" for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in lines)
+        ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
+        return to_lists(ids[ids != word_end], np.diff(np.flatnonzero(ids == word_end), prepend=-1) - 1)
+
     memo = WordMemo(single_words)
     return lambda texts: memo.ids_of(*split_words(texts))
 
