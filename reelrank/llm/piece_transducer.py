@@ -1,9 +1,9 @@
 """A SentencePiece model as a weighted finite-state transducer from characters to piece ids.
 
-Four machines are composed. The *normaliser* adds the leading space and reads ``▁`` as a space.
-The *lexicon* is a trie that reads a piece's characters, writes its id and starts over. The *byte
-fallback* is an arc for every character that is no piece; it writes that character's UTF-8 bytes.
-The *grammar* has the last piece as its state and weighs the next one.
+Four machines are composed. The *normaliser* applies the model's character map, adds the leading
+space and reads ``▁`` as a space. The *lexicon* is a trie that reads a piece's characters, writes
+its id and starts over. The *byte fallback* is an arc for every character that is no piece; it writes
+that character's UTF-8 bytes. The *grammar* has the last piece as its state and weighs the next one.
 
 A unigram model's grammar charges each piece its negative log probability. A BPE model's scores are
 merge ranks, whose sum means nothing. But a segmentation is the one that merging gives exactly if
@@ -25,12 +25,13 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from reelrank.functions.batches import owners, to_lists
+from reelrank.llm.character_map import CharacterMap
 from reelrank.llm.texts import strings_at, sums_by_row, utf8_of
 
 SPACE_MARK = "▁"
 
 # Field numbers and values in a model file, and what its format fixes for unknown text.
-_TRAINER_SPEC, _NORMALIZER_SPEC = 2, 3
+_TRAINER_SPEC, _NORMALIZER_SPEC, _DENORMALIZER_SPEC = 2, 3, 5
 _MODEL_TYPE, _WHITESPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 2, 3, 4, 5
 _PIECES, _PIECE_TYPE = 1, 3
@@ -138,19 +139,21 @@ class _MergeGrammar:
 
 
 class PieceTransducer:
-    """A compiled unigram or BPE model. Models that rewrite characters or define their own symbols are refused."""
+    """A compiled unigram or BPE model. Models that define their own symbols or rewrite decoded text are refused."""
 
     def __init__(self, model: bytes) -> None:
         fields = list(_message_fields(model))
-        trainer, normalizer = (
-            dict(_message_fields(dict(fields).get(n, b""))) for n in (_TRAINER_SPEC, _NORMALIZER_SPEC)
+        trainer, normalizer, denormalizer = (
+            dict(_message_fields(b"".join(part for number, part in fields if number == spec)))
+            for spec in (_TRAINER_SPEC, _NORMALIZER_SPEC, _DENORMALIZER_SPEC)
         )
         kinds = {dict(_message_fields(piece)).get(_PIECE_TYPE) for number, piece in fields if number == _PIECES}
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        rewrites = normalizer.get(_CHARACTER_MAP) or not normalizer.get(_ESCAPE_WHITESPACES, True)
+        rewrites = denormalizer.get(_CHARACTER_MAP) or not normalizer.get(_ESCAPE_WHITESPACES, True)
         special = trainer.get(_WHITESPACE_AS_SUFFIX) or kinds & {_USER_DEFINED, _UNUSED}
         if model_type not in (_UNIGRAM, _BPE) or rewrites or special:
-            raise ValueError("Only plain unigram and BPE models with the identity normaliser can be compiled.")
+            raise ValueError("Only plain unigram and BPE models without symbols or decoding rules of their own work.")
+        self.character_map = CharacterMap(rules) if (rules := normalizer.get(_CHARACTER_MAP)) else None
         self.adds_prefix = bool(normalizer.get(_ADD_DUMMY_PREFIX, True))
         self.squeezes_spaces = bool(normalizer.get(_REMOVE_EXTRA_WHITESPACES, True))
 
@@ -191,12 +194,15 @@ class PieceTransducer:
 
     def normalise(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Normalise, and cut where every path passes the start state: all words, and their number per text."""
-        texts = texts.cast(pa.string())
+        texts = given = texts.cast(pa.string())
+        if self.character_map:
+            texts = self.character_map.rewrite(texts)
         if self.squeezes_spaces:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " "), f" {SPACE_MARK}")
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self.adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+            empty = pc.equal(texts if self.squeezes_spaces else given, "")
+            texts = pc.if_else(empty, texts, pc.binary_join_element_wise("", texts, " "))
         data, offsets = utf8_of(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if not self.spans_words:

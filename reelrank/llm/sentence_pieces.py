@@ -43,8 +43,8 @@ class SentencePieces:
         """Give the text of a list of ids; a null or empty list is the empty text.
 
         Control ids and nulls give nothing, byte pieces that form no character give U+FFFD, and an
-        id outside the vocabulary stops the job. The model reads ``▁`` as a space, so that one
-        character does not survive a round trip.
+        id outside the vocabulary stops the job. The model reads ``▁`` as a space, so that
+        character does not survive a round trip, and neither do those that its normaliser rewrites.
         """
         machines = self._machines
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from reelrank.llm import queries
 from reelrank.llm.piece_transducer import PieceTransducer
@@ -72,6 +72,40 @@ def test_unigram_and_merge_models_with_ties_and_unknown_characters(scores, model
     assert encoded(PieceTransducer(model), texts) == SentencePieceProcessor(model_proto=model).encode(texts)
 
 
+@pytest.fixture(scope="module", params=["nmt_nfkc", "nfkc", "nmt_nfkc_cf"])
+def rewriting_machines(request):
+    """A merge model that keeps all spaces and a unigram model that squeezes them, both with a character map."""
+    rules = SentencePieceNormalizer(rule_name=request.param).serialized_model_proto()
+    small = hand_made_model({"a": -4, "f": -5, "i": -5, "fi": -6, "á": -3, "▁": -3, "▁a": -2}, 1)
+    models = Path(queries.tokenizer_file(MODEL_FILE)).read_bytes() + rules, small + rules
+    return [(PieceTransducer(model), SentencePieceProcessor(model_proto=model)) for model in models]
+
+
+# Characters that rules delete, expand, turn into spaces or compose with their neighbours.
+rewritten = st.sampled_from("aAe ▁\x00\x01\t\n\xa0\u200b\u3000\u0301\u0302\u0323\u0308¨ﬁ①Ａ㍿ﷺｶﾞ\u1100\u1161\u11a8")
+
+
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.text(rewritten | st.characters(codec="utf-8"), max_size=20), min_size=1, max_size=6))
+def test_character_maps_apply_as_in_the_library(rewriting_machines, texts):
+    for transducer, library in rewriting_machines:
+        assert encoded(transducer, texts) == library.encode(texts)
+
+
+def test_a_rule_never_reaches_into_the_next_text(rewriting_machines):
+    texts = ["a", "\u0301", "", "a\u0301", "\x01", "e\u0323\u0302ﬁ", "\u1100\u1161", "\u11a8"]
+    for transducer, library in rewriting_machines:
+        assert encoded(transducer, texts) == library.encode(texts)
+
+
+def test_columns_are_normalised_before_they_are_encoded(spark, tmp_path):
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    (path := tmp_path / "nfkc.model").write_bytes(Path(queries.tokenizer_file(MODEL_FILE)).read_bytes() + rules)
+    rows, library = [*odd_rows(), (950, "ﬁne\u3000Ａ①")], SentencePieceProcessor(model_file=str(path))
+    found = documents(spark, rows).select("doc_id", SentencePieces(spark, str(path)).encode("text"))
+    assert_rows(found, [(doc_id, library.encode(text or "")) for doc_id, text in rows])
+
+
 def test_forgetting_words_changes_nothing(machines):
     transducer, library = machines
     memo = WordMemo(transducer.encode_words, max_bytes=60)
