@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from itertools import batched, chain
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from string import punctuation
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,12 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _DICTIONARY_BYTES = 32 << 10
 _DICTIONARY_SAMPLE_BYTES = 1 << 20
 _RENAMES_AT_ONCE = 16
+# Reader options that keep Hadoop from decompressing files by their suffix. Its shaded client renames one key.
+_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
 
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORDS = pa.schema(
@@ -54,6 +62,31 @@ def _columns_of(found: Record | ArchiveError) -> dict:
     return vars(found) | {"record_type": found.headers["warc-type"], "url": found.headers.get("warc-target-uri")}
 
 
+def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the archives' compressed bytes, cut at line feeds: ``file, size, line``, file by file and in order.
+
+    The text reader copies bytes as they are. Unlike the binary one, it never holds a whole file.
+    """
+    lines = spark.read.options(**_AS_STORED).text(path, lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
+    described = lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+    return described.toDF("file", "size", "line")
+
+
+def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Join the lines again, a batch at a time. A file's size tells whether its last line had a line feed."""
+    current, left = None, 0
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        starts = [0, *runs.run_ends.to_pylist()]
+        parts = pc.binary_join(pa.ListArray.from_arrays(starts, batch["line"].cast(pa.binary())), b"\n")
+        for file, start, part in zip(runs.values.to_pylist(), starts, parts):
+            if file != current:
+                current, left = file, batch["size"][start].as_py()
+            content = (part.as_py() + b"\n")[:left]
+            left -= len(content)
+            yield unquote(file), content
+
+
 def read_archives(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:
     """Read every record of the ``*.warc.zst`` files at ``path``.
 
@@ -62,14 +95,14 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
     or a record above ``max_record_bytes``, stops the job; unless ``strict``, it gives a row with
     only the place and the ``error``. Empty files and folders give no rows.
 
-    Files are the unit of work. A task holds a compressed file, which Spark limits to 2 GB, and a
-    few megabytes of its records at a time.
+    Files are the unit of work and may have any size: a task streams them, and holds a few
+    megabytes beside the record that it is decoding.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for name, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
-            for offset, length, found in warc_format.read_frames(content.as_buffer(), max_record_bytes):
+        for name, parts in groupby(_file_parts(batches), itemgetter(0)):
+            for offset, length, found in warc_format.read_frames(map(itemgetter(1), parts), max_record_bytes):
                 if strict and isinstance(found, ArchiveError):
                     raise ArchiveError(f"{name}, byte {offset}: {found}")
                 rows.append({"file": name, "offset": offset, "frame_bytes": length} | _columns_of(found))
@@ -78,8 +111,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    return files.select("path", "content").mapInArrow(records, from_arrow_schema(_RECORDS))
+    return _stored_lines(spark, path).mapInArrow(records, from_arrow_schema(_RECORDS))
 
 
 def _field_value(value: object) -> str | None:

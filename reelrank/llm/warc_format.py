@@ -10,7 +10,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import zstandard
@@ -33,6 +33,8 @@ _LENGTH = re.compile(r"[0-9]{1,18}")
 _FOLD = re.compile(rb"\r\n[ \t]+")
 _BLANK_LINE = b"\r\n\r\n"
 _RUN_LENGTH_BLOCK = 1
+# The magic number and the descriptor, which tells the size of a frame's header.
+_FRAME_PREFIX_BYTES = 5
 
 
 class ArchiveError(ValueError):
@@ -109,31 +111,54 @@ def parse_record(data: bytes) -> Record:
     return Record(headers, http_headers, payload)
 
 
-def _frame_at(archive: memoryview, start: int) -> tuple[int, int]:
-    """Give the magic number and the end of a frame from its headers alone, without decompressing it."""
+class _Unread:
+    """A file from ``offset`` on, fetched from its successive parts only as far as it is looked at."""
 
-    def number(at: int, width: int) -> int:
-        if at + width > len(archive):
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        self.parts, self.held, self.offset = iter(parts), bytearray(), 0
+
+    def has(self, size: int) -> bool:
+        while len(self.held) < size and (part := next(self.parts, None)) is not None:
+            self.held += part
+        return len(self.held) >= size
+
+    def peek(self, at: int, size: int) -> bytearray:
+        if not self.has(at + size):
             raise ArchiveError("the file ends inside a frame")
-        return int.from_bytes(archive[at : at + width], "little")
+        return self.held[at : at + size]
+
+    def take(self, size: int) -> bytearray:
+        taken = self.peek(0, size)
+        del self.held[:size]
+        self.offset += size
+        return taken
+
+    def skip_rest(self) -> None:
+        self.offset += len(self.held) + sum(map(len, self.parts))
+        self.held.clear()
+
+
+def _next_frame(archive: _Unread) -> tuple[int, bytearray]:
+    """Take a frame and give its magic number too. Its end follows from its headers, without decompressing it."""
+
+    def number(at: int, width: int) -> int:
+        return int.from_bytes(archive.peek(at, width), "little")
 
-    magic = number(start, 4)
+    magic = number(0, 4)
     if magic & ~0xF == SKIPPABLE_MAGIC:
-        end = start + 8 + number(start + 4, 4)
-    elif magic == zstandard.MAGIC_NUMBER:
-        end, last = start + zstandard.frame_header_size(archive[start:]), False
-        while not last:
-            block = number(end, 3)
-            last, kind, size = block & 1, block >> 1 & 3, block >> 3
-            end += 3 + (1 if kind == _RUN_LENGTH_BLOCK else size)
-        end += 4 * zstandard.get_frame_parameters(archive[start:]).has_checksum
-    else:
+        return magic, archive.take(8 + number(4, 4))
+    if magic != zstandard.MAGIC_NUMBER:
         raise ArchiveError("no Zstandard frame starts here")
-    number(end, 0)
-    return magic, end
+    header = archive.peek(0, zstandard.frame_header_size(archive.peek(0, _FRAME_PREFIX_BYTES)))
+    end, last = len(header), False
+    while not last:
+        block = number(end, 3)
+        last, kind, size = block & 1, block >> 1 & 3, block >> 3
+        end += 3 + (1 if kind == _RUN_LENGTH_BLOCK else size)
+    return magic, archive.take(end + 4 * zstandard.get_frame_parameters(header).has_checksum)
 
 
-def _inflate(decompressor: zstandard.ZstdDecompressor, frame: memoryview, max_bytes: int) -> bytes:
+def _inflate(decompressor: zstandard.ZstdDecompressor, frame: bytearray, max_bytes: int) -> bytes:
     parts, size = [], 0
     for part in decompressor.read_to_iter(frame):
         if (size := size + len(part)) > max_bytes:
@@ -142,24 +167,25 @@ def _inflate(decompressor: zstandard.ZstdDecompressor, frame: memoryview, max_by
     return b"".join(parts)
 
 
-def read_frames(content: bytes | memoryview, max_record_bytes: int) -> Iterator[tuple[int, int, Record | ArchiveError]]:
+def read_frames(parts: Iterable[bytes], max_record_bytes: int) -> Iterator[tuple[int, int, Record | ArchiveError]]:
     """Yield the offset, the compressed length and the record or fault of every frame that is not skippable.
 
-    A fault inside a frame costs that record only. Where a frame's end cannot be found, the rest
-    of the file is one fault.
+    The file comes in ``parts`` that may be cut anywhere. A fault inside a frame costs that record
+    only. Where a frame's end cannot be found, the rest of the file is one fault.
     """
-    archive, decompressor, start = memoryview(content).cast("B"), zstandard.ZstdDecompressor(), 0
-    while start < len(archive):
-        end = len(archive)
+    archive, decompressor = _Unread(parts), zstandard.ZstdDecompressor()
+    while archive.has(1):
+        start = archive.offset
         try:
-            magic, end = _frame_at(archive, start)
+            magic, frame = _next_frame(archive)
             if magic == zstandard.MAGIC_NUMBER:
-                yield start, end - start, parse_record(_inflate(decompressor, archive[start:end], max_record_bytes))
+                yield start, len(frame), parse_record(_inflate(decompressor, frame, max_record_bytes))
             elif magic == DICTIONARY_MAGIC:
-                dictionary = archive[start + 8 : end]
+                dictionary = frame[8:]
                 if dictionary[:4] == zstandard.FRAME_HEADER:
                     dictionary = _inflate(zstandard.ZstdDecompressor(), dictionary, max_record_bytes)
                 decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(dictionary)))
         except (ArchiveError, zstandard.ZstdError) as fault:
-            yield start, end - start, ArchiveError(str(fault))
-        start = end
+            if archive.offset == start:
+                archive.skip_rest()
+            yield start, archive.offset - start, ArchiveError(str(fault))
