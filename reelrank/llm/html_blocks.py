@@ -13,11 +13,13 @@ import numpy as np
 # Elements that do not interrupt a block of text, that have no end tag, and whose content is never text to read.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "small source span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtext munder semantics".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+    "annotation audio button canvas datalist iframe noembed noframes noscript object script select style svg template "
+    "textarea title video".split()
 )
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 _IMPLIED_ENDS = {
@@ -29,23 +31,28 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_PAGE = frozenset(("html", "body"))
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that lay out a page, as opposed to the paragraphs, lists and quotations within them.
 _CONTAINERS = frozenset("article aside body center div footer form header html main nav section td".split())
 
 # Element names, roles and words in classes or ids by which authors mark their main text and what surrounds it.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_SURROUNDING_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "foot footer form gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply respond search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe tags toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsored".split())
+_SURROUNDING_WORDS = _ADVERT_WORDS | frozenset(
+    "alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
+    "contentinfo cookie cookies copyright dialog disclaimer discussion foot footer form gdpr header legal login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup related replies reply "
+    "respond search share sharing side sidebar signup social sponsor subscribe tags toolbar topbar widget".split()
 )
+# Names such as "has-comments" or "category-social" tell what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|topic|with|without)[_-]\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A character reference with more digits than Python is willing to read as a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _TITLE_ADVANTAGE = 4
 
 FEATURES = (
@@ -74,6 +81,7 @@ class _Element:
     link: bool = False
     holds_title: bool = False
     words: int = 0
+    blocks: int = 0
 
 
 class Block(NamedTuple):
@@ -83,6 +91,15 @@ class Block(NamedTuple):
     element: _Element
 
 
+def _marks(tag: str, attributes: dict[str, str]) -> set[str]:
+    """Give the words by which an element is named. The id of a heading is left out, as it spells out its text."""
+    kinds = ("role", "class") if tag in _HEADINGS else ("role", "class", "id")
+    if attributes.keys().isdisjoint(kinds):
+        return set(tag.split("-"))
+    names = " ".join([tag, *(attributes.get(kind, "") for kind in kinds)])
+    return {part.lower() for part in _NAME_PARTS.findall(_QUALIFIER.sub("", names))}
+
+
 class _BlockParser(HTMLParser):
     """Gathers the text between block-level tags, forgiving end tags that are missing or in excess."""
 
@@ -113,21 +130,24 @@ class _BlockParser(HTMLParser):
             return
         given = {name: value or "" for name, value in attrs}
         unread = tag in _UNREAD or "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+        if tag in _INLINE:
+            unread |= bool(_marks(tag, given) & _ADVERT_WORDS)
+        elif self.current.tag == "p" and tag not in _VOID and not unread:
+            if not self.current.parent.unread:
+                self.end_block()
+            self.leave()
         is_block = tag not in _INLINE and not unread and not self.current.unread
         if is_block:
             self.end_block()
         if tag in _VOID or (tag in _INLINE and tag != "a" and not unread and not self.current.unread):
             return
-        while (is_block and self.current.tag == "p") or self.current.tag in _IMPLIED_ENDS.get(tag, ()):
+        while self.current.tag in _IMPLIED_ENDS.get(tag, ()):
             self.leave()
 
         parent = self.current
         element = _Element(tag, parent, unread=unread or parent.unread, link=parent.link or "href" in given)
-        if is_block and tag not in ("html", "body"):
-            names = f"{tag} {given.get('role', '')} {given.get('class', '')}"
-            # The id of a heading usually spells out its text.
-            names += "" if tag in _HEADINGS else f" {given.get('id', '')}"
-            marks = {part.lower() for part in _NAME_PARTS.findall(names)}
+        if is_block and tag not in _PAGE:
+            marks = _marks(tag, given)
             # Within the main text, a header holds its title.
             marks -= {"header"} if parent.content or marks & _CONTENT_WORDS else set()
             element.content, element.surrounding = bool(marks & _CONTENT_WORDS), bool(marks & _SURROUNDING_WORDS)
@@ -153,22 +173,37 @@ class _BlockParser(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do."""
         return self.parse_bogus_comment(start, report)
 
+    def parse_comment(self, start: int, report: int = 1) -> int:
+        """End a comment wherever browsers do."""
+        return comment.end() if (comment := _COMMENT.match(self.rawdata, start)) else -1
+
+    def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do. Retrying at each ``<`` in it takes quadratic time."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+        self.end_block()
+
 
 def _layout(elements: list[_Element], blocks: list[Block]) -> list[tuple[float, ...]]:
     """Describe where each block stands: the last six ``FEATURES``. Parents precede their children in ``elements``."""
     for block in blocks:
         block.element.words += block.words
+        block.element.blocks += 1
     for element in reversed(elements[1:]):
         element.parent.words += element.words
+        element.parent.blocks += element.blocks
         element.parent.holds_title |= element.holds_title
 
     root = elements[0]
     containers = {root: root}
+    wrapped_blocks = Counter(at.parent for at in elements if at.tag == "div" and at.blocks == 1)
     for element in elements[1:]:
         # A form or a "with-sidebar" layout around the title and most of the text says nothing about its parts.
         wraps_page = element.holds_title and 2 * element.words > root.words
         element.surrounding = (element.surrounding and not wraps_page) or element.parent.surrounding
-        containers[element] = element if element.tag in _CONTAINERS else containers[element.parent]
+        # Where every block has a division of its own, those are paragraphs rather than parts of the page.
+        is_paragraph = wrapped_blocks[element.parent] == element.parent.blocks and element.parent.tag not in _PAGE
+        containers[element] = element if element.tag in _CONTAINERS and not is_paragraph else containers[element.parent]
 
     prose: Counter[_Element] = Counter()
     for block in blocks:
@@ -183,7 +218,7 @@ def _layout(elements: list[_Element], blocks: list[Block]) -> list[tuple[float,
 
     titles = (block.element for block in blocks if block.element.tag == "h1" and not block.element.surrounding)
     by_title = within(containers.get(next(titles, None)))
-    main = max(prose, key=lambda container: prose[container] * (_TITLE_ADVANTAGE if container in by_title else 1))
+    main = max(prose, key=lambda at: prose[at] * _TITLE_ADVANTAGE ** (1 + at.content if at in by_title else 0))
     in_main, most = within(main), max(prose[main], 1)
     return [
         (at.tag in _HEADINGS, at.content, at.surrounding, prose[containers[at]] / most, at in in_main, at in by_title)
@@ -196,12 +231,12 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
 
     Link density is the share of a block's words that are inside links. ``container_share`` sets the
     unlinked words of the block's container against those of the page's main container: the one
-    with the most of them, where those around the title count several times.
+    with the most of them, where those around the title count several times, and more again if marked
+    as content.
     """
     parser = _BlockParser()
     parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     parser.close()
-    parser.end_block()
     if not parser.blocks:
         return [], np.empty((0, len(FEATURES)))
     padded = np.array([(0, 0), *((block.words, block.link_density) for block in parser.blocks), (0, 0)])

@@ -77,6 +77,8 @@ def _example_page(random: Random) -> tuple[str, str]:
         byline = random.choice([f"<p>{link('name')} date</p>", "<p>name and date</p>", ""])
         tag = random.choice(["div", "div", "li"])
         thread = some(1, 5, lambda: f"<{tag}>{byline}<p>{words(4, 100)}</p></{tag}>")
+        if random.random() < 0.2:
+            thread = some(1, 6, lambda: f"{byline}<p>{words(40, 400)}</p>")
         return part("", "comments", f"<h3>{words(1, 3)}</h3>{thread}")
 
     def any_of(*makers) -> str:

@@ -52,9 +52,10 @@ def main_text(html: Column | str, tree: DecisionTree) -> Column:
 
     Character references are decoded and white space within a block becomes one space. A single
     line break is white space and two end a block. Null or empty html, and a page without main
-    text, give the empty text. Broken markup is read as far as it makes sense, and pages of any
-    length or depth are read whole. Each row is treated on its own, so repeated rows, null ids,
-    other columns and empty tables need no care, and nothing is shuffled.
+    text, give the empty text. Broken markup is read as far as it makes sense, a tag or comment
+    that never ends gives no text, and pages of any length or depth are read whole. Each row is
+    treated on its own, so repeated rows, null ids, other columns and empty tables need no care,
+    and nothing is shuffled.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pytest
@@ -38,6 +39,15 @@ LAYOUTS = {
     f'<div><h3>More</h3>{LINKS}</div><div><div><p><a href="/u">Ann</a> wrote</p><p>{line(6, 30)}</p></div></div>'
     f"<div>{line(7, 12)}</div>",
     "a table in a form": f"<form><table><tr><td>{LINKS}<td>{BODY}<tr><td>{line(5, 9)}</table></form>",
+    "topics as class names": f'<nav>{LINKS}</nav><article class="post category-social tag-search has-comments">{BODY}'
+    f'</article><div id="comments"><p>{line(6, 400)}</p></div>',
+    "a wrapper without a main heading": f'<div class="with-sidebar"><nav>{LINKS}</nav><article>'
+    f"{BODY.replace('h1', 'h2')}</article><footer>{line(8, 12)}</footer></div>",
+    "inline adverts": f'<article>{BODY}<span class="ad"><span>Ad</span> {line(5, 12)}</span>'
+    f'<ins class="advert">{line(6, 20)}</ins><noframes>{line(7, 20)}</noframes></article>',
+    "a division per paragraph": f"<nav>{LINKS}</nav><div>{''.join(f'<div><p>{text}</p></div>' for text in ARTICLE)}"
+    f"</div><footer>{line(8, 12)}</footer>",
+    "long unmarked comments": f"<article>{BODY}</article><section><p>{line(6, 600)}</p><p>{line(7, 700)}</p></section>",
 }
 
 
@@ -55,6 +65,29 @@ def test_blocks_are_decoded_collapsed_and_described_with_their_neighbours():
     assert features[:, :6].tolist() == [[4, 0, 0, 0, 1, 0], [1, 0, 4, 0, 4, 0.5], [4, 0.5, 1, 0, 0, 0]]
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> holds", ["so x=1 holds"]),
+        ("<p hidden>no<p>one<p>two", ["one", "two"]),
+        ("one <noscript><p>no<p>no</noscript>two", ["one two"]),
+        ("a<!-->b<!--->c<!-- no --!>d<!-- no <p>no", ["abcd"]),
+        ('<p>1 < 2 &amp<p>cut <a href="no', ["1 < 2 &", "cut"]),
+        ("<p>ends with &amp", ["ends with &"]),
+    ],
+)
+def test_markup_is_read_as_browsers_read_it(page, texts):
+    assert page_blocks(page)[0] == texts
+
+
+# Markup that never ends, made up for the test. Reading it again from every bracket would take minutes.
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</a ", "<?", "<![", "<a b='"])
+def test_endless_markup_is_read_in_linear_time(opening):
+    started = time.process_time()
+    assert page_blocks("<p>text</p>" + opening * 50_000)[0] == ["text"]
+    assert time.process_time() - started < 5
+
+
 MARKUP = [" ", *'< > </ <! <![ ]> <!-- --> <? & &# &#x ; " = p a br div svg script h1 9 é'.split()]
 
 
