@@ -21,6 +21,9 @@ _JOBS = (
     queries.document_pieces,
     queries.packed_documents,
     queries.mixed_shards,
+    queries.spelling_variants,
+    queries.whitened_embeddings,
+    queries.toxic_documents,
 )
 
 

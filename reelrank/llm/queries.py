@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over a data folder with the tables ``documents``, ``pages`` and ``labels``."""
+"""Ready-made corpus jobs over a data folder with ``documents``, ``pages``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -15,18 +15,22 @@ from reelrank.llm import (
     quality,
     sharding,
     simhash,
+    spelling,
+    toxicity,
     warc,
+    whitening,
     winnowing,
 )
 from reelrank.llm.html_examples import example_pages
 from reelrank.llm.sentence_pieces import SentencePieces
 from reelrank.llm.texts import on_all_cores, text_of
-from reelrank.runtime import scratch_folder
+from reelrank.runtime import scratch_folder, with_figures
 from reelrank.sources.tables import read_table
 
 SHARDS = 16
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+WHITENED_COMPONENTS = 32
 
 
 def tokenizer_file(name: str) -> str:
@@ -155,3 +159,38 @@ def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     assigned = sharding.assign_shards(described, SHARDS)
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents' words of seven or more letters under spellings that are ten times as common.
+
+    One row per word that occurs twice or more: ``word, form, root, n, n_near, form_n``.
+    """
+    docs = on_all_cores(read_table(spark, folder, "documents").select("text"))
+    words = docs.select(F.explode(spelling.letter_runs("text")).alias("word"))
+    return spelling.group_variants(spelling.count_spellings(words))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Reduce every embedding to 32 uncorrelated values of unit variance: ``vec_id, whitened``.
+
+    A broken vector gives null. The components' ``explained`` shares of the variance and the
+    measured ``identity_error`` are in the metadata of ``whitened``.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    whitener = whitening.fit_whitener(embeddings, n_components=WHITENED_COMPONENTS)
+    error = whitening.identity_error(embeddings, whitener)
+    whitened = embeddings.select("vec_id", whitener.whiten("embedding").alias("whitened"))
+    return with_figures(whitened, "whitened", {"explained": whitener.explained.tolist(), "identity_error": error})
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxic spans from three quarters of the labels, chosen by id, and score every document.
+
+    Columns: ``doc_id, held_out, score, predicted, n_tokens, toxic_tokens, spans``.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(on_all_cores(docs), model)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -29,3 +29,28 @@ SELECT page_id, payload_bytes,
        coalesce(nullif(url, ''), 'about:blank') AS url
 FROM payloads
 """
+
+# Two words are near if deleting a letter of one gives the other, or if they agree without the same place.
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all(lower(text), '\pL{7,}')) AS word FROM documents)
+    GROUP BY word HAVING n >= 2
+), gaps AS (
+    SELECT word, n, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT *, unnest(range(length(word))) AS place FROM words)
+), pairs AS (
+    SELECT a.word, b.word AS other, b.n AS other_n
+    FROM gaps AS a JOIN gaps AS b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT a.word, b.word, b.n FROM gaps AS a JOIN words AS b ON a.rest = b.word
+    UNION SELECT b.word, a.word, a.n FROM gaps AS a JOIN words AS b ON a.rest = b.word
+), forms AS (
+    SELECT word, n, count(other) AS n_near, if(max(other_n) >= 10 * n, max(other_n), NULL) AS form_n,
+           if(form_n IS NULL, NULL, first(other ORDER BY other_n DESC, other)) AS form
+    FROM words LEFT JOIN pairs USING (word) GROUP BY word, n
+), roots(word, root) AS (
+    SELECT word, word FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""

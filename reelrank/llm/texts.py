@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -81,6 +82,18 @@ def strings_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
 
 
+def code_points(texts: pa.Array, separator: str = "") -> np.ndarray:
+    """Give the code points of texts without nulls, end to end or with a separator between them."""
+    return np.frombuffer(separator.join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+
+
+def to_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Cut an array's rows into runs of the given lengths and give each run's bytes."""
+    offsets = np.r_[0, np.cumsum(lengths)] * values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def sums_by_row(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Add up values that lie end to end in rows of the given lengths, some of which may be empty."""
     sums = np.zeros(len(lengths), np.float64 if values.dtype.kind == "f" else np.int64)
