@@ -11,6 +11,8 @@ from reelrank.functions.clock import TIME_FORMAT, parse_time
 from reelrank.functions.text import blank_to_null, finite_number
 from reelrank.operators.clicks import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, is_click, optional_defaults
 from reelrank.operators.indexing import INTERACTION_COLUMNS, number_rows
+from reelrank.operators.skew import lookup
+from reelrank.operators.time_formats import elect_time_formats, parse_elected
 from reelrank.runtime import materialize
 from reelrank.sources.csv_files import Paths, read_fields, read_headers, read_records
 
@@ -19,7 +21,7 @@ _PLACE = ("file_name", "line_no")
 
 
 class ClickFiles(NamedTuple):
-    """Typed ``clicks`` with their ``row_no``, and the report of ``validate_click_files`` on the ``files``."""
+    """Typed ``clicks`` with ``row_no`` and ``file_name``, and the report of ``validate_click_files`` on the ``files``."""
 
     clicks: DataFrame
     files: DataFrame
@@ -32,47 +34,62 @@ def file_layouts(lines: DataFrame, order_column: str | None = None) -> DataFrame
     return read_headers(lines, columns | order, [*REQUIRED_COLUMNS, *order])
 
 
-def _typed_lines(lines: DataFrame, layouts: DataFrame, time_format: str) -> DataFrame:
+def _click_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Read every line's fields, complete the optional ones and type all but the time."""
     records = read_fields(lines, layouts).withColumns({name: blank_to_null(name) for name in _FIELDS})
     defaults = optional_defaults(F.col("item_id"))
     completed = records.withColumns(
         {name: F.when(F.col("at")[name] == 0, default).otherwise(F.col(name)) for name, default in defaults.items()}
     )
-    return completed.withColumns(
-        {"datetime": parse_time(F.col("datetime"), time_format), "duration": finite_number(F.col("duration"))}
-    )
+    return completed.withColumn("duration", finite_number(F.col("duration"))).drop("at")
+
+
+def _typed_lines(lines: DataFrame, layouts: DataFrame, time_format: str | None) -> DataFrame:
+    """Read the times too: in the given format, or else in each file's own, whose number becomes ``time_format``."""
+    fields, time = _click_fields(lines, layouts), F.col("datetime")
+    if time_format:
+        return fields.withColumn("datetime", parse_time(time, time_format))
+    fields = materialize(fields)
+    elected = materialize(elect_time_formats(fields, "file_name", F.when(F.col("is_record"), time)))
+    return lookup(fields, elected, "file_name").withColumn("datetime", parse_elected(time, F.col("time_format")))
+
+
+def _clicks_among(typed: DataFrame) -> DataFrame:
+    return typed.where(F.col("is_record") & (F.size("missing") == 0) & is_click()).drop("missing", "is_record")
 
 
-def parse_click_files(lines: DataFrame, layouts: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
+def _report_on(typed: DataFrame) -> DataFrame:
+    files = typed.groupBy("file_name", "missing", *{"time_format"}.intersection(typed.columns))
+    is_kept = F.col("is_record") & (F.size("missing") == 0) & is_click()
+    counts = files.agg(F.count_if("is_record").alias("n_records"), F.count_if(is_kept).alias("n_clicks"))
+    return counts.withColumn("n_dropped", F.col("n_records") - F.col("n_clicks"))
+
+
+def parse_click_files(lines: DataFrame, layouts: DataFrame, time_format: str | None = TIME_FORMAT) -> DataFrame:
     """Turn the lines of the files in ``layouts`` into clicks, skipping files that lack a required column."""
-    typed = _typed_lines(lines, layouts.where(F.size("missing") == 0), time_format)
-    return typed.where(F.col("is_record") & is_click()).drop("at", "missing", "is_record")
+    return _clicks_among(_typed_lines(lines, layouts, time_format))
 
 
-def validate_click_files(lines: DataFrame, layouts: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
+def validate_click_files(lines: DataFrame, layouts: DataFrame, time_format: str | None = TIME_FORMAT) -> DataFrame:
     """Report per file the required columns it lacks and how many of its records are usable clicks."""
-    counts = (
-        _typed_lines(lines, layouts, time_format)
-        .groupBy("file_name", "missing")
-        .agg(F.count_if("is_record").alias("n_records"), F.count_if(F.col("is_record") & is_click()).alias("n_clicks"))
-    )
-    return counts.withColumn("n_dropped", F.col("n_records") - F.col("n_clicks"))
+    return _report_on(_typed_lines(lines, layouts, time_format))
 
 
 def read_click_csv(
-    spark: SparkSession, paths: Paths, time_format: str = TIME_FORMAT, order_column: str | None = None
+    spark: SparkSession, paths: Paths, time_format: str | None = TIME_FORMAT, order_column: str | None = None
 ) -> ClickFiles:
     """Read a log from CSV files. A file that lacks a required column gives no clicks and is named in the report.
 
     ``row_no`` numbers the clicks from 0 by file name and position, unless ``order_column`` names a
-    column of the files that holds the log's order.
+    column of the files that holds the log's order. If ``time_format`` is None, each file's times
+    elect one of ``TIME_FORMATS``, and both tables give its number as ``time_format``.
     """
     lines = read_records(spark, paths)
-    layouts = file_layouts(lines, order_column)
-    clicks = materialize(parse_click_files(lines, layouts, time_format))
+    typed = _typed_lines(lines, file_layouts(lines, order_column), time_format)
+    clicks = materialize(_clicks_among(typed))
     if not order_column:
         clicks = number_rows(clicks, _PLACE, "row_no")
-    return ClickFiles(clicks.drop(*_PLACE), validate_click_files(lines, layouts, time_format))
+    return ClickFiles(clicks.withColumn("row_no", F.col("row_no").cast("long")).drop("line_no"), _report_on(typed))
 
 
 def read_interaction_csv(spark: SparkSession, paths: Paths, time_format: str = TIME_FORMAT) -> DataFrame:

@@ -1,17 +1,19 @@
 """CSV input: a header per file, large files, records over several lines, and files of other tools."""
 
 import csv
+import io
 from datetime import datetime
+from random import Random
 
 import pytest
 
 from reelrank.models.dataset import Dataset
 from reelrank.plans import features
 from reelrank.sources.click_files import read_click_csv, read_interaction_csv
-from reelrank.sources.csv_files import read_records
+from reelrank.sources.csv_files import read_fields, read_headers, read_records
 from reelrank.sources.feature_tables import FORMATS, FeatureTables, read_feature_tables, write_feature_tables
 from reelrank.sources.tables import read_tables
-from tests.support import rows_of, settings
+from tests.support import TINY_LIMITS, limits, rows_of, settings
 
 TIME = "2024-01-05 09:00:00"
 
@@ -61,6 +63,59 @@ def test_records_may_span_lines_and_splits(spark, tmp_path, small_splits):
     assert rows_of(clicks, "row_no", "title") == list(enumerate([*titles, 'The 7" Single']))
 
 
+@pytest.mark.parametrize(("split_bytes", "plans"), [(23, {}), (150, TINY_LIMITS), (1 << 20, {})])
+def test_any_quoting_is_read_as_by_pythons_csv_at_any_split_size(spark, tmp_path, split_bytes, plans):
+    random, expected = Random(split_bytes), []
+    for name in ("a.csv", "b.csv"):
+        # This jumble is made up for the test. Its last line ends outside quotes, however it is entered.
+        jumble = "".join(random.choices(['"', '""', ",", ',"', "\n", "\r\n", "a", "é "], k=700))
+        (tmp_path / name).write_text(content := f'a,b,c,d\n{jumble}\nend"\n', newline="")
+        reader, line_no = csv.reader(io.StringIO(content, newline="")), 0
+        for fields in reader:
+            expected += [(name, line_no, *[*fields, None, None, None][:4])] * bool(line_no and fields)
+            line_no = reader.line_num
+    chosen = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 4}
+    with settings(spark, chosen | {"spark.sql.files.maxPartitionNum": 8}), limits(spark, **plans):
+        lines = read_records(spark, str(tmp_path))
+        fields = read_fields(lines, read_headers(lines, {name: [name] for name in "abcd"}, ["a"])).where("is_record")
+        found = rows_of(fields, "file_name", "line_no", *"abcd")
+    assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == expected
+
+
+def test_a_bare_quote_beside_a_record_of_very_many_lines(spark, tmp_path):
+    long = "\n".join(map(str, range(100_001)))
+    titles = ['12" single', f'"{long}"', '7" and 10"', '3" disc']
+    (tmp_path / "a.csv").write_text("user_id,movie_id,datetime,title\n" + "".join(f"u,m,{TIME},{t}\n" for t in titles))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
+        clicks = read_click_csv(spark, str(tmp_path)).clicks
+    assert rows_of(clicks, "row_no", "title") == list(enumerate([titles[0], long, *titles[2:]]))
+
+
+def test_each_file_elects_its_own_time_format(spark, tmp_path):
+    files = {
+        "iso": (["2024-03-31T01:30:00", "2024-02-30T01:30:00", "2024-03-31T01:30:00Z"], 1, ["2024-03-31 01:30"]),
+        "millis": ([f"{TIME}.007", f"{TIME}.250", f"{TIME}.25", TIME], 2, [f"{TIME}.007", f"{TIME}.250"]),
+        "dates": (["2024-02-29", "2023-02-29", "0000-01-01", "2024-2-9"], 3, ["2024-02-29"]),
+        "ambiguous": (["02/01/2024 10:00"], 4, ["2024-02-01 10:00"]),
+        "day first": (["02/01/2024 10:00", "13/01/2024 23:59"], 5, ["2024-01-02 10:00", "2024-01-13 23:59"]),
+        "tied": ([TIME, "2024-01-05"], 0, [TIME]),
+        "unreadable": (["", "soon", "01/01/2024 24:00"], 0, []),
+        "header only": ([], 0, []),
+    }
+    (tmp_path / "in").mkdir()
+    for name, (texts, _, _) in files.items():
+        (tmp_path / "in" / name).write_text("user_id,movie_id,datetime\n" + "".join(f"{name},m,{t}\n" for t in texts))
+    assert features.load_clicks(spark, str(tmp_path / "in/iso"), tmp_path / "log").clicks.count() == 1
+    clicks, report = features.load_clicks(spark, str(tmp_path / "in"), tmp_path / "log")
+
+    expected = [(name, number, datetime.fromisoformat(t)) for name, (_, number, times) in files.items() for t in times]
+    assert rows_of(clicks, "user_id", "time_format", "datetime") == sorted(expected)
+    counts = [(number, len(times), len(texts) - len(times)) for _, (texts, number, times) in sorted(files.items())]
+    assert [row[1:] for row in rows_of(report, "file_name", "time_format", "n_clicks", "n_dropped")] == counts
+    assert (5, "dd/MM/yyyy HH:mm") in rows_of(report, "time_format", "time_pattern")
+    assert features.FeatureJob(clicks, None).clicks.count() == len(expected)
+
+
 def test_a_quote_that_never_closes_is_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f'user_id,movie_id,datetime\nu,m,{TIME}\nu,"m,{TIME}\nu,m,{TIME}\n')
     with pytest.raises(ValueError, match="a.csv does not close the quote that opens on line 3"):
