@@ -37,21 +37,20 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: str |
     return ordered.withColumn(name, F.col(name) + by_partition[F.col("_part")] - start).drop("_part")
 
 
-def _distinct_ids(clicks: DataFrame) -> DataFrame:
+def distinct_ids(clicks: DataFrame) -> DataFrame:
+    """List the users and the movies as ``kind, id``."""
     both = [F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in KINDS]
     return clicks.select(F.inline(F.array(*both))).distinct()
 
 
 def id_maps(clicks: DataFrame) -> DataFrame:
     """Number users and movies separately from 0 in text order (``10`` before ``2``): ``kind, id, idx``."""
-    return number_rows(_distinct_ids(clicks), ["id"], "idx", within="kind")
+    return number_rows(distinct_ids(clicks), ["id"], "idx", within="kind")
 
 
-def new_ids(clicks: DataFrame, known: DataFrame) -> DataFrame:
-    """Number the ids that the maps ``known`` lack, continuing after their highest indices."""
-    next_free = known.groupBy("kind").agg((F.max("idx") + 1).alias("next_free"))
-    unknown = _distinct_ids(clicks).join(known, ["kind", "id"], "left_anti")
-    numbered = number_rows(unknown, ["id"], "idx", within="kind").join(F.broadcast(next_free), "kind", "left")
+def number_onwards(ids: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Number further ``kind, id`` rows in text order, from the ``next_free`` index in each kind's row of ``sizes``."""
+    numbered = number_rows(ids, ["id"], "idx", within="kind").join(F.broadcast(sizes), "kind", "left")
     return numbered.select("kind", "id", (F.col("idx") + F.coalesce("next_free", F.lit(0))).alias("idx"))
 
 

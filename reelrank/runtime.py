@@ -37,8 +37,10 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.reelrank.broadcastBytes", 64 << 20)
 # A key with more rows than this is spread over several tasks.
 HEAVY_KEY_ROWS = Limit("spark.reelrank.heavyKeyRows", 200_000)
-# The buckets of a new table that is kept current by loads; a load reads only those that its keys fall into.
-STORE_BUCKETS = Limit("spark.reelrank.storeBuckets", 16)
+# A table that is kept current by loads is cut into buckets of up to this size, however large it grows.
+BUCKET_BYTES = Limit("spark.reelrank.bucketBytes", 32 << 20)
+# Up to so many keys of a load are pushed into the scans of the tables that it reads.
+PUSHED_KEYS = Limit("spark.reelrank.pushedKeys", 1000)
 
 _TASKS_PER_CORE = 3
 

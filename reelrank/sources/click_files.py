@@ -21,7 +21,7 @@ _PLACE = ("file_name", "line_no")
 
 
 class ClickFiles(NamedTuple):
-    """Typed ``clicks`` with ``row_no`` and ``file_name``, and the report of ``validate_click_files`` on the ``files``."""
+    """Typed ``clicks`` with ``row_no`` and ``file_name``, and the report on the ``files``."""
 
     clicks: DataFrame
     files: DataFrame

@@ -54,6 +54,10 @@ class VersionedFolder:
         entries = self._files.listStatus(self._path(path)) if self._files.exists(self._path(path)) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def size_of(self, path: str) -> int:
+        """Give the bytes of all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def write_json(self, path: str, content: Any) -> None:
         """Put a small description beside a version's tables, without a Spark job."""
         with closing(self._files.create(self._path(path), False)) as stream:

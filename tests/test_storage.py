@@ -14,10 +14,11 @@ from reelrank.operators.encoding import feature_names
 from reelrank.plans import incremental
 from reelrank.plans.training_data import export_training_data, read_training_data, read_whole_splits
 from reelrank.queries import inference, ingestion, ingestion_sql, preparation_sql, updates_sql
+from reelrank.runtime import BUCKET_BYTES, PUSHED_KEYS
 from reelrank.sources import upserts
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.sources.versions import VersionedFolder
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, settings
 
 
 def test_upserts_survive_merging_and_free_only_their_own_files(spark, tmp_path, monkeypatch):
@@ -33,7 +34,7 @@ def test_upserts_survive_merging_and_free_only_their_own_files(spark, tmp_path,
             assert store.read("journal").count() == 2 * (load + 1)
     reopened = upserts.UpsertTables(spark, tmp_path, layouts)
     assert list(map(reopened.has_load, ("load: 1/7", "load: 2/7", 2, 9, 10))) == [True, False, True, True, False]
-    assert sorted(int(path.name[:8]) for path in tmp_path.glob("0*")) == [0, 6, 7, 8, 9]
+    assert sorted(int(path.name[:8]) for path in tmp_path.glob("0*")) == [0, 7, 8, 9]
     assert sorted(int(path.name[:8]) for path in tmp_path.glob("_commits/0*")) == [0, 8, 9]
 
 
@@ -41,8 +42,9 @@ def test_one_click_reads_one_bucket_and_writes_only_the_sessions_it_changes(spar
     schema, start = "user_id string, datetime timestamp_ntz", datetime(2024, 1, 5)
     table = incremental.Sessions(spark, tmp_path)
     hourly = [(f"u{user}", start + timedelta(hours=hour)) for user in range(60) for hour in range(50)]
-    table.merge(frame(spark, schema, hourly), "all")
-    stored = {file: file.read_bytes() for file in tmp_path.glob("0*/sessions/*/*.parquet")}
+    with settings(spark, {BUCKET_BYTES.key: 2000}):
+        table.merge(frame(spark, schema, hourly), "all")
+    stored = {file: file.read_bytes() for file in tmp_path.glob("0*/sessions-merged/*/*.parquet")}
     others = [file for file in stored if "u7" not in pq.ParquetFile(file).read()["user_id"].to_pylist()]
     assert len({file.parent for file in stored}) == len(others) + 1 > 10
 
@@ -54,12 +56,42 @@ def test_one_click_reads_one_bucket_and_writes_only_the_sessions_it_changes(spar
         file.write_bytes(stored[file])
 
     late, midnight = start + timedelta(hours=23), start + timedelta(hours=24)
-    (written,) = tmp_path.glob("00000001-*/sessions/*/*.parquet")
+    (written,) = tmp_path.glob("00000001-*/sessions/*.parquet")
     changes = rows_of(pq.ParquetFile(written).read(), "session_start", "session_end", "n_clicks")
     assert changes == [(late, midnight, 3), (midnight, midnight, 0)]
     assert table.read().agg(F.count("*"), F.sum("n_clicks")).first() == (len(hourly) - 1, len(hourly) + 1)
 
 
+@pytest.mark.parametrize("pushed_keys", [1000, 5])
+def test_buckets_multiply_as_parts_merge_and_keys_are_found_in_all_of_them(spark, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr(upserts, "MERGE_PARTS", 2)
+    store, latest, buckets = upserts.UpsertTables(spark, tmp_path, {"table": upserts.Layout(["key"], ["key"])}), {}, []
+    with settings(spark, {BUCKET_BYTES.key: 40_000, PUSHED_KEYS.key: pushed_keys}):
+        for load, size in enumerate((4000, 30_000, 9000, 10)):
+            store.commit(load, table=spark.range(0, size, 1, 1).selectExpr("id AS key", f"{load} AS load"))
+            latest |= dict.fromkeys(range(size), load)
+            buckets.append(len(list(tmp_path.glob(f"{load:08d}-*/table-merged/bucket=*"))))
+        found = store.read("table", frame(spark, "key int", zip(range(0, 33_000, 3000))))
+        assert rows_of(found) == sorted(latest.items())[::3000]
+    assert 0 == buckets[3] < buckets[0] <= buckets[2] < buckets[1]
+
+
+def test_a_lookup_reads_about_as_many_bytes_from_a_store_ten_times_as_large(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    # Hadoop does not count vectored reads, and with Spark's buffers it would count 64 KB of read-ahead per seek.
+    unbuffered, costs = {"io.file.buffer.size": 512, "fs.file.impl.disable.cache": True}, {}
+    for size in (2_000_000, 20_000_000):
+        store = upserts.UpsertTables(spark, tmp_path / str(size), {"table": upserts.Layout(["key"], ["key"])})
+        store.commit(0, table=spark.range(size).selectExpr("id AS key", "xxhash64(id) AS a", "xxhash64(-id) AS b"))
+        with settings(spark, unbuffered | {"parquet.hadoop.vectored.io.enabled": False}):
+            before = bytes_read()
+            assert len(rows_of(store.read("table", spark.range(0, size, size // 100).toDF("key")))) == 100
+            costs[size] = bytes_read() - before
+    assert costs[20_000_000] < 1.6 * costs[2_000_000] and costs[20_000_000] < 10_000_000
+
+
 def test_an_empty_load_changes_no_session(spark, tmp_path):
     table, clicks = incremental.Sessions(spark, tmp_path), [("u", datetime(2024, 1, 5))]
     for load, rows in enumerate(([], clicks, [])):
