@@ -25,6 +25,7 @@ from reelrank.models.weights import Model, layers_named
 from reelrank.operators import scoring
 from reelrank.operators.encoding import feature_names
 from reelrank.operators.graph import VectorGraph, vector_graph
+from reelrank.operators.neighbours import nearest_neighbours
 from reelrank.operators.sequences import HELD_OUT, MAX_LENGTH, evaluation_cases
 from reelrank.operators.vectors import ItemVectors, extended_schema, map_batches, map_vectors, supply_vectors
 from reelrank.operators.vocabulary import NO_LABEL, decode_tokens, require_known_items
@@ -148,7 +149,9 @@ class Recommender(ABC):
 
     def similar_items(self, k: int = 10, chosen: DataFrame | None = None) -> DataFrame:
         """List all or ``chosen`` movies' nearest others: ``item_idx, rank, similar_idx, similar_id, similarity``."""
-        neighbours = scoring.similar_items(self.similarity_space, k, chosen)
+        space = self.similarity_space
+        needs_index = chosen is None and not space.fits
+        neighbours = nearest_neighbours(space, k).lists if needs_index else scoring.similar_items(space, k, chosen)
         named = decode_tokens(neighbours, self.data.items, "similar_idx", "similar_id")
         similarity = F.round("similarity", SIMILARITY_DECIMALS)
         return named.select("item_idx", "rank", "similar_idx", "similar_id", similarity.alias("similarity"))
@@ -160,17 +163,17 @@ class GraphRecommender(Recommender):
     query_inputs = ("user_embeddings", "profile_encoder")
 
     @computed_once
-    def _graph(self) -> VectorGraph:
+    def graph(self) -> VectorGraph:
         self.prepare("content_vectors", "data.edges")
         return self._graph_over(self.content_vectors.materialized())
 
     @computed_once
     def user_embeddings(self) -> DataFrame:
-        return self._graph.smoothed_users(self.model.architecture.hops)
+        return self.graph.smoothed_users(self.model.architecture.hops)
 
     @computed_once
     def catalog(self) -> ItemVectors:
-        return self._graph.smoothed_items(self.model.architecture.hops)
+        return self.graph.smoothed_items(self.model.architecture.hops)
 
     @property
     def similarity_space(self) -> ItemVectors:

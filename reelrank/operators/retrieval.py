@@ -82,8 +82,11 @@ def _cell_sizes(rows: DataFrame, n_cells: int) -> np.ndarray:
     return np.array([counts.get(cell, 0) for cell in range(n_cells)])
 
 
-def build_index(catalog: ItemVectors, seed: int = SEED) -> CellIndex:
-    """Put every movie of a non-empty catalog into a cell. A crowd around one centre is dealt into several cells."""
+def build_index(catalog: ItemVectors, seed: int = SEED, max_rows: float = math.inf) -> CellIndex:
+    """Put every movie of a non-empty catalog into a cell.
+
+    A crowd around one centre, or more than ``max_rows`` movies, are dealt into several cells.
+    """
     centres = _fit_centres(catalog, seed)
 
     def assign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -92,7 +95,7 @@ def build_index(catalog: ItemVectors, seed: int = SEED) -> CellIndex:
     schema = extended_schema(catalog.rows, catalog.rows.columns, "cell int")
     rows = materialize(map_batches(catalog.rows, assign, schema))
     sizes = _cell_sizes(rows, len(centres))
-    pieces = np.ceil(sizes / (_CROWD_FACTOR * sizes.mean())).astype(int)
+    pieces = np.ceil(sizes / min(_CROWD_FACTOR * sizes.mean(), max_rows)).astype(int)
     if (pieces != 1).any():
         first_piece = integer_list(np.cumsum(pieces) - pieces)[F.col("cell")]
         own_piece = F.pmod(F.hash("item_idx"), integer_list(pieces)[F.col("cell")])

@@ -209,14 +209,14 @@ def exponential_sums(queries: DataFrame, catalog: ItemVectors) -> DataFrame:
     return scan_catalog(queries, catalog, None, kernel, "vec array<double>")
 
 
-def unit_vectors(catalog: ItemVectors) -> ItemVectors:
-    """Scale every vector to length 1, so that dot products are cosines. A zero vector stays zero."""
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    length = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(length > 0, length, 1.0)
 
-    def normalize(matrix: np.ndarray) -> np.ndarray:
-        length = np.linalg.norm(matrix, axis=1, keepdims=True)
-        return matrix / np.where(length > 0, length, 1.0)
 
-    return catalog.derive(map_vectors(catalog.rows, ["vec"], normalize)).materialized()
+def unit_vectors(catalog: ItemVectors) -> ItemVectors:
+    """Scale every vector to length 1, so that dot products are cosines. A zero vector stays zero."""
+    return catalog.derive(map_vectors(catalog.rows, ["vec"], unit_rows)).materialized()
 
 
 def neighbour_queries(units: ItemVectors) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import is_finite_vector
 from reelrank.models.recommender import PROBABILITY_DECIMALS, SIMILARITY_DECIMALS
 from reelrank.operators import graph, metrics, retrieval, scoring, sequences
+from reelrank.operators.neighbours import nearest_neighbours
 from reelrank.operators.sequences import HELD_OUT, N_HELD_OUT
 from reelrank.operators.vectors import ItemVectors
 from reelrank.operators.vocabulary import decode_tokens
 from reelrank.queries.ingestion import clean_clicks
-from reelrank.runtime import concurrently, materialize
+from reelrank.runtime import concurrently, materialize, with_figures
 from reelrank.sources.tables import read_table, read_tables
 
 _SUPPLIED = "lightgcn_vec"
@@ -123,15 +124,19 @@ def approx_similar_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_items(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:
-    """The exact ten nearest neighbours by cosine of every well-formed vector in the embeddings table."""
+    """The exact ten nearest neighbours by cosine of every well-formed vector in the embeddings table.
+
+    The shares of the work that angle bounds skipped are in the metadata of ``similarity``.
+    """
     usable = read_table(spark, folder, "embeddings").where(is_finite_vector(F.col("embedding"), width))
-    neighbours = scoring.similar_items(ItemVectors.measure(usable.selectExpr("vec_id AS item_idx", "embedding AS vec")))
-    return neighbours.select(
+    found = nearest_neighbours(ItemVectors.measure(usable.selectExpr("vec_id AS item_idx", "embedding AS vec")))
+    lists = found.lists.select(
         F.col("item_idx").alias("vec_id"),
         "rank",
         F.col("similar_idx").alias("similar_id"),
         F.round("similarity", SIMILARITY_DECIMALS).alias("similarity"),
     )
+    return with_figures(lists, "similarity", found.skipped)
 
 
 def propagate_one_hop(spark: SparkSession, folder: str) -> DataFrame:
