@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import catalog, items, summaries, title_search
+from reelrank.operators import catalog, items, near_titles, summaries, title_search
 from reelrank.operators.clicks import click_pairs
 from reelrank.queries.ingestion import clean_clicks
 from reelrank.runtime import concurrently, materialize, with_figures
@@ -49,6 +49,11 @@ def search_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return title_search.search_catalog(_logged(spark, folder), read_table(spark, folder, "movie_catalog"))
 
 
+def near_title_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog entry whose title is within two typing errors of a logged movie's, best first."""
+    return near_titles.near_title_matches(_logged(spark, folder), read_table(spark, folder, "movie_catalog"))
+
+
 def enrich_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's metadata after the incomplete ones have taken in their catalog entry."""
     enriched = catalog.enrich_items(_logged(spark, folder), read_table(spark, folder, "movie_catalog"))
