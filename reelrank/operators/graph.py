@@ -108,6 +108,13 @@ class EdgeBlock:
     def to_items(self, users: np.ndarray) -> np.ndarray:
         return batches.scatter_sum(users[self._user] * self._weight, self._item, self._n_items)
 
+    def smooth(self, users: np.ndarray, items: np.ndarray, hops: int) -> tuple[np.ndarray, np.ndarray]:
+        """Average both sides' vectors and those after 1 to ``hops`` hops over this block's edges alone."""
+        user_sums, item_sums = users, items
+        for _ in range(hops if users.any() or items.any() else 0):
+            user_sums, item_sums = users + self.to_users(item_sums), items + self.to_items(user_sums)
+        return user_sums / (hops + 1), item_sums / (hops + 1)
+
 
 def edge_blocks(batch: pa.RecordBatch, degrees: Tensors, dtype: type = np.float64) -> Iterator[EdgeBlock]:
     return (EdgeBlock(chunk, degrees, dtype) for chunk in batches.chunks(batch, _USERS_AT_ONCE))

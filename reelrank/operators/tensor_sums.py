@@ -22,7 +22,8 @@ _FAN_IN = 8
 _SCHEMA = "task bigint, name string, tensor binary"
 
 
-def _add_up(named: Iterable[tuple[str, np.ndarray]]) -> Tensors:
+def add_up(named: Iterable[tuple[str, np.ndarray]]) -> Tensors:
+    """Add up the tensors of the same name."""
     totals: Tensors = {}
     for name, tensor in named:
         totals[name] = totals[name] + tensor if name in totals else tensor
@@ -41,7 +42,7 @@ def _encode(task: int, totals: Tensors) -> pa.Table:
 
 def decode_tensors(rows: pa.Table | pa.RecordBatch) -> Tensors:
     """Read rows ``name, tensor``, adding up those of the same name."""
-    return _add_up((name.as_py(), from_bytes(blob.as_py())) for name, blob in zip(rows["name"], rows["tensor"]))
+    return add_up((name.as_py(), from_bytes(blob.as_py())) for name, blob in zip(rows["name"], rows["tensor"]))
 
 
 def sum_tensors(rows: DataFrame, kernel: TensorKernel, tasks: int, n_bytes: int) -> Tensors:
@@ -53,7 +54,7 @@ def sum_tensors(rows: DataFrame, kernel: TensorKernel, tasks: int, n_bytes: int)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches if len(batch) for part in kernel(batch))
-        totals = _add_up(entry for part in parts for entry in part.items())
+        totals = add_up(entry for part in parts for entry in part.items())
         yield from _encode(TaskContext.get().partitionId(), totals).to_batches()
 
     def per_group(parts: pa.Table) -> pa.Table:
