@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from reelrank.models import checkpoints, losses
 from reelrank.models.dataset import Dataset
+from reelrank.models.fold_in import FoldIn
 from reelrank.models.networks import ARCHITECTURES
 from reelrank.models.recommender import Recommender, recommender
 from reelrank.models.weights import Model
 from reelrank.operators import graph, metrics, sessions, vocabulary
+from reelrank.operators.sequences import N_HELD_OUT, TIME_ORDER
+from reelrank.operators.skew import lookup
 from reelrank.plans import serving
 from reelrank.plans.evaluation import per_model, results_table
 from reelrank.runtime import concurrently, materialize, scratch_folder, with_figures
@@ -130,6 +133,23 @@ def gru_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return _one(spark, folder, "gru").recommend()
 
 
+def lightgcn_serve_newcomers(spark: SparkSession, folder: str, since: str = "2023-07-01 00:00:00") -> DataFrame:
+    """A query and ten unseen movies for each user who came at ``since`` or later, from a model frozen on the others.
+
+    The last click of a newcomer with three or more is held back, so that the lists can be tested.
+    """
+    stored = _one(spark, folder, "lightgcn")
+    log, profiles = stored.data.interactions.drop("user_id", "item_id"), stored.data.users
+    test_click = F.when(F.count("*") > N_HELD_OUT, F.max(F.struct(*TIME_ORDER))["ord"]).alias("test_click")
+    users = log.groupBy("user_idx").agg(F.min("datetime").alias("arrived"), test_click)
+    newcomers = materialize(users.where(F.col("arrived") >= F.lit(since).cast("timestamp_ntz")))
+    clicks = lookup(log, newcomers, "user_idx", "left")
+
+    known = Dataset(clicks.where(F.isnull("arrived")), stored.data.items, profiles.join(newcomers, "user_idx", "anti"))
+    histories = clicks.where(F.isnotnull("arrived") & ~F.col("ord").eqNullSafe(F.col("test_click")))
+    return FoldIn(recommender(stored.model, known)).serve(histories, profiles.join(newcomers, "user_idx", "semi"))
+
+
 def lightgcn_similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's ten nearest movies in the graph recommender's final space."""
     return _one(spark, folder, "lightgcn", without=["user_profiles"]).similar_items()
