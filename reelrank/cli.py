@@ -14,11 +14,14 @@ from reelrank.functions.clock import TIME_FORMAT
 from reelrank.models import losses
 from reelrank.models.checkpoints import load_model
 from reelrank.models.dataset import Dataset
+from reelrank.models.fold_in import FoldIn
 from reelrank.models.networks import ARCHITECTURES
-from reelrank.models.recommender import Recommender, recommender
+from reelrank.models.recommender import GraphRecommender, Recommender, recommender
 from reelrank.operators import metrics
 from reelrank.operators.clicks import clean_clicks
+from reelrank.operators.near_titles import near_title_matches
 from reelrank.plans import evaluation, features, incremental, serving, training, training_data, workflow
+from reelrank.plans.graph_updates import GraphVectors
 from reelrank.runtime import build_session
 from reelrank.sources.csv_files import read_records
 from reelrank.sources.feature_tables import FORMATS, read_feature_tables
@@ -29,7 +32,7 @@ from reelrank.training.settings import DEFAULTS, Settings
 Options = argparse.Namespace
 
 # The training settings that have a flag of the same name.
-_TRAINING_FLAGS = ("epochs", "resumed_epochs", "batches", "width", "seed")
+_TRAINING_FLAGS = ("epochs", "resumed_epochs", "batch_size", "lanes", "lane_steps", "batches", "width", "seed")
 _CLICK_TABLES = {
     "sessions": incremental.Sessions,
     "popularity": incremental.ItemPopularity,
@@ -48,26 +51,43 @@ def _trained(spark: SparkSession, folder: str, data: Dataset) -> Recommender:
     return recommender(load_model(spark, f"{folder}/model"), data)
 
 
+def _graph_model(spark: SparkSession, options: Options) -> GraphRecommender:
+    if not isinstance(model := _trained(spark, options.trained, _dataset(spark, options)), GraphRecommender):
+        raise ValueError(f"This job needs a lightgcn model, but {options.trained} holds {model.model.name}.")
+    return model
+
+
 def _catalog(spark: SparkSession, options: Options) -> DataFrame | None:
     return spark.read.parquet(options.catalog) if options.catalog else None
 
 
 def _settings(options: Options) -> Settings:
     chosen = {name: getattr(options, name) for name in _TRAINING_FLAGS if getattr(options, name) is not None}
+    if options.batches:
+        chosen["batch_size"] = None
     return replace(DEFAULTS[options.model], **chosen)
 
 
 def _features(spark: SparkSession, options: Options) -> DataFrame:
     """Build the interaction, item and user tables from a click log."""
-    catalog, reading = _catalog(spark, options), {
-        "time_format": options.time_format, "loose_search": options.loose_search
-    }
+    catalog, reading = _catalog(spark, options), {"time_format": options.time_format}
     if options.log_format == "csv":
-        reading["order_column"] = options.order_column
+        reading |= {"order_column": options.order_column, "loose_search": options.loose_search}
         return features.build_from_csv(spark, options.log, catalog, options.output, options.format, **reading).report
-    return features.FeatureJob(
-        spark.read.parquet(options.log), catalog, **reading
-    ).store(options.output, options.format)
+    is_loaded = options.log_format == "loaded"
+    log = features.read_loaded_clicks(spark, options.log).clicks if is_loaded else spark.read.parquet(options.log)
+    job = features.FeatureJob(log, catalog, loose_search=options.loose_search, **reading)
+    return job.store(options.output, options.format)
+
+
+def _load(spark: SparkSession, options: Options) -> DataFrame:
+    """Store CSV click files with undeclared time formats as one typed log, and show what each file gave."""
+    return features.load_clicks(spark, options.files, options.output, options.order_column).files
+
+
+def _link(spark: SparkSession, options: Options) -> None:
+    """Write the catalog entries whose titles are within two typing errors of each movie's to a new Parquet folder."""
+    near_title_matches(_dataset(spark, options).items, _catalog(spark, options)).write.parquet(options.output)
 
 
 def _import(spark: SparkSession, options: Options) -> None:
@@ -89,7 +109,11 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Train, resume or load a model and show its validation and test metrics."""
-    training.train_model(options.model, _dataset(spark, options), options.output, options.mode, _settings(options))
+    settings, start = _settings(options), None
+    if options.start:
+        settings = replace(settings, epochs=options.epochs or settings.resumed_epochs, rate=settings.resumed_rate)
+        start = load_model(spark, f"{options.start}/model")
+    training.train_model(options.model, _dataset(spark, options), options.output, options.mode, settings, start)
     return training.read_metrics(spark, options.output).orderBy("split", "k")
 
 
@@ -134,6 +158,22 @@ def _answer(spark: SparkSession, options: Options) -> None:
     requests.answer(options.k, not options.keep_seen).write.parquet(options.output)
 
 
+def _welcome(spark: SparkSession, options: Options) -> None:
+    """Write lists for users that a trained graph model has never seen, from Parquet tables of clicks and profiles."""
+    frozen = FoldIn(_graph_model(spark, options))
+    clicks, profiles = spark.read.parquet(options.clicks), spark.read.parquet(options.profiles)
+    frozen.serve(clicks, profiles, options.k).write.parquet(options.output)
+
+
+def _graph(spark: SparkSession, options: Options) -> None:
+    """Store a trained graph model's vectors on the feature tables, once, and merge further loads of clicks in."""
+    model, graph = _graph_model(spark, options), GraphVectors(spark, options.output)
+    graph.start_from(model)
+    graph.merge(model.data.interactions, "feature tables")
+    for path in options.loads:
+        graph.merge(spark.read.parquet(path), uuid.uuid4().hex)
+
+
 def _similar(spark: SparkSession, options: Options) -> None:
     """Write the nearest movies of every movie, or of chosen ones, to a new Parquet folder."""
     model = _trained(spark, options.trained, _dataset(spark, options))
@@ -171,18 +211,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     build = command(_features, "log", "output")
     build.add_argument("--time-format", default=TIME_FORMAT, help="Spark pattern of the log's times")
-    build.add_argument("--log-format", choices=FORMATS, default="parquet")
+    build.add_argument("--log-format", choices=[*FORMATS, "loaded"], default="parquet", help="loaded: by the load job")
     build.add_argument("--format", choices=FORMATS, default="parquet", help="format of the feature tables")
-    build.add_argument(
-        "--order-column", help="column of a CSV log that holds its order; else files are taken as written"
-    )
+    for job in (build, command(_load, "files", "output")):
+        job.add_argument("--order-column", help="column of a CSV log that holds its order; else files count as written")
     build.add_argument("--loose-search", action="store_true", help="also enrich from titles that match only loosely")
     command(_ingest, "uploads", "output")
     command(_import, "files", "output")
+    command(_link, "features", "catalog", "output")
     command(_export, "features", "output")
 
     train = command(_train, "features", "output")
     train.add_argument("--mode", choices=training.MODES, default="train")
+    train.add_argument("--start", help="output folder of a training job whose weights to tune further, at a low rate")
     whole = command(_workflow, "log", "output", "lists")
     for job in (build, whole):
         job.add_argument("--catalog", help="Parquet movie catalog; without one nothing is enriched")
@@ -201,7 +242,9 @@ def build_parser() -> argparse.ArgumentParser:
     similar.add_argument("--movies", help="Parquet table with the item_id of each movie to ask about")
     for job in (recommend, answer):
         job.add_argument("--keep-seen", action="store_true", help="also offer movies from the history")
-    for job in (recommend, answer, similar):
+    welcome = command(_welcome, "features", "trained", "clicks", "profiles", "output")
+    command(_graph, "features", "trained", "output").add_argument("loads", nargs="*", help="Parquet interactions")
+    for job in (recommend, answer, similar, welcome):
         job.add_argument("-k", type=int, default=10)
 
     stream = command(_stream, "log", "output")
