@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A split must save more errors than this to survive pruning.
+_ERRORS_PER_SPLIT = 2
+
 
 def _best_split(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
     """Find the feature and threshold that leave the least Gini impurity, if any split lowers it."""
@@ -50,6 +53,21 @@ class DecisionTree:
                 nodes.append((0, np.inf, len(nodes), label))
         return cls(*map(np.array, zip(*nodes)))
 
+    def pruned(self, features: np.ndarray, labels: np.ndarray) -> DecisionTree:
+        """Turn into leaves the nodes whose splits do no good on rows that the tree was not grown on (Quinlan, 1987)."""
+        reached, inner = {0: np.arange(len(labels))}, np.flatnonzero(np.isfinite(self.threshold))
+        for node in inner:
+            above = features[reached[node], self.feature[node]] > self.threshold[node]
+            reached[self.left[node]], reached[self.left[node] + 1] = reached[node][~above], reached[node][above]
+        errors = np.array([(labels[reached[node]] != label).sum() for node, label in enumerate(self.label)])
+        threshold, left = self.threshold.copy(), self.left.copy()
+        for node in inner[::-1]:
+            if (below := errors[left[node] : left[node] + 2].sum() + _ERRORS_PER_SPLIT) < errors[node]:
+                errors[node] = below
+            else:
+                threshold[node], left[node] = np.inf, node
+        return DecisionTree(self.feature, threshold, left, self.label)
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         rows, nodes = np.arange(len(features)), np.zeros(len(features), np.int64)
         while (self.left[nodes] != nodes).any():

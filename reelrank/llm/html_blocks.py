@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
-from typing import NamedTuple
 
 import numpy as np
 
+from reelrank.llm.html_layout import HEADINGS, LAYOUT_FEATURES, PAGE, Block, Element, Mark, describe_layout
+
 # Elements that do not interrupt a block of text, that have no end tag, and whose content is never text to read.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
@@ -31,10 +31,6 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_PAGE = frozenset(("html", "body"))
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that lay out a page, as opposed to the paragraphs, lists and quotations within them.
-_CONTAINERS = frozenset("article aside body center div footer form header html main nav section td".split())
 
 # Element names, roles and words in classes or ids by which authors mark their main text and what surrounds it.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -53,7 +49,6 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
-_TITLE_ADVANTAGE = 4
 
 FEATURES = (
     "words",
@@ -62,42 +57,25 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_heading",
-    "marked_content",
-    "marked_surrounding",
-    "container_share",
-    "in_main_container",
-    "in_title_container",
+    *LAYOUT_FEATURES,
 )
 
 
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: _Element | None
-    content: bool = False
-    surrounding: bool = False
-    unread: bool = False
-    link: bool = False
-    holds_title: bool = False
-    words: int = 0
-    blocks: int = 0
-
+def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """Give the words of each name that an element has. The id of a heading is left out, as it spells out its text."""
+    kinds = ("role", "class") if tag in HEADINGS else ("role", "class", "id")
+    if attributes.keys().isdisjoint(kinds):
+        return [set(tag.split("-"))]
+    names = _QUALIFIER.sub("", " ".join([tag, *(attributes.get(kind, "") for kind in kinds)]))
+    return [{part.lower() for part in _NAME_PARTS.findall(name)} for name in names.split()]
 
-class Block(NamedTuple):
-    text: str
-    words: int
-    link_density: float
-    element: _Element
 
-
-def _marks(tag: str, attributes: dict[str, str]) -> set[str]:
-    """Give the words by which an element is named. The id of a heading is left out, as it spells out its text."""
-    kinds = ("role", "class") if tag in _HEADINGS else ("role", "class", "id")
-    if attributes.keys().isdisjoint(kinds):
-        return set(tag.split("-"))
-    names = " ".join([tag, *(attributes.get(kind, "") for kind in kinds)])
-    return {part.lower() for part in _NAME_PARTS.findall(_QUALIFIER.sub("", names))}
+def _mark(tag: str, name: set[str]) -> Mark:
+    if not (listed := name & _SURROUNDING_WORDS):
+        return Mark.NONE
+    if tag in listed or any(word in _ADVERT_WORDS or word.startswith("comment") for word in listed):
+        return Mark.UNMISTAKABLE
+    return Mark.WHOLE_NAME if listed == name else Mark.PART_OF_A_NAME
 
 
 class _BlockParser(HTMLParser):
@@ -105,7 +83,7 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.elements = [_Element("html", None)]
+        self.elements = [Element("html", None)]
         self.blocks: list[Block] = []
         self.current = self.elements[0]
         self.open_tags: Counter[str] = Counter()
@@ -131,7 +109,7 @@ class _BlockParser(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         unread = tag in _UNREAD or "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
         if tag in _INLINE:
-            unread |= bool(_marks(tag, given) & _ADVERT_WORDS)
+            unread |= any(name & _ADVERT_WORDS for name in _names(tag, given))
         elif self.current.tag == "p" and tag not in _VOID and not unread:
             if not self.current.parent.unread:
                 self.end_block()
@@ -145,14 +123,15 @@ class _BlockParser(HTMLParser):
             self.leave()
 
         parent = self.current
-        element = _Element(tag, parent, unread=unread or parent.unread, link=parent.link or "href" in given)
-        if is_block and tag not in _PAGE:
-            marks = _marks(tag, given)
+        element = Element(tag, parent, unread=unread or parent.unread, link=parent.link or "href" in given)
+        element.content = parent.content
+        if is_block and tag not in PAGE:
+            names = _names(tag, given)
+            element.classes, element.anchor = given.get("class", ""), given.get("id", "")
+            element.content |= any(name & _CONTENT_WORDS for name in names)
             # Within the main text, a header holds its title.
-            marks -= {"header"} if parent.content or marks & _CONTENT_WORDS else set()
-            element.content, element.surrounding = bool(marks & _CONTENT_WORDS), bool(marks & _SURROUNDING_WORDS)
-            element.holds_title = tag in ("h1", "main")
-        element.content |= parent.content
+            harmless = {"header"} if element.content else set()
+            element.mark = max((_mark(tag, name - harmless) for name in names), default=Mark.NONE)
         self.elements.append(element)
         self.open_tags[tag] += 1
         self.current = element
@@ -184,55 +163,10 @@ class _BlockParser(HTMLParser):
         self.end_block()
 
 
-def _layout(elements: list[_Element], blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Describe where each block stands: the last six ``FEATURES``. Parents precede their children in ``elements``."""
-    for block in blocks:
-        block.element.words += block.words
-        block.element.blocks += 1
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.blocks += element.blocks
-        element.parent.holds_title |= element.holds_title
-
-    root = elements[0]
-    containers = {root: root}
-    wrapped_blocks = Counter(at.parent for at in elements if at.tag == "div" and at.blocks == 1)
-    for element in elements[1:]:
-        # A form or a "with-sidebar" layout around the title and most of the text says nothing about its parts.
-        wraps_page = element.holds_title and 2 * element.words > root.words
-        element.surrounding = (element.surrounding and not wraps_page) or element.parent.surrounding
-        # Where every block has a division of its own, those are paragraphs rather than parts of the page.
-        is_paragraph = wrapped_blocks[element.parent] == element.parent.blocks and element.parent.tag not in _PAGE
-        containers[element] = element if element.tag in _CONTAINERS and not is_paragraph else containers[element.parent]
-
-    prose: Counter[_Element] = Counter()
-    for block in blocks:
-        prose[containers[block.element]] += 0 if block.element.surrounding else block.words * (1 - block.link_density)
-
-    def within(container: _Element | None) -> set[_Element]:
-        found = set() if container is None else {container}
-        for element in elements:
-            if element.parent in found:
-                found.add(element)
-        return found
-
-    titles = (block.element for block in blocks if block.element.tag == "h1" and not block.element.surrounding)
-    by_title = within(containers.get(next(titles, None)))
-    main = max(prose, key=lambda at: prose[at] * _TITLE_ADVANTAGE ** (1 + at.content if at in by_title else 0))
-    in_main, most = within(main), max(prose[main], 1)
-    return [
-        (at.tag in _HEADINGS, at.content, at.surrounding, prose[containers[at]] / most, at in in_main, at in by_title)
-        for at in (block.element for block in blocks)
-    ]
-
-
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """Give a page's blocks in order, with references decoded and white space collapsed, and their ``FEATURES``.
 
-    Link density is the share of a block's words that are inside links. ``container_share`` sets the
-    unlinked words of the block's container against those of the page's main container: the one
-    with the most of them, where those around the title count several times, and more again if marked
-    as content.
+    Link density is the share of a block's words that are inside links.
     """
     parser = _BlockParser()
     parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
@@ -240,5 +174,5 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     if not parser.blocks:
         return [], np.empty((0, len(FEATURES)))
     padded = np.array([(0, 0), *((block.words, block.link_density) for block in parser.blocks), (0, 0)])
-    features = np.hstack([padded[1:-1], padded[:-2], padded[2:], _layout(parser.elements, parser.blocks)])
+    features = np.hstack([padded[1:-1], padded[:-2], padded[2:], describe_layout(parser.elements, parser.blocks)])
     return [block.text for block in parser.blocks], features

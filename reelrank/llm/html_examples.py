@@ -1,12 +1,14 @@
 """The built-in labelled table for HTML extraction: common page layouts whose main text is known.
 
-Every part of a page is marked by its own element, by a class name or not at all, so that a tree
-learns to use markup where there is some and word counts and link densities where there is none.
-The classifier never sees words, so the texts are numbered fillers.
+A part of a page is marked by its own element, by a telling name, by a name that tells nothing, or
+not at all. Some main text lies under names that suggest otherwise, and some pages have none. A tree
+thus learns how far to trust markup, and to go by word counts, link densities and structure beyond
+that. The classifier never sees words, so the texts are numbered fillers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 from random import Random
 
@@ -14,96 +16,183 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.draws import SEED
 
+# How often a site marks a part by its element, by a telling name, by an opaque name and not at all.
+_HABITS = ((6, 3, 1, 1), (0, 8, 1, 1), (4, 0, 6, 0), (0, 0, 1, 0), (0, 0, 0, 1))
+# Names of sections and of whole layouts that happen to hold a word for the surroundings.
+_TOPICS = ("search", "navigation", "social-history", "related-work", "informed-consent", "results", "background")
+_FRAMES = ("{}", "<div>{}</div>", "<main>{}</main>", "<form>{}</form>", '<div class="left-menu-layout">{}</div>')
 
-def _example_page(random: Random) -> tuple[str, str]:
-    numbers, main_text = count(), []
-    habits = random.choice([(6, 3, 1), (0, 8, 2), (0, 0, 1), (0, 0, 1)])
 
-    def words(least: int, most: int) -> str:
-        return f"n{next(numbers)}" + " word" * (round(least * (most / least) ** random.random()) - 1)
+class _Page:
+    """One drawn page. Its ``main_text`` grows as the parts are made, which happens in page order."""
 
-    def some(least: int, most: int, make) -> str:
-        return "".join(make() for _ in range(random.randint(least, most)))
+    def __init__(self, random: Random):
+        self.random, self.main_text, self._numbers = random, [], count()
+        self._habits, self._clutter = random.choice(_HABITS), random.choice([0.2, 0.4, 0.7])
+        self._is_enclosed = self.chance(0.85)
 
-    def link(text: str) -> str:
-        return f'<a href="/">{text}</a>'
+    def chance(self, share: float) -> bool:
+        return self.random.random() < share
 
-    def part(tag: str, name: str, inner: str) -> str:
-        named = f'<div class="{name}">{inner}</div>'
-        return random.choices([f"<{tag}>{inner}</{tag}>" if tag else named, named, f"<div>{inner}</div>"], habits)[0]
+    def one_of(self, makers: dict[Callable[[], str], float]) -> str:
+        return self.random.choices(list(makers), list(makers.values()))[0]()
 
-    def kept(tag: str, least: int, most: int, linked: str = "") -> str:
-        main_text.append(f"{(text := words(least, most))} {linked}".strip())
-        return f"<{tag}>{text} {link(linked)}</{tag}>"
+    def any_of(self, *makers: Callable[[], str], share: float | None = None) -> str:
+        shuffled = self.random.sample(makers, len(makers))
+        return "".join(make() for make in shuffled if self.chance(share or self._clutter))
 
-    def inset() -> str:
-        text = random.choice([words(2, 60), f"<p>{words(5, 80)}</p>", link(words(2, 10))])
-        return random.choice([f'<div class="ad">{text}</div>', f"<aside>{text}</aside>"])
+    def some(self, least: int, most: int, make: Callable[[], str]) -> str:
+        return "".join(make() for _ in range(self.random.randint(least, most)))
 
-    def passage() -> str:
-        kinds = {
-            lambda: kept("p", 15, 200): 10,
-            lambda: kept("p", 1, 15): 3,
-            lambda: kept("p", 8, 80, words(1, 8)): 3,
-            lambda: kept("h2", 1, 10) + kept("p", 10, 150): 2,
-            lambda: f"<ul>{some(2, 5, lambda: kept('li', 1, 25))}</ul>": 1,
-            inset: 1.5,
-            lambda: f"<blockquote>{kept('p', 5, 60)}</blockquote>": 1,
-            lambda: f"<table><tr>{some(2, 4, lambda: kept('td', 1, 6))}</tr></table>": 0.3,
-        }
-        return random.choices(list(kinds), list(kinds.values()))[0]()
-
-    def article() -> str:
-        title, shape = kept("h1", 2, 14), random.random()
-        if shape < 0.12:
-            body = some(2, 4, lambda: f"<section>{kept('h2', 1, 8)}{kept('p', 40, 150)}{some(1, 4, passage)}</section>")
-        elif shape < 0.2:
-            body = some(2, 8, lambda: kept("div", 30, 160))
-        else:
-            body = ("<div>{}</div>" if shape < 0.4 else "{}").format(kept("p", 20, 150) + some(0, 12, passage))
-        body += teasers() if random.random() < 0.3 else ""
-        if shape > 0.84:
-            return title + body if shape > 0.92 else f"<div>{title}</div>{part('article', 'content', body)}"
-        return part("article", "content", title + body)
+    def words(self, least: int, most: int) -> str:
+        return f"n{next(self._numbers)}" + " word" * (round(least * (most / least) ** self.random.random()) - 1)
 
-    def menu() -> str:
-        return part("nav", "menu", f"<ul>{some(3, 8, lambda: f'<li>{link(words(1, 3))}</li>')}</ul>")
+    def link(self, least: int, most: int) -> str:
+        return f'<a href="/">{self.words(least, most)}</a>'
 
-    def teasers() -> str:
-        items = some(2, 5, lambda: f"<li>{link(words(3, 12))} {random.choice(['', '', words(1, 2)])}</li>")
-        return part("aside", "related", f"<h3>{words(1, 4)}</h3><ul>{items}</ul>")
+    def named(self, name: str | None, inner: str, tag: str = "div") -> str:
+        """Name a part, opaquely by default. An opaque id on a section or above a heading would make it a chapter."""
+        could_be_chapter = not name and (tag == "section" or inner.startswith("<h2>"))
+        attribute = "id" if self.chance(0.25) and not could_be_chapter else "class"
+        return f'<{tag} {attribute}="{name or f"x{next(self._numbers)}"}">{inner}</{tag}>'
 
-    def comments() -> str:
-        byline = random.choice([f"<p>{link('name')} date</p>", "<p>name and date</p>", ""])
-        tag = random.choice(["div", "div", "li"])
-        thread = some(1, 5, lambda: f"<{tag}>{byline}<p>{words(4, 100)}</p></{tag}>")
-        if random.random() < 0.2:
-            thread = some(1, 6, lambda: f"{byline}<p>{words(40, 400)}</p>")
-        return part("", "comments", f"<h3>{words(1, 3)}</h3>{thread}")
+    def part(self, tag: str, name: str, inner: str) -> str:
+        telling = self.named(name, inner)
+        ways = f"<{tag}>{inner}</{tag}>" if tag else telling, telling, self.named(None, inner), f"<div>{inner}</div>"
+        return self.random.choices(ways, self._habits)[0]
 
-    def any_of(*makers) -> str:
-        return "".join(make() for make in random.sample(makers, len(makers)) if random.random() < 0.6)
+    def kept(self, tag: str, least: int, most: int, linked: str = "") -> str:
+        self.main_text.append(f"{(text := self.words(least, most))} {linked}".strip())
+        return f'<{tag}>{text} <a href="/">{linked}</a></{tag}>'
 
-    def advert() -> str:
-        return part("", "ad", random.choice([words(3, 25), link(words(3, 12))]))
+    def inset(self) -> str:
+        text = self.random.choice([self.words(2, 60), f"<p>{self.words(5, 80)}</p>", self.link(2, 10)])
+        return self.random.choice([self.named("ad", text), self.named(None, text), f"<aside>{text}</aside>"])
 
-    def notice() -> str:
-        return part("", "notice", f"<p>{words(8, 40)} {link(words(1, 3))}</p>")
-
-    def sidebar() -> str:
-        return part("aside", "sidebar", f"<h3>{words(1, 4)}</h3><p>{words(8, 50)}</p>{menu()}")
-
-    def form() -> str:
-        return f"<form><p>{words(2, 25)}</p><label>{words(1, 3)}</label><input></form>"
+    def exhibit(self) -> str:
+        if self.chance(0.5):
+            inner = f"<table><tr>{self.some(2, 4, lambda: self.kept('td', 1, 6))}</tr></table>"
+        else:
+            inner = self.kept("pre", 3, 60)
+        return self.named(None, inner) if self.chance(0.5) else inner
 
-    top = part("header", "header", random.choice([link(words(1, 3)), words(1, 8)])) + any_of(menu, notice, advert)
-    middle = (sidebar() if random.random() < 0.2 else "") + article() + any_of(comments, teasers, sidebar, advert, form)
-    bottom = part("footer", "footer", f"<p>{words(3, 40)}</p>{any_of(menu)}")
-    middle = random.choice(["{}", "{}", "<div>{}</div>", "<main>{}</main>"]).format(middle)
-    return f"<html><body>{top}{middle}{bottom}</body></html>", "\n".join(main_text)
+    def passage(self) -> str:
+        kinds = {
+            lambda: self.kept("p", 15, 200): 9,
+            lambda: self.kept("p", 200, 1500): 1.5,
+            lambda: self.kept("p", 1, 15): 3,
+            lambda: self.kept("p", 8, 80, self.words(1, 8)): 3,
+            lambda: self.kept(self.random.choice(["h2", "h3"]), 1, 10) + self.kept("p", 10, 150): 2,
+            lambda: f"<ul>{self.some(2, 5, lambda: self.kept('li', 1, 25))}</ul>": 1,
+            lambda: f"<blockquote>{self.kept('p', 5, 60)}</blockquote>": 1,
+            self.inset: 2.5,
+            self.exhibit: 0.7,
+        }
+        return self.one_of(kinds)
+
+    def prose(self, most: int) -> str:
+        return self.kept("p", 20, 150) + self.some(0, most, self.passage)
+
+    def section(self, is_last: bool = False) -> str:
+        """Make a titled part of the text. At the very end, one with a class could not be told from comments."""
+        topic, inner = self.random.choice(_TOPICS), self.kept("h2", 1, 8) + self.prose(3)
+        openings = ["section", f'section id="{topic}"', f'div id="{topic}"']
+        opening = self.random.choice(openings + [f'section class="{topic}"', f'div class="{topic}"'] * (not is_last))
+        return f"<{opening}>{inner}</{opening.split()[0]}>"
+
+    def untitled_section(self) -> str:
+        return f'<section id="{self.random.choice(_TOPICS)}">{self.prose(3)}</section>'
+
+    def body(self) -> str:
+        shapes = {
+            lambda: self.prose(self.random.choice([3, 12, 30])): 7,
+            lambda: f"<div>{self.prose(12)}</div>": 1,
+            lambda: self.kept("p", 10, 40) + self.part("", "entry", self.prose(3) + self.prose(9)): 1,
+            lambda: self.some(2, 4, lambda: f"<section>{self.kept('h2', 1, 8)}{self.prose(4)}</section>"): 1,
+            lambda: self.prose(3) + self.some(1, 3, lambda: self.section(is_last=True)): 1.5,
+            lambda: self.prose(3) + self.some(1, 2, self.section) + self.prose(3): 1,
+            lambda: self.prose(3) + self.some(1, 2, self.untitled_section): 0.5,
+            lambda: self.some(2, 8, lambda: self.kept("div", 30, 160)): 0.7,
+            lambda: self.some(3, 8, lambda: f"<div>{self.kept('p', 3, 160)}</div>"): 0.5,
+            lambda: self.some(2, 4, lambda: f'<div class="text">{self.prose(3)}</div>{self.any_of(self.inset)}'): 1,
+        }
+        return self.one_of(shapes)
+
+    def article(self) -> str:
+        if self.chance(0.06):
+            return f"<article>{self.kept('h1', 1, 14)}{self.some(0, 2, lambda: self.kept('p', 1, 20))}</article>"
+        title = self.one_of({lambda: self.kept("h1", 2, 14): 7, lambda: self.kept("h2", 2, 14): 2, str: 1})
+        body = self.body() + self.any_of(self.teasers, self.enclosed_comments, share=0.25)
+        if not self._is_enclosed:
+            return title + body
+        ways = {
+            lambda: self.part("article", "content", title + body): 8,
+            lambda: self.part("article", "content", f"<header>{title}</header>{body}"): 1,
+            lambda: title + self.part("article", "content", body): 1,
+            lambda: f"<div>{title}</div>" + self.part("article", "content", body): 1,
+        }
+        return self.one_of(ways)
+
+    def menu(self) -> str:
+        return self.part("nav", "menu", f"<ul>{self.some(3, 8, lambda: f'<li>{self.link(1, 3)}</li>')}</ul>")
+
+    def teasers(self) -> str:
+        items = self.some(2, 5, lambda: f"<li>{self.link(3, 12)} {self.words(1, 2) * self.chance(0.3)}</li>")
+        return self.part("aside", "related", f"<h3>{self.words(1, 4)}</h3><ul>{items}</ul>")
+
+    def thread(self) -> str:
+        byline = self.random.choice([f"<p>{self.link(1, 2)} date</p>", "<p>name and date</p>", ""])
+        frame = self.random.choice(["<div>{}</div>", '<div class="x">{}</div>', "<article>{}</article>", "<li>{}</li>"])
+        frame, lengths = "{}" if self.chance(0.4) else frame, self.random.choice([(4, 100), (4, 100), (40, 800)])
+        heading = self.random.choice(["", "<h2>{}</h2>", "<h3>{}</h3>", "<h3>{}</h3>"]).format(self.words(1, 3))
+        return heading + self.some(1, 5, lambda: frame.format(f"{byline}<p>{self.words(*lengths)}</p>"))
+
+    def comments(self) -> str:
+        return self.part("section" * self._is_enclosed, "comments", self.thread())
+
+    def enclosed_comments(self) -> str:
+        return self.named(self.random.choice(["comments", None]), self.thread(), self.random.choice(["div", "section"]))
+
+    def advert(self) -> str:
+        return self.part("", "ad", self.random.choice([self.words(3, 25), self.link(3, 12)]))
+
+    def notice(self) -> str:
+        text = f"{self.words(8, 60)} {self.link(1, 3) * self.chance(0.5)}"
+        return self.part("", "notice", f"<p>{text}</p>" if self.chance(0.7) else text)
+
+    def sidebar(self) -> str:
+        return self.part("aside", "sidebar", f"<h3>{self.words(1, 4)}</h3><p>{self.words(8, 50)}</p>{self.menu()}")
+
+    def form(self) -> str:
+        return f"<form><p>{self.words(2, 25)}</p><label>{self.words(1, 3)}</label><input></form>"
+
+    def footer(self) -> str:
+        return self.part("footer", "footer", f"<p>{self.words(3, 40)}</p>{self.any_of(self.menu)}")
+
+    def html(self) -> str:
+        if self.chance(0.06):
+            return self.one_of({self.article: 1, lambda: self.some(1, 3, lambda: self.kept("p", 1, 80)): 1})
+        brand = self.random.choice([self.link(1, 3), self.words(1, 8)])
+        brand = self.random.choice([brand, brand, f"<h1>{brand}</h1>", ""])
+        has_article = self.chance(0.85)
+        top = self.part("header", "header", brand) + self.any_of(self.menu, share=0.6 if has_article else 1)
+        top, middle = top + self.any_of(self.notice, self.advert, share=0.5), self.any_of(self.sidebar, share=0.2)
+        if has_article:
+            middle += self.article() + self.any_of(self.comments, share=0.6)
+            middle += self.any_of(self.teasers, self.sidebar, self.advert, self.form)
+        bottom = self.any_of(self.footer, share=0.7)
+        if self.chance(0.06):
+            return f"<table><tr><td>{top}<td>{middle}<tr><td>{self.words(3, 30)}</table>"
+        page = top + self.random.choices(_FRAMES, (4, 2, 2, 1, 1))[0].format(middle) + bottom
+        return f"<html><body>{self.random.choices(_FRAMES, (12, 2, 0, 1, 1))[0].format(page)}</body></html>"
+
+
+def example_layouts(pages: int, seed: int) -> list[tuple[str, str]]:
+    """Draw pages, each with its main text."""
+    random = Random(seed)
+    return [((page := _Page(random)).html(), "\n".join(page.main_text)) for _ in range(pages)]
 
 
-def example_pages(spark: SparkSession, pages: int = 600, seed: int = SEED) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 3500, seed: int = SEED) -> DataFrame:
     """Give ``html, main_text`` for a number of layouts drawn by ``seed``."""
-    random = Random(seed)
-    return spark.createDataFrame([_example_page(random) for _ in range(pages)], "html string, main_text string")
+    return spark.createDataFrame(example_layouts(pages, seed), "html string, main_text string")

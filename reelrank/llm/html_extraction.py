@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import compress, islice
 
@@ -17,34 +18,43 @@ from reelrank.llm.texts import by_chunks, sized_chunks, text_of
 
 
 def label_blocks(pages: DataFrame, html_col: str = "html", main_text_col: str = "main_text") -> DataFrame:
-    """Turn pages whose main text is known, one block to a line, into ``block, features, is_main`` per block."""
+    """Turn pages whose main text is known, one block to a line, into ``page, block, features, is_main``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in sized_chunks(batches, "html"):
-            texts, features, labels = [], [], []
+            pages, texts, features, labels = [], [], [], []
             for html, main_text in zip(chunk["html"].to_pylist(), chunk["main_text"].to_pylist()):
                 found, described = page_blocks(html)
                 wanted = {" ".join(line.split()) for line in main_text.split("\n")}
+                pages += [zlib.crc32(html.encode())] * len(found)
                 texts += found
                 features.append(described)
                 labels += [text in wanted for text in found]
             columns = [pa.array(texts, pa.string()), to_lists(np.vstack(features)), pa.array(labels, pa.bool_())]
-            yield pa.record_batch(columns, ["block", "features", "is_main"])
+            yield pa.record_batch([pa.array(pages, pa.int64()), *columns], ["page", "block", "features", "is_main"])
 
     known = pages.select(text_of(html_col).alias("html"), text_of(main_text_col).alias("main_text"))
-    return known.mapInArrow(blocks, "block string, features array<double>, is_main boolean")
+    return known.mapInArrow(blocks, "page bigint, block string, features array<double>, is_main boolean")
 
 
 def fit_block_classifier(
-    labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 10, min_leaf: int = 10
+    labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 16, min_leaf: int = 8
 ) -> DecisionTree:
-    """Fit a tree to the result of ``label_blocks``, or to a repeatable sample of ``max_blocks`` of its rows."""
+    """Fit a tree to the result of ``label_blocks``, or to a repeatable sample of ``max_blocks`` of its rows.
+
+    Blocks of one page resemble each other, so the tree is pruned on a third of the pages, which it
+    is not grown on. With too few pages to set any aside it stays unpruned.
+    """
     draw = random_bits(SEED, "block sample", "block", "features", "is_main")
-    sample = labelled.dropna().select("features", "is_main", draw.alias("draw")).orderBy("draw").limit(max_blocks)
+    sample = labelled.dropna().withColumn("draw", draw).drop("block").orderBy("draw").limit(max_blocks)
     if not len(table := sample.toArrow()):
         raise ValueError("There are no labelled blocks to learn from.")
     features, labels = to_matrix(table["features"].combine_chunks()), table["is_main"].to_numpy()
-    return DecisionTree.fit(features, labels, max_depth, min_leaf)
+    aside = table["page"].to_numpy() % 3 == 0
+    if aside.all() or not aside.any():
+        return DecisionTree.fit(features, labels, max_depth, min_leaf)
+    grown = DecisionTree.fit(features[~aside], labels[~aside], max_depth, min_leaf)
+    return grown.pruned(features[aside], labels[aside])
 
 
 def main_text(html: Column | str, tree: DecisionTree) -> Column:
@@ -53,9 +63,9 @@ def main_text(html: Column | str, tree: DecisionTree) -> Column:
     Character references are decoded and white space within a block becomes one space. A single
     line break is white space and two end a block. Null or empty html, and a page without main
     text, give the empty text. Broken markup is read as far as it makes sense, a tag or comment
-    that never ends gives no text, and pages of any length or depth are read whole. Each row is
-    treated on its own, so repeated rows, null ids, other columns and empty tables need no care,
-    and nothing is shuffled.
+    that never ends gives no text, and pages of any length or depth are read whole. Of two equally
+    likely articles the first is the main one. Each row is treated on its own, so repeated rows, null
+    ids, other columns and empty tables need no care, and nothing is shuffled.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

@@ -3,6 +3,7 @@
 import html
 import re
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -26,7 +27,9 @@ def line(seed, length: int) -> str:
 
 
 ARTICLE = [line("title", 6), line(1, 70), line(2, 4), line(3, 110), line(4, 35)]
-BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{text}</p>" for text in ARTICLE[1:])
+TITLE, OPENING = f"<h1>{ARTICLE[0]}</h1>", f"<p>{ARTICLE[1]}</p>"
+REST = "".join(f"<p>{text}</p>" for text in ARTICLE[2:])
+BODY = TITLE + OPENING + REST
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">{line(number, 2)}</a>' for number in range(6)) + "</ul>"
 LAYOUTS = {
     "elements": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}<aside>{line(5, 40)}</aside>"
@@ -48,7 +51,34 @@ LAYOUTS = {
     "a division per paragraph": f"<nav>{LINKS}</nav><div>{''.join(f'<div><p>{text}</p></div>' for text in ARTICLE)}"
     f"</div><footer>{line(8, 12)}</footer>",
     "long unmarked comments": f"<article>{BODY}</article><section><p>{line(6, 600)}</p><p>{line(7, 700)}</p></section>",
+    "a title above a layout with a sidebar": f'{TITLE}<div class="content-sidebar-wrap"><article>{OPENING}{REST}'
+    f"</article><aside>{line(5, 30)}{LINKS}</aside></div>",
+    "a page in a form": f"<form><div>{LINKS}</div><div>{BODY.replace('h1', 'h2')}</div><div>{line(5, 9)}</div></form>",
+    "nothing but a form": f"<form>{BODY.replace('h1', 'h2')}</form>",
+    "a thread of an unknown service": f'<main>{BODY}<div id="chatter_thread"><p>{line(5, 60)}</p><p>{line(6, 45)}</p>'
+    "</div></main>",
+    "names in another language": f'<article>{TITLE}{OPENING}<div class="werbung"><p>{line(5, 25)}</p></div>{REST}'
+    f'<div class="kommentare"><h3>Kommentare</h3><p>{line(6, 60)}</p><p>{line(7, 45)}</p></div></article>',
+    "comments in a section of the article": f'<article>{BODY}<section id="comments"><h2>Comments</h2>'
+    f"<p>{line(6, 60)}</p></section></article>",
+    "text in several equal parts": f'<nav>{LINKS}</nav><article>{TITLE}<div class="copy">{OPENING}</div>'
+    f'<div class="promo">{line(5, 20)}</div><div class="copy">{REST}</div></article>',
+} | {
+    f"a section on {topic}": f'<nav>{LINKS}</nav><article>{TITLE}{OPENING}<section id="{topic}">'
+    f"{REST.replace('p>', 'h2>', 2)}</section></article><footer>{line(8, 12)}</footer>"
+    for topic in ("discussion", "side-effects", "legal-status")
 }
+# In these, nothing but a name sets the unwanted text apart.
+NEEDING_NAMES = ("inline adverts", "comments in a section of the article")
+WITHOUT_ARTICLE = [
+    f"<nav>{LINKS}</nav><div><p>{line(5, 35)}</p></div><footer>{line(8, 12)}</footer>",
+    f'<div>{LINKS}</div><div class="cookie-notice">{line(5, 22)} <a href="/">More</a></div><div>{line(8, 6)}</div>',
+]
+
+
+def scrambled(page: str) -> str:
+    """Replace every class and id by one that means nothing."""
+    return re.sub(r'(class|id)="(.*?)"', lambda name: f'{name[1]}="q{zlib.crc32(name[2].encode())}"', page)
 
 
 @pytest.fixture(scope="module")
@@ -112,9 +142,16 @@ def test_the_tree_holds_on_other_layouts(spark, tree):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_only_the_article_is_extracted(spark, tree, layout):
-    page = frame(spark, "html string", [(LAYOUTS[layout],)])
-    assert page.select(main_text("html", tree)).first()[0].split("\n") == ARTICLE
+def test_only_the_article_is_extracted_whatever_the_names(spark, tree, layout):
+    page = LAYOUTS[layout]
+    pages = frame(spark, "html string", [(page,), (page if layout in NEEDING_NAMES else scrambled(page),)])
+    assert [text.split("\n") for (text,) in pages.select(main_text("html", tree)).collect()] == [ARTICLE] * 2
+
+
+def test_a_notice_is_no_article_but_a_lone_paragraph_is(spark, tree):
+    pages = [*WITHOUT_ARTICLE, *map(scrambled, WITHOUT_ARTICLE), f"<p>{line(5, 22)}</p>"]
+    found = frame(spark, "html string", zip(pages)).select(main_text("html", tree)).collect()
+    assert [text for (text,) in found] == [""] * 4 + [line(5, 22)]
 
 
 def test_the_job_finds_the_articles_of_the_sample(spark, data_dir):
