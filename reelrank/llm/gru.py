@@ -162,30 +162,35 @@ class Network:
         gradients["embedding"] = np.array(by_unit, state.dtype).T.copy()
         return -logs.sum(dtype=np.float64), gradients, states[-1]
 
-    def trained_on(self, tokens: np.ndarray, lanes: int, window: int, rate: float) -> Network:
+    def trained_on(
+        self, tokens: np.ndarray, lanes: int, window: int, rate: float, moments: Tensors
+    ) -> tuple[Network, Tensors]:
         """Pass once over documents laid end to end, by truncated backpropagation and Adam.
 
-        The stream is cut into ``lanes`` strips that are read side by side, ``window`` steps per
-        update. States carry over between windows and gradients do not. The last strip is filled up
-        from the start of the stream.
+        The stream is cut into ``lanes`` that are read side by side, ``window`` steps per update.
+        States carry over between windows and gradients do not. The last lane is filled up from the
+        start of the stream. Adam goes on from ``moments``, at first empty, and gives them back.
         """
         trained = Network({name: values.copy() for name, values in self.weights.items()}, self.classes, self.end)
-        moments = {name: (np.zeros_like(values), np.zeros_like(values)) for name, values in self.weights.items()}
+        blank = {f"{kind}/{name}": 0 * values for name, values in self.weights.items() for kind in ("mean", "square")}
+        moments = {name: np.array(values) for name, values in (blank | {"steps": 0.0} | moments).items()}
         shape = lanes, -(-len(tokens) // lanes)
         inputs, targets = (np.resize(stream, shape).T.copy() for stream in (np.roll(tokens, 1), tokens))
         state = self.blank_state(lanes)
-        for step, at in enumerate(range(0, len(inputs), window), 1):
+        for at in range(0, len(inputs), window):
             _, gradients, state = trained.gradients(inputs[at : at + window], targets[at : at + window], state)
             norm = sum(float(np.vdot(values, values)) for values in gradients.values()) ** 0.5
             scale = 1 / max(lanes * window, norm / _MAX_GRADIENT_NORM)
+            moments["steps"] += 1
+            step = float(moments["steps"])
             pace = rate * (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
             for name, gradient in gradients.items():
-                mean, square = moments[name]
+                mean, square = moments[f"mean/{name}"], moments[f"square/{name}"]
                 gradient *= scale
                 mean += (1 - _MOMENTUM) * (gradient - mean)
                 square += (1 - _SQUARE_MOMENTUM) * (gradient * gradient - square)
                 trained.weights[name] -= pace * mean / (np.sqrt(square) + _EPSILON)
-        return trained
+        return trained, moments
 
     def log_likelihoods(self, tokens: np.ndarray, lengths: np.ndarray, at_once: int = _TOKENS_AT_ONCE) -> np.ndarray:
         """Give the natural log probability of each of the documents that lie end to end in ``tokens``.

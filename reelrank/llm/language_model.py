@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,25 +14,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.functions.draws import SEED, random_below
+from reelrank.functions.arrays import integer_list
+from reelrank.functions.draws import SEED, random_below, random_bits, uniform
 from reelrank.llm.gru import Network
-from reelrank.llm.texts import column, on_all_cores, per_worker, sized_chunks, sums_by_row, text_of, utf8_of
+from reelrank.llm.texts import column, on_all_cores, per_worker, sized_chunks, sums_by_row, take_bytes, text_of, utf8_of
 from reelrank.llm.word_counts import TOKEN_TYPE, Lexicon, count_words
 from reelrank.operators.skew import salted_join
 from reelrank.operators.tensor_sums import sum_tensors
 from reelrank.operators.vectors import Tensors
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize, scratch_folder
 
 _CHUNK_BYTES = 8 << 20
+_STRIPS_PER_FILE = 64
 
 
 @dataclass(frozen=True)
 class GruSettings:
     """The size of the model and how it learns. The defaults cost about two microseconds of one core per token.
 
-    Each epoch reads every training token once, in ``rounds`` parts. In a round, every batch of
-    documents trains its own copy of the network, and the copies are then averaged. A copy reads up
-    to ``lanes`` strips side by side, but fewer where that would leave it under ``min_updates`` steps.
+    An epoch reads every training token once, in rounds that grow from ``first_round_tokens`` with
+    the square of their number. A round's documents are dealt into strips of up to about
+    ``strip_tokens``. Each strip takes a copy of the network and of its optimizer through
+    ``strip_updates`` steps, and the copies are then averaged. A larger corpus thus has both more
+    rounds and more copies in a round.
     """
 
     width: int = 16
@@ -38,11 +44,11 @@ class GruSettings:
     shared_ids: int = 512
     classes: int = 32
     epochs: int = 1
-    rounds: int = 4
     window: int = 16
-    lanes: int = 512
-    min_updates: int = 64
-    learning_rate: float = 0.02
+    first_round_tokens: int = 4096
+    strip_tokens: int = 1 << 19
+    strip_updates: int = 64
+    learning_rate: float = 0.035
     listed_words: int = 1 << 19
     seed: int = SEED
 
@@ -69,34 +75,70 @@ def encode(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     return materialize(rows.mapInArrow(encoded, schema).withColumn("row", F.monotonically_increasing_id()))
 
 
-def _averaged_round(part: DataFrame, tasks: int, network: Network, rate: float, settings: GruSettings) -> Network:
-    def trained_copy(batch: pa.RecordBatch) -> Iterator[Tensors]:
-        tokens, _ = _tokens_of(batch)
-        lanes = min(settings.lanes, max(len(tokens) // (settings.window * settings.min_updates), 1))
-        # Fewer lanes give noisier gradients, which call for shorter steps.
-        weights = network.trained_on(tokens, lanes, settings.window, rate * (lanes / settings.lanes) ** 0.25).weights
-        yield {name: values * np.float64(len(tokens)) for name, values in (weights | {"tokens": np.ones(1)}).items()}
+def strips_per_round(n_tokens: int, settings: GruSettings) -> np.ndarray:
+    """Plan an epoch, such that the first r rounds hold a share of the tokens that grows with the cube of r."""
+    rounds = math.ceil(math.cbrt(n_tokens / settings.first_round_tokens))
+    return np.ceil(np.diff(np.linspace(0, 1, rounds + 1) ** 3) * n_tokens / settings.strip_tokens).astype(int)
 
-    sums = sum_tensors(part, trained_copy, tasks, 8 * sum(values.size for values in network.weights.values()))
-    if not sums:
-        return network
-    return replace(
-        network, weights={name: (sums[name] / sums["tokens"]).astype(np.float32) for name in network.weights}
-    )
+
+def _stored_strips(encoded: DataFrame, plan: np.ndarray, epoch: int, settings: GruSettings) -> DataFrame:
+    """Deal documents by a hash of their id and tokens, and store each strip as a row ``round, tokens``.
+
+    A strip that repeated rows or long documents have swollen is cut into several.
+    """
+    seed, longest = settings.seed, 2 * settings.strip_tokens * TOKEN_TYPE.itemsize
+    dealt = encoded.select(random_bits(seed, f"epoch {epoch}", "id", "tokens").alias("lot"), "tokens")
+    dealt = dealt.withColumn("round", F.ceil(F.cbrt(uniform(seed, "round", "lot")) * len(plan)).cast("int") - 1)
+    dealt = dealt.withColumn("strip", random_below(integer_list(plan)[F.col("round")], seed, "strip", "lot"))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = (row for batch in batches for row in batch.to_pylist())
+        for (number, _), strip in groupby(documents, itemgetter("round", "strip")):
+            texts = map(itemgetter("tokens"), strip)
+            while taken := take_bytes(texts, longest):
+                yield pa.record_batch({"round": [number], "tokens": [b"".join(taken)]})
+
+    spark = encoded.sparkSession
+    per_file = np.clip(plan.max() // spark.sparkContext.defaultParallelism // 4, 1, _STRIPS_PER_FILE)
+    in_order = dealt.repartition("round", F.expr(f"strip div {per_file}")).sortWithinPartitions("round", "strip", "lot")
+    strips, folder = in_order.mapInArrow(joined, "round bigint, tokens binary"), scratch_folder(spark, "strips")
+    strips.write.partitionBy("round").parquet(folder)
+    return spark.read.schema(strips.schema).parquet(folder)
+
+
+def _averaged_round(
+    strips: DataFrame, tasks: int, network: Network, moments: Tensors, rate: float, settings: GruSettings
+) -> tuple[Network, Tensors]:
+    def trained_copies(batch: pa.RecordBatch) -> Iterator[Tensors]:
+        for strip in batch["tokens"]:
+            tokens = np.frombuffer(strip.as_py(), TOKEN_TYPE)
+            lanes = math.ceil(len(tokens) / settings.window / settings.strip_updates)
+            # A shorter strip gives noisier gradients, which call for shorter steps.
+            pace = rate * min(len(tokens) / settings.strip_tokens, 1) ** 0.25
+            trained, moved = network.trained_on(tokens, lanes, settings.window, pace, moments)
+            state = trained.weights | moved | {"tokens": 1}
+            yield {name: values * np.float64(len(tokens)) for name, values in state.items()}
+
+    sums = sum_tensors(strips, trained_copies, tasks, 3 * 8 * sum(values.size for values in network.weights.values()))
+    if not (total := sums.pop("tokens", 0)):
+        return network, moments
+    means = {name: (values / total).astype(np.float32) for name, values in sums.items()}
+    return replace(network, weights={name: means.pop(name) for name in network.weights}), means
 
 
 def train(encoded: DataFrame, lexicon: Lexicon, settings: GruSettings = GruSettings()) -> Network:
     """Train on all of ``encoded``, starting from the unigram model, with a rate that falls from round to round.
 
-    The result is repeatable for one layout of the input, but follows its partitioning.
+    Strips follow from the documents alone, so the input's partitions and batches change nothing.
     """
-    network = Network.start(lexicon.masses, lexicon.end, settings.width, settings.classes, settings.seed)
-    tasks, turns = encoded.rdd.getNumPartitions(), settings.epochs * settings.rounds
-    for turn in range(turns):
-        epoch, number = divmod(turn, settings.rounds)
-        part = encoded.where(random_below(settings.rounds, settings.seed, f"epoch {epoch}", "row") == number)
-        rate = settings.learning_rate * (1 - turn / turns)
-        network = _averaged_round(part.select("tokens"), tasks, network, rate, settings)
+    network, moments = Network.start(lexicon.masses, lexicon.end, settings.width, settings.classes, settings.seed), {}
+    plan = strips_per_round(lexicon.total, settings)
+    for epoch in range(settings.epochs if len(plan) else 0):
+        strips = _stored_strips(encoded, plan, epoch, settings)
+        for number, tasks in enumerate(plan.tolist()):
+            rate = settings.learning_rate * (1 - (epoch + number / len(plan)) / settings.epochs)
+            part = strips.where(F.col("round") == number)
+            network, moments = _averaged_round(part, tasks, network, moments, rate, settings)
     return network
 
 

@@ -58,6 +58,15 @@ def sized_chunks(batches: Iterable[pa.RecordBatch], name: str, size: int = CHUNK
             yield batch.slice(start, stop - start)
 
 
+def take_bytes(parts: Iterator[bytes], size: int) -> list[bytes]:
+    """Take parts until they have ``size`` bytes together or run out."""
+    taken = []
+    while size > 0 and (part := next(parts, None)) is not None:
+        taken.append(part)
+        size -= len(part)
+    return taken
+
+
 def by_chunks(function: Callable[[pa.Array], pa.Array], result: pa.DataType, text: Column | str) -> Column:
     """Make a column of a function that takes a bounded, non-empty chunk of texts and gives a value for each."""
 

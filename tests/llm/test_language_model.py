@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import queries
 from reelrank.llm.gru import Network
-from reelrank.llm.language_model import GruSettings, score_documents
+from reelrank.llm.language_model import GruSettings, encode, score_documents, strips_per_round, train
 from reelrank.llm.word_counts import TOKEN_TYPE, Lexicon, count_words
 from tests.llm.corpus import WORDS, documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, rows_of
+from tests.support import settings as spark_settings
 
 END = 3
 
@@ -30,7 +31,7 @@ def network():
 def plain_log_likelihood(network: Network, tokens) -> float:
     """Read one document token by token, with the formulas written out."""
     weights, state, total = network.weights, np.zeros(network.width), 0.0
-    for read, wanted in zip([END, *tokens], tokens):
+    for read, wanted in zip([network.end, *tokens], tokens):
         given = np.split(weights["input"] @ weights["embedding"][read] + weights["bias"][:, 0], 3)
         recalled = np.split(weights["recurrent"] @ state, 3)
         reset, update = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in (0, 1))
@@ -100,12 +101,35 @@ def test_the_job_counts_exactly_and_beats_the_unigram_model(spark, data_dir):
 @pytest.mark.parametrize("listed_words", [0, 50])
 def test_odd_rows_are_counted_exactly_however_few_words_are_listed(spark, listed_words):
     rows = odd_rows(long_words=12_000)
-    settings = GruSettings(listed_words=listed_words, rounds=2)
+    settings = GruSettings(listed_words=listed_words, strip_tokens=2000)
     found = rows_of(score_documents(with_clashing_columns(documents(spark, rows)), F.col("doc_id") == 904, settings))
     assert_rows([row[:-1] for row in found], plain_counts(rows, lambda doc_id: doc_id in (904, None)))
     assert all(-math.inf < row[-1] < 0 for row in found)
 
 
+def test_scores_equal_a_reading_token_by_token_at_any_partitioning(spark):
+    rows = [(number, prose(number, 5 * number)) for number in range(90)]
+    settings = GruSettings(own_ids=40, shared_ids=9, listed_words=100, strip_tokens=5000)
+    docs = documents(spark, rows, partitions=1).selectExpr("doc_id AS id", "text")
+    lexicon = Lexicon.of(count_words(docs), settings.own_ids, settings.shared_ids, settings.listed_words)
+    network = train(encode(docs, lexicon), lexicon, settings)
+
+    counts, expected = Counter(token for _, text in rows for token in [*words_of(text), b""]), []
+    for doc_id, text in rows[::6]:
+        ids = np.frombuffer(lexicon.encode(pa.array([text]))["tokens"][0].as_py(), TOKEN_TYPE).tolist()
+        shares = [(counts[token] + 1) / lexicon.masses[at] for token, at in zip([*words_of(text), b""], ids)]
+        expected.append((doc_id, plain_log_likelihood(network, ids) / math.log(10) + sum(map(math.log10, shares))))
+    for partitions, batch_rows in ((8, 10_000), (64, 3)):
+        with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            scored = score_documents(documents(spark, rows[::-1], partitions), F.lit(False), settings)
+            assert_rows(rows_of(scored, "doc_id", "score")[::6], expected, tolerance=1e-6)
+
+
+def test_more_tokens_give_more_rounds_and_more_copies():
+    plans = [strips_per_round(10**power, GruSettings()) for power in (6, 9, 12)]
+    assert [(len(plan), plan.max()) for plan in plans] == [(7, 1), (63, 90), (625, 9141)]
+
+
 def test_word_order_is_learnt(spark):
     random = Random(3)
 
