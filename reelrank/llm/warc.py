@@ -1,14 +1,19 @@
-"""Reading and writing web archives as ``*.warc.zst`` files, in any store that Spark can reach."""
+"""Reading and writing web archives as ``*.warc.zst`` files, in any store that Spark can reach.
+
+Files that are written here keep the names that Spark's commit gives them, ``warc-zst-*.txt``, so that
+nothing is done per file afterwards. ``name_for_other_tools`` gives them the usual suffix.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import UTC, datetime
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from string import punctuation
+from typing import Any
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.llm import warc_format
-from reelrank.llm.texts import CHUNK_BYTES, column, sized_chunks, text_of
+from reelrank.llm.texts import CHUNK_BYTES, column, sized_chunks, take_bytes, text_of
 from reelrank.llm.warc_format import ArchiveError, Record
 from reelrank.operators.skew import lookup
 from reelrank.runtime import materialize_narrow
@@ -32,13 +37,12 @@ REFERRED_PAGE_FIELD = "WARC-Refers-To-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DICTIONARY_BYTES = 32 << 10
 _DICTIONARY_SAMPLE_BYTES = 1 << 20
-_RENAMES_AT_ONCE = 16
+_WRITTEN_PREFIX, _WRITTEN_SUFFIX = "warc-zst", ".txt"
+# A written folder gets an archive without records before anything else, and a marker after everything.
+_BEGUN, _COMPLETE = f"{_WRITTEN_PREFIX}-begun{SUFFIX}", "_COMPLETE"
 # Reader options that keep Hadoop from decompressing files by their suffix. Its shaded client renames one key.
-_AS_STORED = {
-    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
-    "io.compress.passthrough.extension": ".zst",
-    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
-}
+_AS_STORED = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"}
+_SUFFIX_KEYS = ("io.compress.passthrough.extension", "org.apache.hadoop.shaded.io.compress.passthrough.extension")
 
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORDS = pa.schema(
@@ -62,14 +66,42 @@ def _columns_of(found: Record | ArchiveError) -> dict:
     return vars(found) | {"record_type": found.headers["warc-type"], "url": found.headers.get("warc-target-uri")}
 
 
+def _located(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Give a path's Hadoop file system, and the path as that takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _put(spark: SparkSession, path: str, content: bytes) -> None:
+    store, location = _located(spark, path)
+    with closing(store.create(location, False)) as stream:
+        stream.write(content)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    store, location = _located(spark, path)
+    return store.exists(location)
+
+
+def _refuse_unfinished(spark: SparkSession, path: str) -> None:
+    begun = spark.read.format("binaryFile").load(path, pathGlobFilter=_BEGUN, recursiveFileLookup=True)
+    for (file,) in begun.select("path").toLocalIterator():
+        if not _exists(spark, file.removesuffix(_BEGUN) + _COMPLETE):
+            raise ArchiveError(f"The writing of {file.removesuffix(_BEGUN)} has not finished.")
+
+
 def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
     """Stream the archives' compressed bytes, cut at line feeds: ``file, size, line``, file by file and in order.
 
     The text reader copies bytes as they are. Unlike the binary one, it never holds a whole file.
     """
-    lines = spark.read.options(**_AS_STORED).text(path, lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
-    described = lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
-    return described.toDF("file", "size", "line")
+
+    def named(prefix: str, suffix: str) -> DataFrame:
+        reader = spark.read.options(**_AS_STORED, **dict.fromkeys(_SUFFIX_KEYS, suffix))
+        lines = reader.text(path, lineSep="\n", pathGlobFilter=f"{prefix}*{suffix}", recursiveFileLookup=True)
+        return lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+
+    return named("", SUFFIX).union(named(_WRITTEN_PREFIX, _WRITTEN_SUFFIX)).toDF("file", "size", "line")
 
 
 def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -88,12 +120,13 @@ def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]
 
 
 def read_archives(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:
-    """Read every record of the ``*.warc.zst`` files at ``path``.
+    """Read every record of the archives at ``path`` and in all folders below it.
 
     Columns: ``file, offset, frame_bytes, record_type, url, headers, http_headers, payload, error``,
     with field names in lower case. Headers, lengths, checksums and digests are validated. A fault,
     or a record above ``max_record_bytes``, stops the job; unless ``strict``, it gives a row with
-    only the place and the ``error``. Empty files and folders give no rows.
+    only the place and the ``error``. Empty files and folders give no rows, and a folder whose
+    writing was interrupted raises ``ArchiveError``.
 
     Files are the unit of work and may have any size: a task streams them, and holds a few
     megabytes beside the record that it is decoding.
@@ -111,6 +144,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
+    _refuse_unfinished(spark, path)
     return _stored_lines(spark, path).mapInArrow(records, from_arrow_schema(_RECORDS))
 
 
@@ -137,24 +171,16 @@ def _page_record(page: dict, date: str) -> bytes:
     return warc_format.format_record(headers, http_head.encode() + (b"" if original else payload))
 
 
-def _take_bytes(parts: Iterator[bytes], size: int) -> list[bytes]:
-    taken = []
-    while size > 0 and (part := next(parts, None)) is not None:
-        taken.append(part)
-        size -= len(part)
-    return taken
-
-
 def _archives(records: Iterator[bytes], file_bytes: int) -> Iterator[bytes]:
     """Compress records into whole files, with a dictionary learnt from the first ones if there are enough of them."""
-    sample = _take_bytes(records, _DICTIONARY_SAMPLE_BYTES)
+    sample = take_bytes(records, _DICTIONARY_SAMPLE_BYTES)
     try:
         dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, sample, k=200, d=8)
         opening = warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, zstandard.compress(dictionary.as_bytes()))
     except zstandard.ZstdError:
         dictionary, opening = None, b""
     frames = map(zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress, chain(sample, records))
-    while taken := _take_bytes(frames, file_bytes):
+    while taken := take_bytes(frames, file_bytes):
         yield b"".join([opening, *taken])
 
 
@@ -164,23 +190,23 @@ def _store_files(contents: DataFrame, folder: str) -> None:
     The text writer copies bytes as they are and adds a line feed. A last, skippable frame is
     opened for that byte, which keeps the file valid Zstandard.
     """
-    closing = warc_format.skippable_frame(warc_format.SKIPPABLE_MAGIC, b"\n").removesuffix(b"\n")
-    lines = contents.select(F.concat("content", F.lit(closing)).cast("string"))
-    lines.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
-
-    spark = contents.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    store = path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    spark, filler = contents.sparkSession, warc_format.skippable_frame(warc_format.SKIPPABLE_MAGIC, b"\n")
+    if _exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists.")
+    _put(spark, f"{folder}/{_BEGUN}", filler)
+    lines = contents.select(F.concat("content", F.lit(filler.removesuffix(b"\n"))).cast("string"))
+    options = {"maxRecordsPerFile": 1, "mapreduce.output.basename": _WRITTEN_PREFIX}
+    lines.write.options(**options).mode("append").text(folder, compression="none", lineSep="\n")
+    _put(spark, f"{folder}/{_COMPLETE}", b"")
 
-    def publish(file) -> None:
-        written = file.getPath()
-        if (name := written.getName()).endswith(".txt"):
-            if not store.rename(written, path(written.getParent(), name.removesuffix(".txt") + SUFFIX)):
-                raise OSError(f"Could not give {written.toString()} its suffix.")
 
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        for files in batched(store.listStatus(path(folder)), 64 * _RENAMES_AT_ONCE):
-            list(pool.map(publish, files))
+def name_for_other_tools(spark: SparkSession, folder: str) -> None:
+    """Rename the files of ``write_archives`` to ``*.warc.zst``, one by one. They can be read throughout."""
+    _refuse_unfinished(spark, folder)
+    store, pattern = _located(spark, f"{folder}/{_WRITTEN_PREFIX}*{_WRITTEN_SUFFIX}")
+    for written in (file.getPath() for file in store.globStatus(pattern)):
+        if not store.rename(written, _located(spark, written.toString().removesuffix(_WRITTEN_SUFFIX) + SUFFIX)[1]):
+            raise OSError(f"Could not rename {written.toString()}.")
 
 
 def write_archives(
@@ -197,9 +223,10 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     a response and the others are revisits of it. Pages that tie for that id are all responses, and
-    a null id comes after all others. Null html is an empty payload, a payload of any length stays
-    in one record, and a missing url is written as ``about:blank``. Other columns are ignored. An
-    empty table gives an archive without records.
+    a null id comes after all others. Null html is an empty payload, and a missing url is written
+    as ``about:blank``. A payload stays in one record up to Spark's 2 GB per value; to read one above
+    1 GiB, raise ``max_record_bytes``. Other columns are ignored. An empty table gives an archive
+    without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_of(html_col).cast("binary")
