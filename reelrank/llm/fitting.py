@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.draws import random_bits
+from reelrank.runtime import materialize_narrow
+
 _CALIBRATION_PENALTY = 0.1
+_DOCUMENTS_PER_TASK = 500
 
 
 def majority_labels(labels: DataFrame) -> DataFrame:
@@ -22,6 +28,25 @@ def lowest_draws(rows: DataFrame, size: int, available: int, draw: Column) -> Da
     return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
 
 
+def labelled_texts(texts: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """Draw up to half of ``max_rows`` from each class of the labelled ``id, text`` rows, with one text per id.
+
+    Gives ``id, label, stands_for, text``, where a row stands for so many labelled ones of its class.
+    Only the drawn ids are broadcast and only their texts are shuffled.
+    """
+    known = materialize_narrow(majority_labels(labels).join(texts.select("id").distinct(), "id"))
+    draw, size = random_bits(seed, "labelled texts", "id"), max_rows // 2
+    drawn, n_drawn = [known.limit(0).withColumn("stands_for", F.lit(1.0))], 0
+    for label, available in known.groupBy("label").count().collect():
+        some = lowest_draws(known.where(F.col("label") == label), size, available, draw).drop("draw")
+        drawn.append(some.withColumn("stands_for", F.lit(max(available / size, 1.0))))
+        n_drawn += min(size, available)
+    chosen = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "id")
+    sample = chosen.groupBy("id", "label", "stands_for").agg(F.min("text").alias("text"))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return sample.repartition(min(cores, 1 + n_drawn // _DOCUMENTS_PER_TASK))
+
+
 def fit_logistic(
     features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float, start: np.ndarray | float = 0.0
 ) -> np.ndarray:

@@ -3,14 +3,18 @@
 One logistic model reads the text and another the page's metadata. In each round both score all
 unlabelled documents, and each learns from documents that the other is confident about. Their
 calibrated opinions are finally weighed against each other on the true labels.
+
+Labelled junk is mostly real words in a bad shape. So that wording counts too, the text model also
+sees garbled copies of some good documents as bad examples.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +25,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import number_list
 from reelrank.functions.batches import owners, to_matrix
 from reelrank.functions.draws import SEED, random_bits
-from reelrank.llm.quality_views import CATEGORY_SLOTS, metadata_view, text_view
-from reelrank.llm.texts import column, text_of
+from reelrank.llm.fitting import calibration, fit_logistic, labelled_texts, lowest_draws, majority_labels
+from reelrank.llm.quality_views import CATEGORY_SLOTS, GramTables, garbled, metadata_view, text_view
+from reelrank.llm.texts import column, id_and_text, per_worker, text_of
 from reelrank.operators.skew import salted_join
 from reelrank.runtime import materialize, materialize_narrow
 
@@ -31,7 +36,6 @@ VIEWS = ("text", "metadata")
 _FOLDS = 4
 # Ridge penalties. Text shares are small numbers and need large weights; categories are many and overfit.
 _PENALTIES = {"text": 0.01, "metadata": 1.0}
-_CALIBRATION_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,8 @@ class CoTraining:
 
     ``confidence`` is the calibrated probability from which a view may teach the other. Of the
     documents that reach it, up to ``per_round`` are drawn, split between the classes like the labels.
+    N-grams are counted in at most ``max_counted`` labelled texts, and up to ``max_garbled`` of those
+    are garbled into further rows for the text model.
     """
 
     categories: Sequence[str] = ("source", "lang")
@@ -47,34 +53,12 @@ class CoTraining:
     confidence: float = 0.95
     per_round: int = 1000
     max_labelled: int = 20_000
+    max_counted: int = 8000
+    max_garbled: int = 500
     pseudo_label_weight: float = 0.5
     seed: int = SEED
 
 
-def _fit_logistic(
-    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float, start: np.ndarray | float = 0.0
-) -> np.ndarray:
-    """Minimize the ridge-penalized log loss by damped Newton steps. The last coefficient is the intercept."""
-    design = np.hstack([features, np.ones((len(features), 1))])
-    found = np.zeros(design.shape[1]) + start
-
-    def loss(coefficients: np.ndarray) -> float:
-        logits = design @ coefficients
-        return weights @ (np.logaddexp(0, logits) - labels * logits) + penalty / 2 * coefficients @ coefficients
-
-    for _ in range(50):
-        chance = 0.5 + 0.5 * np.tanh(design @ found / 2)
-        slope = design.T @ (weights * (chance - labels)) + penalty * found
-        scaled = design * np.sqrt(weights * chance * (1 - chance))[:, None]
-        step, before = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(found)), slope), loss(found)
-        if slope @ step < 1e-3:
-            break
-        while loss(found - step) > before:
-            step /= 2
-        found = found - step
-    return found
-
-
 def _design(view: pa.ChunkedArray) -> np.ndarray:
     numbers, slots = view.combine_chunks().flatten()
     flags = np.zeros((len(view), CATEGORY_SLOTS if len(slots.flatten()) else 0))
@@ -82,13 +66,6 @@ def _design(view: pa.ChunkedArray) -> np.ndarray:
     return np.hstack([to_matrix(numbers), flags])
 
 
-def _calibration(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Fit Platt's scaling, whose softened targets keep few labels from giving certainty."""
-    good = labels.sum()
-    targets = np.where(labels, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
-    return _fit_logistic(logits, targets, np.ones(len(labels)), _CALIBRATION_PENALTY)
-
-
 @dataclass(frozen=True)
 class ViewModel:
     """Calibrated coefficients for a view's numbers and slots, and the intercept last."""
@@ -115,12 +92,12 @@ def _fit_view(name: str, labelled: pa.Table, taught: pa.Table, weight: float) ->
     weights = np.r_[np.ones(len(labelled)), np.full(len(taught), weight)]
     folds = np.r_[np.arange(len(labelled)) % _FOLDS, np.full(len(taught), -1)]
 
-    whole, unseen = _fit_logistic(features, labels, weights, _PENALTIES[name]), np.zeros(len(labelled))
+    whole, unseen = fit_logistic(features, labels, weights, _PENALTIES[name]), np.zeros(len(labelled))
     for fold in range(_FOLDS):
         rest = folds != fold
-        part = _fit_logistic(features[rest], labels[rest], weights[rest], _PENALTIES[name], whole)
+        part = fit_logistic(features[rest], labels[rest], weights[rest], _PENALTIES[name], whole)
         unseen[fold::_FOLDS] = features[~rest] @ part[:-1] + part[-1]
-    scale, shift = _calibration(unseen[:, None], labels[: len(labelled)])
+    scale, shift = calibration(unseen[:, None], labels[: len(labelled)])
     return ViewModel(np.r_[scale * whole[:-1], scale * whole[-1] + shift]), scale * unseen + shift
 
 
@@ -146,17 +123,35 @@ def _has_words(text_col: str) -> Column:
     return text_of(text_col).rlike(r"\S")
 
 
-def describe(docs: DataFrame, categories: Sequence[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Read the texts once and store ``id, has_words`` with the views ``text`` and ``metadata``."""
-    views = text_view(text_col).alias("text"), metadata_view(text_col, categories).alias("metadata")
-    return materialize(docs.select(column(id_col).alias("id"), _has_words(text_col).alias("has_words"), *views))
+class Wording(NamedTuple):
+    """The n-gram ``tables`` as tasks get them, and the text views of the ``garbled`` examples."""
 
+    tables: Callable[[], GramTables]
+    garbled: pa.Table
 
-def _sample(rows: DataFrame, size: int, available: int, draw: Column) -> DataFrame:
-    """Take the ``size`` rows with the lowest draws. Rows that are all but sure to lose never leave their task."""
-    share = (2 * size + 100) / max(available, 1)
-    rows = rows.withColumn("draw", draw)
-    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
+
+def learn_wording(texts: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> Wording:
+    """Count the n-grams of a sample of the labelled ``id, text`` rows, and describe garbled copies of good ones."""
+    sample = materialize(labelled_texts(texts, labels, settings.max_counted, settings.seed))
+    counted = GramTables.count(sample)
+    tables = per_worker(texts.sparkSession, lambda: counted)
+    good = sample.where(F.col("label") & F.col("text").rlike("[a-z]{3}"))
+    chosen = good.orderBy(random_bits(settings.seed, "garbled", "id")).select("id").limit(settings.max_garbled)
+    spoilt = good.join(F.broadcast(chosen), "id").select("id", text_view(garbled("text"), tables).alias("text"))
+    return Wording(tables, spoilt.withColumn("label", F.lit(False)).toArrow().sort_by("id").drop_columns("id"))
+
+
+def describe(
+    docs: DataFrame,
+    categories: Sequence[str],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    wording: Wording | None = None,
+) -> DataFrame:
+    """Read the texts once and store ``id, has_words`` with the views ``text`` and ``metadata``."""
+    text, metadata = text_view(text_col, wording and wording.tables), metadata_view(text_col, categories)
+    views = text.alias("text"), metadata.alias("metadata")
+    return materialize(docs.select(column(id_col).alias("id"), _has_words(text_col).alias("has_words"), *views))
 
 
 def _pseudo_labels(
@@ -173,24 +168,24 @@ def _pseudo_labels(
     drawn = [confident.withColumn("draw", draw).limit(0)]
     for teacher, label, available in confident.groupBy("teacher", "label").count().collect():
         offered = confident.where((F.col("teacher") == teacher) & (F.col("label") == label))
-        drawn.append(_sample(offered, quotas[label], available, draw))
+        drawn.append(lowest_draws(offered, quotas[label], available, draw))
     lessons = reduce(DataFrame.union, drawn).withColumn("key", F.xxhash64("teacher", "id", *VIEWS))
     return lessons.toArrow().sort_by("key")
 
 
-def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
+def co_train(
+    described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(), wording: Wording | None = None
+) -> QualityModel:
     """Learn from the result of ``describe`` and from ``labels``, whose two columns are an id and 1 for good or 0.
 
     Null labels and labels of absent documents are ignored. An id with several labels takes their
     majority, and none on a tie. Unless both classes occur nothing can be learnt, and the model
     gives every document the labels' smoothed share of good ones: one half if there are none.
     """
-    votes = labels.toDF("id", "vote").groupBy("id").agg(F.avg(F.col("vote").cast("double")).alias("vote"))
-    known = votes.where(F.col("vote") != 0.5).select("id", (F.col("vote") > 0.5).alias("label"))
-    rows = materialize_narrow(salted_join(described.where("has_words"), known, "id", "left"))
+    rows = materialize_narrow(salted_join(described.where("has_words"), majority_labels(labels), "id", "left"))
     pool, available = rows.where(F.isnull("label")), rows.where(F.isnotnull("label"))
     draw = random_bits(settings.seed, "labelled sample", "id", *VIEWS)
-    labelled = _sample(available, settings.max_labelled, available.count(), draw).toArrow().sort_by("draw")
+    labelled = lowest_draws(available, settings.max_labelled, available.count(), draw).toArrow().sort_by("draw")
 
     truth = labelled["label"].to_numpy()
     if truth.all() or not truth.any():
@@ -200,15 +195,17 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     lessons = labelled.slice(0, 0).append_column("teacher", pa.array([], pa.string()))
     lessons = lessons.append_column("key", pa.array([], pa.int64())).select(["key", "teacher", "label", *VIEWS])
     for turn in range(settings.rounds + 1):
-        weight = settings.pseudo_label_weight
-        fits = {name: _fit_view(name, labelled, lessons.filter(pc.field("teacher") != name), weight) for name in VIEWS}
+        taught = {name: lessons.filter(pc.field("teacher") != name).select([name, "label"]) for name in VIEWS}
+        if wording:
+            taught["text"] = pa.concat_tables([taught["text"], wording.garbled], promote_options="default")
+        fits = {name: _fit_view(name, labelled, taught[name], settings.pseudo_label_weight) for name in VIEWS}
         views = {name: model for name, (model, _) in fits.items()}
         if turn < settings.rounds:
             offered = _pseudo_labels(pool, views, truth.mean(), settings, turn).select(lessons.column_names)
             new = offered.filter(pc.invert(pc.is_in(offered["key"], lessons["key"].combine_chunks())))
             lessons = pa.concat_tables([lessons, new], promote_options="default")
 
-    blend = _calibration(np.stack([unseen for _, unseen in fits.values()], axis=1), truth)
+    blend = calibration(np.stack([unseen for _, unseen in fits.values()], axis=1), truth)
     return QualityModel(views, blend.tolist(), {name: lessons["teacher"].to_pylist().count(name) for name in VIEWS})
 
 
@@ -227,8 +224,9 @@ def score_quality(
     quality 0, and long ones are measured whole. A null category is a category. Repeated rows and
     null ids are scored like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    described = describe(docs, settings.categories, id_col, text_col)
-    model = co_train(described, labels, settings)
+    wording = learn_wording(id_and_text(docs, id_col, text_col), labels, settings)
+    described = describe(docs, settings.categories, id_col, text_col, wording)
+    model = co_train(described, labels, settings, wording)
     quality = F.when(F.col("has_words"), model.quality(*map(F.col, VIEWS))).otherwise(0.0)
     by_view = (_probability(model.views[name].logit(F.col(name))).alias(f"{name}_quality") for name in VIEWS)
     scored = described.select(F.col("id").alias(id_col), *by_view, quality.alias("quality"))
@@ -244,6 +242,7 @@ def drop_low_quality(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep the rows that ``score_quality`` keeps, with all their columns. Texts are measured again, not shuffled."""
-    model = co_train(describe(docs, settings.categories, id_col, text_col), labels, settings)
-    quality = model.quality(text_view(text_col), metadata_view(text_col, settings.categories))
+    wording = learn_wording(id_and_text(docs, id_col, text_col), labels, settings)
+    model = co_train(describe(docs, settings.categories, id_col, text_col, wording), labels, settings, wording)
+    quality = model.quality(text_view(text_col, wording.tables), metadata_view(text_col, settings.categories))
     return docs.where(F.when(_has_words(text_col), quality).otherwise(0.0) >= threshold)

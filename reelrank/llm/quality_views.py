@@ -6,15 +6,30 @@ Each view is a struct of ``numbers``, measurements of moderate size, and ``slots
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.batches import owners, to_lists
-from reelrank.llm.texts import WHITE_SPACE, by_chunks, column, split_words, sums_by_row, text_of, utf8_of
+from reelrank.llm.texts import (
+    WHITE_SPACE,
+    by_chunks,
+    column,
+    sized_chunks,
+    split_words,
+    strings_at,
+    sums_by_row,
+    text_of,
+    utf8_of,
+)
+from reelrank.llm.tokens import mixed, tokenize
+from reelrank.operators.tensor_sums import sum_tensors
+from reelrank.operators.vectors import Tensors
 
 CATEGORY_SLOTS = 128
 
@@ -33,6 +48,9 @@ _SHORT_WORD, _LONG_WORD = 3, 20
 _PRIOR_WORDS, _PRIOR_BYTES = 5, 25
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SIZE_STEPS = (4, 6, 8, 10, 12, 14)
+_GRAM_SLOTS, _GRAM_CHUNK_BYTES = 1 << 17, 1 << 19
+# Every text is measured as if it also had so many perfectly ordinary n-grams.
+_PRIOR_GRAMS = 20
 
 
 def _repeats(owner: np.ndarray, keys: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +87,79 @@ def text_shares(texts: pa.Array) -> np.ndarray:
     )
 
 
-def text_view(text: Column | str) -> Column:
-    """Describe a text by its ``text_shares`` and their square roots, which let a linear model bend."""
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give the slots of all words, then of all byte triples, each with their number per text.
+
+    A text's slots lie in one of two halves of the table, which a hash of the text picks.
+    """
+    tokens, (data, offsets) = tokenize(texts), utf8_of(texts)
+    halves = np.array([zlib.crc32(data[low:high]) & 1 for low, high in zip(offsets, offsets[1:])], np.uint32)
+    padded = np.insert(data, offsets[:-1].repeat(2), 0).astype(np.uint32)
+    triples = np.roll(padded, -2) << 16 | np.roll(padded, -1) << 8 | padded
+    for keys, counts in ((tokens.keys[:, 0], tokens.counts), (mixed(triples, 0), np.diff(offsets) + 2)):
+        yield (keys & _GRAM_SLOTS - 1) + (halves * _GRAM_SLOTS).repeat(counts), counts
+
+
+@dataclass(frozen=True)
+class GramTables:
+    """For hashed words and byte triples: how ``strange`` each is in good texts, and how ``telling`` of bad ones.
+
+    Each half of a table is counted from the texts of the other half. No text, labelled or not, is
+    thus measured against its own counts or those of its copies.
+    """
+
+    strange: np.ndarray
+    telling: np.ndarray
+
+    @classmethod
+    def count(cls, labelled: DataFrame) -> GramTables:
+        """Count the n-grams of stored rows ``text, label``."""
+        shape = (2, 2, 2, _GRAM_SLOTS)
+
+        def tally(batch: pa.RecordBatch) -> Iterator[Tensors]:
+            for chunk in sized_chunks([batch], "text", _GRAM_CHUNK_BYTES):
+                shift = chunk["label"].to_numpy(zero_copy_only=False) * 2 * _GRAM_SLOTS
+                cells = (slots + shift.repeat(counts) for slots, counts in _grams(chunk["text"]))
+                yield {"counts": np.array([np.bincount(kind, minlength=4 * _GRAM_SLOTS) for kind in cells], np.float32)}
+
+        sums = sum_tensors(labelled.select("text", "label"), tally, labelled.rdd.getNumPartitions(), 4 * np.prod(shape))
+        bad, good = sums.get("counts", np.zeros(shape)).reshape(shape)[:, :, ::-1].swapaxes(0, 1)
+        n_bad, n_good = (side.sum(axis=-1, keepdims=True) + 1 for side in (bad, good))
+        rarity = -np.log(good + 0.5)
+        strange = rarity - (good * rarity).sum(axis=-1, keepdims=True) / n_good
+        telling = np.log((bad + 1) / (good * n_bad / n_good + 1))
+        return cls(*(table.reshape(2, -1).astype(np.float32) for table in (strange, telling)))
+
+    def measure(self, texts: pa.Array) -> np.ndarray:
+        """Give each text its n-grams' mean values in both tables, scaled to about the size of a share."""
+        means = [
+            sums_by_row(table.take(slots), counts) / (counts + _PRIOR_GRAMS)
+            for (slots, counts), *tables in zip(_grams(texts), self.strange, self.telling)
+            for table in tables
+        ]
+        return np.column_stack(means) / 10
+
+
+def garbled(text: Column | str) -> Column:
+    """Replace the letters a to z by random ones, which leaves the look of prose but none of its words."""
+
+    def replaced(texts: pa.Array) -> pa.Array:
+        data, offsets = utf8_of(texts)
+        parts = np.split(data, offsets[1:-1])
+        drawn = [np.random.default_rng(zlib.crc32(part)).integers(26, size=len(part), dtype=np.uint8) for part in parts]
+        return strings_at(np.where(data - ord("a") < 26, np.concatenate(drawn) + ord("a"), data), offsets)
+
+    return by_chunks(replaced, pa.string(), text)
+
+
+def text_view(text: Column | str, grams: Callable[[], GramTables] | None = None) -> Column:
+    """Describe a text by its ``text_shares``, their square roots, which let a linear model bend, and its n-grams."""
 
     def numbers(texts: pa.Array) -> pa.Array:
         shares = text_shares(texts)
-        return to_lists(np.hstack([shares, np.sqrt(shares)]).astype(np.float32))
+        chunks = sized_chunks([pa.record_batch({"text": texts})], "text", _GRAM_CHUNK_BYTES)
+        wording = [np.vstack([grams().measure(chunk["text"]) for chunk in chunks])] if grams else []
+        return to_lists(np.hstack([shares, np.sqrt(shares), *wording]).astype(np.float32))
 
     measured = by_chunks(numbers, pa.list_(pa.float32()), text)
     return F.struct(measured.alias("numbers"), F.array().cast("array<int>").alias("slots"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.batches import owners, to_lists, to_matrix
-from reelrank.functions.draws import SEED, random_bits
+from reelrank.functions.draws import SEED
 from reelrank.llm.chain_crf import Tagger, fit_tagger, keys_of
-from reelrank.llm.fitting import calibration, lowest_draws, majority_labels
+from reelrank.llm.fitting import calibration, labelled_texts
 from reelrank.llm.texts import column, id_and_text, per_worker, sized_chunks, sums_by_row, to_blobs
 from reelrank.llm.tokens import ASPECTS, Tokens, mixed, shifted, tokenize
 from reelrank.operators.skew import lookup
@@ -35,7 +34,6 @@ _SKETCHES = 9
 _MAX_MENTIONS = 2
 # About one innocent word in a thousand reaches this log-likelihood ratio.
 _LOWEST_BAR = 5.0
-_DOCUMENTS_PER_TASK = 500
 
 
 @dataclass(frozen=True)
@@ -93,21 +91,6 @@ class ToxicityModel:
         }
 
 
-def _labelled_sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """Draw ``id, label, text, stands_for``, the last being the labelled documents per drawn one of that class."""
-    known = materialize_narrow(majority_labels(labels).join(texts.select("id").distinct(), "id"))
-    draw, size = random_bits(settings.seed, "toxicity sample", "id"), settings.max_labelled // 2
-    drawn, n_drawn = [known.limit(0).withColumn("stands_for", F.lit(1.0))], 0
-    for label, available in known.groupBy("label").count().collect():
-        some = lowest_draws(known.where(F.col("label") == label), size, available, draw).drop("draw")
-        drawn.append(some.withColumn("stands_for", F.lit(max(available / size, 1.0))))
-        n_drawn += min(size, available)
-    chosen = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "id")
-    sample = chosen.groupBy("id", "label", "stands_for").agg(F.min("text").alias("text"))
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return sample.repartition(min(cores, 1 + n_drawn // _DOCUMENTS_PER_TASK))
-
-
 def _within(tokens: Tokens, spans: pa.Array) -> np.ndarray:
     """Tell which tokens overlap one of their text's spans."""
     owner, listed = owners(tokens.counts) << 32, spans.flatten()
@@ -238,7 +221,8 @@ def fit_toxicity(
     labels takes their majority, and none on a tie; one with several texts is read as the smallest.
     Copies and near copies together count as one document. Without a toxic label all texts score 0.
     """
-    tokenized = _tokenized(_labelled_sample(id_and_text(docs, id_col, text_col), labels, settings), spans)
+    sample = labelled_texts(id_and_text(docs, id_col, text_col), labels, settings.max_labelled, settings.seed)
+    tokenized = _tokenized(sample, spans)
     tagged = _tagged(tokenized, _cues(tokenized, settings))
     tagger = fit_tagger(tagged, settings.penalty, settings.passes)
     return ToxicityModel(tagger, _aggregation(tagged, tagger))

@@ -1,10 +1,15 @@
 """The co-trained quality classifier, by its accuracy on documents without labels."""
 
+import re
+from random import Random
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.functions.draws import SEED, random_bits
 from reelrank.llm import queries
 from reelrank.llm.quality import CoTraining, co_train, describe, drop_low_quality, score_quality
 from reelrank.llm.quality_views import text_shares
@@ -40,6 +45,64 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, data_dir):
     assert quality.mean() == pytest.approx(truth.mean(), abs=0.03) and np.mean((quality - truth) ** 2) < 0.02
 
 
+def test_random_letters_are_rejected_although_no_label_shows_any(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.1/documents.parquet"))
+    labels, random = queries.quality_labels(spark, data_dir / "sf0.1").toDF("doc_id", "truth"), Random(0)
+    # Good documents whose small letters are all replaced at random, for the test.
+    spoilt = [
+        (-1 - doc_id, re.sub("[a-z]", lambda _: random.choice(ascii_lowercase), text), *others)
+        for doc_id, text, *others in docs.join(labels.where("truth = 1"), "doc_id", "left_semi").take(200)
+    ]
+    scored = score_quality(docs.union(spark.createDataFrame(spoilt, docs.schema)), labels.where("doc_id % 2 = 0"))
+    keeps = dict(rows_of(scored, "doc_id", "keep"))
+    assert np.mean([keeps[row[0]] for row in spoilt]) < 0.1
+    assert np.mean([keeps[doc_id] == truth for doc_id, truth in rows_of(labels) if doc_id % 2]) > 0.99
+
+
+def plain_logistic(features, targets, weights, penalty):
+    design = np.column_stack([features, np.ones(len(features))])
+    found = np.zeros(design.shape[1])
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-design @ found))
+        curvature = design.T * weights * chance * (1 - chance) @ design + penalty * np.eye(len(found))
+        found -= np.linalg.solve(curvature, design.T @ (weights * (chance - targets)) + penalty * found) / 2
+    return lambda rows: rows @ found[:-1] + found[-1]
+
+
+def test_one_round_equals_its_plain_version(spark):
+    rows = [(n, (shouted(n), prose(n, 30 + n))[n % 3 > 0], ("farm", "library")[n % 3 > 0]) for n in range(240)]
+    described = describe(frame(spark, "doc_id bigint, text string, source string", rows), ["source"])
+    draw = random_bits(SEED, "labelled sample", "id", "text", "metadata")
+    listed = described.orderBy(F.col("id") >= 120, draw).collect()
+    truth, known = np.array([row.id % 3 > 0 for row in listed]), np.arange(240) < 120
+    softened = np.where(truth[known], 81 / 82, 1 / 42)
+    views = {
+        name: np.array([[*row[name].numbers, *np.bincount(row[name].slots, minlength=128)] for row in listed])
+        for name in ("text", "metadata")
+    }
+
+    def calibrated(name, labels, weights):
+        features, penalty, unseen = views[name], {"text": 0.01, "metadata": 1.0}[name], np.zeros(120)
+        for fold in range(4):
+            rest = ~known | (np.arange(240) % 4 != fold)
+            unseen[fold::4] = plain_logistic(features, labels, weights * rest, penalty)(features[~rest])
+        scaling = plain_logistic(unseen[:, None], softened, 1.0, 0.1)
+        return scaling(plain_logistic(features, labels, weights, penalty)(features)[:, None]), scaling(unseen[:, None])
+
+    taught = []
+    for pupil, teacher in (("text", "metadata"), ("metadata", "text")):
+        opinion, _ = calibrated(teacher, truth, known)
+        is_sure = np.abs(opinion) >= np.log(19)
+        assert is_sure[~known].any()
+        taught.append(calibrated(pupil, np.where(known, truth, opinion > 0), np.where(known, 1, is_sure / 2)))
+    logits, unseen = map(np.column_stack, zip(*taught))
+    expected = 1 / (1 + np.exp(-plain_logistic(unseen, softened, 1.0, 0.1)(logits)))
+
+    model = co_train(described, frame(spark, LABELS, [(n, min(n % 3, 1)) for n in range(120)]), CoTraining(rounds=1))
+    found = described.select("id", model.quality(F.col("text"), F.col("metadata")).alias("quality"))
+    assert_rows(found, [(row.id, quality) for row, quality in zip(listed, expected)], tolerance=2e-3)
+
+
 def test_the_metadata_teaches_the_text_a_kind_of_junk_without_labels(spark):
     rows = [(number, prose(number, 90), "library") for number in range(200)]
     rows += [(number, (shouted if number < 260 else stuttered)(number), "farm") for number in range(200, 400)]
