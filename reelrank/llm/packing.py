@@ -23,6 +23,8 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 128
 _SEQUENCES_PER_BATCH = 256
+# Sequences are long rows, and a reader holds up to a row group of them at a time.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -164,6 +166,14 @@ def pack_documents(
     return rows.mapInArrow(pack, from_arrow_schema(schema))
 
 
+def store_sequences(sequences: DataFrame, folder: str, shards: int) -> DataFrame:
+    """Deal packed sequences at random into subfolders ``shard=N`` of a new folder, and read them back."""
+    dealt = sequences.withColumn("shard", F.pmod(F.xxhash64("sequence_id"), F.lit(shards)).cast("int"))
+    writer = dealt.hint("rebalance", "shard").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("shard").parquet(folder)
+    return sequences.sparkSession.read.schema(dealt.schema).parquet(folder)
+
+
 def pieces_of(sequences: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """List the pieces of packed sequences: ``<id_col>, start, length, doc_tokens, sequence_id, offset, ids``."""
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))

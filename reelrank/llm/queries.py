@@ -88,12 +88,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return winnowing.fingerprint_documents(read_table(spark, folder, "documents"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame, output: str | None = None) -> DataFrame:
     """Pack documents into sequences of 4,096 word-piece ids and list where every piece lies.
 
-    Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
+    Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``. With ``output``,
+    the sequences are first stored there in 16 shards, and the list describes what was stored.
     """
     sequences = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    if output:
+        sequences = packing.store_sequences(sequences, output, SHARDS)
     pieces = packing.pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 

@@ -1,9 +1,14 @@
 """The pipeline on a made-up corpus with planted junk, exact copies and near copies."""
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelrank.llm.__main__ import main
+from reelrank.llm.queries import tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_quality import LABELS, shouted, stuttered
 from tests.support import frame, rows_of
@@ -32,9 +37,16 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder, tmp_pat
         assert docs.dtypes == layout and rows_of(docs, "doc_id", "text") == sorted(left), name
 
 
-def test_the_run_packs_every_surviving_document_whole(spark, folder):
-    pieces = corpus_pipeline.run(spark, folder).groupBy("doc_id", "doc_tokens").sum("length")
-    assert [(doc_id, size == packed) for doc_id, size, packed in rows_of(pieces)] == [(row[0], True) for row in CLEAN]
+def test_the_run_stores_the_ids_of_every_surviving_document(spark, folder):
+    pieces = corpus_pipeline.run(spark, folder)
+    stored = spark.read.parquet(pieces.schema["sequence_id"].metadata["sequences"])
+    sequences, found = dict(rows_of(stored, "sequence_id", "ids")), defaultdict(list)
+    for doc_id, _, length, number, offset in rows_of(pieces, "doc_id", "start", "length", "sequence_id", "offset"):
+        found[doc_id] += np.frombuffer(sequences[number], "<u4")[offset : offset + length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    assert found == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in CLEAN}
+    assert all(len(found[doc_id]) == size for doc_id, size in rows_of(pieces, "doc_id", "doc_tokens"))
+    assert stored.select("shard").distinct().count() > 4
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])

@@ -29,6 +29,22 @@ def test_each_class_fills_its_bins_with_a_fixed_count():
     assert lengths == [[60], [40, 45], [30, 26, 33], [100], [100], [35, 50], [10]]
 
 
+@given(st.lists(st.integers(1, 100)), st.integers(1, 12))
+def test_bins_equal_the_plain_harmonic_rule(lengths, classes):
+    by_class, expected = defaultdict(list), []
+    for number, length in enumerate(lengths):
+        by_class[min(100 // length, classes)].append((number, 0, length))
+    leftovers = by_class.pop(classes, [])
+    for count, members in sorted(by_class.items()):
+        expected += [members[at : at + count] for at in range(0, len(members) - count + 1, count)]
+        leftovers += members[len(members) // count * count :]
+    while leftovers:
+        fitting = sum(total <= 100 for total in accumulate(length for *_, length in leftovers))
+        expected.append(leftovers[:fitting])
+        del leftovers[:fitting]
+    assert sorted(packed(lengths, 100, classes, 1.0)) == sorted(expected)
+
+
 def test_a_wasteful_piece_is_cut_to_the_next_class():
     assert packed([60, 70], 100, 4, 0.05) == [[(0, 0, 50), (1, 0, 50)], [(0, 50, 10), (1, 50, 20)]]
 

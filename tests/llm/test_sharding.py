@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.functions.draws import SEED, random_bits, uniform
 from reelrank.llm import queries
 from reelrank.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
@@ -34,6 +35,18 @@ def test_every_shard_has_the_mixture_of_the_corpus(mixed):
         assert all(abs(found[source, shard] - size / 7) < 2 for shard in range(7))
 
 
+def test_places_equal_a_plain_interleaving_of_the_same_draws(mixed):
+    phase = uniform(SEED, "shard phase", F.to_json(F.array("source"))).alias("phase")
+    drawn = rows_of(mixed.select(random_bits(SEED, "shard order", "doc_id").alias("draw"), phase, "source", "doc_id"))
+    ranks, sizes, merged = Counter(), Counter(SOURCES), []
+    for _, phase, source, doc_id in drawn:
+        merged.append(((ranks[source] + phase) / sizes[source], doc_id))
+        ranks[source] += 1
+    shards = [place * 7 // len(merged) for place in range(len(merged))]
+    expected = [(doc_id, shards[at], at - shards.index(shards[at])) for at, (_, doc_id) in enumerate(sorted(merged))]
+    assert_rows(assign_shards(mixed, 7).select("doc_id", "shard", "slot"), expected)
+
+
 def test_sources_of_one_row_are_spread_out(mixed):
     singles = assign_shards(mixed, 7).where(F.col("source").startswith("single")).groupBy("shard").count()
     assert [8 <= size <= 35 for _, size in singles.collect()] == [True] * 7
