@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All stages but the
 last return some of their input's rows unchanged, extra columns included, and an empty input gives
-an empty result. The operators' docstrings have the details.
+an empty result. Every stage reads texts of any length whole. The operators' docstrings have the details.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.llm import exact_dedup, quality, queries, simhash
-from reelrank.runtime import scratch_folder
+from reelrank.runtime import scratch_folder, with_figures
 from reelrank.sources.tables import read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects, and null or blank texts. Repeated rows share one fate.
 
-    Rows without an id count as unlabelled. If no document has a label, all with any text stay.
+    A score of exactly one half stays, and a long text is measured whole. Rows without an id count
+    as unlabelled. If no document has a label, all with any text stay.
     """
     return quality.drop_low_quality(docs, queries.quality_labels(spark, sf_dir))
 
@@ -25,7 +26,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the texts that are equal but for white space: the longest, then the smallest id.
 
-    Null texts equal empty ones, null ids come last, and of repeated rows one stays.
+    Long texts count whole, null texts equal empty ones, null ids come last, and of repeated rows one stays.
     """
     return exact_dedup.drop_copies(docs)
 
@@ -33,14 +34,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose fingerprints of word triples are chained within three bits.
 
-    Null texts equal empty ones, null ids come last, and of repeated rows one stays.
+    Long texts count whole, null texts equal empty ones, null ids come last, and of repeated rows one stays.
     """
     return simhash.drop_near_copies(docs, shingle_words=3, radius=3)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4,096 ids and list the pieces. A null text is the end id alone."""
-    return queries.packed_pieces(docs)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Pack every row into sequences of 4,096 ids, store those in shards and list their pieces.
+
+    The shards go to the new folder ``output``, by default one in the shared folder. The metadata of
+    ``sequence_id`` names it as ``sequences``. A null text is the end id alone, and a long one fills
+    several sequences. Repeated rows are each packed, and rows that tie in their id go in text order.
+    """
+    output = output or scratch_folder(spark, "sequences")
+    return with_figures(queries.packed_pieces(docs, output), "sequence_id", {"sequences": output})
 
 
 STAGES = [
@@ -52,7 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again.
+
+    See ``pack`` for the result and for where the token ids are.
+    """
     folder, docs = scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
