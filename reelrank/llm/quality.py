@@ -26,7 +26,7 @@ from reelrank.functions.arrays import number_list
 from reelrank.functions.batches import owners, to_matrix
 from reelrank.functions.draws import SEED, random_bits
 from reelrank.llm.fitting import calibration, fit_logistic, labelled_texts, lowest_draws, majority_labels
-from reelrank.llm.quality_views import CATEGORY_SLOTS, GramTables, garbled, metadata_view, text_view
+from reelrank.llm.quality_views import CATEGORY_SLOTS, GramTables, metadata_view, text_view
 from reelrank.llm.texts import column, id_and_text, per_worker, text_of
 from reelrank.operators.skew import salted_join
 from reelrank.runtime import materialize, materialize_narrow
@@ -137,7 +137,7 @@ def learn_wording(texts: DataFrame, labels: DataFrame, settings: CoTraining = Co
     tables = per_worker(texts.sparkSession, lambda: counted)
     good = sample.where(F.col("label") & F.col("text").rlike("[a-z]{3}"))
     chosen = good.orderBy(random_bits(settings.seed, "garbled", "id")).select("id").limit(settings.max_garbled)
-    spoilt = good.join(F.broadcast(chosen), "id").select("id", text_view(garbled("text"), tables).alias("text"))
+    spoilt = good.join(F.broadcast(chosen), "id").select("id", text_view("text", tables, garble=True).alias("text"))
     return Wording(tables, spoilt.withColumn("label", F.lit(False)).toArrow().sort_by("id").drop_columns("id"))
 
 

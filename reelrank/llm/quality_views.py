@@ -140,26 +140,28 @@ class GramTables:
         return np.column_stack(means) / 10
 
 
-def garbled(text: Column | str) -> Column:
+def garbled(texts: pa.Array) -> pa.Array:
     """Replace the letters a to z by random ones, which leaves the look of prose but none of its words."""
+    data, offsets = utf8_of(texts)
+    parts = np.split(data, offsets[1:-1])
+    drawn = [np.random.default_rng(zlib.crc32(part)).integers(26, size=len(part), dtype=np.uint8) for part in parts]
+    return strings_at(np.where(data - ord("a") < 26, np.concatenate(drawn) + ord("a"), data), offsets)
 
-    def replaced(texts: pa.Array) -> pa.Array:
-        data, offsets = utf8_of(texts)
-        parts = np.split(data, offsets[1:-1])
-        drawn = [np.random.default_rng(zlib.crc32(part)).integers(26, size=len(part), dtype=np.uint8) for part in parts]
-        return strings_at(np.where(data - ord("a") < 26, np.concatenate(drawn) + ord("a"), data), offsets)
 
-    return by_chunks(replaced, pa.string(), text)
+def text_view(text: Column | str, grams: Callable[[], GramTables] | None = None, garble: bool = False) -> Column:
+    """Describe a text by its ``text_shares``, their square roots, which let a linear model bend, and its n-grams.
 
+    Garbling happens here too, because a column of its own would cost every task a second Python process.
+    """
 
-def text_view(text: Column | str, grams: Callable[[], GramTables] | None = None) -> Column:
-    """Describe a text by its ``text_shares``, their square roots, which let a linear model bend, and its n-grams."""
+    def described(texts: pa.Array) -> np.ndarray:
+        shares = text_shares(texts)
+        return np.hstack([shares, np.sqrt(shares), *([grams().measure(texts)] if grams else [])])
 
     def numbers(texts: pa.Array) -> pa.Array:
-        shares = text_shares(texts)
-        chunks = sized_chunks([pa.record_batch({"text": texts})], "text", _GRAM_CHUNK_BYTES)
-        wording = [np.vstack([grams().measure(chunk["text"]) for chunk in chunks])] if grams else []
-        return to_lists(np.hstack([shares, np.sqrt(shares), *wording]).astype(np.float32))
+        rows = pa.record_batch({"text": garbled(texts) if garble else texts})
+        parts = [described(chunk["text"]) for chunk in sized_chunks([rows], "text", _GRAM_CHUNK_BYTES)]
+        return to_lists(np.vstack(parts).astype(np.float32))
 
     measured = by_chunks(numbers, pa.list_(pa.float32()), text)
     return F.struct(measured.alias("numbers"), F.array().cast("array<int>").alias("slots"))
