@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import catalog, items, near_titles, summaries, title_search
 from reelrank.operators.clicks import click_pairs
+from reelrank.plans.features import FeatureJob
 from reelrank.queries.ingestion import clean_clicks
-from reelrank.runtime import concurrently, materialize, with_figures
-from reelrank.sources.tables import read_table
+from reelrank.runtime import materialize, prepare, with_figures
+from reelrank.sources.tables import read_table, read_tables
 
 _TEXTS = ("item_id", "title", "genres_raw", "release_date_raw")
 
@@ -80,13 +81,9 @@ def genre_multi_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_features(spark: SparkSession, folder: str) -> DataFrame:
     """The whole item feature table, with the genres as one list."""
-    clicks = clean_clicks(spark, folder)
-    content, usage = concurrently(
-        spark,
-        lambda: items.item_content(clicks, read_table(spark, folder, "movie_catalog")),
-        lambda: items.item_usage(clicks, click_pairs(clicks)),
-    )
-    return items.item_features(content, usage)
+    job = FeatureJob(*read_tables(spark, folder, "watch_log", "movie_catalog"))
+    prepare(spark, job, "content", "pairs")
+    return job.items
 
 
 def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
