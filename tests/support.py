@@ -103,3 +103,10 @@ def assert_matches_sql(result: DataFrame, statement: str, folder) -> None:
 def jobs_started(spark) -> int:
     """Count the Spark jobs of the session so far."""
     return spark._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def shuffled_bytes(spark) -> int:
+    """Count the bytes that the session's tasks have written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
