@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.selection import candidates, contested_groups, decide, retain, row_key
+from reelrank.llm.sieve import sift
 from reelrank.llm.texts import WHITE_SPACE, bundle, column, id_and_text, text_of
 from reelrank.operators.skew import fits_broadcast, lookup
 from reelrank.runtime import materialize_narrow
@@ -30,11 +31,13 @@ def _collisions(rows: DataFrame, contested: DataFrame) -> DataFrame:
     """Find the hashes that stand for more than one byte string.
 
     Every task first merges its own equal contents, so a text with any number of copies crosses
-    the network once per task. Texts with a hash of their own stay behind if the others' hashes
-    fit a broadcast.
+    the network once per task. Texts with a hash of their own stay behind: all of them if the
+    others' hashes fit a broadcast, and otherwise those that a bitmap of these hashes rules out.
     """
     if fits_broadcast(shared := contested.select("group")):
         rows = rows.join(F.broadcast(shared), "group", "left_semi")
+    else:
+        rows, _ = sift(rows, shared, "group")
     variants = rows.select("group", "content").distinct().groupBy("group").agg(F.count("*").alias("variants"))
     return materialize_narrow(variants.where(F.col("variants") > 1))
 

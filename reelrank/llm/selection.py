@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.sieve import sift
 from reelrank.llm.texts import column, text_of
 from reelrank.operators.skew import fits_broadcast, salted_join
 from reelrank.runtime import materialize, materialize_narrow
@@ -42,19 +43,27 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(column(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
 
 
+def _first_of_each_key(rows: DataFrame) -> DataFrame:
+    """Every task first merges its own rows of a key, so any number of repeats crosses the network once per task."""
+    return rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+
+
 def retain(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Keep one row of ``docs`` for every ``key`` that is kept in ``decisions``, which has ``key, kept`` per row.
 
     Only the keys that lose a row are joined to the documents, so the texts are not shuffled while
-    those keys fit a broadcast. Of rows with one key, the first in the order of their JSON form stays.
+    those keys fit a broadcast. Beyond that, only the rows that a bitmap of those keys cannot clear
+    are. Of rows with one key, the first in the order of their JSON form stays.
     """
     tally = decisions.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize_narrow(tally.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
-    side = F.broadcast if fits_broadcast(affected) else lambda table: table
-
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    staying = rows.join(side(affected), "key", "left_anti")
-    if not (repeated := affected.where("kept")).isEmpty():
-        copies = rows.join(side(repeated), "key", "left_semi")
-        staying = staying.union(copies.groupBy("key").agg(F.min_by("row", F.to_json("row"))))
+
+    if fits_broadcast(affected):
+        staying = rows.join(F.broadcast(affected), "key", "left_anti")
+        if not (repeated := affected.where("kept")).isEmpty():
+            staying = staying.union(_first_of_each_key(rows.join(F.broadcast(repeated), "key", "left_semi")))
+    else:
+        suspects, cleared = sift(rows, affected, "key")
+        staying = cleared.union(_first_of_each_key(suspects).join(affected.where(~F.col("kept")), "key", "left_anti"))
     return staying.select("row.*")
