@@ -38,6 +38,19 @@ def test_upserts_survive_merging_and_free_only_their_own_files(spark, tmp_path,
     assert sorted(int(path.name[:8]) for path in tmp_path.glob("_commits/0*")) == [0, 8, 9]
 
 
+def test_every_load_is_remembered_although_the_manifest_stays_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "LISTED_LOADS", 3)
+    monkeypatch.setattr(upserts, "MERGE_PARTS", 2)
+    layouts, names = {"journal": upserts.Layout()}, [f"day {day}" for day in range(11)]
+    store = upserts.UpsertTables(spark, tmp_path, layouts)
+    for name in names:
+        store.commit(name, journal=spark.range(0, 1, 1, 1))
+    reopened, folder = upserts.UpsertTables(spark, tmp_path, layouts), VersionedFolder(spark, tmp_path)
+    assert folder.read_json(f"{folder.latest().path}/manifest.json")["loads"] == names[8:]
+    assert all(map(reopened.has_load, names)) and not reopened.has_load("day 11")
+    assert reopened.read("journal").count() == 11
+
+
 def test_one_click_reads_one_bucket_and_writes_only_the_sessions_it_changes(spark, tmp_path):
     schema, start = "user_id string, datetime timestamp_ntz", datetime(2024, 1, 5)
     table = incremental.Sessions(spark, tmp_path)
