@@ -165,6 +165,13 @@ def _welcome(spark: SparkSession, options: Options) -> None:
     frozen.serve(clicks, profiles, options.k).write.parquet(options.output)
 
 
+def _place(spark: SparkSession, options: Options) -> None:
+    """Write vectors and neighbours of movies new to a trained graph model, from Parquet clicks and profiles."""
+    frozen = FoldIn(_graph_model(spark, options))
+    clicks, profiles = spark.read.parquet(options.clicks), spark.read.parquet(options.profiles)
+    frozen.place_movies(clicks, profiles, options.k).write.parquet(options.output)
+
+
 def _graph(spark: SparkSession, options: Options) -> None:
     """Store a trained graph model's vectors on the feature tables, once, and merge further loads of clicks in."""
     model, graph = _graph_model(spark, options), GraphVectors(spark, options.output)
@@ -242,9 +249,9 @@ def build_parser() -> argparse.ArgumentParser:
     similar.add_argument("--movies", help="Parquet table with the item_id of each movie to ask about")
     for job in (recommend, answer):
         job.add_argument("--keep-seen", action="store_true", help="also offer movies from the history")
-    welcome = command(_welcome, "features", "trained", "clicks", "profiles", "output")
+    welcome, place = (command(job, "features", "trained", "clicks", "profiles", "output") for job in (_welcome, _place))
     command(_graph, "features", "trained", "output").add_argument("loads", nargs="*", help="Parquet interactions")
-    for job in (recommend, answer, similar, welcome):
+    for job in (recommend, answer, similar, welcome, place):
         job.add_argument("-k", type=int, default=10)
 
     stream = command(_stream, "log", "output")

@@ -24,7 +24,7 @@ from reelrank.models.networks import encode_profiles, fuse_content
 from reelrank.models.recommender import GraphRecommender
 from reelrank.models.weights import layers_named
 from reelrank.operators.encoding import feature_names
-from reelrank.operators.scoring import top_items
+from reelrank.operators.scoring import top_items, unit_rows, unit_vectors
 from reelrank.operators.skew import lookup
 from reelrank.operators.tensor_sums import sum_tensors
 from reelrank.operators.vectors import ItemVectors, Tensors, map_vectors, sum_vectors
@@ -86,6 +86,14 @@ def fit_audience(catalog: ItemVectors, edges: DataFrame) -> Audience:
     return Audience(query[:-1], clicked, _inverse(curvature, _OWN_RIDGE))
 
 
+def _with_lists(owners: DataFrame, ranked: DataFrame, **lists: str) -> DataFrame:
+    """Gather columns of each owner's ranked rows into the named lists, which are empty for an owner without any."""
+    key = owners.columns[0]
+    in_order = (ordered_list(F.col(entry), ["rank"]).alias(name) for name, entry in lists.items())
+    listed = owners.join(ranked.groupBy(key).agg(*in_order), key, "left")
+    return listed.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+
+
 class FoldIn:
     """A graph recommender, frozen on the data that it is bound to, that takes in newcomers."""
 
@@ -126,10 +134,7 @@ class FoldIn:
         """Give a row ``user_idx, query, items, scores`` per newcomer: their ``k`` best unseen movies, ties by index."""
         queries = materialize(self.user_queries(interactions, profiles))
         best = top_items(queries, self.catalog, interactions.select("user_idx", "item_idx"), k)
-        lists = {"items": "item_idx", "scores": "score"}
-        in_order = (ordered_list(F.col(entry), ["rank"]).alias(name) for name, entry in lists.items())
-        served = queries.join(best.groupBy("user_idx").agg(*in_order), "user_idx", "left")
-        return served.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        return _with_lists(queries, best, items="item_idx", scores="score")
 
     def movie_vectors(self, interactions: DataFrame, profiles: DataFrame) -> DataFrame:
         """Give each new movie in ``profiles`` a ``vec`` in the catalog's space, from its content and its first viewers.
@@ -151,3 +156,13 @@ class FoldIn:
         sent = edges.selectExpr("item_idx", f"{hops} * count / sqrt(user_clicks) / sqrt(item_clicks) AS weight", "vec")
         terms = sent.unionByName(content.withColumn("weight", F.lit(1.0)))
         return sum_vectors(terms.withColumn("weight", F.col("weight") / (hops + 1)), "item_idx")
+
+    def place_movies(self, interactions: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
+        """Give a row ``item_idx, vec, similar_items, similarities`` per new movie, also for one without viewers.
+
+        The lists hold its ``k`` nearest known movies by cosine, ties by index: those beside which to show it.
+        """
+        placed = materialize(self.movie_vectors(interactions, profiles).withColumnRenamed("item_idx", "origin"))
+        nearest = top_items(map_vectors(placed, ["vec"], unit_rows, "query"), unit_vectors(self.catalog), k=k)
+        listed = _with_lists(placed, nearest, similar_items="item_idx", similarities="score")
+        return listed.withColumnRenamed("origin", "item_idx")

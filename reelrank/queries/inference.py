@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +151,23 @@ def lightgcn_serve_newcomers(spark: SparkSession, folder: str, since: str = "202
     return FoldIn(recommender(stored.model, known)).serve(histories, profiles.join(newcomers, "user_idx", "semi"))
 
 
+def lightgcn_place_new_movies(spark: SparkSession, folder: str, since: int = 2022) -> DataFrame:
+    """A vector and the ten nearest older movies for each movie released in the year ``since`` or later.
+
+    The model is frozen on the other movies, undated ones included, and on their clicks. A new movie
+    is placed by its profile and its viewers alone; a stored vector of its own is never read.
+    """
+    stored = _one(spark, folder, "lightgcn", without=["user_profiles"])
+    log, profiles = stored.data.interactions.drop("user_id", "item_id"), stored.data.items
+    is_new = F.coalesce(F.col("release_year") >= since, F.lit(False))
+    releases = materialize(profiles.where(is_new).select("item_idx", "release_year"))
+    clicks = lookup(log, releases, "item_idx", "left")
+
+    model = replace(stored.model, items=stored.model.items.join(releases, "item_idx", "anti"))
+    frozen = recommender(model, Dataset(clicks.where(~is_new), profiles.where(~is_new), None))
+    return FoldIn(frozen).place_movies(clicks.where(is_new), profiles.where(is_new))
+
+
 def lightgcn_similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's ten nearest movies in the graph recommender's final space."""
     return _one(spark, folder, "lightgcn", without=["user_profiles"]).similar_items()

@@ -81,3 +81,45 @@ def test_without_newcomers_or_without_anyone_else(spark, awkward_dir, idle_dir,
     assert rows_of(inference.lightgcn_serve_newcomers(spark, idle_dir)) == []
     everyone = rows_of(inference.lightgcn_serve_newcomers(spark, awkward_dir, since="0001-01-01"), "query")
     assert len(everyone) == len(plain.histories) and np.isfinite(everyone).all()
+
+
+@pytest.mark.parametrize("plans", [{}, TINY_LIMITS], ids=["small", "large"])
+def test_new_movies_list_their_exact_neighbours_with_and_without_viewers(spark, awkward_dir, plain, plans):
+    known = plain.smoothed[1] / np.maximum(np.linalg.norm(plain.smoothed[1], axis=1, keepdims=True), 1e-30)
+    clicks = frame(spark, PAIRS, [(user, -1) for user in plain.user_ids] + [(-5, -2)])
+    with limits(spark, **plans):
+        model = frozen(spark, awkward_dir)
+        profile = model.frozen.data.items.where(F.col("item_idx") == plain.item_ids[0])
+        profiles = profile.withColumn("item_idx", F.explode(F.lit([-1, -2, -3]).cast("array<bigint>")))
+        placed = rows_of(model.place_movies(clicks, profiles, k=4))
+    # Movie -3 has no viewer, and movie -2 only one whom the model does not know.
+    assert len(placed) == 3 and placed[0][1] == pytest.approx(placed[1][1]) and placed[1][1] != placed[2][1]
+    for _, vector, similar, similarities in placed:
+        cosines = np.round(known @ vector / np.linalg.norm(vector), 10)
+        nearest = np.argsort(-cosines, kind="stable")[:4]
+        assert similar == [plain.item_ids[at] for at in nearest]
+        assert similarities == pytest.approx(cosines[nearest].tolist())
+
+
+def test_new_releases_land_beside_older_movies_that_share_their_viewers(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    years = dict(rows_of(run_sql("SELECT item_idx, coalesce(release_year, 0) FROM item_profiles", folder)))
+    audiences = run_sql("SELECT item_idx, list(DISTINCT user_idx) FROM interactions GROUP BY 1", folder)
+    viewers = dict.fromkeys(years, frozenset()) | {item: set(users) for item, users in rows_of(audiences)}
+    older = [item for item, year in years.items() if year < 2022]
+
+    def overlap(movie: int, others: list[int]) -> float:
+        own = viewers[movie]
+        return np.mean([len(own & viewers[other]) / max(len(own) * len(viewers[other]), 1) ** 0.5 for other in others])
+
+    lists = dict(rows_of(inference.lightgcn_place_new_movies(spark, folder), "item_idx", "similar_items"))
+    assert lists.keys() == years.keys() - set(older)
+    assert all(len(set(similar).intersection(older)) == 10 for similar in lists.values())
+    found, by_chance = np.mean([(overlap(new, similar), overlap(new, older)) for new, similar in lists.items()], axis=0)
+    assert found > 5 * by_chance
+
+
+def test_without_new_releases_or_without_clicks(spark, awkward_dir, idle_dir):
+    assert rows_of(inference.lightgcn_place_new_movies(spark, awkward_dir, since=9999)) == []
+    (expected,) = rows_of(run_sql("SELECT count(*) FROM item_profiles WHERE release_year >= 2000", idle_dir))
+    assert (len(rows_of(inference.lightgcn_place_new_movies(spark, idle_dir, since=2000))),) == expected
