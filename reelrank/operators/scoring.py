@@ -89,6 +89,19 @@ def _merge_log_totals(rows: DataFrame, keys: list[str], speaks_for_shard: Column
     return rows.withColumn("log_total", highest + F.log(F.sum(share).over(query))).drop("_highest")
 
 
+def _listed_scores(
+    chunk: pa.RecordBatch, shard: Tensors, scores: np.ndarray, owner: np.ndarray, movies: np.ndarray, is_sharded: bool
+) -> np.ndarray:
+    """Give the scores of listed pairs, such that ties also hold between shards."""
+    if is_sharded:
+        return pair_scores(to_matrix(chunk["query"])[owner], shard["vec"][movies])
+    return scores[owner, movies]
+
+
+def _with_lots(queries: DataFrame, seed: int) -> DataFrame:
+    return queries.withColumn("_lot", random_bits(seed, "recommendation", *query_keys(queries)))
+
+
 def top_items(
     queries: DataFrame, catalog: ItemVectors, seen: DataFrame | None = None, k: int = 10, softmax: bool = False
 ) -> DataFrame:
@@ -103,10 +116,7 @@ def top_items(
         scores = unseen_scores(chunk, shard)
         noisy = scores + _gumbel_noise(chunk["_lot"].to_numpy(), shard["item_idx"]) if is_draw else scores
         owner, rank, movies, merit = take_best(noisy, k)
-        if is_sharded:
-            score = pair_scores(to_matrix(chunk["query"])[owner], shard["vec"][movies])
-        else:
-            score = scores[owner, movies]
+        score = _listed_scores(chunk, shard, scores, owner, movies, is_sharded)
         return owner, {
             "rank": rank,
             "item_idx": shard["item_idx"][movies],
@@ -132,8 +142,58 @@ def sampled_items(
     Taking the best scores after adding Gumbel noise is the same as drawing one by one without
     replacement (Kool, van Hoof and Welling, 2019), and it merges across shards.
     """
-    lots = queries.withColumn("_lot", random_bits(seed, "recommendation", *query_keys(queries)))
-    return top_items(lots, catalog, seen, k, softmax=True)
+    return top_items(_with_lots(queries, seed), catalog, seen, k, softmax=True)
+
+
+def _merge_side_by_side(lists: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Merge the best and the drawn lists of several shards, each in its own order, and pair them again by rank."""
+
+    def leading(merit: str, *fields: str) -> Column:
+        return F.slice(F.sort_array(F.collect_list(F.struct((-F.col(merit)).alias("order"), *fields))), 1, k)
+
+    merged = _merge_log_totals(lists, keys, F.col("rank") == 1).groupBy(*keys)
+    both = merged.agg(
+        F.max("log_total").alias("log_total"),
+        leading("score", "item_idx", "score").alias("_best"),
+        leading("merit", "sampled_idx", "sampled_score").alias("_drawn"),
+    )
+    paired = both.select(*keys, "log_total", F.posexplode(F.arrays_zip("_best", "_drawn")).alias("_place", "_pair"))
+    return paired.select(*keys, "log_total", (F.col("_place") + 1).alias("rank"), "_pair._best.*", "_pair._drawn.*")
+
+
+def best_and_sampled_items(
+    queries: DataFrame, catalog: ItemVectors, seen: DataFrame | None = None, k: int = 10, seed: int = SEED
+) -> DataFrame:
+    """Give the lists of ``top_items`` and ``sampled_items`` from one pass over the catalog, side by side.
+
+    The columns after the queries' keys are ``rank, item_idx, score, prob, sampled_idx, sampled_prob``.
+    """
+    is_sharded = not catalog.fits
+
+    def kernel(chunk: pa.RecordBatch, shard: Tensors) -> tuple[np.ndarray, Tensors]:
+        scores = unseen_scores(chunk, shard)
+        owner, rank, best, _ = take_best(scores, k)
+        # Noise is finite, so both lists of a query are equally long.
+        _, _, drawn, merit = take_best(scores + _gumbel_noise(chunk["_lot"].to_numpy(), shard["item_idx"]), k)
+        return owner, {
+            "rank": rank,
+            "item_idx": shard["item_idx"][best],
+            "score": _listed_scores(chunk, shard, scores, owner, best, is_sharded),
+            "sampled_idx": shard["item_idx"][drawn],
+            "sampled_score": _listed_scores(chunk, shard, scores, owner, drawn, is_sharded),
+            "merit": merit,
+            "log_total": _log_sum_exp(scores)[owner],
+        }
+
+    keys = query_keys(queries)
+    listed = "rank int, item_idx bigint, score double, sampled_idx bigint, sampled_score double"
+    lists = scan_catalog(_with_lots(queries, seed), catalog, seen, kernel, f"{listed}, merit double, log_total double")
+    if is_sharded:
+        lists = _merge_side_by_side(lists, keys, k)
+    prob, sampled_prob = (F.exp(F.col(name) - F.col("log_total")) for name in ("score", "sampled_score"))
+    return lists.select(
+        *keys, "rank", "item_idx", "score", prob.alias("prob"), "sampled_idx", sampled_prob.alias("sampled_prob")
+    )
 
 
 def _with_target_vectors(cases: DataFrame, catalog: ItemVectors) -> DataFrame:

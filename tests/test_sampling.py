@@ -127,3 +127,19 @@ def test_sampled_lists_draw_without_replacement_by_probability(spark):
     assert len(orders) == 6
     for (first, second, _), count in orders.items():
         assert_plausible(count, 6000, odds[first] * odds[second] / (1 - odds[first]))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [None, 300], ids=["whole", "sharded"])
+def test_one_pass_gives_the_best_and_the_drawn_lists_of_two(spark, broadcast_bytes):
+    random = np.random.default_rng(5)
+    # Movies come in pairs of equal vectors, so scores tie. User 0 has seen everything, user 1 all but three.
+    movies = frame(spark, "item_idx bigint, vec array<double>", enumerate(random.normal(size=(15, 3)).repeat(2, 0)))
+    queries = frame(spark, "user_idx bigint, query array<double>", enumerate(random.normal(size=(6, 3))))
+    pairs = [(0, item) for item in range(30)] + [(1, item) for item in range(27)] + [(2, 4), (2, 4)]
+    with limits(spark, broadcast_bytes=broadcast_bytes):
+        scan = queries, ItemVectors.measure(movies), frame(spark, "user_idx bigint, item_idx bigint", pairs), 5
+        assert scan[1].fits == (broadcast_bytes is None)
+        best, drawn = rows_of(scoring.top_items(*scan, softmax=True)), rows_of(scoring.sampled_items(*scan))
+        assert len(best) == 23 and best != drawn
+        expected = [(*listed, item, prob) for listed, (_, _, item, _, prob) in zip(best, drawn)]
+        assert_rows(scoring.best_and_sampled_items(*scan), expected)
