@@ -110,3 +110,17 @@ def shuffled_bytes(spark) -> int:
     context = spark._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+@contextmanager
+def counting_reads(spark):
+    """Lend a function that tells how many bytes have been read from files since the block began."""
+
+    def so_far() -> int:
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    # Hadoop does not count vectored reads, and with Spark's buffers it would count 64 KB of read-ahead per seek.
+    unbuffered = {"io.file.buffer.size": 512, "fs.file.impl.disable.cache": True}
+    with settings(spark, unbuffered | {"parquet.hadoop.vectored.io.enabled": False}):
+        before = so_far()
+        yield lambda: so_far() - before

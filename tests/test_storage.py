@@ -18,7 +18,7 @@ from reelrank.runtime import BUCKET_BYTES, PUSHED_KEYS
 from reelrank.sources import upserts
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.sources.versions import VersionedFolder
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, settings
+from tests.support import assert_matches_sql, assert_rows, counting_reads, frame, rows_of, run_sql, settings
 
 
 def test_upserts_survive_merging_and_free_only_their_own_files(spark, tmp_path, monkeypatch):
@@ -90,18 +90,13 @@ def test_buckets_multiply_as_parts_merge_and_keys_are_found_in_all_of_them(spark
 
 
 def test_a_lookup_reads_about_as_many_bytes_from_a_store_ten_times_as_large(spark, tmp_path):
-    def bytes_read() -> int:
-        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
-
-    # Hadoop does not count vectored reads, and with Spark's buffers it would count 64 KB of read-ahead per seek.
-    unbuffered, costs = {"io.file.buffer.size": 512, "fs.file.impl.disable.cache": True}, {}
+    costs = {}
     for size in (2_000_000, 20_000_000):
         store = upserts.UpsertTables(spark, tmp_path / str(size), {"table": upserts.Layout(["key"], ["key"])})
         store.commit(0, table=spark.range(size).selectExpr("id AS key", "xxhash64(id) AS a", "xxhash64(-id) AS b"))
-        with settings(spark, unbuffered | {"parquet.hadoop.vectored.io.enabled": False}):
-            before = bytes_read()
+        with counting_reads(spark) as bytes_read:
             assert len(rows_of(store.read("table", spark.range(0, size, size // 100).toDF("key")))) == 100
-            costs[size] = bytes_read() - before
+            costs[size] = bytes_read()
     assert costs[20_000_000] < 1.6 * costs[2_000_000] and costs[20_000_000] < 10_000_000
 
 
