@@ -95,3 +95,9 @@ def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(simhash.drop_near_copies(documents(spark, []))) == []
+
+
+def test_every_shingle_of_a_very_long_text_votes(spark):
+    rows = [(1, prose("long", 40_000)), (2, "again " * 70_000 + "at last " * 36_000)]
+    found = rows_of(documents(spark, rows).select("doc_id", simhash.simhash("text").alias("fingerprint")))
+    assert [value % 2**64 for _, value in found] == [plain_fingerprint(text) for _, text in rows]
