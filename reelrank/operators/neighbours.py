@@ -36,6 +36,7 @@ _NO_FLOOR = -2.0
 _QUERIES_PER_BLOCK = 100_000
 _QUERIES_AT_ONCE = 1024
 _MEMBERS_AT_ONCE = 2048
+_MOST_UNSETTLED = 1 << 18
 
 _FOUND = (
     "origin bigint, query array<double>, floor double, further array<int>, scored bigint, "
@@ -90,54 +91,80 @@ def _measured_cells(index: CellIndex, shard_rows: int) -> _Cells:
     return _Cells(centres, radii, shards)
 
 
+class _Members:
+    """A shard's ids and unit vectors, and a ``rough`` copy of those whose scores are off by less than ``error``."""
+
+    def __init__(self, shard: pa.Table):
+        self.ids, self.vectors = shard["item_idx"].to_numpy(), to_matrix(shard["vec"].combine_chunks())
+        self.rough = self.vectors.astype(np.float32)
+        self.error = (self.vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
+
 class _ShardSearch:
     """A chunk of queries going through one shard. A query's ``floor`` rises to the last score of its list so far."""
 
-    def __init__(self, chunk: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, k: int):
+    def __init__(self, chunk: pa.RecordBatch, members: _Members, k: int):
         self.queries, self.floor = to_matrix(chunk["query"]), chunk["floor"].to_numpy().copy()
         self.scored = np.zeros(len(chunk), np.int64)
-        self._origins, self._ids, self._vectors, self._k = chunk["origin"].to_numpy(), ids, vectors, k
-        self._highest, self._candidates = np.full((len(chunk), k), _NO_FLOOR), [np.empty((2, 0), np.intp)]
+        self._origins, self._rough = chunk["origin"].to_numpy(), self.queries.astype(np.float32)
+        self._members, self._k, self._highest = members, k, np.full((len(chunk), k), _NO_FLOOR)
+        self._candidates, self._unsettled = [np.empty((2, 0), np.intp)], 0
 
     def visit(self, members: range, bounds: np.ndarray) -> None:
-        """Score a cell for the queries whose ``bounds`` there reach their floor."""
+        """Score a cell in single precision for the queries whose ``bounds`` there reach their floor."""
         for start in members[::_MEMBERS_AT_ONCE]:
             if not len(rows := np.flatnonzero(bounds >= self.floor - _SCORE_SLACK)):
                 return
             some = slice(start, min(start + _MEMBERS_AT_ONCE, members.stop))
-            scores = self.queries[rows] @ self._vectors[some].T
-            self.scored[rows] += scores.shape[1]
-            may_gain = scores.max(axis=1) >= self.floor[rows] - _SCORE_SLACK
-            rows, scores = rows[may_gain], scores[may_gain]
-            scores[self._origins[rows, None] == self._ids[some]] = -np.inf
-
-            self._highest[rows] = np.partition(np.hstack([self._highest[rows], scores]), -self._k)[:, -self._k :]
-            self.floor[rows] = np.maximum(self.floor[rows], self._highest[rows, 0])
-            row, column = np.nonzero(scores >= self.floor[rows, None] - _SCORE_SLACK)
-            self._candidates.append(np.stack([rows[row], start + column]))
+            highest = (self._members.rough[some] @ self._rough[rows].T).max(axis=0)
+            self.scored[rows] += some.stop - start
+            if len(may_gain := rows[highest >= self.floor[rows] - self._members.error]):
+                self._admit(may_gain, some)
+
+    def _admit(self, rows: np.ndarray, some: slice) -> None:
+        """Score members in double precision and note those that reach a query's floor as its candidates."""
+        scores = self.queries[rows] @ self._members.vectors[some].T
+        scores[self._origins[rows, None] == self._members.ids[some]] = -np.inf
+        self._highest[rows] = np.partition(np.hstack([self._highest[rows], scores]), -self._k)[:, -self._k :]
+        self.floor[rows] = np.maximum(self.floor[rows], self._highest[rows, 0])
+        row, column = np.nonzero(scores >= self.floor[rows, None] - _SCORE_SLACK)
+        self._candidates.append(np.stack([rows[row], some.start + column]))
+        self._unsettled += len(row)
+        # Vectors that differ only by rounding, such as multiples of one, all reach each other's floor.
+        if self._unsettled > _MOST_UNSETTLED:
+            self._settle()
+
+    def _settle(self) -> np.ndarray:
+        """Keep each query's best candidates and give their merits. Scored one by one, equal vectors tie exactly."""
+        pairs = np.hstack(self._candidates)
+        pieces = np.array_split(pairs, pairs.shape[1] // _MEMBERS_AT_ONCE + 1, axis=1)
+        merit = np.concatenate([scoring.pair_scores(self.queries[q], self._members.vectors[m]) for q, m in pieces])
+        order = np.lexsort((self._members.ids[pairs[1]], -merit, pairs[0]))
+        owner = pairs[0, order]
+        kept = order[np.arange(len(order)) - np.searchsorted(owner, owner) < self._k]
+        self._candidates, self._unsettled = [pairs[:, kept]], 0
+        return merit[kept]
 
     def best(self) -> pa.Array:
-        """List each query's best candidates. They are scored again one by one, so that equal vectors tie exactly."""
-        owner, members = np.hstack(self._candidates)
-        merit = scoring.pair_scores(self.queries[owner], self._vectors[members])
-        order = np.lexsort((self._ids[members], -merit, owner))
-        kept = order[np.arange(len(order)) - np.searchsorted(owner[order], owner[order]) < self._k]
-        entries = pa.StructArray.from_arrays([self._ids[members[kept]], merit[kept]], ["item_idx", "merit"])
-        return to_lists(entries, np.bincount(owner[kept], minlength=len(self.queries)))
+        """List each query's best members, ties by index."""
+        merit = self._settle()
+        owner, members = self._candidates[0]
+        entries = pa.StructArray.from_arrays([self._members.ids[members], merit], ["item_idx", "merit"])
+        return to_lists(entries, np.bincount(owner, minlength=len(self.queries)))
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, cells: _Cells, k: int, is_home: bool) -> Iterator[pa.RecordBatch]:
     """Search a shard, each query's closest cell first. At home, also name the ``further`` shards within reach."""
     shard = shard.sort_by("cell")
-    ids, vectors = shard["item_idx"].to_numpy(), to_matrix(shard["vec"].combine_chunks())
+    members = _Members(shard)
     own, starts = np.unique(shard["cell"].to_numpy(), return_index=True)
-    members = list(map(range, starts, [*starts[1:], len(ids)]))
+    rows_of_cells = list(map(range, starts, [*starts[1:], len(shard)]))
     others = np.flatnonzero(is_home & (cells.shards != cells.shards[own[0]]))
     for chunk in chunks(block.combine_chunks().to_batches()[0], _QUERIES_AT_ONCE):
-        search = _ShardSearch(chunk, ids, vectors, k)
+        search = _ShardSearch(chunk, members, k)
         closest, bounds = cells.reach(search.queries, own)
         for is_first in (True, False):
-            for cell, rows in enumerate(members):
+            for cell, rows in enumerate(rows_of_cells):
                 search.visit(rows, np.where((closest == cell) == is_first, bounds[:, cell], -np.inf))
 
         in_reach = np.zeros((len(chunk), cells.shards.max() + 1), bool)

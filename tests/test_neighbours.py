@@ -1,9 +1,14 @@
 """Exact neighbours under angle bounds, against a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelrank.operators.neighbours import nearest_neighbours
+from reelrank.functions.batches import to_lists
+from reelrank.operators.neighbours import _Cells, _search_tile, nearest_neighbours
+from reelrank.operators.scoring import pair_scores, unit_rows
 from reelrank.operators.vectors import ItemVectors
 from tests.support import assert_rows, frame, limits
 
@@ -43,3 +48,36 @@ def test_shapeless_vectors_with_crowds_of_copies_and_zeros(spark, broadcast_byte
 def test_fewer_vectors_than_a_list_has_places(spark, count):
     vectors = np.random.default_rng(2).normal(size=(count, 3))
     assert_rows(search(spark, vectors, 10).lists, all_pairs(vectors, 10))
+
+
+def one_tile(units: np.ndarray, n_queries: int, k: int) -> list[list[int]]:
+    """Search one shard, cut into cells of 100 that no bound rules out, for its first vectors."""
+    cell = np.arange(len(units), dtype=np.int32) // 100
+    cells = _Cells(units[::100], np.full(cell[-1] + 1, np.pi), np.zeros(cell[-1] + 1, np.int32))
+    shard = pa.table({"item_idx": np.arange(len(units)), "vec": to_lists(units), "cell": cell})
+    block = pa.table([shard["item_idx"], shard["vec"], np.full(len(units), -2.0)], ["origin", "query", "floor"])
+    found = pa.Table.from_batches(_search_tile(block[:n_queries], shard, cells, k, is_home=True))
+    return [[entry["item_idx"] for entry in best] for best in found["best"].to_pylist()]
+
+
+def plain_list(units: np.ndarray, query: int, k: int) -> list[int]:
+    order = np.argsort(-pair_scores(units[query], units), kind="stable")
+    return order[order != query][:k].tolist()
+
+
+def test_vectors_that_single_precision_cannot_tell_apart_keep_their_order():
+    random = np.random.default_rng(3)
+    units = unit_rows(random.normal(size=64) + random.normal(0, 1e-4, (1000, 64)))
+    assert one_tile(units, 200, 5) == [plain_list(units, query, 5) for query in range(200)]
+
+
+def test_multiples_of_one_vector_are_searched_in_bounded_memory():
+    random = np.random.default_rng(4)
+    units = unit_rows(random.normal(size=64) * random.uniform(1, 9, (5000, 1)))
+    tracemalloc.start()
+    try:
+        found, peak = one_tile(units, 500, 5), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [plain_list(units, query, 5) for query in range(500)]
+    assert peak < 64 << 20
