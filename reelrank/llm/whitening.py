@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import is_finite_vector
+from reelrank.functions.arrays import ordered_list
 from reelrank.functions.batches import lengths_of, to_lists, values_of
 from reelrank.llm.texts import column
 from reelrank.operators.tensor_sums import sum_tensors
@@ -114,10 +114,21 @@ def _shifted_factor(gram: np.ndarray, n: int) -> np.ndarray:
     return np.linalg.cholesky(gram + shift * np.eye(len(gram)), upper=True)
 
 
-def _commonest_width(vectors: DataFrame) -> int:
-    size = F.array_size("vec")
-    usable = vectors.where((size > 0) & is_finite_vector(F.col("vec"), size))
-    return usable.agg(F.mode(size, deterministic=True)).first()[0] or 0
+def _sums_by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for width in np.unique(lengths_of(batch["vec"])).tolist():
+            if len(matrix := _usable(batch["vec"], width)[1]):
+                columns = np.full(width, width), np.arange(width), np.full(width, len(matrix)), matrix.sum(axis=0)
+                yield pa.record_batch(list(columns), ["width", "place", "n", "total"])
+
+
+def _count_and_sum(vectors: DataFrame) -> tuple[int, np.ndarray]:
+    """Count and add up the usable vectors of the commonest width, in the same pass that finds that width."""
+    parts = vectors.mapInArrow(_sums_by_width, "width bigint, place bigint, n bigint, total double")
+    places = parts.groupBy("width", "place").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    widths = places.groupBy("width", "n").agg(ordered_list(F.col("total"), ["place"]).alias("totals"))
+    commonest = widths.orderBy(F.desc("n"), "width").first()
+    return (commonest["n"], np.array(commonest["totals"])) if commonest else (0, np.empty(0))
 
 
 def fit_whitener(
@@ -132,10 +143,9 @@ def fit_whitener(
     Components of tied variance are some orthonormal basis of their space.
     """
     vectors = rows.select(column(vector_col).alias("vec"))
-    width = _commonest_width(vectors) if width is None else width
-    sums = _moments(vectors, width, np.asarray)
-    n = int(sums.get("n", 0))
-    mean, factors, whole = [sums["sum"] / n] if n else [], [], np.eye(width)
+    n, total = _count_and_sum(vectors if width is None else vectors.where(F.array_size("vec") == width))
+    width = width or len(total)
+    mean, factors, whole = [total / n] if n else [], [], np.eye(width)
 
     for _ in range(_MAX_PASSES):
         sums = _moments(vectors, width, partial(_orthogonalised, mean=tuple(mean), factors=tuple(factors)))

@@ -69,6 +69,13 @@ def test_broken_vectors_give_null_and_tied_variances_any_basis(spark):
     np.testing.assert_allclose(np.cov(np.transpose(found[:4]), ddof=0), np.eye(2), atol=1e-12)
 
 
+def test_the_width_is_the_given_one_or_else_the_smallest_of_the_commonest(spark):
+    rows = table(spark, [[1.0, 0.0], [3.0, 0.0], [0.0, 0.0, 2.0], [0.0, 0.0, 8.0]] + [[float("nan")]] * 3)
+    fitted = [whitening.fit_whitener(rows, width=width) for width in (None, 3, 4)]
+    assert [(whitener.width, whitener.n) for whitener in fitted] == [(2, 2), (3, 2), (4, 0)]
+    assert [whitener.total_variance for whitener in fitted] == pytest.approx([1, 9, 0])
+
+
 @pytest.mark.parametrize(("vectors", "whitened"), [([], []), ([None], [None]), ([[0.1, 7.0]] * 3, [[]] * 3)])
 def test_without_any_variance_there_are_no_components(spark, vectors, whitened):
     rows = table(spark, vectors)
