@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.batches import owners, to_lists, to_matrix
 from reelrank.functions.draws import SEED
 from reelrank.llm.chain_crf import Tagger, fit_tagger, keys_of
 from reelrank.llm.fitting import calibration, labelled_texts
+from reelrank.llm.model_files import load_tensors, save_tensors
 from reelrank.llm.texts import column, id_and_text, per_worker, sized_chunks, sums_by_row, to_blobs
 from reelrank.llm.tokens import ASPECTS, Tokens, mixed, shifted, tokenize
 from reelrank.operators.skew import lookup
@@ -78,6 +79,15 @@ class ToxicityModel:
     tagger: Tagger
     aggregation: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, so that later documents can be scored without the labels."""
+        save_tensors(spark, folder, "toxicity model", weights=self.tagger.weights, aggregation=self.aggregation)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        tensors = load_tensors(spark, folder, "toxicity model")
+        return cls(Tagger(tensors["weights"]), tensors["aggregation"])
+
     def read(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         """Give each text's ``score``, ``n_tokens``, expected ``toxic_tokens`` and ``spans``."""
         tokens = tokenize(texts)

@@ -16,11 +16,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import ordered_list
 from reelrank.functions.batches import lengths_of, to_lists, values_of
+from reelrank.llm.model_files import load_tensors, save_tensors
 from reelrank.llm.texts import column
 from reelrank.operators.tensor_sums import sum_tensors
 from reelrank.operators.vectors import Tensors
@@ -70,6 +71,15 @@ class Whitener:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the fit, so that vectors that come later can be whitened into the same space."""
+        save_tensors(spark, folder, "whitener", **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitener:
+        tensors = load_tensors(spark, folder, "whitener")
+        return cls(**{name: tensor if tensor.ndim else tensor.item() for name, tensor in tensors.items()})
+
     def project(self, vectors: np.ndarray) -> np.ndarray:
         return _centred(vectors, self.mean) @ self.components.T / np.sqrt(self.variances)
 
