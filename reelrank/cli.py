@@ -20,6 +20,7 @@ from reelrank.models.recommender import GraphRecommender, Recommender, recommend
 from reelrank.operators import metrics
 from reelrank.operators.clicks import clean_clicks
 from reelrank.operators.near_titles import near_title_matches
+from reelrank.operators.time_formats import COMMON_FORMATS, TIME_FORMATS
 from reelrank.plans import evaluation, features, incremental, serving, training, training_data, workflow
 from reelrank.plans.graph_updates import GraphVectors
 from reelrank.runtime import build_session
@@ -70,7 +71,8 @@ def _settings(options: Options) -> Settings:
 
 def _features(spark: SparkSession, options: Options) -> DataFrame:
     """Build the interaction, item and user tables from a click log."""
-    catalog, reading = _catalog(spark, options), {"time_format": options.time_format}
+    times = COMMON_FORMATS if options.time_format == "auto" else options.time_format
+    catalog, reading = _catalog(spark, options), {"time_format": times}
     if options.log_format == "csv":
         reading |= {"order_column": options.order_column, "loose_search": options.loose_search}
         return features.build_from_csv(spark, options.log, catalog, options.output, options.format, **reading).report
@@ -82,7 +84,8 @@ def _features(spark: SparkSession, options: Options) -> DataFrame:
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
     """Store CSV click files with undeclared time formats as one typed log, and show what each file gave."""
-    return features.load_clicks(spark, options.files, options.output, options.order_column).files
+    candidates = COMMON_FORMATS if options.loose_times else TIME_FORMATS
+    return features.load_clicks(spark, options.files, options.output, options.order_column, candidates).files
 
 
 def _link(spark: SparkSession, options: Options) -> None:
@@ -217,10 +220,12 @@ def build_parser() -> argparse.ArgumentParser:
         return own
 
     build = command(_features, "log", "output")
-    build.add_argument("--time-format", default=TIME_FORMAT, help="Spark pattern of the log's times")
+    build.add_argument("--time-format", default=TIME_FORMAT, help="Spark pattern of the log's times, or auto")
     build.add_argument("--log-format", choices=[*FORMATS, "loaded"], default="parquet", help="loaded: by the load job")
     build.add_argument("--format", choices=FORMATS, default="parquet", help="format of the feature tables")
-    for job in (build, command(_load, "files", "output")):
+    load = command(_load, "files", "output")
+    load.add_argument("--loose-times", action="store_true", help="also try zones, AM and PM, Unix times and others")
+    for job in (build, load):
         job.add_argument("--order-column", help="column of a CSV log that holds its order; else files count as written")
     build.add_argument("--loose-search", action="store_true", help="also enrich from titles that match only loosely")
     command(_ingest, "uploads", "output")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import evaluated_once
-from reelrank.functions.clock import TIME_FORMAT, parse_time
+from reelrank.functions.clock import TIME_FORMAT
 from reelrank.functions.text import MISSING, finite_number
+from reelrank.operators.time_formats import Times, parse_times
 
 REQUIRED_COLUMNS = ("user_id", "item_id", "datetime")
 OPTIONAL_COLUMNS = ("duration", "title", "genres", "release_date")
@@ -32,11 +33,12 @@ def optional_defaults(item_id: Column) -> dict[str, Column]:
     }
 
 
-def clean_clicks(log: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
+def clean_clicks(log: DataFrame, time_format: Times = TIME_FORMAT) -> DataFrame:
     """Type a raw log and drop the rows without a user, a movie or a readable time.
 
     The log needs ``row_no`` (its unique order), ``user_id``, ``datetime`` and ``item_id`` or
     ``movie_id``. Ids stay exactly as written and repeated clicks are kept: a rewatch is a signal.
+    ``time_format`` is a Spark pattern, or candidates such as ``COMMON_FORMATS`` for the log to elect from.
     """
     if "item_id" not in log.columns:
         log = log.withColumnRenamed("movie_id", "item_id")
@@ -47,7 +49,7 @@ def clean_clicks(log: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     types = dict(log.dtypes)
     duration = finite_number(F.col("duration")) if types["duration"] == "string" else F.col("duration").cast("double")
     if types["datetime"] == "string":
-        time = evaluated_once(parse_time(F.col("datetime"), time_format))
+        time = evaluated_once(parse_times(log, "datetime", time_format))
     else:
         time = F.col("datetime").cast("timestamp_ntz")
     typed = log.select(

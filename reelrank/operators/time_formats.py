@@ -7,30 +7,53 @@ real in it, and only those counts are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.clock import parse_time
+
 _YEAR = r"(?!0000)\d{4}"
 _DATE, _CLOCK = rf"{_YEAR}-\d\d-\d\d", r"\d\d:\d\d:\d\d"
 _SLASHED = rf"(\d\d)/(\d\d)/({_YEAR}) (\d\d:\d\d)"
+_ANY_CLOCK = r"\d\d?:\d\d(?::\d\d(?:\.\d{1,9})?)?"
+_WITH_HALF_DAY = rf"(\d\d?)/(\d\d?)/({_YEAR}),? ((?:1[0-2]|0?[1-9]):\d\d(?::\d\d)?) ?([AaPp][Mm])"
+_WEB_LOG = "dd/MMM/yyyy:HH:mm:ss"
+_ZONE = r"(?: ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?))?"
+
+
+def _iso(text: Column) -> Column:
+    return text.try_cast("timestamp_ntz")
+
+
+def _twelve_hour(text: Column) -> Column:
+    time, is_afternoon = _iso(F.substring_index(text, " ", 2)), F.upper(text).endswith("PM")
+    return time + (is_afternoon.cast("int") - (F.hour(time) == 12).cast("int")) * F.expr("INTERVAL 12 HOURS")
+
+
+def _since_1970(text: Column, unit_micros: int) -> Column:
+    micros = (text.try_cast("decimal(22, 9)") * unit_micros).try_cast("long")
+    return F.try_add(F.expr("TIMESTAMP_NTZ '1970-01-01'"), micros * F.expr("INTERVAL 1 MICROSECOND"))
 
 
 class TimeFormat(NamedTuple):
-    """A Spark ``pattern``, the exact ``shape`` of its texts, and how to reorder them if the year is not first."""
+    """A ``pattern`` for reports, the exact ``shape`` of its texts, and how to reorder and then ``convert`` them."""
 
     pattern: str
     shape: str
-    year_first: str | None = None
+    reordered: str | None = None
+    convert: Callable[[Column], Column] = _iso
 
     def parse(self, text: Column) -> Column:
         """Read real times of this format, without a zone and with 0 for omitted parts; anything else gives null."""
-        ordered = F.regexp_replace(text, self.shape, self.year_first) if self.year_first else text
-        return F.when(text.rlike(rf"\A{self.shape}\z"), ordered.try_cast("timestamp_ntz"))
+        ordered = F.regexp_replace(text, self.shape, self.reordered) if self.reordered else text
+        return F.when(text.rlike(rf"\A{self.shape}\z"), self.convert(ordered))
 
 
-# The candidates. A format is known by its place here, and the earlier one wins a tie.
+# The strict candidates. A format is known by its place here, and the earlier one wins a tie.
 TIME_FORMATS = (
     TimeFormat("yyyy-MM-dd HH:mm:ss", f"{_DATE} {_CLOCK}"),
     TimeFormat("yyyy-MM-dd'T'HH:mm:ss", f"{_DATE}T{_CLOCK}"),
@@ -40,13 +63,49 @@ TIME_FORMATS = (
     TimeFormat("dd/MM/yyyy HH:mm", _SLASHED, "$3-$2-$1 $4"),
 )
 
+# The same, then the looser ways of databases, spreadsheets and web servers. A zone is ignored, so that the hour stays
+# the viewer's own. Unix times, which have none, are read in UTC and recognised from 1973 to 2286.
+COMMON_FORMATS = (
+    *TIME_FORMATS,
+    TimeFormat("ISO 8601", rf"({_DATE}(?:[ T]{_ANY_CLOCK})?){_ZONE}", "$1"),
+    TimeFormat("yyyy/M/d[ H:mm[:ss]]", rf"({_YEAR})/(\d\d?)/(\d\d?)( {_ANY_CLOCK})?", "$1-$2-$3$4"),
+    TimeFormat("M/d/yyyy[ H:mm[:ss]]", rf"(\d\d?)[/-](\d\d?)[/-]({_YEAR})( {_ANY_CLOCK})?", "$3-$1-$2$4"),
+    TimeFormat("d/M/yyyy[ H:mm[:ss]]", rf"(\d\d?)[/.-](\d\d?)[/.-]({_YEAR})( {_ANY_CLOCK})?", "$3-$2-$1$4"),
+    TimeFormat("M/d/yyyy h:mm[:ss] a", _WITH_HALF_DAY, "$3-$1-$2 $4 $5", _twelve_hour),
+    TimeFormat("d/M/yyyy h:mm[:ss] a", _WITH_HALF_DAY, "$3-$2-$1 $4 $5", _twelve_hour),
+    TimeFormat("yyyyMMdd['T']HHmmss", rf"({_YEAR})(\d\d)(\d\d)T?(\d\d)(\d\d)(\d\d){_ZONE}", "$1-$2-$3 $4:$5:$6"),
+    TimeFormat(_WEB_LOG, rf"(\d\d/\w\w\w/{_YEAR}:{_CLOCK}){_ZONE}", "$1", partial(parse_time, time_format=_WEB_LOG)),
+    TimeFormat("Unix seconds", r"[1-9]\d{8,9}(?:\.\d{1,9})?", convert=partial(_since_1970, unit_micros=1_000_000)),
+    TimeFormat("Unix milliseconds", r"[1-9]\d{11,12}", convert=partial(_since_1970, unit_micros=1000)),
+)
+
+# How to read a source's times: by a Spark pattern, or in whichever of some candidates they elect.
+Times = str | Sequence[TimeFormat]
+
+
+def _winner(text: Column, candidates: Sequence[TimeFormat]) -> Column:
+    votes = F.array(*(F.count(candidate.parse(text)) for candidate in candidates))
+    return (F.array_position(votes, F.array_max(votes)) - 1).cast("int").alias("time_format")
+
 
-def elect_time_formats(rows: DataFrame, source: str, text: Column) -> DataFrame:
+def elect_time_formats(rows: DataFrame, source: str, text: Column, candidates: Sequence[TimeFormat]) -> DataFrame:
     """Give each ``source`` its ``time_format``: the number of the one in which most of its texts are real times."""
-    votes = F.array(*(F.count(time_format.parse(text)) for time_format in TIME_FORMATS))
-    return rows.groupBy(source).agg((F.array_position(votes, F.array_max(votes)) - 1).cast("int").alias("time_format"))
+    return rows.groupBy(source).agg(_winner(text, candidates))
 
 
-def parse_elected(text: Column, number: Column) -> Column:
+def parse_elected(text: Column, number: Column, candidates: Sequence[TimeFormat]) -> Column:
     """Read each text in the format that its row names, and in no other."""
-    return F.coalesce(*(F.when(number == place, own.parse(text)) for place, own in enumerate(TIME_FORMATS)))
+    return F.coalesce(*(F.when(number == place, own.parse(text)) for place, own in enumerate(candidates)))
+
+
+def settle_times(rows: DataFrame, column: str, times: Times) -> Times:
+    """Narrow several candidates down to the one that a whole column of text elects, in one pass over it."""
+    if isinstance(times, str) or len(times) == 1 or (column, "string") not in rows.dtypes:
+        return times
+    return [times[rows.agg(_winner(F.col(column), times)).first()[0]]]
+
+
+def parse_times(rows: DataFrame, column: str, times: Times) -> Column:
+    """Read a whole column of text in one format."""
+    settled = settle_times(rows, column, times)
+    return parse_time(F.col(column), settled) if isinstance(settled, str) else settled[0].parse(F.col(column))

@@ -12,7 +12,7 @@ from reelrank.functions.text import blank_to_null, finite_number
 from reelrank.operators.clicks import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, is_click, optional_defaults
 from reelrank.operators.indexing import INTERACTION_COLUMNS, number_rows
 from reelrank.operators.skew import lookup
-from reelrank.operators.time_formats import elect_time_formats, parse_elected
+from reelrank.operators.time_formats import Times, elect_time_formats, parse_elected
 from reelrank.runtime import materialize
 from reelrank.sources.csv_files import Paths, read_fields, read_headers, read_records
 
@@ -44,14 +44,15 @@ def _click_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return completed.withColumn("duration", finite_number(F.col("duration"))).drop("at")
 
 
-def _typed_lines(lines: DataFrame, layouts: DataFrame, time_format: str | None) -> DataFrame:
+def _typed_lines(lines: DataFrame, layouts: DataFrame, time_format: Times) -> DataFrame:
     """Read the times too: in the given format, or else in each file's own, whose number becomes ``time_format``."""
     fields, time = _click_fields(lines, layouts), F.col("datetime")
-    if time_format:
+    if isinstance(time_format, str):
         return fields.withColumn("datetime", parse_time(time, time_format))
     fields = materialize(fields)
-    elected = materialize(elect_time_formats(fields, "file_name", F.when(F.col("is_record"), time)))
-    return lookup(fields, elected, "file_name").withColumn("datetime", parse_elected(time, F.col("time_format")))
+    elected = materialize(elect_time_formats(fields, "file_name", F.when(F.col("is_record"), time), time_format))
+    parsed = parse_elected(time, F.col("time_format"), time_format)
+    return lookup(fields, elected, "file_name").withColumn("datetime", parsed)
 
 
 def _clicks_among(typed: DataFrame) -> DataFrame:
@@ -65,24 +66,24 @@ def _report_on(typed: DataFrame) -> DataFrame:
     return counts.withColumn("n_dropped", F.col("n_records") - F.col("n_clicks"))
 
 
-def parse_click_files(lines: DataFrame, layouts: DataFrame, time_format: str | None = TIME_FORMAT) -> DataFrame:
+def parse_click_files(lines: DataFrame, layouts: DataFrame, time_format: Times = TIME_FORMAT) -> DataFrame:
     """Turn the lines of the files in ``layouts`` into clicks, skipping files that lack a required column."""
     return _clicks_among(_typed_lines(lines, layouts, time_format))
 
 
-def validate_click_files(lines: DataFrame, layouts: DataFrame, time_format: str | None = TIME_FORMAT) -> DataFrame:
+def validate_click_files(lines: DataFrame, layouts: DataFrame, time_format: Times = TIME_FORMAT) -> DataFrame:
     """Report per file the required columns it lacks and how many of its records are usable clicks."""
     return _report_on(_typed_lines(lines, layouts, time_format))
 
 
 def read_click_csv(
-    spark: SparkSession, paths: Paths, time_format: str | None = TIME_FORMAT, order_column: str | None = None
+    spark: SparkSession, paths: Paths, time_format: Times = TIME_FORMAT, order_column: str | None = None
 ) -> ClickFiles:
     """Read a log from CSV files. A file that lacks a required column gives no clicks and is named in the report.
 
     ``row_no`` numbers the clicks from 0 by file name and position, unless ``order_column`` names a
-    column of the files that holds the log's order. If ``time_format`` is None, each file's times
-    elect one of ``TIME_FORMATS``, and both tables give its number as ``time_format``.
+    column of the files that holds the log's order. If ``time_format`` lists candidates, each file's
+    times elect one of them, and both tables give its number as ``time_format``.
     """
     lines = read_records(spark, paths)
     typed = _typed_lines(lines, file_layouts(lines, order_column), time_format)
