@@ -1,6 +1,7 @@
 """Newcomers to a frozen graph recommender: exact lists, what a query may depend on, and held-out accuracy."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,10 +102,10 @@ def test_new_movies_list_their_exact_neighbours_with_and_without_viewers(spark,
         assert similarities == pytest.approx(cosines[nearest].tolist())
 
 
-def test_new_releases_land_beside_older_movies_that_share_their_viewers(spark, data_dir):
-    folder = data_dir / "sf0.1"
+def shared_audiences(placed, folder, among: str = "true") -> np.ndarray:
+    """Give the mean cosine between a new release's viewers and its listed movies', and that with any older movie's."""
     years = dict(rows_of(run_sql("SELECT item_idx, coalesce(release_year, 0) FROM item_profiles", folder)))
-    audiences = run_sql("SELECT item_idx, list(DISTINCT user_idx) FROM interactions GROUP BY 1", folder)
+    audiences = run_sql(f"SELECT item_idx, list(DISTINCT user_idx) FROM interactions WHERE {among} GROUP BY 1", folder)
     viewers = dict.fromkeys(years, frozenset()) | {item: set(users) for item, users in rows_of(audiences)}
     older = [item for item, year in years.items() if year < 2022]
 
@@ -112,10 +113,27 @@ def test_new_releases_land_beside_older_movies_that_share_their_viewers(spark, d
         own = viewers[movie]
         return np.mean([len(own & viewers[other]) / max(len(own) * len(viewers[other]), 1) ** 0.5 for other in others])
 
-    lists = dict(rows_of(inference.lightgcn_place_new_movies(spark, folder), "item_idx", "similar_items"))
+    lists = dict(rows_of(placed, "item_idx", "similar_items"))
     assert lists.keys() == years.keys() - set(older)
     assert all(len(set(similar).intersection(older)) == 10 for similar in lists.values())
-    found, by_chance = np.mean([(overlap(new, similar), overlap(new, older)) for new, similar in lists.items()], axis=0)
+    return np.mean([(overlap(new, similar), overlap(new, older)) for new, similar in lists.items()], axis=0)
+
+
+def test_new_releases_land_beside_older_movies_that_share_their_viewers(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    found, by_chance = shared_audiences(inference.lightgcn_place_new_movies(spark, folder), folder)
+    assert found > 5 * by_chance
+
+
+def test_the_places_of_new_releases_hold_for_viewers_that_were_kept_back(spark, data_dir, tmp_path):
+    folder, kept_back = data_dir / "sf0.1", "user_idx % 2 = 1"
+    for table in ("item_profiles", *(path.stem for path in folder.glob("model_*"))):
+        (tmp_path / f"{table}.parquet").symlink_to(folder / f"{table}.parquet")
+    is_new = "item_idx IN (SELECT item_idx FROM item_profiles WHERE release_year >= 2022)"
+    shown = run_sql(f"FROM interactions WHERE NOT ({kept_back} AND {is_new})", folder)
+    pq.write_table(shown, tmp_path / "interactions.parquet")
+
+    found, by_chance = shared_audiences(inference.lightgcn_place_new_movies(spark, tmp_path), folder, kept_back)
     assert found > 5 * by_chance
 
 
