@@ -23,13 +23,15 @@ from reelrank.models.layers import Pass
 from reelrank.models.networks import encode_profiles, movie_inputs
 from reelrank.models.weights import Model, layers_named
 from reelrank.operators import scoring
+from reelrank.operators.catalog_scan import query_keys, with_seen
 from reelrank.operators.encoding import feature_names
 from reelrank.operators.graph import VectorGraph, vector_graph
 from reelrank.operators.neighbours import nearest_neighbours
 from reelrank.operators.sequences import HELD_OUT, MAX_LENGTH, evaluation_cases
+from reelrank.operators.skew import shuffled_join
 from reelrank.operators.vectors import ItemVectors, extended_schema, map_batches, map_vectors, supply_vectors
 from reelrank.operators.vocabulary import NO_LABEL, decode_tokens, require_known_items
-from reelrank.runtime import computed_once, prepare
+from reelrank.runtime import computed_once, deal_out, prepare
 
 PROBABILITY_DECIMALS = 6
 SIMILARITY_DECIMALS = 4
@@ -64,7 +66,16 @@ class Recommender(ABC):
 
     @abstractmethod
     def queries(self, histories: DataFrame) -> DataFrame:
-        """Replace each row's list ``items``, a history of the user ``user_idx``, by the vector ``query``."""
+        """Replace each row's list ``items``, a history of the user ``user_idx``, by the vector ``query``.
+
+        For a catalog that fits a broadcast, the rows come dealt out over all cores.
+        """
+
+    def queries_for_scan(self, histories: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """Give ``queries`` that need no further shuffle to meet a broadcast catalog and their ``seen`` movies."""
+        if not self.catalog.fits:
+            return self.queries(histories)
+        return self.queries(with_seen(histories, seen).select(*histories.columns, "_seen"))
 
     def prepare(self, *properties: str) -> None:
         prepare(self.model.spark, self, *properties)
@@ -114,7 +125,8 @@ class Recommender(ABC):
         if users is not None:
             histories = histories.join(users, "user_idx")
             seen = seen.join(users, "user_idx")
-        return scoring.target_ranks(self.queries(evaluation_cases(histories, splits)), self.catalog, seen)
+        cases = self.queries_for_scan(evaluation_cases(histories, splits), seen)
+        return scoring.target_ranks(cases, self.catalog, seen)
 
     def named(self, lists: DataFrame) -> DataFrame:
         """Give listed movies their ``item_id`` and round their ``prob``."""
@@ -197,7 +209,8 @@ class GraphRecommender(Recommender):
             return vectors + encode_profiles(encoder, features)
 
         queries = map_vectors(self.user_sides(), ["vec", "features"], add_profile, "query")
-        return histories.drop("items").join(queries, "user_idx")
+        rows = histories.drop("items").join(queries, "user_idx")
+        return deal_out(rows, histories.columns[0]) if self.id_vectors.fits else rows
 
 
 class SequenceRecommender(Recommender):
@@ -255,8 +268,8 @@ class SequenceRecommender(Recommender):
         weights = self.model.spark.sparkContext.broadcast(tensors)
         is_labelled = "labels" in sequences.columns
         kept = [name for name in sequences.columns if name not in ("items", "labels")]
-        keys = [name for name in kept if name != "also_seen"]
-        rows, vectors_of = supply_vectors(sequences.join(self.data.user_vectors, "user_idx"), keys, self.input_vectors)
+        profiled = shuffled_join(sequences, self.data.user_vectors, "user_idx")
+        rows, vectors_of = supply_vectors(profiled, query_keys(sequences.select(kept)), self.input_vectors)
 
         def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
             net = Pass(weights.value)

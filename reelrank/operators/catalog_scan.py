@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.batches import chunks, lengths_of, locate, owners, to_matrix, values_of
-from reelrank.operators.skew import lookup
+from reelrank.operators.skew import lookup, shuffled_join
 from reelrank.operators.vectors import ItemVectors, Tensors, as_shard, extended_schema
 from reelrank.runtime import deal_out, materialize
 
@@ -73,12 +73,13 @@ def _with_twins(shard: Tensors) -> Tensors:
     return shard | {"twins": twins, "originals": first[group[twins]]}
 
 
-def _with_seen(queries: DataFrame, seen: DataFrame | None) -> DataFrame:
+def with_seen(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Attach the set ``_seen``. It holds the movies of one shard only, so it is bounded like the shard."""
     if seen is None:
-        return queries
+        return rows.withColumn("_seen", F.lit(None).cast("array<bigint>"))
     keys = seen_keys(seen)
-    return queries.join(seen.groupBy(keys).agg(F.collect_set("item_idx").alias("_seen")), keys, "left")
+    sets = seen.groupBy(keys).agg(F.collect_set("item_idx").alias("_seen"))
+    return shuffled_join(rows, sets, keys, "left")
 
 
 def _tiles(queries: DataFrame, catalog: ItemVectors, seen: DataFrame | None) -> list[GroupedData]:
@@ -103,7 +104,7 @@ def _tiles(queries: DataFrame, catalog: ItemVectors, seen: DataFrame | None) ->
     cores = queries.sparkSession.sparkContext.defaultParallelism
     n_blocks = math.ceil(max(queries.count() / _QUERIES_PER_BLOCK, cores / catalog.n_shards))
     blocks = queries.withColumn("_block", F.pmod(F.hash(*query_keys(queries)), F.lit(n_blocks)))
-    visits = _with_seen(blocks.withColumn("_shard", F.explode(wanted)), seen)
+    visits = with_seen(blocks.withColumn("_shard", F.explode(wanted)), seen)
     copies = movies.withColumn("_block", F.explode(each_of(n_blocks)))
     tile = ("_block", "_shard")
     return [side.repartition(n_blocks * catalog.n_shards, *tile).groupBy(*tile) for side in (visits, copies)]
@@ -115,7 +116,8 @@ def scan_catalog(
     """Run ``kernel`` for every query and shard; the result has the queries' keys and then ``columns``.
 
     If the catalog has a column ``cell`` and the queries a list ``_cells``, a query only visits the
-    shards that hold its cells.
+    shards that hold its cells. Queries that have been dealt out ``with_seen`` meet a broadcast
+    catalog where they lie.
     """
     keys = query_keys(queries)
     schema = extended_schema(queries, keys, columns)
@@ -132,7 +134,7 @@ def scan_catalog(
 
     if catalog.fits:
         shared = catalog.shared
-        rows = deal_out(_with_seen(queries, seen), keys[0])
+        rows = queries if "_seen" in queries.columns else deal_out(with_seen(queries, seen), keys[0])
         return rows.mapInArrow(lambda batches: run(batches, shared.value), schema)
 
     def run_tile(block: pa.Table, movies: pa.Table) -> pa.Table:

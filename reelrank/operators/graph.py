@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import batches
 from reelrank.operators.sequences import split_pairs
-from reelrank.operators.skew import heavy_keys, lookup, salted_join
+from reelrank.operators.skew import heavy_keys, lookup, salted_join, shuffled_join
 from reelrank.operators.vectors import ItemVectors, Tensors, map_batches, merge_vector_sums, sum_vectors
 from reelrank.runtime import concurrently, materialize
 
@@ -168,7 +168,7 @@ class BroadcastGraph(VectorGraph):
         spark = edges.sparkSession
         with_edges, self._degrees = concurrently(
             spark,
-            lambda: materialize(users.repartition("user_idx").join(neighbour_lists(edges), "user_idx", "left")),
+            lambda: materialize(shuffled_join(users, neighbour_lists(edges), "user_idx", "left")),
             lambda: spark.sparkContext.broadcast(collect_degrees(edges, items.local["item_idx"])),
         )
         super().__init__(with_edges, items)

@@ -36,6 +36,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, such that neither passes through the driver.
+
+    Spark guesses a table's size from its compressed files and counts a list as one value. Left to
+    itself it would broadcast vectors or histories that take a hundred times the guessed memory.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def heavy_keys(rows: DataFrame, key: str) -> list[Any]:
     """Find the keys with too many rows for one task.
 
