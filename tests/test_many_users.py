@@ -23,3 +23,8 @@ def test_evaluating_a_sequence_model_broadcasts_no_table_of_users(spark, awkward
     metrics = inference.gru_evaluate(spark, awkward_dir)
     assert "user_idx" not in moved_columns(metrics, "BroadcastExchange")
     assert {"features", "query"} & moved_columns(metrics, "Exchange") == {"features"}
+
+
+@pytest.mark.parametrize("query", [inference.masked_item_loss, inference.next_item_loss])
+def test_a_sequence_loss_broadcasts_no_table_of_users(spark, awkward_dir, moved_columns, query):
+    assert "user_idx" not in moved_columns(query(spark, awkward_dir), "BroadcastExchange")
