@@ -9,6 +9,7 @@ from reelrank.models.dataset import RECENT, Dataset
 from reelrank.models.networks import ARCHITECTURES
 from reelrank.operators import encoding, examples, graph, sequences, summaries, vectors, vocabulary
 from reelrank.operators.sequences import MAX_LENGTH, N_HELD_OUT
+from reelrank.operators.skew import shuffled_join
 from reelrank.plans import training_data
 from reelrank.runtime import concurrently, deal_out, materialize, scratch_folder
 from reelrank.sources.tables import read_table, read_tables
@@ -112,7 +113,8 @@ def attach_features(spark: SparkSession, folder: str) -> DataFrame:
         lambda: read_table(spark, folder, "item_profiles").count(),
     )
     table = vectors.ItemVectors(items.toDF("item_idx", "vec"), n_items, len(encoding.feature_names(items)))
-    rows = _latest_train_items(spark, folder, MAX_LENGTH).join(users.toDF("user_idx", "user_features"), "user_idx")
+    histories = _latest_train_items(spark, folder, MAX_LENGTH)
+    rows = shuffled_join(histories, users.toDF("user_idx", "user_features"), "user_idx")
     return vectors.attach_item_vectors(rows, ["user_idx"], table, "item_features").select(
         "user_idx", vocabulary.MASKED.tokens(F.col("items")).alias("tokens"), "item_features", "user_features"
     )

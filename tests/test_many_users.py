@@ -28,3 +28,7 @@ def test_evaluating_a_sequence_model_broadcasts_no_table_of_users(spark, awkward
 @pytest.mark.parametrize("query", [inference.masked_item_loss, inference.next_item_loss])
 def test_a_sequence_loss_broadcasts_no_table_of_users(spark, awkward_dir, moved_columns, query):
     assert "user_idx" not in moved_columns(query(spark, awkward_dir), "BroadcastExchange")
+
+
+def test_evaluating_the_graph_model_broadcasts_no_table_of_users(spark, awkward_dir, moved_columns):
+    assert "user_idx" not in moved_columns(inference.lightgcn_evaluate(spark, awkward_dir), "BroadcastExchange")
