@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelrank.plans import serving
 from reelrank.queries import inference
 
 
@@ -32,3 +33,11 @@ def test_a_sequence_loss_broadcasts_no_table_of_users(spark, awkward_dir, moved_
 
 def test_evaluating_the_graph_model_broadcasts_no_table_of_users(spark, awkward_dir, moved_columns):
     assert "user_idx" not in moved_columns(inference.lightgcn_evaluate(spark, awkward_dir), "BroadcastExchange")
+
+
+def test_requests_broadcast_no_users_and_are_scored_where_they_lie(spark, awkward_dir, moved_columns, monkeypatch):
+    checked = []
+    monkeypatch.setattr(serving, "refuse_ids", lambda rows, *_: checked.append(rows))
+    answers = inference.recommend_for_histories(spark, awkward_dir)
+    assert checked and all("user_idx" not in moved_columns(rows, "BroadcastExchange") for rows in (*checked, answers))
+    assert "query" not in moved_columns(answers, "Exchange")
