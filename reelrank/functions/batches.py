@@ -62,6 +62,19 @@ def scatter_sum(rows: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(cells, rows.ravel(), size * width).reshape(size, width).astype(rows.dtype, copy=False)
 
 
+def sum_along(
+    vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, size: int
+) -> np.ndarray:
+    """Add ``weights[i]`` times row ``sources[i]`` of a matrix to row ``targets[i]`` of a new one with ``size`` rows.
+
+    It goes column by column, so it holds a number per edge rather than a vector.
+    """
+    sums = np.empty((vectors.shape[1], size), np.result_type(vectors, weights))
+    for total, column in zip(sums, np.ascontiguousarray(vectors.T)):
+        total[:] = np.bincount(targets, column.take(sources) * weights, size)
+    return np.ascontiguousarray(sums.T)
+
+
 def to_bytes(tensor: np.ndarray) -> bytes:
     """Encode a tensor in NumPy's own format, which records its shape and type."""
     buffer = io.BytesIO()

@@ -84,7 +84,7 @@ class EdgeBlock:
         self._item = batches.positions(degrees["item_idx"], batches.values_of(rows["items"]))
         clicks = batches.values_of(rows["clicks"])
         ends = np.bincount(self._user, clicks)[self._user] * degrees["degree"][self._item]
-        self._weight = (clicks / np.sqrt(ends)).astype(dtype)[:, None]
+        self._weight = (clicks / np.sqrt(ends)).astype(dtype)
 
     def matrix(self, column: str = "vec") -> np.ndarray:
         return batches.to_matrix(self.rows[column], self._dtype)
@@ -103,10 +103,10 @@ class EdgeBlock:
         return drawn, np.column_stack([positive, negative[drawn]]).ravel()
 
     def to_users(self, items: np.ndarray) -> np.ndarray:
-        return batches.scatter_sum(items[self._item] * self._weight, self._user, len(self.rows))
+        return batches.sum_along(items, self._item, self._user, self._weight, len(self.rows))
 
     def to_items(self, users: np.ndarray) -> np.ndarray:
-        return batches.scatter_sum(users[self._user] * self._weight, self._item, self._n_items)
+        return batches.sum_along(users, self._user, self._item, self._weight, self._n_items)
 
     def smooth(self, users: np.ndarray, items: np.ndarray, hops: int) -> tuple[np.ndarray, np.ndarray]:
         """Average both sides' vectors and those after 1 to ``hops`` hops over this block's edges alone."""

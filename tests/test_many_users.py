@@ -1,9 +1,14 @@
 """Tables that grow with the users stay on the executors, and their vectors move as little as possible."""
 
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelrank.functions.batches import to_lists
+from reelrank.operators import graph
 from reelrank.plans import serving
 from reelrank.queries import inference
 
@@ -41,3 +46,17 @@ def test_requests_broadcast_no_users_and_are_scored_where_they_lie(spark, awkwar
     answers = inference.recommend_for_histories(spark, awkward_dir)
     assert checked and all("user_idx" not in moved_columns(rows, "BroadcastExchange") for rows in (*checked, answers))
     assert "query" not in moved_columns(answers, "Exchange")
+
+
+def test_a_hop_holds_no_vector_per_edge():
+    users, movies, width = 200, 500, 128
+    items = np.tile(np.arange(movies), (users, 1))
+    rows = pa.record_batch({"items": to_lists(items), "clicks": to_lists(np.ones_like(items))})
+    block = graph.EdgeBlock(rows, {"item_idx": np.arange(movies), "degree": np.full(movies, users)}, np.float64)
+    tracemalloc.start()
+    try:
+        returned = block.to_items(block.to_users(np.ones((movies, width))))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(returned, 1) and peak < items.size * width * 8 / 10
