@@ -143,7 +143,10 @@ class VectorGraph(ABC):
         return self._to_users(self._item_sums(hops - 1), 1.0, 1.0) if hops else self._users
 
     def _item_sums(self, hops: int) -> ItemVectors:
-        return self._to_items(self._user_sums(hops - 1), 1.0, 1.0) if hops else self._items
+        return self._scaled_item_sums(hops, 1.0) if hops else self._items
+
+    def _scaled_item_sums(self, hops: int, share: float) -> ItemVectors:
+        return self._to_items(self._user_sums(hops - 1), share, share)
 
     def one_hop(self) -> tuple[DataFrame, ItemVectors]:
         """Give the users' and the movies' vectors after a single hop, without their own."""
@@ -157,8 +160,7 @@ class VectorGraph(ABC):
 
     def smoothed_items(self, hops: int) -> ItemVectors:
         """Average each movie's start vector and those after 1 to ``hops`` hops."""
-        share = 1 / (hops + 1)
-        return self._to_items(self._user_sums(hops - 1), share, share)
+        return self._scaled_item_sums(hops, 1 / (hops + 1))
 
 
 class BroadcastGraph(VectorGraph):
@@ -184,12 +186,21 @@ class BroadcastGraph(VectorGraph):
         schema = "user_idx bigint, items array<bigint>, clicks array<bigint>, vec array<double>"
         return map_batches(self._users, kernel, schema)
 
-    def _to_items(self, users: DataFrame, own_share: float, hop_share: float) -> ItemVectors:
-        degrees = self._degrees
+    def _scaled_item_sums(self, hops: int, share: float) -> ItemVectors:
+        return self._to_items(self._users, share, share, self._item_sums(hops - 2) if hops > 1 else None)
+
+    def _to_items(
+        self, users: DataFrame, own_share: float, hop_share: float, received: ItemVectors | None = None
+    ) -> ItemVectors:
+        """The users first add one hop of ``received``, if given, so that there and back takes one Python worker."""
+        degrees, shared = self._degrees, received.shared if received else None
+
+        def hop(block: EdgeBlock) -> np.ndarray:
+            return block.to_items(block.matrix() + block.to_users(shared.value["vec"]) if shared else block.matrix())
 
         def kernel(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = (block for batch in rows for block in edge_blocks(batch, degrees.value))
-            sums = np.atleast_2d(sum((block.to_items(block.matrix()) for block in blocks), 0.0))
+            sums = np.atleast_2d(sum(map(hop, blocks), 0.0))
             reached = np.flatnonzero(sums.any(axis=1))
             ids = degrees.value["item_idx"][reached]
             yield pa.record_batch({"item_idx": ids, "vec": batches.to_lists(hop_share * sums[reached])})

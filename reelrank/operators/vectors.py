@@ -43,8 +43,9 @@ def map_vectors(
     kept = [name for name in rows.columns if name not in inputs]
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        result = formula(*(to_matrix(batch[name]) for name in inputs))
-        yield batch.select(kept).append_column(output, to_lists(result))
+        for chunk in chunks(batch, _LISTS_AT_ONCE):
+            result = formula(*(to_matrix(chunk[name]) for name in inputs))
+            yield chunk.select(kept).append_column(output, to_lists(result))
 
     return map_batches(rows, kernel, extended_schema(rows, kept, f"{output} array<double>"))
 

@@ -9,6 +9,7 @@ import pytest
 
 from reelrank.functions.batches import to_lists
 from reelrank.operators import graph
+from reelrank.operators.vectors import ItemVectors, map_vectors
 from reelrank.plans import serving
 from reelrank.queries import inference
 
@@ -60,3 +61,17 @@ def test_a_hop_holds_no_vector_per_edge():
     finally:
         tracemalloc.stop()
     assert np.allclose(returned, 1) and peak < items.size * width * 8 / 10
+
+
+def test_a_task_smooths_there_and_back_in_one_python_worker(spark, capsys):
+    edges = spark.range(20).selectExpr("id AS user_idx", "id % 3 AS item_idx", "1L AS n_clicks")
+    items = ItemVectors.measure(spark.range(3).selectExpr("id AS item_idx", "array(1D) AS vec"))
+    graph.vector_graph(edges, edges.selectExpr("user_idx", "array(1D) AS vec"), items).smoothed_items(3).rows.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert before_the_shuffle.count("MapInArrow") == 1
+
+
+def test_a_formula_sees_a_small_part_of_a_full_batch(spark):
+    rows = spark.range(0, 10_000, numPartitions=1).selectExpr("id", "array(double(id)) AS vec")
+    mapped = map_vectors(rows, ["vec"], lambda matrix: np.c_[matrix, np.full(len(matrix), len(matrix))])
+    assert mapped.where("vec[0] = id AND vec[1] <= 1024").count() == 10_000
