@@ -149,7 +149,7 @@ class Recommender(ABC):
         self.prepare(*self.query_inputs, "catalog.prefetched", "data.histories")
         choose = scoring.sampled_items if sample else partial(scoring.top_items, softmax=True)
         seen = self.data.interactions.select("user_idx", "item_idx") if exclude_history else None
-        lists = self.named(choose(self.queries(self.data.histories), self.catalog, seen, k))
+        lists = self.named(choose(self.queries_for_scan(self.data.histories, seen), self.catalog, seen, k))
         lists = lists.select("user_idx", "rank", "item_idx", "item_id", "score", "prob")
         return self.marking_unserved(lists, self.data.histories.select("user_idx"))
 
@@ -157,7 +157,8 @@ class Recommender(ABC):
         """List what each evaluated user would have been shown just before the test click."""
         self.prepare(*self.query_inputs, "catalog.prefetched", "data.histories", "data.edges")
         cases = evaluation_cases(self.data.histories, ["test"]).drop("split", "target")
-        return scoring.top_items(self.queries(cases), self.catalog, self.data.edges.select("user_idx", "item_idx"), k)
+        seen = self.data.edges.select("user_idx", "item_idx")
+        return scoring.top_items(self.queries_for_scan(cases, seen), self.catalog, seen, k)
 
     def similar_items(self, k: int = 10, chosen: DataFrame | None = None) -> DataFrame:
         """List all or ``chosen`` movies' nearest others: ``item_idx, rank, similar_idx, similar_id, similarity``."""

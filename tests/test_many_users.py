@@ -75,3 +75,10 @@ def test_a_formula_sees_a_small_part_of_a_full_batch(spark):
     rows = spark.range(0, 10_000, numPartitions=1).selectExpr("id", "array(double(id)) AS vec")
     mapped = map_vectors(rows, ["vec"], lambda matrix: np.c_[matrix, np.full(len(matrix), len(matrix))])
     assert mapped.where("vec[0] = id AND vec[1] <= 1024").count() == 10_000
+
+
+@pytest.mark.parametrize("name", ["gru", "sasrec", "bert4rec"])
+def test_recommending_shuffles_no_query_of_a_sequence_model(spark, awkward_dir, moved_columns, name):
+    model = inference.stored_models(spark, awkward_dir, [name])[name]
+    for lists in (model.recommend(), model.recommend(exclude_history=False), model.recommend_before_test()):
+        assert {"features", "query"} & moved_columns(lists, "Exchange") == {"features"}
