@@ -11,7 +11,9 @@ from reelrank.functions import batches, draws
 from reelrank.models.layers import Pass
 from reelrank.models.sequence_layers import attend
 from reelrank.operators import tensor_sums
-from tests.support import limits
+from reelrank.plans import training
+from tests.support import limits, rows_of
+from tests.test_training import dataset, small
 
 
 def peak_bytes(action) -> int:
@@ -72,3 +74,32 @@ def test_the_stored_tensors_of_many_tasks_add_up(spark, limit):
     with limits(spark, broadcast_bytes=limit):
         sums = tensor_sums.sum_stored_tensors(spark.createDataFrame(pa.Table.from_pylist(stored)), 70, 32)
     assert {name: total.tolist() for name, total in sums.items()} == {"all": [2415, 70], "odd": [1225, 35]}
+
+
+@pytest.mark.parametrize("edges", [0, 1, 9000])
+def test_prepared_sums_equal_plain_ones_for_blockbusters_and_unreached_rows(edges):
+    random = np.random.default_rng(0)
+    vectors, targets = random.normal(size=(40, 6))[:, ::2], np.maximum(random.integers(-2000, 2000, edges), 0)
+    links = random.integers(40, size=edges), targets, random.normal(size=edges), 2100
+    np.testing.assert_allclose(batches.EdgeSums(*links)(vectors), batches.sum_along(vectors, *links), atol=1e-10)
+
+
+def test_lists_return_from_their_bytes():
+    blobs = batches.to_blobs(pa.array([[9], [1, 2**40], None, [], [-3]]), np.int64)
+    assert batches.from_blobs(blobs[1:], np.int64).to_pylist() == [[1, 2**40], [], [], [-3]]
+    assert batches.from_blobs(blobs[2:4], np.int64).to_pylist() == [[], []]
+
+
+def test_graph_lanes_store_users_as_bytes_from_which_any_trainer_resumes(spark, awkward_dir, tmp_path):
+    data, in_lanes = dataset(spark, awkward_dir), small("lightgcn", epochs=1, batch_size=16)
+    lanes = training.make_trainer("lightgcn", data, in_lanes)
+    lanes.train_epoch(0, 0.01, f"{tmp_path}/state", f"{tmp_path}/batches")
+    lanes.snapshot()(f"{tmp_path}/state")
+    assert [kind for _, kind in spark.read.parquet(f"{tmp_path}/state/users").dtypes] == ["bigint", *["binary"] * 3]
+    state = rows_of(lanes.tables["users"])
+    assert len(state) == data.n_users and any(any(second) for *_, second in state)
+    for settings, limit in ((in_lanes, None), (in_lanes, 1200), (small("lightgcn"), None)):
+        with limits(spark, broadcast_bytes=limit):
+            resumed = training.make_trainer("lightgcn", data, settings)
+            resumed.restore(f"{tmp_path}/state", lanes.progress())
+            assert rows_of(resumed.tables["users"]) == state
