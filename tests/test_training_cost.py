@@ -103,3 +103,19 @@ def test_graph_lanes_store_users_as_bytes_from_which_any_trainer_resumes(spark,
             resumed = training.make_trainer("lightgcn", data, settings)
             resumed.restore(f"{tmp_path}/state", lanes.progress())
             assert rows_of(resumed.tables["users"]) == state
+
+
+def test_one_row_of_padding_stands_for_all_without_being_repeated():
+    random, lengths = np.random.default_rng(0), np.r_[50, 7, np.full(200, 2)]
+    qkv, row = random.normal(size=(lengths.sum(), 384)), random.normal(size=(1, 256))
+    repeated, slope = row.repeat((50 - lengths).sum(), axis=0), random.normal(size=(len(qkv), 128))
+
+    def run(padding):
+        net = Pass({}, learn=True, dropout=0.3, seed=[1])
+        result = attend(net, 1, qkv, lengths, padding)
+        gradients = net.gradients(result, slope, qkv=qkv, padding=padding)
+        return result, gradients["qkv"], gradients["padding"].sum(axis=0)
+
+    for shared, spelt_out in zip(run(row), run(repeated)):
+        np.testing.assert_allclose(shared, spelt_out, atol=1e-10)
+    assert peak_bytes(lambda: run(row)) < repeated.nbytes / 2
