@@ -9,9 +9,10 @@ import pytest
 
 from reelrank.functions import batches, draws
 from reelrank.models.layers import Pass
-from reelrank.models.sequence_layers import attend
+from reelrank.models.sequence_layers import attend, recur
 from reelrank.operators import tensor_sums
 from reelrank.plans import training
+from reelrank.training import sequence_trainer
 from tests.support import limits, rows_of
 from tests.test_training import dataset, small
 
@@ -119,3 +120,24 @@ def test_one_row_of_padding_stands_for_all_without_being_repeated():
     for shared, spelt_out in zip(run(row), run(repeated)):
         np.testing.assert_allclose(shared, spelt_out, atol=1e-10)
     assert peak_bytes(lambda: run(row)) < repeated.nbytes / 2
+
+
+@pytest.mark.parametrize(("length", "sizes"), [(9, [256]), (50, [128, 128])])
+def test_a_batch_is_cut_only_if_its_histories_are_long(length, sizes):
+    examples = pa.record_batch({"items": batches.to_lists(np.zeros((256, length), int))})
+    assert list(map(len, sequence_trainer.batch_chunks(examples))) == sizes
+
+
+def test_recurrence_in_the_order_of_time_equals_each_padded_sequence_alone():
+    random, lengths = np.random.default_rng(0), np.array([6, 6, 4, 4, 1])
+    weight, bias = random.normal(size=(9, 3)), random.normal(size=9)
+    sequences, expected = [random.normal(size=(length, 9)) for length in lengths], []
+    for sequence in sequences:
+        states = [np.zeros(3)]
+        for given in np.r_[sequences[0][: 6 - len(sequence)], sequence]:
+            recalled = weight @ states[-1] + bias
+            reset, update = (1 / (1 + np.exp(-given - recalled)))[:6].reshape(2, 3)
+            states.append((1 - update) * np.tanh(given[6:] + reset * recalled[6:]) + update * states[-1])
+        expected += states[-len(sequence) :]
+    result = recur(Pass({"hh.weight": weight, "hh.bias": bias}), "hh", np.concatenate(sequences), lengths)
+    np.testing.assert_allclose(result, expected, atol=1e-12)
