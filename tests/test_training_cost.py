@@ -2,6 +2,7 @@
 
 import math
 import tracemalloc
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from reelrank.models.sequence_layers import attend, recur
 from reelrank.operators import tensor_sums
 from reelrank.plans import training
 from reelrank.training import sequence_trainer
-from tests.support import limits, rows_of
+from reelrank.training.schedule import Schedule
+from tests.support import assert_rows, limits, rows_of
 from tests.test_training import dataset, small
 
 
@@ -141,3 +143,16 @@ def test_recurrence_in_the_order_of_time_equals_each_padded_sequence_alone():
         expected += states[-len(sequence) :]
     result = recur(Pass({"hh.weight": weight, "hh.bias": bias}), "hh", np.concatenate(sequences), lengths)
     np.testing.assert_allclose(result, expected, atol=1e-12)
+
+
+@pytest.mark.parametrize("name", ["lightgcn", "gru"])
+def test_the_next_epoch_is_drawn_once_and_ahead(spark, awkward_dir, tmp_path, monkeypatch, name):
+    data = dataset(spark, awkward_dir)
+    settings = small(name, batch_size=data.n_evaluated_users // 2 + 1, lane_steps=1)
+    with closing(training.make_trainer(name, data, settings)) as trainer:
+        asked = calls_of(monkeypatch, Schedule, "of_epoch")
+        for epoch in range(3):
+            trainer.train_epoch(epoch, 0.01, f"{tmp_path}/state", f"{tmp_path}/{epoch}")
+        assert [epoch for _, epoch in asked] == [0, 1, 2, 3]
+        listed = spark.read.parquet(f"{tmp_path}/2").selectExpr("explode(users)", "batch")
+        assert_rows(listed, trainer.schedule.of_epoch(2))
