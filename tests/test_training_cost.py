@@ -3,6 +3,7 @@
 import math
 import tracemalloc
 from contextlib import closing
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,13 @@ import pytest
 
 from reelrank.functions import batches, draws
 from reelrank.models.layers import Pass
+from reelrank.models.recommender import recommender
 from reelrank.models.sequence_layers import attend, recur
 from reelrank.operators import tensor_sums
 from reelrank.plans import training
 from reelrank.training import sequence_trainer
 from reelrank.training.schedule import Schedule
+from reelrank.training.settings import EarlyStopping
 from tests.support import assert_rows, limits, rows_of
 from tests.test_training import dataset, small
 
@@ -156,3 +159,14 @@ def test_the_next_epoch_is_drawn_once_and_ahead(spark, awkward_dir, tmp_path, mo
         assert [epoch for _, epoch in asked] == [0, 1, 2, 3]
         listed = spark.read.parquet(f"{tmp_path}/2").selectExpr("explode(users)", "batch")
         assert_rows(listed, trainer.schedule.of_epoch(2))
+
+
+@pytest.mark.parametrize("name", ["sasrec", "lightgcn"])
+def test_checks_read_only_the_panel_and_rank_it_as_all_data_would(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(training, "first_users", partial(training.first_users, count=5))
+    data, checks = dataset(spark, awkward_dir), calls_of(monkeypatch, training, "quick_hit_rate")
+    training.fit(name, data, tmp_path, small(name, batches=1, early_stopping=EarlyStopping(patience=2, every=1)))
+    (_, panel), (model, again) = checks
+    assert panel is again and panel.user_vectors.count() == panel.histories.count() == 5
+    members = training.first_users(training.evaluated_users(data.interactions))
+    assert_rows(*(recommender(model, tables).ranks(["validation"], members) for tables in (panel, data)))
